@@ -32,8 +32,14 @@ from tidemill.operators import (
     with_running_total,
 )
 from tidemill.operators.columns import position_name
-from tidemill.sinks import read_json_records, render_json_arrays, write_json_records
+from tidemill.sinks import (
+    read_json_records,
+    render_json_arrays,
+    write_json_arrays,
+    write_json_records,
+)
 from tidemill.sources import LineFormat, parse_delimited
+from tidemill.storage.scratch import cut_lineage
 
 ORDER_FORMAT = LineFormat(width=31)
 
@@ -151,11 +157,16 @@ def publish_orders(orders: DataFrame, output: str) -> DataFrame:
     return read_json_records(orders.sparkSession, path, orders.schema)
 
 
-def order_arrays(lines: DataFrame, records_per_document: int = 200) -> DataFrame:
-    """Each file's cleaned orders, in file order, as JSON array documents of bounded size."""
+def publish_order_arrays(lines: DataFrame, output: str, size: int = 200) -> DataFrame:
+    """Publish each file's cleaned orders, in file order, as JSON arrays of at most `size` records.
+
+    Every array is a file of its own under `<output>/order_arrays`. Returns one row per array.
+    """
     in_file = ["line_no", "line_id"]
     orders = clean_lines(lines.select("file_name", *in_file, "line"))
     skew = measure_skew(lines, ["file_name"])
     counted = with_running_total(orders, skew, in_file, F.lit(1), "n_so_far")
     numbered = counted.withColumn("row_idx", F.col("n_so_far") - 1)
-    return render_json_arrays(numbered, skew.keys, ORDER_COLUMNS, records_per_document, "line_id")
+    arrays = cut_lineage(render_json_arrays(numbered, skew.keys, ORDER_COLUMNS, size, "line_id"))
+    write_json_arrays(arrays, f"{output}/order_arrays", skew.keys)
+    return arrays

@@ -23,7 +23,6 @@ from tidemill.plans.orders import (
     quality,
 )
 from tidemill.plans.orders.cleaning import STANDARD, STRICT, CleaningOptions, cleaned
-from tidemill.sinks import write_json_arrays
 from tidemill.sources import load_table
 from tidemill.storage.scratch import cut_lineage, scratch_folder
 
@@ -63,9 +62,7 @@ def clean_orders_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's cleaned orders, written as JSON arrays of 200 records."""
-    documents = cut_lineage(cleaning.order_arrays(_lines(spark, data_dir)))
-    write_json_arrays(documents, f"{scratch_folder(spark, 'order-arrays')}/arrays", ["file_name"])
-    return documents
+    return cleaning.publish_order_arrays(_lines(spark, data_dir), scratch_folder(spark, "arrays"))
 
 
 def packed_bookings_to_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,9 +61,9 @@ def render_html_pages(
     Each page is a whole document with one table: a header row, then the row index and `columns` of
     each row. Returns `page_no`, `n_rows`, `first_<label>`, `last_<label>` and `html`.
     """
-    header = "".join(f"<th>{html.escape(name)}</th>" for name in ("", *columns))
+    header = "".join(f"<th>{_heading(name)}</th>" for name in ("", *columns))
     opening = (
-        f'<!DOCTYPE html><html><head><meta charset="utf-8"><title>{html.escape(title)}</title>'
+        f'<!DOCTYPE html><html><head><meta charset="utf-8"><title>{_heading(title)}</title>'
         f"<style>{_PAGE_STYLE}</style></head><body><table><thead><tr>{header}</tr></thead><tbody>"
     )
     closing = "</tbody></table></body></html>"
@@ -116,6 +116,10 @@ def write_json_arrays(documents: DataFrame, path: str, keys: Sequence[str]) -> N
     _document_writer(documents, [*keys, "shard_no"], "document").text(path)
 
 
+def _heading(text: str) -> str:
+    return html.escape(" ".join(text.split()))
+
+
 def _document_writer(documents: DataFrame, by: Sequence[str], content: str) -> DataFrameWriter:
     # Creating files takes time however small they are, so the number of tasks is kept fixed.
     n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -67,7 +67,14 @@ def fetch_urls(df: DataFrame, url_col: str, policy: FetchPolicy = FetchPolicy())
 def store_responses(
     addresses: DataFrame, url_col: str, path: str, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
-    """Fetch every address once into a new Parquet table at `path`, and return that table."""
-    responses = fetch_urls(addresses, url_col, policy).withColumn("ok", F.col("error").isNull())
+    """Fetch every address once into a new Parquet table at `path`, and return that table.
+
+    Beside the response, each row has `ok`, and the `n_bytes` and `body_sha256` of a good one.
+    """
+    ok = F.col("error").isNull()
+    body = F.when(ok, F.col("content"))
+    responses = fetch_urls(addresses, url_col, policy).withColumns(
+        {"ok": ok, "n_bytes": F.length(body).cast("bigint"), "body_sha256": F.sha2(body, 256)}
+    )
     responses.write.parquet(path)
     return addresses.sparkSession.read.schema(responses.schema).parquet(path)

@@ -18,20 +18,13 @@ _RECENCY = ("last_seen", "page_id", "row_pos")
 ANNOUNCEMENTS = BatchLog("new_closures", f"{_BANK_SCHEMA}, first_seen timestamp")
 
 
-def closure_register(job: StreamJob) -> VersionedTable:
-    """The register in `<output>/closure_register`, with one row per cert."""
-    schema = f"""{_BANK_SCHEMA}, first_seen timestamp, last_seen timestamp, n_pages bigint,
-        page_id bigint, row_pos int, last_month date"""
-    return VersionedTable(job.spark, f"{job.output}/closure_register", schema, by=["last_month"])
-
-
 def start_closure_register(job: StreamJob) -> list[StreamingQuery]:
     """Merge each batch of pages into the register, and announce every new cert exactly once.
 
     The register is the job's only state. Its folders are by the month in which a bank was last
     seen, so those of banks that have dropped off the lists are not written again.
     """
-    register = closure_register(job)
+    register = _register(job)
 
     def merge(rows: DataFrame, batch_id: int) -> None:
         change = f"batch {batch_id}"
@@ -57,6 +50,17 @@ def start_closure_register(job: StreamJob) -> list[StreamingQuery]:
     return [job.start("closure_register", sighted.writeStream.foreachBatch(merge))]
 
 
+def read_register(job: StreamJob) -> DataFrame:
+    """The register in `<output>/closure_register`, with one row per cert."""
+    return _register(job).read().drop("page_id", "row_pos", "last_month")
+
+
+def _register(job: StreamJob) -> VersionedTable:
+    schema = f"""{_BANK_SCHEMA}, first_seen timestamp, last_seen timestamp, n_pages bigint,
+        page_id bigint, row_pos int, last_month date"""
+    return VersionedTable(job.spark, f"{job.output}/closure_register", schema, by=["last_month"])
+
+
 def _entries(sighted: DataFrame, n_pages: Column) -> DataFrame:
     first_seen = F.min("first_seen")
     return latest_per_key(sighted, ["cert"], _RECENCY, first_seen=first_seen, n_pages=n_pages)

@@ -135,9 +135,11 @@ def _once(events: DataFrame, beats: DataFrame, disorder: str) -> DataFrame:
 
     Unlike `dropDuplicates`, an aggregation folds a flood of copies before the shuffle.
     """
+    # Not a plain constant: a batch of only heartbeats would then have another state schema.
+    no_code = F.when(F.col("received_at").isNotNull(), "")
     return (
         require_non_null(events, ["code"])
-        .unionByName(beats.withColumn("code", F.lit("")), allowMissingColumns=True)
+        .unionByName(beats.withColumn("code", no_code), allowMissingColumns=True)
         .withWatermark("received_at", disorder)
         .groupBy("received_at", "id", "code")
         .count()

@@ -74,4 +74,4 @@ def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_bank_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of closed banks, from pages delivered in their order of landing."""
     job = replay(banks.start_closure_register, _tables(spark, data_dir, "bank_pages"), "page_id")
-    return banks.closure_register(job).read().drop("page_id", "row_pos", "last_month")
+    return banks.read_register(job)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.plans.batches import batch_number
 from tidemill.storage.filesystem import Folder
 from tidemill.storage.scratch import scratch_folder
-from tidemill.streaming.runtime import StreamJob
+from tidemill.streaming.runtime import StreamJob, run_to_end
 
 _ROWS_PER_STATE_PARTITION = 40_000
 
@@ -56,13 +56,3 @@ def replay(
             finish(job)
         run_to_end(start(job))
     return job
-
-
-def run_to_end(queries: list[StreamingQuery]) -> None:
-    """Wait for a job's queries to end, and leave none running if one fails."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()

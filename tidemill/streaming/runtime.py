@@ -58,6 +58,17 @@ class StreamJob:
             return writer.start(f"{self.output}/{name}", checkpointLocation=checkpoint)
 
 
+def run_to_end(queries: list[StreamingQuery]) -> None:
+    """Wait for a job's queries to end. If one fails, the others are stopped too."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """A Parquet table in `<output>/<name>` with one folder per micro-batch.

@@ -17,6 +17,7 @@ from tidemill.plans.users.publish import (
 )
 from tidemill.plans.users.responses import decode_users
 from tidemill.sinks import write_csv
+from tidemill.storage.filesystem import Folder
 from tidemill.streaming.runtime import BatchLog, StreamJob
 
 LIVE_COUNTS_SCHEMA = f"{COUNTS_SCHEMA}, last_fetched_at timestamp"
@@ -37,10 +38,10 @@ def start_provider_counts(job: StreamJob) -> list[StreamingQuery]:
         .groupBy("gender", email_provider("email").alias("email_provider"))
         .agg(F.count("*").alias("count"), F.max("fetched_at").alias("last_fetched_at"))
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        lambda rows, _: write_csv(rows, f"{job.output}/{COUNTS_FOLDER}")
-    )
-    return [job.start(COUNTS_FOLDER, writer)]
+    published = Folder(job.spark, f"{job.output}/{COUNTS_FOLDER}")
+    published.create()
+    writer = counts.writeStream.foreachBatch(lambda rows, _: write_csv(rows, published.path))
+    return [job.start(COUNTS_FOLDER, writer.outputMode("complete"))]
 
 
 def start_user_export(job: StreamJob) -> list[StreamingQuery]:
