@@ -64,7 +64,13 @@ def odd_tables() -> dict[str, list[dict]]:
 
 def _instant(rng: random.Random):
     """A time at or near the edge of an hour, a day or a quarter."""
-    edges = [at(2020, 3, 8, 5, 30), at(2020, 7, 1), at(2020, 8, 20), at(2020, 11, 1, 4), at(2021, 1, 1)]
+    edges = [
+        at(2020, 3, 8, 5, 30),
+        at(2020, 7, 1),
+        at(2020, 8, 20),
+        at(2020, 11, 1, 4),
+        at(2021, 1, 1),
+    ]
     seconds = [0, 0, -1e-6, 0.5, 3600, -3600, 3600.000001, 86_400, -86_400.000001]
     return rng.choice(edges) + timedelta(seconds=rng.choice(seconds))
 
@@ -114,8 +120,14 @@ def _lines(rng: random.Random) -> list[dict]:
         received_at = arrivals[name] - timedelta(days=rng.choice([0, 200]))
         place = {"line_id": number, "file_name": name, "line_no": rng.randrange(40)}
         rows.append(place | {"received_at": received_at, "line": text})
-    resent = [row | {"file_name": "again.tsv", "line_id": 2**62 + n} for n, row in enumerate(rows[:9])]
-    return [*rows, *resent, rows[0] | {"file_name": "blank.tsv", "line_id": 2**62 - 1, "line": None}]
+    resent = [
+        row | {"file_name": "again.tsv", "line_id": 2**62 + n} for n, row in enumerate(rows[:9])
+    ]
+    return [
+        *rows,
+        *resent,
+        rows[0] | {"file_name": "blank.tsv", "line_id": 2**62 - 1, "line": None},
+    ]
 
 
 def _messages(rng: random.Random, feed: list[dict]) -> list[dict]:
@@ -132,7 +144,17 @@ def _messages(rng: random.Random, feed: list[dict]) -> list[dict]:
 
 def _user(rng: random.Random) -> dict:
     location = {"street": 'a "b",\nc', "city": rng.choice(["x", "y", "", None]), "zip": "01"}
-    times = [0, 951782400, 1267372800, 1582992000, 1583020799, -1893456001, -1893456000, 10**15, None]
+    times = [
+        0,
+        951782400,
+        1267372800,
+        1582992000,
+        1583020799,
+        -1893456001,
+        -1893456000,
+        10**15,
+        None,
+    ]
     return {
         "email": rng.choice(EMAILS),
         "gender": rng.choice(["female", "female", "male", "Female", "", None]),
@@ -162,7 +184,7 @@ def _records(rng: random.Random) -> list[dict]:
 def _responses(rng: random.Random) -> list[dict]:
     oddities = [
         *({"dob": "1990"}, {"dob": 1.0}, {"phone": 12}, {"location": "here"}, {"Email": "e"}),
-        *({"rating": 4.0}, {"score": 1}, {"score": 1.5}, {"count": 1}, {"count": ""}, {"void": None}),
+        *({"rating": 4.0}, {"score": 1}, {"score": 1.5}, {"n": 1}, {"n": ""}, {"void": None}),
         *({"deep": {"er": {"est": True}}}, {"hollow": {}}, {"tags": [{"a": 1}, 2]}, {"tags": []}),
     ]
     bodies = [None, "", " ", "null", "[]", '{"Results": []}', '{"results": {}}', '{"results": []}']
@@ -180,7 +202,8 @@ def _responses(rng: random.Random) -> list[dict]:
 
 
 def _page(rng: random.Random) -> str:
-    headers = rng.sample(list(BANK_HEADERS), rng.choice([7] * 9 + [5])) + rng.choice([[], ["StateSt"]])
+    headers = rng.sample(list(BANK_HEADERS), rng.choice([7] * 9 + [5]))
+    headers += rng.choice([[], ["StateSt"]])
     cells = {
         "StateSt": ["GA", "GA", "NE", "ne", "&nbsp;FL ", "NA", ""],
         "CertCert": ["1", "1", "2", "3", "04", "5", "x", "9" * 19],
@@ -190,7 +213,8 @@ def _page(rng: random.Random) -> str:
         markup += "<TR>"
         for text in headers[: rng.choice([8] * 6 + [0, 3])]:
             span = rng.choice([""] * 25 + [" rowspan=2", ' colspan="2"'])
-            markup += f"<td{span}>{rng.choice(cells.get(text, ['7'] * 6 + ['A &amp;<br> B', 'N/A']))}"
+            contents = cells.get(text, ["7"] * 6 + ["A &amp;<br> B", "N/A"])
+            markup += f"<td{span}>{rng.choice(contents)}"
     return f"<!-- <table> --><table>{markup}" + rng.choice(["", "</table><table><td>x</table>"])
 
 
@@ -217,7 +241,12 @@ def _closures(rng: random.Random) -> list[dict]:
     ]
     # A chain of banks, each taken over by the next to close.
     entries += [
-        {"bank_name": f"c{n}", "acquirer": f"C{n + 1}", "cert": 100 + n, "closing_date": f"{2000 + n}-1-1"}
+        {
+            "bank_name": f"c{n}",
+            "acquirer": f"C{n + 1}",
+            "cert": 100 + n,
+            "closing_date": f"{2000 + n}-1-1",
+        }
         for n in range(11)
     ]
     return [

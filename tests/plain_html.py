@@ -96,7 +96,10 @@ def banks_on(html: str | None) -> list[dict] | None:
         return None
     grid = grids(html)[0]
     banks = [
-        {name: grid.get((row, columns[text]), (False, None))[1] for text, name in BANK_HEADERS.items()}
+        {
+            name: grid.get((row, columns[text]), (False, None))[1]
+            for text, name in BANK_HEADERS.items()
+        }
         for row in sorted({row for row, _ in grid} - {0})
     ]
     for bank in banks:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemill.plans.banks.pages import BANK_HEADERS
 from tidemill.sources import SCHEMAS
 
 
@@ -28,6 +29,15 @@ def landing_table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame
     return spark.createDataFrame(_arrow_table(name, rows))
 
 
+def list_page(page_id: int, *rows: str) -> dict:
+    """A bank page whose rows are given as comma-separated cells."""
+    lines = [BANK_HEADERS, *(row.split(",") for row in rows)]
+    return {
+        "page_id": page_id,
+        "html": "<table>" + "".join("<tr><td>" + "<td>".join(line) for line in lines),
+    }
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write landing tables as `<name>.parquet`, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -7,10 +7,24 @@ from datetime import datetime
 import pytest
 
 from tests import plain_html
-from tests.support import assert_same_rows, at, data_files, landing_table, raw_rows, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    landing_table,
+    list_page,
+    raw_rows,
+    rows_of,
+    run_sql,
+)
 from tidemill.plans.banks import queries, queries_sql
 from tidemill.plans.banks.pages import BANK_HEADERS, validate_pages
-from tidemill.plans.banks.report import BANK_COLUMNS, SHOWN_COLUMNS, ReportOptions, publish_bank_report
+from tidemill.plans.banks.report import (
+    BANK_COLUMNS,
+    SHOWN_COLUMNS,
+    ReportOptions,
+    publish_bank_report,
+)
 from tidemill.sources import UnusableInputError, load_table
 from tidemill.streaming.queries import stream_new_bank_closures
 
@@ -26,12 +40,6 @@ def reported(page: dict) -> list[dict]:
     return [bank for bank in page["banks"] or [] if bank["state"] not in ("NE", "KS", "FL")]
 
 
-def list_page(page_id: int, *rows: str) -> dict:
-    """A page whose rows are given as comma-separated cells."""
-    lines = [BANK_HEADERS, *(row.split(",") for row in rows)]
-    return {"page_id": page_id, "html": "<table>" + "".join("<tr><td>" + "<td>".join(line) for line in lines)}
-
-
 def test_html_table_cells(spark, data_dir):
     expected = [
         (page["page_id"], number, *position, *content)
@@ -78,10 +86,16 @@ def test_bank_page_validation(spark, data_dir):
 
 
 def test_bank_list_changes(spark, data_dir):
-    usable = [page for page in pages_in(data_dir, "url", "fetched_at", "page_id") if page["banks"] is not None]
+    usable = [
+        page
+        for page in pages_in(data_dir, "url", "fetched_at", "page_id")
+        if page["banks"] is not None
+    ]
     expected = []
     for before, page in itertools.pairwise(usable):
-        old, new = ({bank["cert"]: bank for bank in reversed(one["banks"])} for one in (before, page))
+        old, new = (
+            {bank["cert"]: bank for bank in reversed(one["banks"])} for one in (before, page)
+        )
         for cert in (old.keys() | new.keys()) - {None}:
             if before["url"] != page["url"] or old.get(cert) == new.get(cert):
                 continue
@@ -126,16 +140,25 @@ def test_stream_new_bank_closures(spark, data_dir):
 
 
 def test_report_options(spark, output):
-    pages = landing_table(spark, "bank_pages", [list_page(1, "a,Ada,TX", "b,Ada,NE", "c,Zoe,NE", "d,Ada,GA")])
-    options = ReportOptions(at(2020, 1, 1, 0, 0, 0, 500), "Asia/Tokyo", ["GA"], sort=True, rows_per_page=2)
+    pages = landing_table(
+        spark, "bank_pages", [list_page(1, "a,Ada,TX", "b,Ada,NE", "c,Zoe,NE", "d,Ada,GA")]
+    )
+    options = ReportOptions(
+        at(2020, 1, 1, 0, 0, 0, 500), "Asia/Tokyo", ["GA"], sort=True, rows_per_page=2
+    )
     report = publish_bank_report(pages, output, options)
     assert rows_of(report.select("row_idx", "bank_nm")) == [(0, "c"), (1, "b"), (2, "a")]
-    shown_times = [file.read_text().count(">2020-01-01 09:00:00<") for file in data_files(f"{output}/bank_report")]
+    shown_times = [
+        file.read_text().count(">2020-01-01 09:00:00<")
+        for file in data_files(f"{output}/bank_report")
+    ]
     assert shown_times == [2, 1]
 
 
 def test_a_strict_report_stops_before_replacing_the_last_one(spark, output, caplog):
-    pages = landing_table(spark, "bank_pages", [list_page(1, "a,Ada,TX"), {"page_id": 2, "html": "down"}])
+    pages = landing_table(
+        spark, "bank_pages", [list_page(1, "a,Ada,TX"), {"page_id": 2, "html": "down"}]
+    )
     assert publish_bank_report(pages, output).count() == 1
     assert "1 unusable" in caplog.text
     assert rows_of(spark.read.parquet(f"{output}/unusable_pages")) == [(2, "no_table")]
@@ -155,7 +178,12 @@ def test_unusable_pages_are_quarantined_unchanged(spark, odd_dir, output):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.bank_report, queries.bank_html_pages, queries.bank_list_changes, stream_new_bank_closures],
+    [
+        queries.bank_report,
+        queries.bank_html_pages,
+        queries.bank_list_changes,
+        stream_new_bank_closures,
+    ],
 )
 def test_no_pages_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

@@ -37,9 +37,16 @@ def test_every_short_line_splits_as_by_hand(spark, sep):
 
 
 def test_defects_are_named_in_order_of_precedence(spark):
-    cases = {None: "blank", "  ": "blank", "\t": None, 'a\tb\t"c': "open_quote", "a\tb\t": "too_many_fields"}
+    cases = {
+        None: "blank",
+        "  ": "blank",
+        "\t": None,
+        'a\tb\t"c': "open_quote",
+        "a\tb\t": "too_many_fields",
+    }
     lines = spark.createDataFrame([(line,) for line in cases], "line string")
-    assert dict(rows_of(split_lines(lines, "line", LineFormat(2)).select("line", "defect"))) == cases
+    defects = split_lines(lines, "line", LineFormat(2)).select("line", "defect")
+    assert dict(rows_of(defects)) == cases
 
 
 def test_a_huge_quoted_field_is_read_whole(spark):

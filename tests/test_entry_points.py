@@ -22,7 +22,11 @@ def run(spark, monkeypatch, output):
 
 
 def test_all_jobs_resume(spark, sample_dir):
-    banks = [bank for page in raw_rows(sample_dir, "bank_pages") for bank in plain_html.banks_on(page["html"]) or []]
+    banks = [
+        bank
+        for page in raw_rows(sample_dir, "bank_pages")
+        for bank in plain_html.banks_on(page["html"]) or []
+    ]
     assert rows_of(all_jobs_resume(spark, sample_dir)) == [
         ("bank_report", 1, sum(bank["state"] not in ("NE", "KS", "FL") for bank in banks)),
         ("clean_orders", 2, len(run_sql(sample_dir, orders_sql.CLEAN_ORDERS))),
@@ -31,13 +35,18 @@ def test_all_jobs_resume(spark, sample_dir):
     ]
 
 
-def test_a_resumed_run_redoes_only_what_was_unfinished(spark, sample_dir, output, stop_before_record):
+def test_a_resumed_run_redoes_only_what_was_unfinished(
+    spark, sample_dir, output, stop_before_record
+):
     with stop_before_record("finished-user_export"):
         list(run_jobs(spark, sample_dir, output, at(2021, 1, 1)))
     finished = data_files(f"{output}/bank_report") + data_files(f"{output}/user_provider_counts")
     unfinished = data_files(f"{output}/user_export")
 
-    assert list(run_jobs(spark, sample_dir, output, at(2022, 2, 2))) == ["user_export", "clean_orders"]
+    assert list(run_jobs(spark, sample_dir, output, at(2022, 2, 2))) == [
+        "user_export",
+        "clean_orders",
+    ]
     assert finished and all(file.exists() for file in finished)
     assert unfinished and not any(file.exists() for file in unfinished)
     stamps = publish.read_export(spark, output).select("current_time").distinct()
@@ -56,7 +65,9 @@ def test_text_files_are_cleaned_like_the_table(spark, run, sample_dir, tmp_path,
 def test_the_three_switches_make_strict_cleaning(spark, run, sample_dir, output):
     switches = ["--input-format", "feed", "--drop-junk", "--upper-codes", "--all-return-dates"]
     run("clean-orders", "--input", f"{sample_dir}/flight_orders.parquet", *switches)
-    published = read_json_records(spark, f"{output}/clean_orders", f"order_id bigint, {CLEAN_SCHEMA}")
+    published = read_json_records(
+        spark, f"{output}/clean_orders", f"order_id bigint, {CLEAN_SCHEMA}"
+    )
     assert_same_rows(published, run_sql(sample_dir, orders_sql.CLEAN_ORDERS_STRICT))
 
 
@@ -86,7 +97,9 @@ def test_a_strict_command_fails_with_a_message(run, odd_dir, caplog):
 
 
 def test_a_stream_catches_up_with_its_inbox(spark, run, sample_dir, tmp_path, output):
-    write_tables(tmp_path / "inbox/order_lines", {"order_lines": raw_rows(sample_dir, "order_lines")})
+    write_tables(
+        tmp_path / "inbox/order_lines", {"order_lines": raw_rows(sample_dir, "order_lines")}
+    )
     run("stream", "clean-orders", "--catch-up", "--input", tmp_path / "inbox")
     published = read_json_records(spark, f"{output}/clean_orders", CLEAN_SCHEMA)
     assert_same_rows(published, run_sql(sample_dir, orders_sql.CLEAN_ORDERS))

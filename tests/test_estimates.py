@@ -36,7 +36,8 @@ def test_distinct_estimates(spark, data_dir):
                    count(DISTINCT acquisition_source)
             FROM flight_orders GROUP BY ALL""",
     )
-    for got, wanted in zip(rows_of(queries.approx_bookings_by_country(spark, data_dir)), exact, strict=True):
+    estimated = rows_of(queries.approx_bookings_by_country(spark, data_dir))
+    for got, wanted in zip(estimated, exact, strict=True):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.05)
 
@@ -49,7 +50,9 @@ def test_lead_time_quantiles(spark, data_dir):
     for channel, micros in select(data_dir, statement):
         leads[channel].append(micros // 1_000_000)
     result = rows_of(queries.approx_lead_time_quantiles(spark, data_dir))
-    assert {row[0]: row[1] for row in result} == {channel: len(own) for channel, own in leads.items()}
+    assert {row[0]: row[1] for row in result} == {
+        channel: len(own) for channel, own in leads.items()
+    }
     for channel, n_rows, *quantiles in result:
         for share, lead in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert lead in leads[channel]
@@ -70,7 +73,9 @@ def test_frequent_values(spark, data_dir):
     result = rows_of(queries.approx_frequent_sources(spark, data_dir))
     for name in estimates.LONG_TAILED_COLUMNS:
         values = select(data_dir, f"SELECT {name} FROM flight_orders WHERE {name} IS NOT NULL")
-        assert_frequent([row[1:] for row in result if row[0] == name], Counter(v for (v,) in values))
+        assert_frequent(
+            [row[1:] for row in result if row[0] == name], Counter(v for (v,) in values)
+        )
 
 
 def test_frequent_values_survive_a_tail_far_longer_than_the_sketch(spark):
@@ -113,7 +118,9 @@ def test_cabin_model_beats_each_countrys_commonest_cabin(spark, larger_dir, outp
             trained[country][cabin] += 1
             overall[cabin] += 1
     trained[None] = overall
-    usual = {country: min(n, key=lambda cabin: (-n[cabin], cabin)) for country, n in trained.items()}
+    usual = {
+        country: min(n, key=lambda cabin: (-n[cabin], cabin)) for country, n in trained.items()
+    }
     others = [order for order in orders if not (order[1] and order[3])]
 
     feed = load_table(spark, larger_dir, "flight_orders")
@@ -121,14 +128,21 @@ def test_cabin_model_beats_each_countrys_commonest_cabin(spark, larger_dir, outp
     assert [row[:2] for row in predicted] == [order[:2] for order in others]
     assert all(cabin in (1, 2, 3, 4) and 0.25 <= chance <= 1 for *_, cabin, chance in predicted)
     hits = [known == cabin for _, known, cabin, _ in predicted if known]
-    baseline = np.mean([usual.get(country, usual[None]) == known for _, known, country, _ in others if known])
+    baseline = np.mean(
+        [usual.get(country, usual[None]) == known for _, known, country, _ in others if known]
+    )
     assert np.mean(hits) > baseline
-    reported = {"n_orders": len(hits), "model_accuracy": np.mean(hits), "baseline_accuracy": baseline}
+    reported = {
+        "n_orders": len(hits),
+        "model_accuracy": np.mean(hits),
+        "baseline_accuracy": baseline,
+    }
     assert evaluation(f"{output}/cabin_evaluation") == pytest.approx(reported)
 
 
 @pytest.mark.parametrize(
-    ("model", "target"), [(models.promo_propensity, "has_promo"), (models.impute_cabins, "ticket_class")]
+    ("model", "target"),
+    [(models.promo_propensity, "has_promo"), (models.impute_cabins, "ticket_class")],
 )
 def test_later_labels_do_not_influence_a_model(spark, odd_dir, output, model, target):
     feed = load_table(spark, odd_dir, "flight_orders")
@@ -144,9 +158,16 @@ def test_later_labels_do_not_influence_a_model(spark, odd_dir, output, model, ta
 
 def test_forecast_rows_have_the_actual_and_the_baseline(spark, data_dir):
     counts = Counter(select(data_dir, "SELECT country_code, order_day FROM orders"))
-    trained = {code for code, day in counts if code is not None and day and day < FIRST_FORECAST_DAY}
+    trained = {
+        code for code, day in counts if code is not None and day and day < FIRST_FORECAST_DAY
+    }
     expected = [
-        (code, day, counts[code, day], sum(counts[code, day - timedelta(7 * (n // 7 + back))] for back in range(1, 9)) / 8)
+        (
+            code,
+            day,
+            counts[code, day],
+            sum(counts[code, day - timedelta(7 * (n // 7 + back))] for back in range(1, 9)) / 8,
+        )
         for code in trained
         for n in range(28)
         if (day := FIRST_FORECAST_DAY + timedelta(n))
@@ -163,7 +184,9 @@ def test_forecast_beats_the_baseline_without_seeing_the_future(spark, larger_dir
     actual, baseline, predicted = np.array([row[2:] for row in rows_of(result)]).T
     assert np.sum((predicted - actual) ** 2) < np.sum((baseline - actual) ** 2)
     past = feed.where(F.col("ordered_at") < at(first_day.year, first_day.month, first_day.day))
-    assert_same_rows(forecast.forecast_volume(past, first_day).drop("actual"), result.drop("actual"))
+    assert_same_rows(
+        forecast.forecast_volume(past, first_day).drop("actual"), result.drop("actual")
+    )
 
 
 def test_route_segments_are_a_settled_clustering(spark, larger_dir, output):
@@ -181,7 +204,9 @@ def test_route_segments_are_a_settled_clustering(spark, larger_dir, output):
     own = distances[np.arange(len(points)), segments]
     assert np.all(own <= distances.min(axis=1) + 0.02)
     assert np.sum(own**2) <= 0.6 * np.sum((points - points.mean(axis=0)) ** 2)
-    assert np.allclose([row[2:] for row in rows_of(spark.read.parquet(f"{output}/segment_centres"))], centres)
+    assert np.allclose(
+        [row[2:] for row in rows_of(spark.read.parquet(f"{output}/segment_centres"))], centres
+    )
 
 
 def test_a_few_routes_get_a_segment_each(spark, odd_dir):

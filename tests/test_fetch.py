@@ -90,7 +90,11 @@ def test_polls_append_to_a_table_that_the_jobs_can_read(spark, tmp_path, output)
     addresses = spark.createDataFrame(urls, "url string")
     land_responses(addresses, output, "user_payloads", FILES_ONLY)
     second = land_responses(addresses, output, "user_payloads", FILES_ONLY)
-    assert rows_of(second.selectExpr("payload_id", "body IS NULL")) == [(4, False), (5, False), (6, True)]
+    assert rows_of(second.selectExpr("payload_id", "body IS NULL")) == [
+        (4, False),
+        (5, False),
+        (6, True),
+    ]
     assert decode_users(load_table(spark, output, "user_payloads")).count() == 4
 
 

@@ -31,7 +31,9 @@ CASES = {
     },
     fn.promo_flag: {
         **dict.fromkeys(["SAVE10", "123", "", "FLY15\n", "my-special", "skywards-x"], 1),
-        **dict.fromkeys(["Special", "SAVE-10", "save10", "ÉTÉ20", "FLY15\r", "FLY15\n\n", "a\nB"], 0),
+        **dict.fromkeys(
+            ["Special", "SAVE-10", "save10", "ÉTÉ20", "FLY15\r", "FLY15\n\n", "a\nB"], 0
+        ),
     },
     fn.ticket_class_code: {
         **dict.fromkeys(["FF", "first", "Flex Economy", "Suite (FIRST)"], 1),
@@ -54,7 +56,11 @@ CASES = {
     fn.fold_digits: {"٢٠:٠٨": "20:08", "۵۱": "51", "20": "20", "é٣": "é3"},
     fn.lower_text: {"ÉIRE ": "éire ", "ΟΔΟΣ": "οδος"},
     fn.upper_text: {"straße": "STRASSE"},
-    fn.whole_number: {"03": 3, "9" * 9: 999_999_999, **dict.fromkeys(["1" * 10, "-1", " 2", "٢", ""])},
+    fn.whole_number: {
+        "03": 3,
+        "9" * 9: 999_999_999,
+        **dict.fromkeys(["1" * 10, "-1", " 2", "٢", ""]),
+    },
     fn.null_if_missing: {"NA": None, "": None, "#N/A N/A": None, "na": "na", " NA": " NA"},
     fn.normalize_time: {
         "20:08:51": "20:08:51",
@@ -65,7 +71,15 @@ CASES = {
     },
     fn.normalize_date: {
         **dict.fromkeys(
-            ["9/1/2015", "2015/9/1", "9/1/15", "2015-9-01", "20150901", "01SEP15", "september 1, 2015"],
+            [
+                "9/1/2015",
+                "2015/9/1",
+                "9/1/15",
+                "2015-9-01",
+                "20150901",
+                "01SEP15",
+                "september 1, 2015",
+            ],
             date(2015, 9, 1),
         ),
         **dict.fromkeys(["13/9/2015", "13/9/15", "٢٠١٥-٠٩-١٣", "۹/۱۳/۲۰۱۵"], date(2015, 9, 13)),
@@ -85,21 +99,40 @@ def test_value_rule(spark, function):
 
 
 def test_every_day_is_read_back_from_each_unambiguous_layout(spark):
-    days = spark.range(36_525).select(F.date_add(F.lit("2000-01-01"), F.col("id").cast("int")).alias("day"))
-    for layout in ("yyyy-M-d", "M/d/yyyy", "yyyy/MM/dd", "M/d/yy", "yyyyMMdd", "ddMMMyy", "MMMM d, yyyy"):
+    days = spark.range(36_525).select(
+        F.date_add(F.lit("2000-01-01"), F.col("id").cast("int")).alias("day")
+    )
+    for layout in (
+        "yyyy-M-d",
+        "M/d/yyyy",
+        "yyyy/MM/dd",
+        "M/d/yy",
+        "yyyyMMdd",
+        "ddMMMyy",
+        "MMMM d, yyyy",
+    ):
         read = fn.normalize_date(F.date_format("day", layout))
         assert days.where(~read.eqNullSafe(F.col("day"))).isEmpty(), layout
 
 
 def test_date_layouts_are_a_parameter(spark):
-    day_first = evaluate(spark, lambda col: fn.normalize_date(col, ["d.M.yyyy"]), ["1.2.2020", "1x2x2020"])
+    day_first = evaluate(
+        spark, lambda col: fn.normalize_date(col, ["d.M.yyyy"]), ["1.2.2020", "1x2x2020"]
+    )
     assert day_first == [date(2020, 2, 1), None]
     with pytest.raises(ValueError, match="HH"):
         fn.normalize_date("value", ["yyyy HH"])
 
 
 def test_only_null_ticket_types_are_filled(spark):
-    rows = [(None, "A-B"), (None, "A-B-A"), (None, "A-B-C-A"), (None, "A"), ("", "A-B"), ("x", None)]
+    rows = [
+        (None, "A-B"),
+        (None, "A-B-A"),
+        (None, "A-B-C-A"),
+        (None, "A"),
+        ("", "A-B"),
+        ("x", None),
+    ]
     orders = spark.createDataFrame(rows, "type string, route string")
     filled = [row[0] for row in orders.select(fn.filled_ticket_type("type", "route")).collect()]
     assert filled == ["one way", "return", "multicity", None, "", "x"]
@@ -122,8 +155,14 @@ def test_clocks_ignore_the_session_zone(spark):
     ]
     edges = [at(2020, 7, 1), instants[2]]
     assert evaluate(spark, fn.utc_day, edges, "timestamp") == [date(2020, 7, 1), date(1969, 12, 31)]
-    assert evaluate(spark, fn.utc_month, edges, "timestamp") == [date(2020, 7, 1), date(1969, 12, 1)]
-    assert evaluate(spark, fn.utc_quarter, edges, "timestamp") == [date(2020, 7, 1), date(1969, 10, 1)]
+    assert evaluate(spark, fn.utc_month, edges, "timestamp") == [
+        date(2020, 7, 1),
+        date(1969, 12, 1),
+    ]
+    assert evaluate(spark, fn.utc_quarter, edges, "timestamp") == [
+        date(2020, 7, 1),
+        date(1969, 10, 1),
+    ]
 
 
 def test_load_timestamp_is_one_instant(spark):
@@ -134,6 +173,9 @@ def test_load_timestamp_is_one_instant(spark):
 
 def test_custom_rules_never_see_null_and_keep_large_integers(spark):
     numbers = spark.createDataFrame([(2**60 + 1,), (None,)], "n bigint")
-    assert rows_of(fn.map_column(numbers, "n", lambda n: n + 2, "bigint")) == [(2**60 + 3,), (None,)]
+    assert rows_of(fn.map_column(numbers, "n", lambda n: n + 2, "bigint")) == [
+        (2**60 + 3,),
+        (None,),
+    ]
     words = fn.scalar_udf(str.split, "array<string>")
     assert evaluate(spark, words, ["a b", None]) == [["a", "b"], None]

@@ -35,14 +35,18 @@ def solved_ranks(edges: list[tuple], damping: float = 0.85) -> dict:
     ids=["dead end", "loops and parallel edges", "long cycle"],
 )
 def test_page_rank_solves_the_walk(spark, edges):
-    ranks = dict(rows_of(page_rank(spark.createDataFrame(edges, "src int, dst int, weight int"), 0.6)))
+    ranks = dict(
+        rows_of(page_rank(spark.createDataFrame(edges, "src int, dst int, weight int"), 0.6))
+    )
     assert ranks == pytest.approx(solved_ranks(edges, 0.6), abs=1e-9)
 
 
 def test_airport_rank(spark, data_dir):
     legs = [leg[:3] for leg in rows_of(run_sql(data_dir, queries_sql.LEG_TRAFFIC))]
     ranked = rows_of(queries.airport_rank(spark, data_dir))
-    assert {airport: score for airport, score, _ in ranked} == pytest.approx(solved_ranks(legs), abs=1e-9)
+    assert {airport: score for airport, score, _ in ranked} == pytest.approx(
+        solved_ranks(legs), abs=1e-9
+    )
     assert all(n == sum(leg[0] == airport for leg in legs) for airport, _, n in ranked)
 
 
@@ -56,9 +60,17 @@ def test_search_goes_to_any_depth_and_breaks_ties_by_node(spark):
 
 def test_components_of_a_long_path_a_star_and_pairs(spark, tiny_tasks):
     path = random.Random(2).sample(range(300), 300)
-    edges = [*itertools.pairwise(path), *((1000, n) for n in range(1001, 1100)), (-1, -2), (-2, -1), (-5, -5)]
+    edges = [
+        *itertools.pairwise(path),
+        *((1000, n) for n in range(1001, 1100)),
+        (-1, -2),
+        (-2, -1),
+        (-5, -5),
+    ]
     members = {}
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges, "src int, dst int"))):
+    for node, component in rows_of(
+        connected_components(spark.createDataFrame(edges, "src int, dst int"))
+    ):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == [[-2, -1], list(range(300)), list(range(1000, 1100))]
 
@@ -66,7 +78,9 @@ def test_components_of_a_long_path_a_star_and_pairs(spark, tiny_tasks):
 def test_chains_are_followed_to_their_end(spark, tiny_tasks):
     links = [(n, n + 1) for n in range(32)] + [(n, 30) for n in range(100, 120)] + [(200, None)]
     ends = follow_chains(spark.createDataFrame(links, "node int, next int"))
-    assert_same_rows(ends, [(n, 32, 32 - n) for n in range(32)] + [(n, 32, 3) for n in range(100, 120)])
+    assert_same_rows(
+        ends, [(n, 32, 32 - n) for n in range(32)] + [(n, 32, 3) for n in range(100, 120)]
+    )
 
 
 @pytest.mark.parametrize("length", [1, 2, 4])
@@ -85,7 +99,9 @@ def test_near_pairs_miss_nothing(spark, max_edits, bucket_size):
     rng = random.Random(3)
     stems = {"".join(rng.choices("abé😀", k=rng.randrange(8))) for _ in range(150)}
     texts = [*stems, *(f"first {stem} national bank" for stem in stems), "x" * 900, "y" + "x" * 899]
-    table = spark.createDataFrame([(len(text) % 7 == 0, text) for text in texts], "g boolean, a string")
+    table = spark.createDataFrame(
+        [(len(text) % 7 == 0, text) for text in texts], "g boolean, a string"
+    )
     expected = (
         table.join(table.withColumnRenamed("a", "b"), "g")
         .select("g", "a", "b", F.levenshtein("a", "b").alias("distance"))

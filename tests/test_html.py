@@ -12,9 +12,10 @@ from tidemill.sources import html_tables
 from tidemill.sources.html_grid import page_tables
 
 PIECES = [
-    *("<table>", "</table>", "<TABLE a='>'>", "<tr>", "</tr>", "<td>", "<td>", "</td>", "<TH>", "</th>"),
-    *("<td rowspan=2>", '<td colspan="2">', "<td ROWSPAN='3' colspan=2>", "<td colspan=0 rowspan=x>"),
-    *('<td title="colspan=3">', "<caption>", "</caption>", "<tbody>", "<track>", "<br>", "<b>", "</b>"),
+    *("<table>", "</table>", "<TABLE a='>'>", "<caption>", "</caption>", "<tbody>"),
+    *("<tr>", "</tr>", "<td>", "<td>", "</td>", "<TH>", "</th>"),
+    *("<td rowspan=2>", '<td colspan="2">', "<td ROWSPAN='3' colspan=2>"),
+    *("<td colspan=0 rowspan=x>", '<td title="colspan=3">', "<track>", "<br>", "<b>", "</b>"),
     *("<!-- <td> -->", "<script>'<td>'</script>", "<style>td>a{}</style>", "<!DOCTYPE html>"),
     *("a", "b", " c\n", "&amp;", "&nbsp;", "&lt;td&gt;", "1 < 2"),
 ]
@@ -49,7 +50,10 @@ def test_any_markup_gives_the_plain_reading(pieces):
         ("<table><tr><td>a<table><tr><td>b<td>c</table>d</table>", [[["abcd"]]]),
         ("<table><tr><td>&am<b></b>p; &#x27;</table>", [[["&amp; '"]]]),
         ("<table><tr><td>a<td rowspan=9>b<tr></table>", [[["a", "b"], [None, "b"]]]),
-        ("<table><tr><td>a<td rowspan=2>b<tr><td colspan=3>c<td>d", [[["a", "b"], ["c", "b", "c", "d"]]]),
+        (
+            "<table><tr><td>a<td rowspan=2>b<tr><td colspan=3>c<td>d",
+            [[["a", "b"], ["c", "b", "c", "d"]]],
+        ),
     ],
 )
 def test_untidy_tables(html, expected):
@@ -57,8 +61,9 @@ def test_untidy_tables(html, expected):
 
 
 def test_a_chosen_table_is_read_by_header_and_parsed_once(spark):
-    html = "<table><td>x</table><table><tr><th>B<th>No.<th>B<tr><td>1<td>NA<td>3<tr><tr><td>4</table>"
-    pages = spark.createDataFrame([(1, html), (2, "<table><td>x</table>")], "id int, html string")
+    first = "<table><td>x</table>"
+    second = "<table><tr><th>B<th>No.<th>B<tr><td>1<td>NA<td>3<tr><tr><td>4</table>"
+    pages = spark.createDataFrame([(1, first + second), (2, first)], "id int, html string")
     rows = html_tables(pages, "html", ["No.", "B"], table=1, on_error="skip")
     assert plan_of(rows).count("ArrowEvalPython") == 1
     assert rows_of(rows) == [(1, 0, None, "1"), (1, 1, None, "4")]
@@ -73,6 +78,9 @@ def test_html_tables_query(spark, data_dir):
         if {"CityCity", "StateSt"} <= set(columns):
             grid = plain_html.grids(page["html"])[0]
             for position, row in enumerate(sorted({row for row, _ in grid} - {0})):
-                cells = (grid.get((row, columns[text]), (False, None)) for text in ("CityCity", "StateSt"))
+                cells = (
+                    grid.get((row, columns[text]), (False, None))
+                    for text in ("CityCity", "StateSt")
+                )
                 expected.append((page["page_id"], position, *(text for _, text in cells)))
     assert_same_rows(steps.html_tables(spark, data_dir), expected)

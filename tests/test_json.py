@@ -20,11 +20,16 @@ def test_only_one_whole_json_value_counts(spark):
     cases = {
         **dict.fromkeys([good, f"\r\n\t {good}\n", '{"results": 1, "results": []}']),
         **dict.fromkeys([None, ""], "no_body"),
-        **dict.fromkeys([*trailing, *invalid, '{"results": [01]}', '{"results": ["\t"]}'], "not_json"),
-        **dict.fromkeys(["null", "7", f"[{good}]", json.dumps(good), '{"Results": []}'], "no_results"),
+        **dict.fromkeys(
+            [*trailing, *invalid, '{"results": [01]}', '{"results": ["\t"]}'], "not_json"
+        ),
+        **dict.fromkeys(
+            ["null", "7", f"[{good}]", json.dumps(good), '{"Results": []}'], "no_results"
+        ),
         **dict.fromkeys(['{"results": "[]"}', '{"results": [], "results": null}'], "no_results"),
     }
-    assert dict(rows_of(open_envelope(bodies(spark, cases), "body").select("body", "problem"))) == cases
+    problems = open_envelope(bodies(spark, cases), "body").select("body", "problem")
+    assert dict(rows_of(problems)) == cases
 
 
 def test_a_value_of_another_json_type_is_null_and_the_rest_stays(spark):
@@ -33,7 +38,12 @@ def test_a_value_of_another_json_type_is_null_and_the_rest_stays(spark):
         '{"n": "1", "s": 1, "in": {"f": "2", "b": 1}}': (None, None, None, None),
         '{"n": 1.0, "s": {}, "in": "text"}': (None, None, None, None),
         '{"n": 9223372036854775808, "S": "x", "in": {"f": 1e2}}': (None, None, 100.0, None),
-        '{"n": 1, "n": -9223372036854775808, "s": "", "in": [{"f": 1}]}': (-(2**63), "", None, None),
+        '{"n": 1, "n": -9223372036854775808, "s": "", "in": [{"f": 1}]}': (
+            -(2**63),
+            "",
+            None,
+            None,
+        ),
     }
     body = '{"items": [' + ",".join(elements) + "]}"
     schema = "n bigint, s string, `in` struct<f: double, b: boolean>"

@@ -65,7 +65,8 @@ def test_filters_keep_nulls(spark):
 def test_nan_becomes_null_at_any_depth(spark):
     schema = "x float, a array<double>, m map<string, double>, s struct<y: double>, t string"
     rows = [(NAN, [NAN, 1.0], {"k": NAN}, (NAN,), "NaN"), (float("inf"), None, None, None, "")]
-    assert [tuple(row) for row in op.nan_to_null(spark.createDataFrame(rows, schema)).collect()] == [
+    cleaned = op.nan_to_null(spark.createDataFrame(rows, schema))
+    assert [tuple(row) for row in cleaned.collect()] == [
         (None, [None, 1.0], {"k": None}, (None,), "NaN"),
         (float("inf"), None, None, None, ""),
     ]
@@ -87,12 +88,16 @@ def test_top_per_group_limits_before_the_shuffle(spark):
     rows = [(None, "b", 2), (None, "a", 2), (None, "c", 4), ("g", "z", 1)]
     counts = spark.createDataFrame(rows, "group string, item string, n bigint")
     top = op.top_per_group(counts, "group", "item", "n", 2, "rank", "share")
-    assert "Partial" in next(line for line in reversed(plan_of(top).splitlines()) if "WindowGroupLimit" in line)
+    assert "Partial" in next(
+        line for line in reversed(plan_of(top).splitlines()) if "WindowGroupLimit" in line
+    )
     assert rows_of(top) == [("g", "z", 1, 1, 1.0), (None, "a", 2, 2, 0.25), (None, "c", 4, 1, 0.5)]
 
 
 def test_hot_keys_are_found_from_a_small_probe(spark):
-    table = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    table = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
     assert not op.measure_skew(table, ["key"]).hot_hashes
     with session_settings(spark, {ROWS_PER_TASK: 10_000}):
         skew = op.measure_skew(table, ["key"])
@@ -128,12 +133,18 @@ def test_looking_back_over_hot_keys_equals_a_plain_window(tiny_tasks, events, di
 def test_no_task_gets_a_whole_hot_key(spark, tiny_tasks, events):
     skew = op.measure_skew(events, ["key"])
     labels = events.select("key", F.upper("key").alias("label")).distinct()
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16}):
+    with session_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16}
+    ):
         for result in (
             op.with_previous(events, skew, ["id"], "value", "label"),
             op.lookup_join(events, labels, skew, "id"),
         ):
-            tasks = [row.task for row in result.withColumn("task", F.spark_partition_id()).collect() if row.key == "hot"]
+            tasks = [
+                row.task
+                for row in result.withColumn("task", F.spark_partition_id()).collect()
+                if row.key == "hot"
+            ]
             assert max(map(tasks.count, tasks)) < len(tasks) / 2
 
 
@@ -142,3 +153,13 @@ def test_salted_join_equals_a_plain_one(tiny_tasks, events, how):
     labels = events.select("key", F.upper("key").alias("label")).distinct().where("key < 'k3'")
     salted = op.lookup_join(events, labels, op.measure_skew(events, ["key"]), "id", how)
     assert_same_rows(salted, events.join(labels, "key", how))
+
+
+def test_copies_are_thinned_where_they_lie(spark):
+    rows = spark.range(1000, numPartitions=2).withColumn("key", F.greatest("id", F.lit(997)))
+    assert rows_of(op.thin_out_copies(rows, "key")) == [
+        (0, 997),
+        (500, 997),
+        (998, 998),
+        (999, 999),
+    ]

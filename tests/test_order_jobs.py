@@ -20,13 +20,16 @@ def export_line(line_id: int, file_name: str = "a.tsv", **fields: str) -> dict:
 
 
 def test_published_records_have_sixteen_typed_members(spark, output):
-    lines = [export_line(1, departure_date="13/9/15", no_pax="02", has_promo="FLY5", country_code="NA")]
+    lines = [
+        export_line(1, departure_date="13/9/15", no_pax="02", has_promo="FLY5", country_code="NA")
+    ]
     for count in (3, 1):
         table = landing_table(spark, "order_lines", lines * count).select("line")
         cleaning.publish_orders(cleaning.clean_lines(table), output)
     text = "".join(file.read_text() for file in data_files(output))
     given = {"departure_date": "2015-09-13", "destination_route": "AAA-BBB"}
-    expected = dict.fromkeys(ORDER_COLUMNS) | given | {"no_pax": 2, "ticket_type": 2, "has_promo": 1}
+    codes = {"no_pax": 2, "ticket_type": 2, "has_promo": 1}
+    expected = dict.fromkeys(ORDER_COLUMNS) | given | codes
     assert text == json.dumps(expected, separators=(",", ":")) + "\n"
 
 
@@ -68,7 +71,9 @@ def test_order_json_arrays(spark, data_dir):
             ids, records = zip(*orders[start : start + 200])
             expected.append((name, number, len(ids), ids[0], ids[-1], list(records)))
     documents = rows_of(queries.order_json_arrays(spark, data_dir))
-    assert [(*facts, json.loads(text, object_pairs_hook=list)) for *facts, text in documents] == expected
+    assert [
+        (*facts, json.loads(text, object_pairs_hook=list)) for *facts, text in documents
+    ] == expected
 
 
 def test_each_array_is_a_file_and_a_rerun_leaves_no_stale_ones(spark, output):
@@ -82,7 +87,9 @@ def test_each_array_is_a_file_and_a_rerun_leaves_no_stale_ones(spark, output):
 def test_every_line_is_either_cleaned_or_quarantined(spark, odd_dir, output):
     lines = load_table(spark, odd_dir, "order_lines")
     dropped = audit.quarantine_lines(lines, output).select("line_id")
-    assert_same_rows(dropped.union(cleaning.clean_lines(lines).select("line_id")), lines.select("line_id"))
+    assert_same_rows(
+        dropped.union(cleaning.clean_lines(lines).select("line_id")), lines.select("line_id")
+    )
     reasons = {file.parent.name.removeprefix("reason=") for file in data_files(output)}
     assert reasons == {"blank", "open_quote", "too_many_fields", "no_route"}
 
@@ -90,12 +97,15 @@ def test_every_line_is_either_cleaned_or_quarantined(spark, odd_dir, output):
 def test_malformed_messages_are_set_aside_with_their_text(spark, output):
     texts = ["|" * 24, "cut|short", None]
     rows = [{"message_id": number, "packed": text} for number, text in enumerate(texts)]
-    assert packed.publish_messages(landing_table(spark, "packed_bookings", rows * 2), output).count() == 1
+    messages = landing_table(spark, "packed_bookings", rows * 2)
+    assert packed.publish_messages(messages, output).count() == 1
     set_aside = spark.read.parquet(f"{output}/malformed_messages").drop("received_at")
     assert rows_of(set_aside) == [(1, "cut|short"), (2, None)]
 
 
-def test_a_stopped_load_is_invisible_and_the_next_run_makes_up_for_it(spark, output, stop_before_record):
+def test_a_stopped_load_is_invisible_and_the_next_run_makes_up_for_it(
+    spark, output, stop_before_record
+):
     first = landing_table(spark, "order_lines", [export_line(1)])
     both = landing_table(spark, "order_lines", [export_line(1), export_line(2, "b.tsv")])
     loader = loading.OrderLoader(spark, output)
@@ -116,19 +126,31 @@ def test_a_stopped_load_is_invisible_and_the_next_run_makes_up_for_it(spark, out
 
 def test_a_backfill_leaves_the_files_of_other_months_alone(spark, output):
     days = ["5/31/2020", "6/1/2020", "junk"]
-    rows = [export_line(n, departure_date=day, return_date="2020-07-01") for n, day in enumerate(days)]
+    rows = [
+        export_line(n, departure_date=day, return_date="2020-07-01") for n, day in enumerate(days)
+    ]
     lines, table = landing_table(spark, "order_lines", rows), loading.MonthlyOrders(spark, output)
     table.store(lines)
     before = set(data_files(output))
     for _ in range(2):
-        table.backfill(lines, date(2020, 6, 15), date(2020, 6, 15), CleaningOptions(return_date_gate=None))
-    assert [file.parent.name for file in before - set(data_files(output))] == ["departure_month=2020-06-01"]
-    assert rows_of(table.month_totals()) == [(date(2020, 5, 1), 1, 0), (date(2020, 6, 1), 1, 1), (None, 1, 0)]
+        table.backfill(
+            lines, date(2020, 6, 15), date(2020, 6, 15), CleaningOptions(return_date_gate=None)
+        )
+    assert [file.parent.name for file in before - set(data_files(output))] == [
+        "departure_month=2020-06-01"
+    ]
+    assert rows_of(table.month_totals()) == [
+        (date(2020, 5, 1), 1, 0),
+        (date(2020, 6, 1), 1, 1),
+        (None, 1, 0),
+    ]
 
 
 def test_batch_order_and_replays_do_not_change_the_bookings(spark, odd_dir, output):
     feed, store = load_table(spark, odd_dir, "flight_orders"), BookingStore(spark, output)
-    late, early = (feed.where((feed.received_at > at(2020, 8, 1)) == side) for side in (True, False))
+    late, early = (
+        feed.where((feed.received_at > at(2020, 8, 1)) == side) for side in (True, False)
+    )
     store.merge("late", late)
     store.merge("early", early)
     unbooked = "SELECT order_id FROM flight_orders WHERE coalesce(length(flight_code), 0) <> 6"
@@ -155,7 +177,9 @@ def test_unlisted_date_layouts_are_rescued(spark):
     }
     rows = [{"order_id": n, "departure_date": text} for n, text in enumerate([*cases, "7/4/2020"])]
     rescued = discovery.rescue_dates(landing_table(spark, "flight_orders", rows * 2))
-    assert_same_rows(rescued.drop("order_id", "column_name"), [(text, *rest) for text, rest in cases.items()])
+    assert_same_rows(
+        rescued.drop("order_id", "column_name"), [(text, *rest) for text, rest in cases.items()]
+    )
 
 
 def test_rescued_departures_follow_their_orders(spark, larger_dir):
@@ -171,8 +195,12 @@ def test_rescued_departures_follow_their_orders(spark, larger_dir):
 def test_discovery_finds_the_known_layouts(spark, larger_dir):
     layout = queries.order_layout_discovery(spark, larger_dir)
     proposed = defaultdict(dict)
-    for source, position, name in rows_of(layout.select("source", "field_pos", "proposed_name").dropna()):
+    for source, position, name in rows_of(
+        layout.select("source", "field_pos", "proposed_name").dropna()
+    ):
         proposed[source][position] = name
     assert proposed["order_lines"] == ORDER_POSITIONS
-    in_messages = {position - 1: name for position, name in ORDER_POSITIONS.items() if 1 <= position <= 25}
+    in_messages = {
+        position - 1: name for position, name in ORDER_POSITIONS.items() if 1 <= position <= 25
+    }
     assert proposed["packed_bookings"] == in_messages | {19: "departure_date"}

@@ -14,7 +14,16 @@ from tidemill.operators import stripe_rows
 from tidemill.plans.steps import queries as steps
 from tidemill.session import ROWS_PER_FILE, session_settings
 
-AWKWARD_TEXTS = [None, "", " padded ", 'say "hi", \\ twice', "two\nlines", "tab\there", "#é😀", "<&>"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " padded ",
+    'say "hi", \\ twice',
+    "two\nlines",
+    "tab\there",
+    "#é😀",
+    "<&>",
+]
 
 
 def files_per_folder(path: str) -> dict[str, int]:
@@ -54,7 +63,9 @@ def test_each_folder_gets_one_file_unless_it_is_oversized(spark, output):
 def test_a_rerun_drops_stale_folders_whatever_the_session_prefers(spark, output):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for state in ("old", "new"):
-            sinks.write_partitioned_parquet(spark.range(3).withColumn("state", F.lit(state)), output, ["state"])
+            sinks.write_partitioned_parquet(
+                spark.range(3).withColumn("state", F.lit(state)), output, ["state"]
+            )
     assert files_per_folder(output) == {"state=new": 1}
 
 
@@ -62,9 +73,17 @@ def test_json_records_have_every_member_and_no_nan(spark, output):
     rows = [(1, float("nan"), "NaN"), (2, None, ""), (3, float("-inf"), None)]
     table = spark.createDataFrame(rows, "id int, value double, note string")
     sinks.write_json_records(table, output)
-    records = [json.loads(line) for file in data_files(output) for line in file.read_text().splitlines()]
-    assert records[:2] == [{"id": 1, "value": None, "note": "NaN"}, {"id": 2, "value": None, "note": ""}]
-    assert rows_of(sinks.read_json_records(spark, output, table.schema)) == [(1, None, "NaN"), *rows[1:]]
+    records = [
+        json.loads(line) for file in data_files(output) for line in file.read_text().splitlines()
+    ]
+    assert records[:2] == [
+        {"id": 1, "value": None, "note": "NaN"},
+        {"id": 2, "value": None, "note": ""},
+    ]
+    assert rows_of(sinks.read_json_records(spark, output, table.schema)) == [
+        (1, None, "NaN"),
+        *rows[1:],
+    ]
 
 
 def test_html_files_hold_exactly_the_pages_of_the_last_run(spark, output):
@@ -74,16 +93,25 @@ def test_html_files_hold_exactly_the_pages_of_the_last_run(spark, output):
     sinks.write_html_pages(pages, output)
 
     files = data_files(output)
-    assert [(file.parent.name, file.suffix) for file in files] == [("page_no=0", ".htm"), ("page_no=1", ".htm")]
+    assert [(file.parent.name, file.suffix) for file in files] == [
+        ("page_no=0", ".htm"),
+        ("page_no=1", ".htm"),
+    ]
     written = [file.read_text(encoding="utf-8") for file in files]
     assert written == [html + "\n" for *_, html in rows_of(pages)]
-    shown = [[cell["text"] for cell in row] for html in written for row in plain_html.raw_tables(html)[0]]
+    shown = [
+        [cell["text"] for cell in row] for html in written for row in plain_html.raw_tables(html)[0]
+    ]
     body = [[str(index), text or ""] for index, text in enumerate(AWKWARD_TEXTS)]
     assert shown == [["", "a<b"], *body[:5], ["", "a<b"], *body[5:]]
 
 
 def test_render_html_pages_query(spark, data_dir):
     pages = rows_of(steps.render_html_pages(spark, data_dir))
-    shown = [[cell["text"] for cell in row[1:]] for *_, html in pages for row in plain_html.raw_tables(html)[0][1:]]
+    shown = [
+        [cell["text"] for cell in row[1:]]
+        for *_, html in pages
+        for row in plain_html.raw_tables(html)[0][1:]
+    ]
     entries = sorted(raw_rows(data_dir, "bank_closures"), key=lambda entry: entry["entry_id"])
     assert shown == [[entry["bank_name"] or "", entry["acquirer"] or ""] for entry in entries]

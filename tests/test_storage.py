@@ -27,7 +27,9 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     def session(master: str):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: None, setCheckpointDir=str
+        )
         return SimpleNamespace(sparkContext=context, conf={})
 
     assert Path(shared_folder(session("local[8]"))).is_dir()

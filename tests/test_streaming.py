@@ -5,8 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, at, raw_rows, rows_of, write_tables
-from tests.test_bank_jobs import list_page
+from tests.support import assert_same_rows, at, list_page, raw_rows, rows_of, write_tables
 from tidemill.plans.orders.cleaning import ORDER_COLUMNS
 from tidemill.sinks import read_parquet
 from tidemill.streaming import banks, orders, queries, users
@@ -28,7 +27,9 @@ def deliver(job: StreamJob, table: str, *rows: dict) -> None:
 
 def test_stream_order_dedup(spark, data_dir):
     feed = {row["order_id"]: row for row in raw_rows(data_dir, "flight_orders")}
-    contents = {number: tuple(map(row.get, ("ordered_at", *ORDER_COLUMNS))) for number, row in feed.items()}
+    contents = {
+        number: tuple(map(row.get, ("ordered_at", *ORDER_COLUMNS))) for number, row in feed.items()
+    }
     result = queries.stream_order_dedup(spark, data_dir)
     passed = [row[0] for row in rows_of(result)]
     assert_same_rows([contents[number] for number in passed], list(set(contents.values())))
@@ -37,9 +38,16 @@ def test_stream_order_dedup(spark, data_dir):
 
 def test_an_order_is_passed_on_at_once_and_only_once(spark, job):
     order = {"ordered_at": NOON, "received_at": NOON, "no_pax": "1"}
-    variants = [order | {"country_code": ""}, order | {"ordered_at": NOON + timedelta(microseconds=1)}]
+    variants = [
+        order | {"country_code": ""},
+        order | {"ordered_at": NOON + timedelta(microseconds=1)},
+    ]
     for first_id, delivery, expected in ((0, [order], [0]), (1, [order, *variants], [0, 2, 3])):
-        deliver(job, "flight_orders", *(row | {"order_id": n} for n, row in enumerate(delivery, first_id)))
+        deliver(
+            job,
+            "flight_orders",
+            *(row | {"order_id": n} for n, row in enumerate(delivery, first_id)),
+        )
         run_to_end(orders.start_order_dedup(job))
         stored = spark.read.parquet(f"{job.output}/{orders.DISTINCT_ORDERS_FOLDER}")
         assert [row[0] for row in rows_of(stored)] == expected
@@ -48,7 +56,9 @@ def test_an_order_is_passed_on_at_once_and_only_once(spark, job):
 def test_late_and_undated_rows_go_to_the_side_output(spark, job):
     day = timedelta(hours=24)
     placed = [NOON - day, NOON - day - timedelta(microseconds=1), None]
-    rows = [{"order_id": n, "ordered_at": time, "received_at": NOON} for n, time in enumerate(placed)]
+    rows = [
+        {"order_id": n, "ordered_at": time, "received_at": NOON} for n, time in enumerate(placed)
+    ]
     deliver(job, "flight_orders", *rows)
     run_to_end(orders.start_hourly_counts(job))
     set_aside = spark.read.parquet(f"{job.output}/{orders.SIDE_OUTPUT_FOLDER}")
@@ -57,9 +67,18 @@ def test_late_and_undated_rows_go_to_the_side_output(spark, job):
 
 def test_a_batch_that_fails_halfway_counts_once(spark, job, stop_before_record):
     sighting = {"username": "u", "fetched_at": NOON}
-    deliver(job, "user_records", sighting | {"record_id": 1, "phone": "new"}, sighting | {"record_id": 2, "username": "v"})
+    deliver(
+        job,
+        "user_records",
+        sighting | {"record_id": 1, "phone": "new"},
+        sighting | {"record_id": 2, "username": "v"},
+    )
     run_to_end(users.start_current_users(job))
-    deliver(job, "user_records", sighting | {"record_id": 3, "phone": "old", "fetched_at": at(2020, 1, 1)})
+    deliver(
+        job,
+        "user_records",
+        sighting | {"record_id": 3, "phone": "old", "fetched_at": at(2020, 1, 1)},
+    )
     with stop_before_record():
         run_to_end(users.start_current_users(job))
 
@@ -91,7 +110,9 @@ def test_a_message_waits_for_an_order_of_a_later_delivery(spark, job):
 
     def matches() -> list[tuple]:
         run_to_end(orders.start_booking_matches(job))
-        return rows_of(read_parquet(spark, f"{job.output}/{orders.MATCHES_FOLDER}", orders.MATCHES_SCHEMA))
+        return rows_of(
+            read_parquet(spark, f"{job.output}/{orders.MATCHES_FOLDER}", orders.MATCHES_SCHEMA)
+        )
 
     deliver(job, "packed_bookings", message(1, "abc123"), message(2, "LONELY"))
     orders.send_heartbeat(job, NOON)

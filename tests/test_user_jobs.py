@@ -23,7 +23,9 @@ def user(gender: str, state: str) -> dict:
 
 
 def test_both_outputs_come_from_one_reading_and_are_replaced_on_a_rerun(spark, output):
-    publish.publish_users(landing_table(spark, "user_payloads", [response(1, user("male", "old"))]), output)
+    publish.publish_users(
+        landing_table(spark, "user_payloads", [response(1, user("male", "old"))]), output
+    )
 
     readings = spark.sparkContext.accumulator(0)
 
@@ -33,11 +35,14 @@ def test_both_outputs_come_from_one_reading_and_are_replaced_on_a_rerun(spark, o
         return body
 
     rows = [response(number, user("female", "07")) for number in range(6)]
-    source = landing_table(spark, "user_payloads", rows).withColumn("body", counted.asNondeterministic()("body"))
+    source = landing_table(spark, "user_payloads", rows).withColumn(
+        "body", counted.asNondeterministic()("body")
+    )
     published = publish.publish_users(source, output, at(2021, 1, 1), single_file=True)
 
     assert rows_of(published.counts) == [("female", "mail.test", 6)]
-    assert rows_of(published.export.select("state", "current_time")) == [("07", datetime(2021, 1, 1, 8))] * 6
+    stamps = rows_of(published.export.select("state", "current_time"))
+    assert stamps == [("07", datetime(2021, 1, 1, 8))] * 6
     assert readings.value == 6
     (export_file,) = data_files(f"{output}/user_export")
     assert export_file.parts[-3:-1] == ("gender=female", "state=07")
@@ -60,7 +65,9 @@ def test_unusable_input_is_reported_and_stops_a_strict_run(spark, output, job):
 def test_validation_quarantines_responses_and_names_partial_ones(spark, output):
     broken = response(7) | {"http_status": 502, "body": "<html>"}
     with pytest.raises(UnusableInputError, match="'payload_id': 7"):
-        responses.validate_responses(landing_table(spark, "user_payloads", [broken]), output, strict=True)
+        responses.validate_responses(
+            landing_table(spark, "user_payloads", [broken]), output, strict=True
+        )
     quarantined = spark.read.parquet(f"{output}/response_quarantine")
     assert rows_of(quarantined) == [(7, "api", datetime(2020, 1, 1), 502, "<html>", "not_json")]
     partial = landing_table(spark, "user_payloads", [response(8, {}, None)])
@@ -69,7 +76,10 @@ def test_validation_quarantines_responses_and_names_partial_ones(spark, output):
 
 
 def test_all_users_are_stored_under_the_inferred_schema(spark, output):
-    rows = [response(1, {"dob": 1, "in": {"zip": 2}}, None), response(2, {"in": {"zip": "03"}, "rare": 0.5})]
+    rows = [
+        response(1, {"dob": 1, "in": {"zip": 2}}, None),
+        response(2, {"in": {"zip": "03"}, "rare": 0.5}),
+    ]
     responses.store_with_inferred_schema(landing_table(spark, "user_payloads", rows), output)
     stored = spark.read.parquet(f"{output}/users")
     assert stored.dtypes == [("dob", "bigint"), ("in", "struct<zip:string>"), ("rare", "double")]
@@ -77,7 +87,9 @@ def test_all_users_are_stored_under_the_inferred_schema(spark, output):
 
 
 def test_one_gender_is_read_without_opening_other_files(spark, output):
-    table = landing_table(spark, "user_payloads", [response(1, user("female", "a"), user("male", "a"))])
+    table = landing_table(
+        spark, "user_payloads", [response(1, user("female", "a"), user("male", "a"))]
+    )
     publish.publish_user_export(table, output)
     for file in data_files(f"{output}/user_export/gender=male"):
         file.write_text("corrupted on purpose, so that opening it would fail")
@@ -88,14 +100,23 @@ def test_one_gender_is_read_without_opening_other_files(spark, output):
 def test_each_record_goes_whole_to_one_folder(spark, odd_dir, output):
     records = load_table(spark, odd_dir, "user_records")
     failures = checks.separate_records(records, output)
-    sound, failing = (spark.read.parquet(f"{output}/checked_records/status={s}") for s in ("sound", "failing"))
+    sound, failing = (
+        spark.read.parquet(f"{output}/checked_records/status={s}") for s in ("sound", "failing")
+    )
     assert_same_rows(failing.select("record_id"), failures.select("record_id").distinct())
     assert_same_rows(sound.union(failing).drop("failed_checks"), records)
 
 
-def test_a_load_that_stops_between_its_two_tables_must_be_repeated(spark, output, stop_before_record):
+def test_a_load_that_stops_between_its_two_tables_must_be_repeated(
+    spark, output, stop_before_record
+):
     def sighting(number: int, provider: str):
-        row = {"record_id": number, "fetched_at": at(2020, number, 1), "username": "u", "email": f"@{provider}"}
+        row = {
+            "record_id": number,
+            "fetched_at": at(2020, number, 1),
+            "username": "u",
+            "email": f"@{provider}",
+        }
         return date(2020, number, 1), landing_table(spark, "user_records", [row])
 
     counts = maintenance.ProviderCounts(spark, output)

@@ -181,7 +181,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable, str]] = {
-    "bank-report": (_bank_report, "--input --as-of --strict --sort --exclude-states --rows-per-page"),
+    "bank-report": (
+        _bank_report,
+        "--input --as-of --strict --sort --exclude-states --rows-per-page",
+    ),
     "provider-counts": (_provider_counts, "--input --strict --single-file"),
     "user-export": (_user_export, "--input --as-of --strict"),
     "users": (_users, "--input --as-of --strict --single-file"),

@@ -18,7 +18,7 @@ def scalar_udf(
     The rule never sees null: a null value gives a null result.
     """
 
-    def apply_rule(value):
+    def apply_rule(value: Any) -> Any:
         return None if value is None else rule(value)
 
     return F.udf(apply_rule, return_type, useArrow=True)

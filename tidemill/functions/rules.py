@@ -58,7 +58,7 @@ def null_unless_match(col: ColumnOrName, pattern: str) -> Column:
     return F.when(text.rlike(pattern), text)
 
 
-def null_if_missing(col: ColumnOrName, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+def null_if_missing(col: ColumnOrName, markers: Sequence[str | Column] = MISSING_MARKERS) -> Column:
     """Turn texts that only stand for a missing value into null."""
     text = as_column(col)
     return F.when(~text.isin(*markers), text)

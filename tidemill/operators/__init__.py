@@ -9,6 +9,7 @@ from tidemill.operators.aggregate import (
     top_per_group,
 )
 from tidemill.operators.columns import (
+    constant_rows,
     drop_columns,
     drop_positions,
     first_columns,
@@ -31,10 +32,11 @@ from tidemill.operators.ordering import (
     with_row_index,
     with_running_total,
 )
-from tidemill.operators.skew import KeySkew, measure_skew
+from tidemill.operators.skew import KeySkew, measure_skew, thin_out_copies
 
 __all__ = [
     "KeySkew",
+    "constant_rows",
     "count_by",
     "distinct_sketch",
     "drop_columns",
@@ -59,6 +61,7 @@ __all__ = [
     "sort_rows",
     "stripe_rows",
     "sum_or_zero",
+    "thin_out_copies",
     "top_per_group",
     "unwrap_struct",
     "with_previous",

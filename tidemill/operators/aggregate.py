@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.base import ColumnOrName, as_column
 from tidemill.operators.joins import null_safe_join
+from tidemill.storage.scratch import cut_lineage
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB.
 _SKETCH_PRECISION = 14
@@ -62,6 +63,7 @@ def top_per_group(
     `counts` has one row per group and item, and ties go to the smaller item. Spark applies the
     rank limit on the map side as well, so the window sees at most `k` rows per group and task.
     """
+    counts = cut_lineage(counts)
     ranking = Window.partitionBy(group).orderBy(F.desc(weight), item)
     leaders = counts.withColumn(rank, F.row_number().over(ranking)).where(F.col(rank) <= k)
     totals = counts.groupBy(group).agg(F.sum(weight).alias("_total"))

@@ -69,6 +69,11 @@ def select_once(df: DataFrame, /, *kept: ColumnOrName, **derived: Column) -> Dat
     return df.select(*kept, F.inline(F.array(values)))
 
 
+def constant_rows(rows: Sequence[tuple], names: Sequence[str]) -> Column:
+    """A generator for `select` that repeats each row once for each of a few constant tuples."""
+    return F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))).alias(*names)
+
+
 def unwrap_struct(df: DataFrame, field: str) -> DataFrame:
     """Replace a struct column by its members, one level deep."""
     names = require_columns(df, [field]).columns

@@ -5,22 +5,40 @@ only counts and sums are ever collected.
 """
 
 import itertools
+from contextlib import AbstractContextManager
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.columns import select_columns
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.skew import KeySkew, measure_skew
-from tidemill.storage.scratch import cut_lineage, stage
+from tidemill.session import session_settings, shuffle_partitions
+from tidemill.storage.scratch import cut_lineage
 
 # Steps that run as one query between two checkpoints.
 _RANK_STEPS = 8
 _SEARCH_STEPS = 4
 
 
+def _planned_for(spark: SparkSession, n_rows: int) -> AbstractContextManager:
+    """Settings for passes over a known number of rows whose hot keys are salted.
+
+    Adaptive execution has nothing to add then. Without it a checkpoint keeps its partitioning, so
+    a table that every step joins to is shuffled once, and steps are not planned over and over.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": shuffle_partitions(spark, n_rows),
+        # Lets equal steps share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return session_settings(spark, settings)
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank `score` of each `node` of the edges (`src`, `dst`, `weight`).
 
@@ -30,39 +48,38 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not 0 < damping < 1:
         raise ValueError(f"the damping must lie between 0 and 1, not {damping}")
     edges = cut_lineage(edges.select("src", "dst", "weight"))
-    skew = measure_skew(edges, ["src"])
+    n_edges = edges.count()
+    skew = measure_skew(edges, ["src"], n_edges)
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = lookup_join(edges, outgoing, skew, "dst").select(
         "src", "dst", (F.col("weight") / F.col("total")).alias("share")
     )
-    links = stage(_with_stays(shares, _endpoints(edges)), "links")
-
-    scores = select_columns(links.where("stay"), "src", score=F.lit(1.0))
-    change, extrapolating = float("inf"), True
-    while True:
-        trails = cut_lineage(_rank_steps(links, skew, scores, damping))
-        last_change = change
-        total, change, products = _summarize_trails(trails)
-        if 2 * change * damping / (1 - damping) <= tolerance * total:
-            return trails.select("src", F.element_at("trail", -1) / total).toDF("node", "score")
-        # Plain steps are sure to shrink the change this much; they take over if the shortcut fails.
-        extrapolating &= change <= last_change * damping**_RANK_STEPS
-        weights = _extrapolation_weights(products) if extrapolating else np.eye(_RANK_STEPS)[-1]
-        mix = sum(F.col("trail")[step + 1] * float(weight) for step, weight in enumerate(weights))
-        scores = select_columns(trails, "src", score=mix)
+    with _planned_for(edges.sparkSession, n_edges):
+        links = _links(shares, _endpoints(edges), skew)
+        scores = select_columns(links.where("stay"), "src", score=F.lit(1.0))
+        change, extrapolating = float("inf"), True
+        while True:
+            trails = cut_lineage(_rank_steps(links, skew, scores, damping))
+            last_change = change
+            total, change, products = _summarize_trails(trails)
+            if 2 * change * damping / (1 - damping) <= tolerance * total:
+                return trails.select("src", F.element_at("trail", -1) / total).toDF("node", "score")
+            # Plain steps are sure to shrink the change this much, and take over if mixing does not.
+            extrapolating &= change <= last_change * damping**_RANK_STEPS
+            weights = _extrapolation_weights(products) if extrapolating else np.eye(_RANK_STEPS)[-1]
+            mix = sum(F.col("trail")[at] * float(weight) for at, weight in enumerate(weights, 1))
+            scores = select_columns(trails, "src", score=mix)
 
 
 def _rank_steps(links: DataFrame, skew: KeySkew, scores: DataFrame, damping: float) -> DataFrame:
     """Take several power steps, keeping each node's successive scores as its `trail`."""
-    trails = select_columns(scores, "src", trail=F.array("score"))
-    for step in range(_RANK_STEPS):
-        own = [F.sum(F.when(F.col("stay"), F.col("trail")[at])) for at in range(step + 1)]
-        inflow = F.coalesce(F.sum(F.col("share") * F.col("trail")[step]), F.lit(0.0))
-        trails = (
-            lookup_join(links, trails, skew, "dst", "inner")
-            .groupBy(F.col("dst").alias("src"))
-            .agg(F.array(*own, 1 - damping + damping * inflow).alias("trail"))
-        )
+    own = [F.expr(f"sum(trail[{at + 1}]) FILTER (WHERE stay)") for at in range(_RANK_STEPS)]
+    inflow = F.expr(f"coalesce(sum(share * trail[{_RANK_STEPS}]), 0)")
+    shifted = F.array(*own, 1 - damping + damping * inflow).alias("trail")
+    trails = select_columns(scores, "src", trail=F.array_repeat("score", _RANK_STEPS + 1))
+    for _ in range(_RANK_STEPS):
+        flows = lookup_join(links, trails, skew, "dst", "inner")
+        trails = flows.groupBy(F.col("dst").alias("src")).agg(shifted)
     return trails
 
 
@@ -99,44 +116,46 @@ def fewest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     on a shortest way, which is null for the origin itself.
     """
     origins = cut_lineage(origins.select("origin").distinct())
-    edges = edges.select("src", "dst")
-    links = stage(_with_stays(edges, _endpoints(edges).union(origins)), "links")
-    reached = select_columns(
-        origins,
-        "origin",
-        node=F.col("origin"),
-        hops=F.lit(0),
-        previous=F.lit(None).cast(origins.schema["origin"].dataType),
-    )
+    edges = cut_lineage(edges.select("src", "dst"))
+    n_edges = edges.count()
+    skew = measure_skew(edges, ["src"], n_edges)
+    origin, nowhere = F.col("origin"), F.lit(None).cast(origins.schema["origin"].dataType)
+    reached = select_columns(origins, origin, src=origin, hops=F.lit(0), previous=nowhere)
     stay, hops = F.col("stay"), F.col("hops")
     onward = F.struct((hops + 1).alias("hops"), F.col("src").alias("previous"))
     way = F.when(stay, F.struct("hops", "previous")).otherwise(onward)
-    for depth in itertools.count():
-        reached = (
-            reached.join(links, (F.col("node") == F.col("src")) & (stay | (hops == depth)))
-            .groupBy("origin", F.col("dst").alias("node"))
-            .agg(F.min(way).alias("way"))
-            .select("origin", "node", "way.*")
-        )
-        if (depth + 1) % _SEARCH_STEPS == 0:
-            reached = cut_lineage(reached)
-            if reached.where(hops > depth).isEmpty():
-                return reached
+    with _planned_for(edges.sparkSession, n_edges * origins.count()):
+        links = _links(edges, _endpoints(edges).union(origins), skew)
+        for depth in itertools.count():
+            reached = (
+                lookup_join(links, reached, skew, "dst", "inner")
+                .where(stay | (hops == depth))
+                .groupBy("origin", F.col("dst").alias("src"))
+                .agg(F.min(way).alias("way"))
+                .select("origin", "src", "way.*")
+            )
+            if (depth + 1) % _SEARCH_STEPS == 0:
+                reached = cut_lineage(reached)
+                if reached.where(hops > depth).isEmpty():
+                    return reached.withColumnRenamed("src", "node")
 
 
 def _endpoints(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node"))
 
 
-def _with_stays(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add a `stay` link from each node to itself.
+def _links(edges: DataFrame, nodes: DataFrame, skew: KeySkew) -> DataFrame:
+    """The edges and a `stay` link from each node to itself, ready for repeated joins on `src`.
 
-    It carries the node's own state through a step's join. A step then reads the previous one only
-    once, so several steps can be chained without the plan doubling each time.
+    That link carries the node's own state through a step's join. A step then reads the previous
+    one only once, so several steps can be chained without the plan doubling each time.
     """
     node = F.col("node")
     stays = select_columns(nodes.distinct(), src=node, dst=node, stay=F.lit(True))
-    return edges.withColumn("stay", F.lit(False)).unionByName(stays, allowMissingColumns=True)
+    links = edges.withColumn("stay", F.lit(False)).unionByName(stays, allowMissingColumns=True)
+    if not skew.hot_hashes:
+        links = links.repartition("src").sortWithinPartitions("src")
+    return cut_lineage(links)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -148,19 +167,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     src, dst = F.col("src"), F.col("dst")
     both_ways = F.inline(F.array(F.struct(src, dst), F.struct(dst.alias("src"), src.alias("dst"))))
-    merges = []
-    for seed in itertools.count():
-        edges = cut_lineage(edges.where(src != dst).select(both_ways).distinct())
-        n_edges = edges.count()
-        if not n_edges:
-            break
-        skew = measure_skew(edges, ["src"], n_edges)
-        own, other = (F.struct(F.xxhash64(F.lit(seed), n), n.alias("node")) for n in (src, dst))
-        merge = edges.groupBy("src").agg(F.min(F.least(own, other))["node"].alias("into"))
-        merges.append((cut_lineage(merge), skew))
-        for _ in ("src", "dst"):
-            relabelled = lookup_join(edges, merges[-1][0], skew, "dst", "inner")
-            edges = relabelled.select("dst", "into").toDF("src", "dst")
+
+    def mirrored(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(pairs.where(src != dst).select(both_ways).distinct())
+
+    edges, merges = mirrored(edges), []
+    while n_edges := edges.count():
+        skew, seed = measure_skew(edges, ["src"], n_edges), F.lit(len(merges))
+        own, other = (F.struct(F.xxhash64(seed, node), node.alias("node")) for node in (src, dst))
+        into = F.min(F.least(own, other))["node"].alias("into")
+        with _planned_for(edges.sparkSession, n_edges):
+            merge = cut_lineage(edges.groupBy("src").agg(into))
+            # Each join relabels one end of the edges and turns them around.
+            for _ in range(2):
+                relabelled = lookup_join(edges, merge, skew, "dst", "inner")
+                edges = relabelled.select("dst", "into").toDF("src", "dst")
+            edges = mirrored(edges)
+        merges.append((merge, skew))
 
     labels = edges.toDF("src", "component")
     for merge, skew in reversed(merges):
@@ -190,7 +213,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
             last=F.coalesce("onward.last", "last"),
             n_steps=F.col("n_steps") + F.coalesce("onward.n_steps", F.lit(0)),
             done=F.coalesce("onward.done", F.lit(True)),
-        ).transform(cut_lineage)
+        )
+        with _planned_for(links.sparkSession, n_links):
+            jumped = cut_lineage(jumped)
         arrived.append(jumped.where("done"))
         moving = jumped.where("NOT done")
         n_moving, reach = moving.count(), 2 * reach

@@ -20,10 +20,10 @@ def null_safe_join(
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, skew: KeySkew, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join many `facts` to at most one `lookup` row each on `skew.keys`, salting the hot keys.
+    """Join `facts` on `skew.keys` to a `lookup` table with few rows per key, salting hot keys.
 
     A hot key's facts are dealt over tasks by the hash of `spread_by`, so a retried task deals them
-    the same way, and only its lookup row is copied. Spark still broadcasts a lookup table that it
+    the same way, and only its lookup rows are copied. Spark still broadcasts a lookup table that it
     finds to be small.
     """
     if not skew.hot_hashes:

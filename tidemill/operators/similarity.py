@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.columns import select_columns
+from tidemill.operators.columns import constant_rows, select_columns
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.skew import measure_skew
+from tidemill.session import shuffle_partitions
 from tidemill.storage.scratch import cut_lineage
 
 
@@ -29,10 +30,12 @@ def near_pairs(
     trades passes against comparisons; no pair is lost whatever it is.
     """
     texts = df.select(group, text).toDF("group", "text").dropna().distinct()
-    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded, candidates = _by_length(texts.repartition(n_tasks, "group", "text"), max_edits), []
-    while not candidates or not crowded.isEmpty():
-        entries = cut_lineage(_with_sizes(_by_segment(crowded, max_edits)))
+    texts = cut_lineage(texts.repartition(shuffle_partitions(df.sparkSession)))
+    crowded, candidates = _by_length(texts, max_edits), []
+    while (n_crowded := crowded.count()) or not candidates:
+        split = _by_segment(crowded, max_edits)
+        skew = measure_skew(split, ["bucket"], n_crowded * (max_edits + 1) ** 2)
+        entries = cut_lineage(lookup_join(split, _bucket_sizes(split), skew, "text", "inner"))
         # With fewer characters left than segments, a bucket's texts are all near each other anyway.
         is_crowded = (F.col("size") > bucket_size) & (F.col("width") > max_edits)
         candidates.append(_pair_up(entries.where(~is_crowded), max_edits))
@@ -46,7 +49,7 @@ def _by_length(texts: DataFrame, max_edits: int) -> DataFrame:
     `rest` is the part of the text not yet matched, and `width` the length of the filed rests.
     """
     roles = [(True, 0), *((False, surplus) for surplus in range(max_edits + 1))]
-    entries = texts.select("*", _rows_of(roles).alias("filed", "surplus"))
+    entries = texts.select("*", constant_rows(roles, ["filed", "surplus"]))
     width = F.length("text") - F.col("surplus")
     return select_columns(
         entries,
@@ -69,7 +72,7 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     start, end = (F.floor(width * at / n_segments).cast("int") for at in (segment, segment + 1))
     place, length = start + shift + 1, end - start
     fits = (place >= 1) & (end + shift <= F.length(rest))
-    chosen = entries.select("*", _rows_of(cuts).alias("segment", "shift")).where(
+    chosen = entries.select("*", constant_rows(cuts, ["segment", "shift"])).where(
         fits & F.when(F.col("filed"), shift == 0).otherwise(within_reach)
     )
     return select_columns(
@@ -83,20 +86,13 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _with_sizes(entries: DataFrame) -> DataFrame:
-    """Add each bucket's `size`, dropping the buckets that cannot yield a pair."""
+def _bucket_sizes(entries: DataFrame) -> DataFrame:
+    """The `size` of each bucket that can yield a pair."""
     text_hash = F.xxhash64("text")
     has_both_roles = F.bool_or("filed") & ~F.bool_and("filed")
-    sizes = (
-        entries.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            (has_both_roles & (F.min(text_hash) < F.max(text_hash))).alias("promising"),
-        )
-        .where("promising")
-        .drop("promising")
-    )
-    return lookup_join(entries, sizes, measure_skew(entries, ["bucket"]), "text", "inner")
+    promising = has_both_roles & (F.min(text_hash) < F.max(text_hash))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), promising.alias("promising"))
+    return sizes.where("promising").drop("promising")
 
 
 def _pair_up(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -109,7 +105,3 @@ def _pair_up(entries: DataFrame, max_edits: int) -> DataFrame:
         text_b=F.greatest("text", "other"),
         distance=F.levenshtein("text", "other", max_edits),
     ).where(F.col("distance") > 0)
-
-
-def _rows_of(constants: list[tuple]):
-    return F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in constants)))

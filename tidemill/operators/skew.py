@@ -1,9 +1,11 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding and thinning the keys that hold too many rows for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,18 @@ def measure_skew(df: DataFrame, keys: Sequence[str], n_rows: int | None = None)
     )
     fan_out = math.ceil(hottest[0].n_rows / limit) if hottest else 1
     return KeySkew(tuple(keys), tuple(row.key_hash for row in hottest), min(fan_out, _MAX_HOT_KEYS))
+
+
+def thin_out_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per non-null key within each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` has no map-side step and would send every copy of a row to one
+    task. This is that step.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return df.mapInArrow(first_rows, df.schema)

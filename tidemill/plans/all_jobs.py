@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tidemill.plans.banks.report import REPORT_FOLDER, ReportOptions, publish_ba
 from tidemill.plans.orders.cleaning import ORDERS_FOLDER, clean_lines, publish_orders
 from tidemill.plans.stamp import REPEATABLE_LOAD_INSTANT
 from tidemill.plans.users import publish
+from tidemill.plans.users.publish import COUNTS_FOLDER, EXPORT_FOLDER
 from tidemill.sources import load_table
 from tidemill.storage.filesystem import Folder
 from tidemill.storage.scratch import scratch_folder
@@ -34,14 +35,15 @@ def run_jobs(
     run = len(earlier_runs) + 1
     journal.write_record(f"run-{run:06d}.json", {"load_instant": as_of.isoformat()})
 
-    def table(name: str) -> DataFrame:
-        return load_table(spark, data_dir, name)
-
+    pages, responses, lines = (
+        partial(load_table, spark, data_dir, name)
+        for name in ("bank_pages", "user_payloads", "order_lines")
+    )
     jobs = {
-        REPORT_FOLDER: lambda: publish_bank_report(table("bank_pages"), output, ReportOptions(as_of)),
-        publish.COUNTS_FOLDER: lambda: publish.publish_provider_counts(table("user_payloads"), output),
-        publish.EXPORT_FOLDER: lambda: publish.publish_user_export(table("user_payloads"), output, as_of),
-        ORDERS_FOLDER: lambda: publish_orders(clean_lines(table("order_lines").select("line")), output),
+        REPORT_FOLDER: lambda: publish_bank_report(pages(), output, ReportOptions(as_of)),
+        COUNTS_FOLDER: lambda: publish.publish_provider_counts(responses(), output),
+        EXPORT_FOLDER: lambda: publish.publish_user_export(responses(), output, as_of),
+        ORDERS_FOLDER: lambda: publish_orders(clean_lines(lines().select("line")), output),
     }
     for name, job in jobs.items():
         if not journal.exists(f"finished-{name}.json"):
@@ -51,13 +53,13 @@ def run_jobs(
 
 
 def summarize_outputs(spark: SparkSession, output: str) -> DataFrame:
-    """For each `job` of a completed folder, `finished_in_run` and the `rows_written` found there."""
+    """Each `job` of a completed folder, its `finished_in_run`, and the `rows_written` there."""
     journal = Folder(spark, f"{output}/journal")
     pages = spark.read.text(f"{output}/{REPORT_FOLDER}")
     counts = {
         REPORT_FOLDER: pages.agg(sum_or_zero(F.regexp_count("value", F.lit("<tr style=")))),
-        publish.COUNTS_FOLDER: publish.read_counts(spark, output).groupBy().count(),
-        publish.EXPORT_FOLDER: publish.read_export(spark, output).groupBy().count(),
+        COUNTS_FOLDER: publish.read_counts(spark, output).groupBy().count(),
+        EXPORT_FOLDER: publish.read_export(spark, output).groupBy().count(),
         ORDERS_FOLDER: spark.read.text(f"{output}/{ORDERS_FOLDER}").groupBy().count(),
     }
     summaries = [
@@ -76,7 +78,7 @@ def all_jobs_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a folder whose first run stopped after two jobs and whose second resumed."""
     output = scratch_folder(spark, "all-jobs")
     for finished in run_jobs(spark, data_dir, output, REPEATABLE_LOAD_INSTANT):
-        if finished == publish.COUNTS_FOLDER:
+        if finished == COUNTS_FOLDER:
             break
     list(run_jobs(spark, data_dir, output))
     return summarize_outputs(spark, output)

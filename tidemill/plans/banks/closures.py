@@ -102,15 +102,15 @@ def buying_waves(entries: DataFrame, max_gap_days: int = 30) -> DataFrame:
 
 def name_near_matches(entries: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of names in one state that a typing slip separates, and whether they share a cert."""
-    listed = select_columns(entries, "cert", state=upper_text("state"), name=lower_text("bank_name"))
+    state, name = upper_text("state"), lower_text("bank_name")
+    listed = select_columns(entries, "cert", state=state, name_a=name)
     pair = ["state", "name_a", "name_b"]
-    pairs = cut_lineage(near_pairs(listed, "state", "name", max_edits).toDF(*pair, "distance"))
+    pairs = cut_lineage(near_pairs(listed, "state", "name_a", max_edits).toDF(*pair, "distance"))
 
-    # A checkpoint gives the joins a shuffle of their own, which Spark splits if a name is hot.
-    certs = cut_lineage(listed.dropna().distinct())
+    certs = listed.dropna().distinct()
     sharing = (
-        pairs.join(certs.withColumnRenamed("name", "name_a"), ["state", "name_a"])
-        .join(certs.withColumnRenamed("name", "name_b"), ["state", "name_b", "cert"], "semi")
+        lookup_join(certs, pairs, measure_skew(listed, ["state", "name_a"]), "cert", "inner")
+        .join(certs.withColumnRenamed("name_a", "name_b"), ["cert", "state", "name_b"], "semi")
         .select(*pair, F.lit(True).alias("same_cert"))
         .distinct()
     )
@@ -139,8 +139,8 @@ def successor_chains(entries: DataFrame) -> DataFrame:
 def _successors(banks: DataFrame) -> DataFrame:
     """An as-of join of takeovers to the next closure of the acquirer's name: `node`, `next`."""
     day = ["name", "closed_on"]
-    closures = require_non_null(banks.select(*day, "cert"), day)
-    takeovers = require_non_null(banks.select("acquirer", "closed_on", "cert").toDF(*day, "node"), day)
+    closures = banks.select(*day, "cert").dropna()
+    takeovers = banks.select("acquirer", "closed_on", "cert").toDF(*day, "node").dropna()
 
     # Both kinds of event share one timeline per name, with one row per calendar day at most.
     later_days = (

@@ -1,6 +1,6 @@
 """Reading, checking and comparing fetched bank list pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions import differing_fields, first_true, whole_number
@@ -63,18 +63,16 @@ def list_changes(pages: DataFrame) -> DataFrame:
     rows = stage(decoded.where(F.col("problem").isNull()), "bank-rows")
 
     # A usable page without banks has a single row with a null position.
-    fetches = rows.where(F.coalesce("row_pos", F.lit(0)) == 0).select("page_id", "url", "fetched_at")
-    comparison = ["page_id", "url", "previous_page_id"]
-    comparisons = with_previous(
-        fetches, measure_skew(fetches, ["url"]), ["fetched_at", "page_id"], "page_id", comparison[2]
-    ).where(F.col("previous_page_id").isNotNull())
-    sides = comparisons.select(
-        *comparison, F.explode(F.array("page_id", "previous_page_id")).alias("side")
+    fetches = rows.where(F.zeroifnull("row_pos") == 0).select("page_id", "url", "fetched_at")
+    skew = measure_skew(fetches, ["url"])
+    sides = (
+        with_previous(fetches, skew, ["fetched_at", "page_id"], "page_id", "previous_page_id")
+        .where(F.col("previous_page_id").isNotNull())
+        .withColumn("side", F.explode(F.array("page_id", "previous_page_id")))
     )
 
-    def first_row_on(page: str):
-        row = F.when(F.col("side") == F.col(page), F.struct("row_pos", *details))
-        return F.min(row)
+    def first_row_on(page: str) -> Column:
+        return F.min(F.when(F.col("side") == F.col(page), F.struct("row_pos", *details)))
 
     paired = (
         rows.where(F.col("cert").isNotNull())

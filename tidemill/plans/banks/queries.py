@@ -52,7 +52,8 @@ def bank_report_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted report, written as HTML pages of 100 rows."""
-    rendered = cut_lineage(report.report_pages(bank_report_sorted(spark, data_dir), 100, "entry_id"))
+    rows = bank_report_sorted(spark, data_dir)
+    rendered = cut_lineage(report.report_pages(rows, rows_per_page=100, label="entry_id"))
     write_html_pages(rendered, f"{scratch_folder(spark, 'bank-pages')}/{report.REPORT_FOLDER}")
     return rendered
 

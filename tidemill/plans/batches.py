@@ -1,6 +1,6 @@
 """Cutting a stored table back into the batches in which it could have arrived."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,15 @@ from tidemill.functions import utc_quarter
 
 def by_quarter(df: DataFrame, instant: str) -> list[tuple[date, DataFrame]]:
     """The first day and the rows of each UTC quarter that has any, oldest first."""
-    quarter = utc_quarter(instant)
-    starts = sorted(start for (start,) in df.select(quarter).distinct().dropna().collect())
-    return [(start, df.where(quarter == start)) for start in starts]
+
+    def rows_of(first_day: date) -> DataFrame:
+        # Plain bounds on the column let the scan skip the other quarters' row groups.
+        start = datetime.combine(first_day, time(), UTC)
+        end = (start + timedelta(days=92)).replace(day=1)
+        return df.where((F.col(instant) >= start) & (F.col(instant) < end))
+
+    quarters = df.select(utc_quarter(instant)).distinct().dropna().collect()
+    return [(first_day, rows_of(first_day)) for (first_day,) in sorted(quarters)]
 
 
 def batch_number(df: DataFrame, position: Column, n_batches: int) -> Column:

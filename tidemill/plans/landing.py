@@ -10,7 +10,7 @@ from tidemill.storage.filesystem import Folder
 USERS_PER_CALL = 1_000
 
 # The id column and the text column of each table that can be landed.
-_LANDED_COLUMNS = {"user_payloads": ("payload_id", "body"), "bank_pages": ("page_id", "html")}
+LANDED_COLUMNS = {"user_payloads": ("payload_id", "body"), "bank_pages": ("page_id", "html")}
 
 
 def user_api_calls(
@@ -30,7 +30,7 @@ def land_responses(
     so the validation jobs report the outage. One poll at a time may append to a table.
     """
     spark, path = addresses.sparkSession, f"{data_dir}/{table}.parquet"
-    id_column, text_column = _LANDED_COLUMNS[table]
+    id_column, text_column = LANDED_COLUMNS[table]
     Folder(spark, path).create()
 
     def landed() -> DataFrame:

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions import fingerprint, first_true, normalize_date, normalize_time, whole_number
-from tidemill.operators import count_by, most_frequent, select_columns, select_once, sum_or_zero
+from tidemill.functions import (
+    fingerprint,
+    first_true,
+    normalize_date,
+    normalize_time,
+    null_if_missing,
+    whole_number,
+)
+from tidemill.operators import count_by, exclude_values, most_frequent, select_columns, sum_or_zero
 from tidemill.plans.orders.cleaning import ORDER_FORMAT, ORDER_POSITIONS
 from tidemill.sinks import read_parquet
-from tidemill.sources import LineFormat, field_value, skip_bad_lines, split_lines
+from tidemill.sources import LineFormat, skip_bad_lines, split_lines
 
 _ROUTE_POSITION = next(at for at, name in ORDER_POSITIONS.items() if name == "destination_route")
 
@@ -17,7 +24,7 @@ _TYPE_AGREEMENT = 80
 
 def with_drop_reason(lines: DataFrame) -> DataFrame:
     """Add the `reason` for which cleaning drops a line, null if it is kept, and its `n_fields`."""
-    no_route = field_value(F.get("fields", _ROUTE_POSITION)).isNull()
+    no_route = null_if_missing(F.get("fields", _ROUTE_POSITION)).isNull()
     return select_columns(
         split_lines(lines, "line", ORDER_FORMAT),
         *lines.columns,
@@ -41,8 +48,8 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file, the lines delivered, kept, padded and seen before, and whether it is a resend."""
     kept = F.col("reason").isNull()
-    judged = with_drop_reason(lines)
-    files = judged.groupBy("file_name").agg(
+    checked = with_drop_reason(lines)
+    files = checked.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         F.count_if(kept).alias("n_kept"),
         F.count_if(kept & (F.col("n_fields") < ORDER_FORMAT.width)).alias("n_padded"),
@@ -51,7 +58,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     # Each text is new in exactly one line, so the repeats follow by subtraction, with no join of
     # lines to their copies.
     first_files = (
-        judged.where(kept)
+        checked.where(kept)
         .groupBy(fingerprint("line"))
         .agg(F.min_by("file_name", "line_id").alias("file_name"))
     )
@@ -70,14 +77,9 @@ def file_audit(lines: DataFrame) -> DataFrame:
 def position_values(lines: DataFrame, line_format: LineFormat = ORDER_FORMAT) -> DataFrame:
     """How often (`n`) each non-null `value` stands at each `field_pos` of the readable lines."""
     fields = skip_bad_lines(lines.select("line"), "line", line_format).select(
-        F.posexplode("fields").alias("field_pos", "field")
+        F.posexplode("fields").alias("field_pos", "value")
     )
-    values = select_once(
-        fields.where(F.col("field") != ""),
-        "field_pos",
-        value=field_value(F.col("field"), line_format.missing),
-    )
-    return count_by(values.dropna(), ["field_pos", "value"], "n")
+    return count_by(exclude_values(fields, "value", line_format.missing), fields.columns, "n")
 
 
 def column_profile(lines: DataFrame, line_format: LineFormat = ORDER_FORMAT) -> DataFrame:

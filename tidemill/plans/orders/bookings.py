@@ -1,5 +1,7 @@
 """Bookings over time: their stored current state, their amendments, and the tracking messages."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ class BookingStore:
         """
         if batch in self.table.changes():
             return
-        set_aside = f"{self.output}/unbooked_orders/batch={batch}"
+        set_aside = f"{self.output}/unbooked_orders/batch={quote(batch, safe='')}"
         unbooked_orders(feed).write.parquet(set_aside, mode="overwrite")
         orders = select_columns(
             booked_orders(feed),
@@ -93,7 +95,8 @@ def reconcile(feed: DataFrame, messages: DataFrame) -> DataFrame:
     terms = F.struct(*TERMS)
     ordered = select_columns(current_orders(feed, *TERMS), "flight_code", "order_id", ordered=terms)
     recency = ["received_at", "message_id"]
-    told = select_columns(booked_orders(unpack_messages(messages)), "flight_code", *recency, told=terms)
+    unpacked = booked_orders(unpack_messages(messages))
+    told = select_columns(unpacked, "flight_code", *recency, told=terms)
     both = ordered.join(latest_per_key(told, ["flight_code"], recency), "flight_code", "full")
 
     no_order, no_message = F.col("order_id").isNull(), F.col("message_id").isNull()

@@ -40,7 +40,7 @@ def top_routes(orders: DataFrame, k: int = 5) -> DataFrame:
 
 
 def route_monthly_demand(feed: DataFrame) -> DataFrame:
-    """Bookings and passengers per route and departure month, with the change from the last month."""
+    """Bookings and passengers per route and departure month, and the monthly change."""
     route, month = "destination_route", "departure_month"
     demand = (
         current_orders(feed, route, "departure_date", "no_pax")
@@ -65,7 +65,9 @@ def route_monthly_demand(feed: DataFrame) -> DataFrame:
 def channel_promo_cube(feed: DataFrame) -> DataFrame:
     """Orders, distinct codes and promotion rate by channel, cabin and type, with all subtotals.
 
-    `rolled_up` adds 4, 2 and 1 for these dimensions when they are summed over.
+    `rolled_up` adds 4, 2 and 1 for these dimensions when they are summed over. A plain cube would
+    shuffle every code eight times. But most codes lie in a single cell and simply add up, so only
+    the others are carried into the cube by name.
     """
     dimensions = ["channel", "ticket_class", "ticket_type"]
     orders = distinct_orders(
@@ -74,15 +76,28 @@ def channel_promo_cube(feed: DataFrame) -> DataFrame:
         "ticket_type",
         "has_promo",
         channel=cleaned("acquisition_type"),
-        raw_code=F.col("flight_code"),
+        code=F.col("flight_code"),
     )
+    # The window has one row per cell at most, however many orders a code has.
+    per_code = orders.groupBy(*dimensions, "code").agg(
+        F.count("*").alias("n_orders"),
+        F.count("has_promo").alias("n_flags"),
+        F.sum("has_promo").alias("n_promos"),
+        (F.count("*").over(Window.partitionBy("code")) == 1).alias("in_one_cell"),
+    )
+    spread_code = F.when(~F.col("in_one_cell"), F.col("code")).alias("spread_code")
     return (
-        orders.cube(*dimensions)
+        per_code.groupBy(*dimensions, spread_code)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_orders", "n_flags", "n_promos")),
+            F.count(F.when(F.col("in_one_cell"), F.col("code"))).alias("n_own_codes"),
+        )
+        .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("n_orders"),
-            F.count_distinct("raw_code").alias("n_codes"),
-            F.avg("has_promo").alias("promo_rate"),
+            F.sum("n_orders").alias("n_orders"),
+            (F.sum("n_own_codes") + F.count_distinct("spread_code")).alias("n_codes"),
+            F.try_divide(F.sum("n_promos"), F.sum("n_flags")).alias("promo_rate"),
         )
         .select("rolled_up", *dimensions, "n_orders", "n_codes", "promo_rate")
     )
@@ -108,7 +123,7 @@ def daily_orders(feed: DataFrame) -> DataFrame:
 def daily_spikes(
     feed: DataFrame, baseline_days: int = 28, factor: float = 2.0, min_orders: int = 5
 ) -> DataFrame:
-    """Each country's daily orders without gaps, flagging days far above the preceding ones' mean."""
+    """Each country's daily orders without gaps, flagging days far above the recent mean."""
     by_day = Window.partitionBy("country_code").orderBy("order_day")
     series = (
         daily_orders(feed)
@@ -155,14 +170,16 @@ def passengers_away(feed: DataFrame, max_stay_days: int = 365) -> DataFrame:
     A stay adds itself on its first day and takes itself off on its return, so it costs two rows
     however long it is. Stays over `max_stay_days` are taken for errors.
     """
-    stays = current_orders(feed, "origin_loc_code", "departure_date", "return_date", "no_pax").where(
-        F.col("origin_loc_code").isNotNull()
-        & F.datediff("return_date", "departure_date").between(1, max_stay_days)
+    stays = (
+        current_orders(feed, "origin_loc_code", "departure_date", "return_date", "no_pax")
+        .withColumnRenamed("origin_loc_code", "arrival_airport")
+        .where(F.col("arrival_airport").isNotNull())
+        .where(F.datediff("return_date", "departure_date").between(1, max_stay_days))
     )
     movements = F.stack(F.lit(2), "departure_date", F.lit(1), "return_date", F.lit(-1))
     by_day = Window.partitionBy("arrival_airport").orderBy("day")
     levels = (
-        stays.select(F.col("origin_loc_code").alias("arrival_airport"), "no_pax", movements.alias("day", "sign"))
+        stays.select("arrival_airport", "no_pax", movements.alias("day", "sign"))
         .groupBy("arrival_airport", "day")
         .agg(
             F.sum(F.sum("sign")).over(by_day).alias("n_bookings"),

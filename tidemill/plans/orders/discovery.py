@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions import first_true, fold_digits, lower_text, normalize_date, normalize_time
-from tidemill.operators import count_by, select_columns, select_once
+from tidemill.operators import constant_rows, count_by, latest_per_key, select_columns, select_once
 from tidemill.plans.orders.audit import position_values
 from tidemill.plans.orders.cleaning import ORDER_COLUMNS, ORDER_FORMAT
 from tidemill.plans.orders.packed import N_TOKENS, is_well_formed
@@ -25,6 +25,9 @@ _FIELD_ORDERS = {
     "dmy": ("d-M-yyyy", "d-M-yy", "d-MMM-yyyy", "d-MMM-yy"),
 }
 
+# Traits are hashed into this many buckets, which bounds each position's profile.
+_N_TRAITS = 2**16
+
 # A position is named only if it is this alike, and filled this often compared with the fullest.
 _MIN_LIKENESS = 0.3
 _MIN_FILL = 0.05
@@ -33,10 +36,10 @@ _MIN_FILL = 0.05
 def rescue_dates(feed: DataFrame) -> DataFrame:
     """Guess the dates that no listed layout reads, with one row per order and such column.
 
-    A value's own digits usually settle its `field_order`. Where day and month could be either way
-    round (`was_ambiguous`), it follows the settled values of its column that have the same
-    separator, and the month comes first if they are evenly split. `rescued_date` is null for text
-    that is no date at all.
+    A value's own digits usually settle its `field_order`. Where day and month could be swapped
+    (`was_ambiguous`), it follows the settled values of its column that have the same separator,
+    and the month comes first if they are evenly split. `rescued_date` is null for text that is no
+    date at all.
     """
     columns = ["departure_date", "return_date"]
     cells = feed.unpivot("order_id", columns, "column_name", "raw_value").dropna()
@@ -45,7 +48,7 @@ def rescue_dates(feed: DataFrame) -> DataFrame:
     bare = F.regexp_replace(lower_text(fold_digits("raw_value")), _DATE_NOISE, "")
     fields = F.regexp_extract_all(F.regexp_replace(bare, _MONTH_NAME, "$1"), F.lit(r"(\d+|\p{L}+)"))
     separator = F.regexp_extract(bare, r"\d([-./ ])", 1)
-    readings = {order: normalize_date("dashed", layouts) for order, layouts in _FIELD_ORDERS.items()}
+    readings = {name: normalize_date("dashed", layouts) for name, layouts in _FIELD_ORDERS.items()}
     guesses = (
         select_once(unread, "*", dashed=F.array_join(fields, "-"), separator=separator)
         .withColumns(readings)
@@ -91,65 +94,57 @@ def discover_layout(lines: DataFrame, messages: DataFrame, feed: DataFrame) -> D
     labelled = count_by(cells.where(F.col("value") != ""), cells.columns, "n")
 
     position = ["source", "field_pos"]
-    traits = _trait_shares(unlabelled, position)
-    # A trait has at most one row per position on one side, and one per column on the other.
-    closest = (
-        traits.join(_trait_shares(labelled, ["column_name"]).select("column_name", "trait", F.col("share").alias("known_share")), "trait")
-        .groupBy(*position, "column_name")
-        .agg(F.round(F.sum(F.least("share", "known_share")), 6).alias("likeness"))
-        .groupBy(*position)
-        .agg(F.max(F.struct("likeness", "column_name")).alias("best"))
-    )
     widths = {"order_lines": ORDER_FORMAT.width, "packed_bookings": N_TOKENS}
-    positions = feed.sparkSession.createDataFrame(
-        [(source, at) for source, width in widths.items() for at in range(width)],
-        "source string, field_pos int",
+    every_position = feed.sparkSession.range(1, numPartitions=1).select(
+        constant_rows([(source, at) for source, n in widths.items() for at in range(n)], position)
     )
-    profiled = select_columns(
-        positions.join(traits.select(*position, "n_filled").distinct(), position, "left").join(
-            closest, position, "left"
-        ),
-        *position,
-        n_filled=F.coalesce("n_filled", F.lit(0)),
-        closest_column=F.col("best.column_name"),
-        likeness=F.coalesce("best.likeness", F.lit(0.0)),
+    known = select_columns(
+        _trait_shares(labelled, ["column_name"]), "column_name", "trait", known_share=F.col("share")
+    )
+    overlap = F.least("share", F.coalesce("known_share", F.lit(0.0)))
+    # A trait has at most one row per position on one side, and one per column on the other.
+    closest = (
+        _trait_shares(unlabelled, position)
+        .join(known, "trait", "left")
+        .unionByName(every_position, allowMissingColumns=True)
+        .groupBy(*position, F.col("column_name").alias("closest_column"))
+        .agg(F.max("n_filled").alias("n_filled"), F.round(F.sum(overlap), 6).alias("likeness"))
+        .transform(latest_per_key, position, ["likeness"], n_filled=F.zeroifnull(F.max("n_filled")))
     )
     fullest = F.max("n_filled").over(Window.partitionBy("source"))
     eligible = (F.col("likeness") >= _MIN_LIKENESS) & (F.col("n_filled") >= _MIN_FILL * fullest)
     rivals = Window.partitionBy("source", "closest_column", "eligible")
     is_likeliest = F.row_number().over(rivals.orderBy(F.desc("likeness"), "field_pos")) == 1
-    return (
-        profiled.withColumn("eligible", eligible)
-        .withColumn("proposed_name", F.when(F.col("eligible") & is_likeliest, F.col("closest_column")))
-        .drop("eligible")
+    return select_columns(
+        closest.withColumn("eligible", eligible),
+        *position,
+        "n_filled",
+        "closest_column",
+        "likeness",
+        proposed_name=F.when(F.col("eligible") & is_likeliest, F.col("closest_column")),
     )
 
 
 def _trait_shares(values: DataFrame, owner: list[str]) -> DataFrame:
     """Each `trait`'s `share` of an owner's counted values, and the owner's `n_filled`."""
     traits = _traits(F.col("value"))
-    counts = (
+    total = F.sum(F.sum("n")).over(Window.partitionBy(*owner))
+    return (
         values.select(*owner, "n", F.explode(F.array(*traits)).alias("trait"))
         .groupBy(*owner, "trait")
-        .agg(F.sum("n").alias("n"))
-        .transform(cut_lineage)
-    )
-    # One row per position or column.
-    totals = counts.groupBy(*owner).agg(F.sum("n").alias("total"))
-    return select_columns(
-        counts.join(F.broadcast(totals), owner),
-        *owner,
-        "trait",
-        share=F.col("n") / F.col("total"),
-        n_filled=F.expr(f"total div {len(traits)}"),
+        .agg(
+            (F.sum("n") / total).alias("share"),
+            (total / len(traits)).cast("bigint").alias("n_filled"),
+        )
     )
 
 
 def _traits(value: Column) -> list[Column]:
-    """Hashes of what a value means, with dates and times coarsened, and of what it looks like."""
+    """Buckets for what a value means, with dates and times coarsened, and for how it looks."""
     month, hour = F.trunc(normalize_date(value), "month"), F.left(normalize_time(value), F.lit(3))
     meaning = F.coalesce(month.cast("string"), hour, lower_text(value))
     shape = value
     for characters, symbol in ((r"\p{Ll}+", "a"), (r"\p{Lu}", "A"), (r"\p{N}", "9")):
         shape = F.regexp_replace(shape, characters, symbol)
-    return [F.xxhash64(F.lit("meaning"), meaning), F.xxhash64(F.lit("shape"), shape)]
+    views = enumerate([meaning, shape])
+    return [F.pmod(F.xxhash64(F.lit(seed), view), F.lit(_N_TRAITS)) for seed, view in views]

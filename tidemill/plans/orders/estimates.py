@@ -33,9 +33,8 @@ def distinct_by_country(feed: DataFrame) -> DataFrame:
 
 def lead_time_quantiles(feed: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles, per channel, of the whole seconds from an order to its departure."""
-    timed = select_once(
-        feed, "acquisition_type", "ordered_at", day=cleaned("departure_date"), time=cleaned("departure_time")
-    )
+    day, time = cleaned("departure_date"), cleaned("departure_time")
+    timed = select_once(feed, "acquisition_type", "ordered_at", day=day, time=time)
     hours, minutes, seconds = (F.substring("time", at, 2).cast("int") for at in (1, 4, 7))
     midnight = F.unix_date("day").cast("bigint") * SECONDS_PER_DAY
     departure = midnight + 3600 * hours + 60 * minutes + seconds

@@ -16,7 +16,7 @@ from tidemill.plans.orders.cleaning import (
     cleaned,
     order_fields,
 )
-from tidemill.sinks import read_parquet
+from tidemill.sinks import read_parquet, write_partitioned_parquet
 from tidemill.storage.filesystem import Folder
 from tidemill.storage.scratch import stage
 
@@ -36,17 +36,22 @@ class OrderLoader:
         for table in ("orders", "files"):
             Folder(spark, f"{output}/{table}").create()
 
-    def load(self, run: int, lines: DataFrame) -> None:
-        """Load the files among `lines` that no earlier run has loaded."""
-        new_files = self.new_files(lines)
+    def load(self, run: int, lines: DataFrame, arrived_before: datetime | None = None) -> None:
+        """Load the files among `lines` that have arrived and that no earlier run has loaded."""
+        new_files = self.new_files(lines, arrived_before)
         if not new_files.isEmpty():
             self.write_orders(run, lines, new_files)
             self.record_files(run, new_files)
 
-    def new_files(self, lines: DataFrame) -> DataFrame:
-        """The `file_name` of each file that is not loaded yet."""
-        delivered = lines.select("file_name").distinct()
-        return stage(delivered.join(self.files(), "file_name", "anti"), "new-files")
+    def new_files(self, lines: DataFrame, arrived_before: datetime | None = None) -> DataFrame:
+        """The `file_name` of each file to load. A file arrives with its last line.
+
+        The list is staged, so Spark knows its size and can join it without shuffling the lines.
+        """
+        files = lines.groupBy("file_name").agg(F.max("received_at").alias("arrived_at"))
+        if arrived_before:
+            files = files.where(F.col("arrived_at") < arrived_before)
+        return stage(files.select("file_name").join(self.files(), "file_name", "anti"), "new-files")
 
     def write_orders(self, run: int, lines: DataFrame, files: DataFrame) -> None:
         """The first half of a run. Only the lines of the given files are parsed."""
@@ -86,16 +91,6 @@ class OrderLoader:
         return stored.where(F.col("load_run").isin(self._recorded_runs()))
 
 
-def arrived_before(lines: DataFrame, instant: datetime) -> DataFrame:
-    """The lines of the files that had arrived whole before an instant."""
-    complete = (
-        lines.groupBy("file_name")
-        .agg(F.max("received_at").alias("arrived_at"))
-        .where(F.col("arrived_at") < instant)
-    )
-    return lookup_join(lines, complete, measure_skew(lines, ["file_name"]), "line_id", "semi")
-
-
 class MonthlyOrders:
     """Cleaned orders in `<output>/orders_by_month`, with one folder per month of departure."""
 
@@ -105,12 +100,13 @@ class MonthlyOrders:
 
     def store(self, lines: DataFrame, options: CleaningOptions = STANDARD) -> None:
         """Replace the whole table by the orders of `lines`."""
-        self._write(clean_fields(self._dated_fields(lines), options), "static")
+        self._write(clean_fields(self._dated_fields(lines), options), keep_others=False)
 
     def backfill(self, lines: DataFrame, first: date, last: date, options: CleaningOptions) -> None:
-        """Clean the whole months from `first` to `last` again, leaving all other files as they are."""
+        """Clean the whole months from `first` to `last` again, and touch no other files."""
         months = F.col("departure_month").between(first.replace(day=1), last)
-        self._write(clean_fields(self._dated_fields(lines).where(months), options), "dynamic")
+        chosen = self._dated_fields(lines).where(months)
+        self._write(clean_fields(chosen, options), keep_others=True)
 
     def read(self) -> DataFrame:
         """The stored orders, with their `departure_month`."""
@@ -127,7 +123,6 @@ class MonthlyOrders:
         month = F.trunc(cleaned("departure_date"), "month")
         return select_once(order_fields(lines.select("line")), "*", departure_month=month)
 
-    def _write(self, orders: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers small months into few files and splits large ones over many tasks.
-        writer = orders.hint("rebalance", "departure_month").write.partitionBy("departure_month")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, "overwrite")
+    def _write(self, orders: DataFrame, keep_others: bool) -> None:
+        by = ["departure_month"]
+        write_partitioned_parquet(orders, self.path, by, one_file=False, keep_others=keep_others)

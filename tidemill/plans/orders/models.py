@@ -28,11 +28,12 @@ from tidemill.storage.scratch import cut_lineage, stage
 
 log = logging.getLogger(__name__)
 
-PROMO_FEATURES = ("channel", "ticket_class", "lead_band", "no_pax", "country_code")
-CABIN_FEATURES = ("country_code", "destination_route", "lead_band", "no_pax", "channel", "has_promo")
+_SHARED_FEATURES = ("channel", "country_code", "lead_band", "no_pax")
+PROMO_FEATURES = (*_SHARED_FEATURES, "ticket_class")
+CABIN_FEATURES = (*_SHARED_FEATURES, "destination_route", "has_promo")
 ROUTE_SHARES = ("front_share", "economy_share", "promo_share")
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**13
 
 # The precision of the prior on each weight. Its pull fades as a value's orders grow in number.
 _PRIOR_PRECISION = 10.0
@@ -47,16 +48,18 @@ def promo_propensity(feed: DataFrame, train_before: datetime, output: str) -> Da
     and that of each channel's plain rate are reported in `<output>/promo_evaluation`.
     """
     orders = _order_features(feed).withColumn("label", F.col("has_promo")).dropna(subset="label")
-    training = orders.where(F.col("ordered_at") < train_before)
-    _train_classifier(training, PROMO_FEATURES, 2, f"{output}/promo_model")
-    later = _with_probabilities(orders.where(F.col("ordered_at") >= train_before), f"{output}/promo_model")
+    trains, model_path = F.col("ordered_at") < train_before, f"{output}/promo_model"
+    training = orders.where(trains)
+    _train_classifier(training, PROMO_FEATURES, 2, model_path)
+    later = _with_probabilities(orders.where(~trains), model_path)
     chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("probabilities")[1]))
     scored = cut_lineage(select_columns(later, "order_id", "label", "channel", probability=chance))
 
     def log_loss(probability: Column) -> Column:
         return -F.log(F.when(F.col("label") == 1, probability).otherwise(1 - probability))
 
-    rates = training.groupBy("channel").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("rate"))
+    smoothed_rate = (F.sum("label") + 1) / (F.count("*") + 2)
+    rates = training.groupBy("channel").agg(smoothed_rate.alias("rate"))
     cells = scored.groupBy("channel", "label").agg(
         F.count("*").alias("n"), F.avg(log_loss(F.col("probability"))).alias("model")
     )

@@ -18,7 +18,7 @@ from tidemill.operators import (
 )
 from tidemill.plans.orders.cleaning import STANDARD, cleaned
 from tidemill.plans.orders.feed import distinct_orders
-from tidemill.storage.scratch import cut_lineage
+from tidemill.storage.scratch import cut_lineage, stage
 
 # The columns in which cleaning can turn a given value into null.
 LOSSY_COLUMNS = (
@@ -82,7 +82,8 @@ def value_drift(feed: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> D
         .withColumn("last_month", F.lag("month").over(Window.orderBy("month")))
     )
     history = Window.partitionBy("column_name", "raw_value").orderBy("month")
-    last_share = F.when(F.col("last.month") == F.col("last_month"), F.col("last.share")).otherwise(0)
+    occurred_last_month = F.col("last.month") == F.col("last_month")
+    last_share = F.when(occurred_last_month, F.col("last.share")).otherwise(0)
     is_new = F.col("last").isNull()
     growth = F.sum(F.greatest(F.col("share") - last_share, F.lit(0.0)))
     return (
@@ -107,7 +108,7 @@ def _monthly_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def consistency_checks(feed: DataFrame) -> DataFrame:
     """One row per order and way in which its route, airports, ticket type and dates disagree."""
     used = ("departure_loc_code", "origin_loc_code", "ticket_type", "departure_date", "return_date")
-    orders = select_once(
+    orders = select_columns(
         feed,
         "order_id",
         order_day=utc_day("ordered_at"),
@@ -131,10 +132,12 @@ def consistency_checks(feed: DataFrame) -> DataFrame:
 def repair_country_names(feed: DataFrame) -> DataFrame:
     """Give every order the name that its country code has most often, and say what was done."""
     orders = distinct_orders(feed, "country_code", "country_name")
+    # Staging tells Spark the size, so the orders are shuffled again only if the names are many.
     usual_names = (
         count_by(orders, ["country_code", "country_name"])
         .groupBy("country_code")
         .agg(most_frequent("country_name", "count").alias("usual"))
+        .transform(stage, "usual-names")
     )
     skew = measure_skew(feed.select(cleaned("country_code")), ["country_code"])
     own, usual = F.col("country_name"), F.when(F.col("country_code") != "", F.col("usual"))

@@ -26,7 +26,7 @@ from tidemill.plans.orders.cleaning import STANDARD, STRICT, CleaningOptions, cl
 from tidemill.sources import load_table
 from tidemill.storage.scratch import cut_lineage, scratch_folder
 
-# Models learn from the orders placed before these points and are judged on the later ones.
+# Models learn from the orders placed before these points and are evaluated on the later ones.
 TRAINING_END = datetime(2020, 10, 1, tzinfo=UTC)
 FIRST_FORECAST_DAY = date(2020, 12, 4)
 
@@ -176,12 +176,11 @@ def order_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's stored totals after three loads, the second of which stops once halfway."""
     lines = _lines(spark, data_dir)
-    by_july = loading.arrived_before(lines, datetime(2020, 7, 1, tzinfo=UTC))
-    by_new_year = loading.arrived_before(lines, datetime(2021, 1, 1, tzinfo=UTC))
+    july, new_year = datetime(2020, 7, 1, tzinfo=UTC), datetime(2021, 1, 1, tzinfo=UTC)
     loader = loading.OrderLoader(spark, scratch_folder(spark, "order-loads"))
-    loader.load(1, by_july)
-    loader.write_orders(2, by_new_year, loader.new_files(by_new_year))
-    loader.load(2, by_new_year)
+    loader.load(1, lines, july)
+    loader.write_orders(2, lines, loader.new_files(lines, new_year))
+    loader.load(2, lines, new_year)
     loader.load(3, lines)
     return loader.file_totals()
 
@@ -192,7 +191,8 @@ def order_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = loading.MonthlyOrders(spark, scratch_folder(spark, "order-backfill"))
     table.store(lines)
     before = cut_lineage(table.month_totals().drop("n_orders"))
-    table.backfill(lines, date(2020, 6, 1), date(2020, 8, 31), CleaningOptions(return_date_gate=None))
+    ungated = CleaningOptions(return_date_gate=None)
+    table.backfill(lines, date(2020, 6, 1), date(2020, 8, 31), ungated)
     return null_safe_join(
         table.month_totals().withColumnRenamed("n_returns", "n_returns_after"),
         before.withColumnRenamed("n_returns", "n_returns_before"),

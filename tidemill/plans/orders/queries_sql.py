@@ -105,7 +105,8 @@ PACKED_BOOKINGS_TO_JSON = f"WITH {_MESSAGES} SELECT * EXCLUDE (received_at) FROM
 
 ORDER_TICKET_TYPES = f"""
 SELECT order_id, {legs_of("destination_route")} AS legs,
-       coalesce(ticket_type IS NULL AND legs > 0, false) AS was_filled, {_TICKET_TYPE} AS ticket_type
+       coalesce(ticket_type IS NULL AND legs > 0, false) AS was_filled,
+       {_TICKET_TYPE} AS ticket_type
 FROM flight_orders"""
 
 ORDER_TICKET_CLASSES = f"""
@@ -154,15 +155,16 @@ FROM split WHERE reason IS NOT NULL"""
 
 ORDER_FILE_AUDIT = f"""
 WITH {LINES},
-judged AS (
+checked AS (
     SELECT *, len(f) <= 31 AND f[9] IS NOT NULL AS kept,
            line_id > min(line_id) OVER (PARTITION BY line) AS repeated
     FROM split)
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (kept) AS n_kept,
        count(*) FILTER (kept AND len(f) < 31) AS n_padded,
        count(*) FILTER (kept AND repeated) AS n_repeated,
-       n_kept > 0 AND n_repeated = n_kept AS is_resend, max({utc("received_at")}) AS last_received_at
-FROM judged GROUP BY file_name"""
+       n_kept > 0 AND n_repeated = n_kept AS is_resend,
+       max({utc("received_at")}) AS last_received_at
+FROM checked GROUP BY file_name"""
 
 ORDER_COLUMN_PROFILE = f"""
 WITH {LINES},
@@ -319,8 +321,8 @@ FROM demand d LEFT JOIN demand p ON p.destination_route = d.destination_route
 TOP_ROUTES_BY_COUNTRY = f"""
 WITH {CLEAN_LINES}
 SELECT country_name,
-       (row_number() OVER (PARTITION BY country_name ORDER BY count(*) DESC, destination_route))::INT
-           AS route_rank,
+       (row_number() OVER (PARTITION BY country_name ORDER BY count(*) DESC, destination_route))
+           ::INT AS route_rank,
        destination_route, count(*) AS n_orders, {_PASSENGERS},
        count(*) / sum(count(*)) OVER (PARTITION BY country_name) AS country_share
 FROM clean GROUP BY country_name, destination_route QUALIFY route_rank <= 5"""
@@ -347,7 +349,8 @@ DAILY_ORDER_SPIKES = f"""
 WITH {ORDERS},
 days AS (
     SELECT country_code,
-           unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS order_day
+           unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE
+               AS order_day
     FROM orders GROUP BY country_code),
 series AS (
     SELECT d.country_code, d.order_day, count(order_id) AS n_orders

@@ -39,7 +39,8 @@ ADDRESSES = "SELECT record_id, unnest(location) FROM user_records"
 ADDRESSES_BY_STATE = f"SELECT * REPLACE (nullif(state, '') AS state) FROM ({ADDRESSES})"
 
 ONE_FILE_PER_PARTITION = f"""
-SELECT state, count(*) AS n_rows, 1::BIGINT AS n_writers FROM ({ADDRESSES_BY_STATE}) GROUP BY state"""
+SELECT state, count(*) AS n_rows, 1::BIGINT AS n_writers
+FROM ({ADDRESSES_BY_STATE}) GROUP BY state"""
 
 CLOSURE_ENTRIES = f"SELECT * FROM {_CLOSURES}"
 

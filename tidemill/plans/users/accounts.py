@@ -123,7 +123,8 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     mailbox = F.when(F.col("email").contains("@"), lower_text(F.trim("email")))
     number = F.regexp_replace(null_unless_match("phone", "[1-9]"), "[^0-9]+", "")
     # Only a mailbox has an '@', so both kinds of contact can share a column.
-    contacts = seen.select("username", F.explode(F.array(mailbox, number)).alias("contact")).dropna()
+    contact = F.explode(F.array(mailbox, number)).alias("contact")
+    contacts = seen.select("record_id", "username", contact).dropna()
 
     # Linking a contact's accounts to the first of them connects them without listing their pairs.
     shared = (
@@ -131,7 +132,7 @@ def identity_clusters(records: DataFrame) -> DataFrame:
         .agg(F.min("username").alias("first"), F.max("username").alias("last"))
         .where(F.col("first") != F.col("last"))
     )
-    links = lookup_join(contacts, shared, measure_skew(contacts, ["contact"]), "username", "inner")
+    links = lookup_join(contacts, shared, measure_skew(contacts, ["contact"]), "record_id", "inner")
     edges = links.select("username", "first").toDF("src", "dst")
     members = cut_lineage(connected_components(edges).withColumnRenamed("node", "username"))
     clusters = members.groupBy("component").agg(

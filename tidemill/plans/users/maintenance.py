@@ -22,7 +22,8 @@ from tidemill.storage.versioned import VersionedTable
 def export_table(spark: SparkSession, output: str) -> VersionedTable:
     """A user export in `<output>/user_export` that can be merged into, appended to or compacted."""
     schema = f"{FLAT_USER_SCHEMA}, record_id bigint, fetched_at timestamp"
-    return VersionedTable(spark, f"{output}/{EXPORT_FOLDER}", schema, EXPORT_PARTITIONS)
+    path = f"{output}/{EXPORT_FOLDER}"
+    return VersionedTable(spark, path, schema, EXPORT_PARTITIONS, one_file=True)
 
 
 def merge_sightings(export: VersionedTable, batch: str, records: DataFrame) -> None:
@@ -92,7 +93,8 @@ class ProviderCounts:
             .where(F.col("old_recency").isNull() | (recency > F.col("old_recency")))
         )
         # The counts go first, since they are worked out against the accounts before this load.
-        self.history.append(name, self._counts_after(updates).withColumn("load_date", F.lit(load_date)))
+        snapshot = self._counts_after(updates).withColumn("load_date", F.lit(load_date))
+        self.history.append(name, snapshot)
         self.accounts.merge(name, updates.select(*arrivals.columns), "username", current_accounts)
 
     def latest(self) -> DataFrame:

@@ -86,16 +86,11 @@ def user_export_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     for quarter, records in by_quarter(_records(spark, data_dir), "fetched_at"):
         export.append(quarter.isoformat(), accounts.flatten_records(records))
     folder = publish.EXPORT_PARTITIONS
-    before = select_columns(maintenance.folder_summary(export), *folder, files_before=F.col("n_files"))
+    before = maintenance.folder_summary(export).selectExpr(*folder, "n_files AS files_before")
     export.compact()
-    return select_columns(
-        null_safe_join(maintenance.folder_summary(export), before, folder),
-        *folder,
-        "n_rows",
-        "n_usernames",
-        "files_before",
-        files_after=F.col("n_files"),
-    )
+    after = maintenance.folder_summary(export).withColumnRenamed("n_files", "files_after")
+    compared = null_safe_join(after, before, folder)
+    return compared.select(*folder, "n_rows", "n_usernames", "files_before", "files_after")
 
 
 def provider_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ WHERE NOT EXISTS (
 
 USER_PROVIDER_COUNTS = f"""
 WITH {USERS}
-SELECT gender, {provider_of("email")} AS email_provider, count(*) AS count FROM users GROUP BY ALL"""
+SELECT gender, {provider_of("email")} AS email_provider, count(*) AS count
+FROM users GROUP BY ALL"""
 
 USER_EXPORT = f"""
 WITH {USERS}
@@ -125,7 +126,8 @@ FROM records GROUP BY 1, 2"""
 
 PROVIDER_COUNTS_INCREMENTAL = f"""
 WITH seen AS (
-    SELECT *, {utc_start("quarter", "fetched_at")} AS quarter FROM user_records WHERE username <> ''),
+    SELECT *, {utc_start("quarter", "fetched_at")} AS quarter
+    FROM user_records WHERE username <> ''),
 loads AS (
     SELECT quarter AS quarter_start, lead(quarter) OVER (ORDER BY quarter) AS next_start
     FROM seen GROUP BY quarter),
@@ -206,7 +208,8 @@ contacts AS (
     SELECT username, regexp_replace(phone, '[^0-9]', '', 'g') FROM seen
     WHERE regexp_matches(phone, '[1-9]')),
 links AS (
-    SELECT DISTINCT a.username, b.username AS other FROM contacts a JOIN contacts b USING (contact)),
+    SELECT DISTINCT a.username, b.username AS other
+    FROM contacts a JOIN contacts b USING (contact)),
 reach AS (
     SELECT DISTINCT username, username AS other FROM seen
     UNION

@@ -26,7 +26,7 @@ def read_daily_summaries(spark: SparkSession, output: str) -> DataFrame:
 
 
 def rolling_reach(summaries: DataFrame, days: int = 28) -> DataFrame:
-    """For each summary, the sightings and estimated accounts of the `days` that end with its day."""
+    """For each summary, the sightings and estimated accounts of the `days` up to its own."""
     period = Window.partitionBy("state").orderBy(F.unix_date("seen_day")).rangeBetween(1 - days, 0)
     return select_columns(
         summaries,

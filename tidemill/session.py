@@ -1,5 +1,6 @@
 """Spark sessions, and the settings that the library reads from them."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,11 +9,15 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.tidemill.rowsPerTask"
 ROWS_PER_FILE = "spark.tidemill.rowsPerFile"
 
+_ROWS_WORTH_A_TASK = 25_000
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative and multi-batch jobs cycle through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,7 +30,19 @@ def build_session(
     builder = SparkSession.builder.appName("tidemill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    keep_generated_code_fast(spark)
+    return spark
+
+
+def keep_generated_code_fast(spark: SparkSession) -> None:
+    """Have Spark split any generated method that the JVM would refuse to compile.
+
+    HotSpot only interprets methods of over 8,000 bytes, which halves the speed of wide cleaning
+    steps. A limit that the session has chosen itself stands.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -38,6 +55,14 @@ def rows_per_file(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_FILE, "20000000"))
 
 
+def shuffle_partitions(spark: SparkSession, n_rows: int | None = None) -> int:
+    """The session's number of shuffle partitions, or fewer if `n_rows` would not fill them."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows is None:
+        return configured
+    return min(configured, max(2, math.ceil(n_rows / _ROWS_WORTH_A_TASK)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings for the duration of a block, then restore the earlier ones."""

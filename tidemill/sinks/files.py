@@ -7,13 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructType, VariantType
+from pyspark.sql.types import StringType, StructType
 
 from tidemill.functions.base import named
 from tidemill.functions.text import empty_to_null
 from tidemill.operators.columns import nan_to_null
 from tidemill.operators.joins import null_safe_join
-from tidemill.session import rows_per_file
+from tidemill.session import rows_per_file, shuffle_partitions
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -49,9 +49,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def one_file_per_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle so that a write partitioned `by` these columns leaves one file in each folder.
 
-    Folders are written in parallel. One with over `spark.tidemill.rowsPerFile` rows is dealt to as
-    many writers as it needs, since one task would never finish it. Sizing the folders reads their
-    columns a second time, so stage a costly input first.
+    Folders are written in parallel. One with over `spark.tidemill.rowsPerFile` rows is too much
+    for a task, so its input partitions are dealt to as many writers as it needs. Sizing the folders
+    reads their columns a second time, so stage a costly input first.
     """
     spark = df.sparkSession
     # Spark files the empty text and null in the same folder.
@@ -64,28 +64,28 @@ def one_file_per_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.ceil(F.count("*") / rows_per_file(spark)).alias("_writers"))
         .where(F.col("_writers") > 1)
     )
-    hashable = [
-        named(field.name)
-        for field in df.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    writer = F.pmod(F.xxhash64(*hashable), F.col("_writers"))
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = F.spark_partition_id() % F.col("_writers")
     sized = null_safe_join(df, F.broadcast(oversized), by, "left")
-    return sized.repartition(n_tasks, *by, writer).drop("_writers")
+    return sized.repartition(shuffle_partitions(spark), *by, writer).drop("_writers")
 
 
 def write_partitioned_parquet(
-    df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", keep_others: bool = False
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    mode: str = "overwrite",
+    one_file: bool = True,
+    keep_others: bool = False,
 ) -> None:
-    """Write Parquet in nested `column=value` folders, with one file in each.
+    """Write Parquet in nested `column=value` folders. An empty text in `by` is stored as null.
 
+    Each folder gets `one_file`, or else as many as Spark's rebalancing finds right for its size.
     Overwriting replaces the whole target, stale folders included. With `keep_others` it replaces
-    only the folders for which `df` has rows. An empty text in a `by` column is stored as null.
+    only the folders for which `df` has rows.
     """
-    writer = one_file_per_partition(df, by).write.partitionBy(*by)
+    arranged = one_file_per_partition(df, by) if one_file else df.hint("rebalance", *by)
     scope = "dynamic" if keep_others else "static"
-    writer.option("partitionOverwriteMode", scope).parquet(path, mode=mode)
+    arranged.write.partitionBy(*by).option("partitionOverwriteMode", scope).parquet(path, mode=mode)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from tidemill.sources.delimited import (
     LineFormat,
-    field_value,
     parse_delimited,
     read_delimited,
     read_lines,
@@ -23,7 +22,6 @@ __all__ = [
     "LineFormat",
     "UnusableInputError",
     "fetch_urls",
-    "field_value",
     "find_table",
     "html_tables",
     "infer_records",

@@ -38,7 +38,7 @@ def _literal(character: str) -> str:
 
 
 def split_lines(df: DataFrame, line_col: str, line_format: LineFormat) -> DataFrame:
-    """Add each line's `fields`, still quoted, and its `defect`.
+    """Add each line's unquoted `fields` and its `defect`.
 
     A quote that opens a field protects separators up to its closing quote; any other quote is
     text. `defect` is 'blank', 'open_quote', 'too_many_fields', or null for a readable line.
@@ -47,8 +47,12 @@ def split_lines(df: DataFrame, line_col: str, line_format: LineFormat) -> DataFr
     field = f'(?:{_QUOTED_PART}|(?!"))[^{sep}]*+'
     terminated = F.concat(line, F.lit(line_format.sep))
     quotes_close = terminated.rlike(rf"^(?:{field}{sep})++\z")
-    fields = F.when(~line.contains('"'), F.split(line, sep)).when(
-        quotes_close, F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"))
+    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"))
+    fields = first_true(
+        [
+            (~line.contains('"'), F.split(line, sep)),
+            (quotes_close, F.transform(quoted_fields, _unquote)),
+        ]
     )
     defects = [
         (line.isNull() | (F.ltrim(line) == ""), "blank"),
@@ -58,11 +62,9 @@ def split_lines(df: DataFrame, line_col: str, line_format: LineFormat) -> DataFr
     return select_once(df, "*", fields=fields).withColumn("defect", first_true(defects))
 
 
-def field_value(field: Column, missing: Sequence[str] = MISSING_MARKERS) -> Column:
-    """One of `fields` without its quoting, and null if it is a missing marker."""
+def _unquote(field: Column) -> Column:
     # A quoted part is a run of adjacent "..." pieces, and each seam stands for one quote.
-    unquoted = F.regexp_replace(field, r'\G"([^"]*+)"(?=("?))', "$1$2")
-    return null_if_missing(F.when(field.startswith('"'), unquoted).otherwise(field), missing)
+    return F.regexp_replace(field, r'\G"([^"]*+)"(?=("?))', "$1$2")
 
 
 def skip_bad_lines(df: DataFrame, line_col: str, line_format: LineFormat) -> DataFrame:
@@ -75,16 +77,15 @@ def parse_delimited(
 ) -> DataFrame:
     """Replace each readable line by the columns `_c0`, `_c1`, ..., padding short lines with nulls.
 
-    Columns are text unless `types` names a type for their position; a value that does not fit
-    that type becomes null. Positions that a query does not use are never unquoted or cast.
+    Missing markers are null. Columns are text unless `types` names a type for their position; a
+    value that does not fit that type becomes null.
     """
-    values = {
-        at: field_value(F.get("fields", at), line_format.missing) for at in range(line_format.width)
-    }
+    fields, markers = F.col("fields"), [F.lit(marker) for marker in line_format.missing]
+    values = [null_if_missing(F.get(fields, at), markers) for at in range(line_format.width)]
     for at, data_type in (types or {}).items():
         values[at] = values[at].try_cast(data_type)
     kept = [named(name) for name in df.columns if name != line_col]
-    columns = [value.alias(position_name(at)) for at, value in values.items()]
+    columns = [value.alias(position_name(at)) for at, value in enumerate(values)]
     return skip_bad_lines(df, line_col, line_format).select(*kept, *columns)
 
 

@@ -32,8 +32,8 @@ def parse_json(spark: SparkSession, text: ColumnOrName) -> Column:
     this switches on `spark.sql.variant.allowDuplicateKeys`.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first value. Inside an array, only a text that is exactly
-    # one value is followed by the next element, for which the text's own hash is an unforgeable end.
+    # Spark ignores whatever follows the first value. So the text is put in an array and followed
+    # by its own hash, which comes out as the second element only if the text is exactly one value.
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
@@ -47,7 +47,7 @@ def parse_json(spark: SparkSession, text: ColumnOrName) -> Column:
 def open_envelope(df: DataFrame, body_col: str, key: str = "results") -> DataFrame:
     """Add the `elements` of the array under `key` as variants, or the `problem` that prevents it.
 
-    The problem is 'no_body', 'not_json', or 'no_<key>' if the body is not an object with that array.
+    The problem is 'no_body', 'not_json', or 'no_<key>' if the body is no object with that array.
     """
     body = named(body_col)
     parsed = select_once(df, "*", _document=parse_json(df.sparkSession, body))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemill.operators.columns import require_columns
+from tidemill.session import keep_generated_code_fast
 
 SCHEMAS = {
     "flight_orders": """
@@ -29,15 +30,19 @@ SCHEMAS = {
     "heartbeats": "received_at timestamp",
 }
 
-# Tables of whole documents, which compress so well that a small split is a lot of parsing.
-_DOCUMENT_TABLES = ("user_payloads", "bank_pages")
+# Tables of unparsed text, which compresses so well that a small split is a lot of work.
+_TEXT_TABLES = ("order_lines", "user_payloads", "bank_pages")
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet at `path` as the named landing table, refusing it if a column is lacking."""
+    """Read Parquet at `path` as the named landing table, refusing it if a column is lacking.
+
+    A table of text that has too few splits to occupy half of the cores is spread over all of them.
+    """
+    keep_generated_code_fast(spark)
     columns = StructType.fromDDL(SCHEMAS[name]).fieldNames()
     table = require_columns(spark.read.parquet(path), columns).select(*columns)
-    if name in _DOCUMENT_TABLES:
+    if name in _TEXT_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if table.rdd.getNumPartitions() < cores // 2:
             return table.repartition(cores, columns[0])

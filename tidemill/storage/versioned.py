@@ -23,10 +23,13 @@ class VersionedTable:
     retention job what may go. One job at a time may change a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, by: Sequence[str], one_file: bool = False
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.by = list(by)
+        self.one_file = one_file
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
@@ -44,8 +47,7 @@ class VersionedTable:
 
     def read(self, with_file: bool = False) -> DataFrame:
         """The table as it is now, optionally with each row's data `file`."""
-        rows = self._scan(self.folders())
-        return rows if with_file else rows.drop("file")
+        return self._scan(self.folders(), with_file)
 
     def append(self, change: str, rows: DataFrame) -> None:
         """Add rows."""
@@ -64,7 +66,7 @@ class VersionedTable:
         if change in version["changes"]:
             return
         touched = self._folders_holding(version["folders"], rows.select(key).distinct())
-        merged = resolve(self._scan(touched).drop("file").unionByName(rows))
+        merged = resolve(self._scan(touched).unionByName(rows))
         self._commit(version, change, merged, replaced=touched)
 
     def compact(self) -> None:
@@ -75,7 +77,7 @@ class VersionedTable:
         scattered = [folder for folder, name in partition_of.items() if n_writes[name] > 1]
         if scattered:
             change = f"compaction of version {version['number']}"
-            self._commit(version, change, self._scan(scattered).drop("file"), replaced=scattered)
+            self._commit(version, change, self._scan(scattered), replaced=scattered)
 
     def _current(self) -> dict:
         records = self._versions.find("*.json")
@@ -86,28 +88,30 @@ class VersionedTable:
     def _written(self, write: str) -> list[str]:
         return self._data.find("/".join([f"write={write}", *(f"{name}=*" for name in self.by)]))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], with_file: bool = False) -> DataFrame:
+        names = self.schema.fieldNames() + ["file"] * with_file
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls, F.lit("").alias("file"))
+            nulls = {field.name: F.lit(None).cast(field.dataType) for field in self.schema}
+            return self.spark.range(0).withColumns(nulls | {"file": F.lit("")}).select(*names)
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
         stored = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
-        return stored.select(*self.schema.fieldNames(), F.col("_metadata.file_path").alias("file"))
+        below_data = F.substring_index("_metadata.file_path", "/", -len(self.by) - 2)
+        return stored.withColumn("file", below_data).select(*names)
 
     def _folders_holding(self, folders: Sequence[str], keys: DataFrame) -> list[str]:
         if not folders:
             return []
-        pattern = f"(write=[^/]+(?:/[^/]+){{{len(self.by)}}})/[^/]+$"
-        files = self._scan(folders).join(keys, keys.columns, "semi").select("file").distinct()
+        folder = F.substring_index("file", "/", len(self.by) + 1).alias("folder")
+        stored = self._scan(folders, with_file=True).select(*keys.columns, folder)
         # At most as many rows as `folders` has entries.
-        holding = files.select(F.regexp_extract("file", pattern, 1)).distinct().collect()
-        return sorted(unquote(folder) for (folder,) in holding)
+        holding = stored.join(keys, keys.columns, "semi").select("folder").distinct().collect()
+        return sorted(unquote(row.folder) for row in holding)
 
     def _commit(self, base: dict, change: str, rows: DataFrame, replaced: Sequence[str]) -> None:
         number = base["number"] + 1
         write = f"v{number}-{uuid.uuid4().hex[:12]}"
         target = f"{self._data.path}/write={write}"
-        write_partitioned_parquet(rows.to(self.schema), target, self.by, mode="errorifexists")
+        write_partitioned_parquet(rows.to(self.schema), target, self.by, "error", self.one_file)
         folders = sorted(set(base["folders"]) - set(replaced)) + self._written(write)
         record = {"number": number, "changes": [*base["changes"], change], "folders": folders}
         self._versions.write_record(f"{number:012d}.json", record)

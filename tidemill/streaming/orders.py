@@ -3,13 +3,13 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.functions import booking_code, fingerprint
 from tidemill.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY
-from tidemill.operators import require_non_null, select_columns, sum_or_zero
+from tidemill.operators import require_non_null, select_columns, sum_or_zero, thin_out_copies
 from tidemill.plans.orders.cleaning import ORDER_COLUMNS, ORDERS_FOLDER, clean_lines, cleaned
 from tidemill.plans.orders.packed import message_fields
 from tidemill.sinks import JSON_OPTIONS
@@ -46,6 +46,7 @@ def start_order_dedup(job: StreamJob) -> list[StreamingQuery]:
     orders = (
         job.read("flight_orders")
         .withColumn("content_print", fingerprint(F.to_json(content)))
+        .transform(thin_out_copies, "content_print")
         .dropDuplicates(["content_print"])
         .drop("content_print")
     )
@@ -71,11 +72,11 @@ def start_hourly_counts(job: StreamJob) -> list[StreamingQuery]:
         .select(F.col("window.start").alias("hour_start"), "*")
         .drop("window")
     )
-    log_changes = partial(HOURLY_CHANGES.write, output=job.output)
+    changes = counts.writeStream.foreachBatch(partial(HOURLY_CHANGES.write, output=job.output))
     reason = F.when(F.col("ordered_at").isNull(), "undated").when(late, "late")
     set_aside = require_non_null(feed.withColumn("reason", reason), ["reason"])
     return [
-        job.start(HOURLY_CHANGES.name, counts.writeStream.outputMode("update").foreachBatch(log_changes)),
+        job.start(HOURLY_CHANGES.name, changes.outputMode("update")),
         job.start(SIDE_OUTPUT_FOLDER, set_aside.writeStream.format("parquet")),
     ]
 
@@ -101,7 +102,7 @@ def start_booking_matches(job: StreamJob, disorder: str = "1 hour") -> list[Stre
         code=booking_code(cleaned("flight_code")),
     )
 
-    def slot(shift: int):
+    def slot(shift: int) -> Column:
         return F.floor((F.unix_seconds("received_at") + shift) / _SLOT_SECONDS)
 
     messages = _once(told, beats, disorder).withColumn("slot", slot(0)).alias("m")

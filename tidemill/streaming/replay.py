@@ -1,6 +1,5 @@
 """Feeding stored tables through a streaming job, to backfill its output or rehearse a restart."""
 
-import math
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -9,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.plans.batches import batch_number
+from tidemill.session import shuffle_partitions
 from tidemill.storage.filesystem import Folder
 from tidemill.storage.scratch import scratch_folder
-from tidemill.streaming.runtime import StreamJob, run_to_end
-
-_ROWS_PER_STATE_PARTITION = 40_000
+from tidemill.streaming.runtime import StreamJob, running
 
 
 def replay(
@@ -25,8 +23,8 @@ def replay(
 ) -> StreamJob:
     """Deliver landing tables to a job in `arrival` order, and return the job once it is done.
 
-    The span of `arrival`, a time or an id, is cut into `n_batches` deliveries. The job stops after
-    each and resumes from its checkpoint for the next. `finish` may add to the last delivery.
+    The span of `arrival`, a time or an id, is cut into `n_batches` deliveries. The job is stopped
+    before the last one, to which `finish` may add, and then resumed from its checkpoint.
     """
     arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables.values()))
     spark, n_rows = arrivals.sparkSession, arrivals.count()
@@ -34,25 +32,34 @@ def replay(
 
     root = Folder(spark, scratch_folder(spark, "replay"))
     for name, table in tables.items():
-        table.withColumn("batch", batch).write.parquet(f"{root.path}/held/{name}", partitionBy="batch")
+        writer = table.withColumn("batch", batch).write.partitionBy("batch")
+        writer.parquet(f"{root.path}/held/{name}")
         Folder(spark, f"{root.path}/inbox/{name}").create()
 
-    # Every state partition costs files in every batch, so a small replay uses few.
-    wanted = max(2, math.ceil(n_rows / _ROWS_PER_STATE_PARTITION))
-    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    job = StreamJob(
-        spark,
-        f"{root.path}/inbox",
-        f"{root.path}/output",
-        catch_up=True,
-        max_bytes_per_batch=None,
-        state_partitions=partitions,
-    )
-    for number in range(n_batches):
+    # A delivery must be read as one batch, since its files are in no order among themselves.
+    pace = {"max_bytes_per_batch": None, "state_partitions": shuffle_partitions(spark, n_rows)}
+    job = StreamJob(spark, f"{root.path}/inbox", f"{root.path}/output", **pace)
+
+    def deliver(number: int) -> None:
         for name in tables:
             if root.exists(f"held/{name}/batch={number}"):
                 root.rename(f"held/{name}/batch={number}", f"inbox/{name}/delivery-{number}")
-        if finish and number == n_batches - 1:
-            finish(job)
-        run_to_end(start(job))
+
+    deliver(0)
+    with running(start(job)) as queries:
+        for number in range(1, n_batches - 1):
+            _drain(queries)
+            deliver(number)
+        _drain(queries)
+
+    deliver(n_batches - 1)
+    if finish:
+        finish(job)
+    with running(start(job)) as queries:
+        _drain(queries)
     return job
+
+
+def _drain(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()

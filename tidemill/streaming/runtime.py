@@ -1,5 +1,7 @@
 """Reading inboxes, starting queries, and per-batch outputs that are safe to write twice."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemill.operators import latest_per_key
-from tidemill.session import session_settings
+from tidemill.session import keep_generated_code_fast, session_settings
 from tidemill.sources import SCHEMAS
 from tidemill.storage.filesystem import Folder
 
@@ -17,6 +19,10 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps its state in one store instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,6 +53,7 @@ class StreamJob:
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume a query. A file sink writes to `<output>/<name>`."""
+        keep_generated_code_fast(self.spark)
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
@@ -58,17 +65,23 @@ class StreamJob:
             return writer.start(f"{self.output}/{name}", checkpointLocation=checkpoint)
 
 
-def run_to_end(queries: list[StreamingQuery]) -> None:
-    """Wait for a job's queries to end. If one fails, the others are stopped too."""
+@contextmanager
+def running(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Stop a job's queries when a block ends, also if one of them has failed."""
     try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        yield queries
     finally:
         for query in queries:
             query.stop()
 
 
+def run_to_end(queries: list[StreamingQuery]) -> None:
+    """Wait until all of a job's queries have ended, or one has failed."""
+    with running(queries):
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """A Parquet table in `<output>/<name>` with one folder per micro-batch.
@@ -95,8 +108,8 @@ class BatchLog:
         records = Folder(spark, f"{output}/{self.name}/_batches")
         records.create()
         last = max((int(name.removesuffix(".json")) for name in records.find("*.json")), default=-1)
-        stored = spark.read.schema(f"{self.schema}, batch_id bigint").parquet(f"{output}/{self.name}")
-        return stored.where(F.col("batch_id") <= last)
+        reader = spark.read.schema(f"{self.schema}, batch_id bigint")
+        return reader.parquet(f"{output}/{self.name}").where(F.col("batch_id") <= last)
 
     def read_current(self, spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
         """Each key's last written row, for a log of the rows that each batch changed."""

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,13 +46,14 @@ def start_provider_counts(job: StreamJob) -> list[StreamingQuery]:
 def start_user_export(job: StreamJob) -> list[StreamingQuery]:
     """Append arriving users to the export, stamped with the local time of their fetch.
 
-    There is no shuffle, so a large gender and state folder is written by every task at once.
+    Each batch is rebalanced, which gives a small folder one file and a large one many writers.
     """
     users = (
         decode_users(job.read("user_payloads").select("payload_id", "fetched_at", "body"))
         .withColumns({name: empty_to_null(name) for name in EXPORT_PARTITIONS})
         .withColumn("current_time", to_local_time("fetched_at"))
         .drop("fetched_at")
+        .hint("rebalance", *EXPORT_PARTITIONS)
     )
     writer = users.writeStream.format("parquet").partitionBy(*EXPORT_PARTITIONS)
     return [job.start(EXPORT_FOLDER, writer)]
