@@ -20,6 +20,8 @@ AWKWARD_TEXTS = [
     " padded ",
     'say "hi", \\ twice',
     "two\nlines",
+    "a\rb",
+    "c\r\n",
     "tab\there",
     "#é😀",
     "<&>",

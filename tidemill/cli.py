@@ -53,6 +53,7 @@ _OPTIONS = {
     "--sort": {"action": "store_true", "help": "order by state ascending and city descending"},
     "--exclude-states": {"nargs": "*", "default": EXCLUDED_STATES, "metavar": "STATE"},
     "--rows-per-page": {"type": int, "default": ReportOptions.rows_per_page},
+    "--pdf": {"action": "store_true", "help": "write the report as PDF too"},
     "--input-format": {
         "choices": ["lines", "text", "feed"],
         "default": "lines",
@@ -79,6 +80,7 @@ def _bank_report(spark: SparkSession, args: argparse.Namespace) -> None:
         excluded_states=args.exclude_states,
         sort=args.sort,
         rows_per_page=args.rows_per_page,
+        pdf=args.pdf,
     )
     pages = read_table(spark, args.input, "bank_pages")
     publish_bank_report(pages, args.output, options, args.strict)
@@ -183,7 +185,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "bank-report": (
         _bank_report,
-        "--input --as-of --strict --sort --exclude-states --rows-per-page",
+        "--input --as-of --strict --sort --exclude-states --rows-per-page --pdf",
     ),
     "provider-counts": (_provider_counts, "--input --strict --single-file"),
     "user-export": (_user_export, "--input --as-of --strict"),

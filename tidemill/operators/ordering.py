@@ -5,6 +5,7 @@ that are processed in parallel, and each range is handed one value that sums up
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,12 +48,12 @@ def with_row_index(
 ) -> DataFrame:
     """Put a gapless index from 0 in front of the columns. `order_by` should leave no ties."""
     ranged = _sorted_ranges(df, order_by)
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))
-    rows_so_far = F.sum("_size").over(Window.orderBy("_range"))
-    offsets = sizes.select("_range", (rows_so_far - F.col("_size")).alias("_offset"))
-    index = (F.col("_offset") + F.col("_place")).alias(name)
-    return ranged.join(F.broadcast(offsets), "_range").select(index, *map(named, df.columns))
+    # One number per shuffle partition is all that is collected.
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    first_index = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    index = first_index[F.col("_range")] + F.col("_place")
+    return ranged.select(index.alias(name), *map(named, df.columns))
 
 
 def with_running_total(

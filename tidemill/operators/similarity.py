@@ -29,12 +29,14 @@ def near_pairs(
     Returns the group, `text_a` < `text_b` and their `distance` in code points. `bucket_size` only
     trades passes against comparisons; no pair is lost whatever it is.
     """
-    texts = df.select(group, text).toDF("group", "text").dropna().distinct()
-    texts = cut_lineage(texts.repartition(shuffle_partitions(df.sparkSession)))
-    crowded, candidates = _by_length(texts, max_edits), []
+    texts = cut_lineage(df.select(group, text).toDF("group", "text").dropna().distinct())
+    # A pass turns one entry into this many at most.
+    growth = (max_edits + 1) ** 2
+    spread = texts.repartition(shuffle_partitions(df.sparkSession, texts.count() * growth))
+    crowded, candidates = _by_length(spread, max_edits), []
     while (n_crowded := crowded.count()) or not candidates:
         split = _by_segment(crowded, max_edits)
-        skew = measure_skew(split, ["bucket"], n_crowded * (max_edits + 1) ** 2)
+        skew = measure_skew(split, ["bucket"], n_crowded * growth)
         entries = cut_lineage(lookup_join(split, _bucket_sizes(split), skew, "text", "inner"))
         # With fewer characters left than segments, a bucket's texts are all near each other anyway.
         is_crowded = (F.col("size") > bucket_size) & (F.col("width") > max_edits)

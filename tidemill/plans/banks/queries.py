@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.plans.banks import closures, pages, report
 from tidemill.plans.stamp import REPEATABLE_LOAD_INSTANT
-from tidemill.sinks import write_html_pages
+from tidemill.sinks import write_html_pages, write_pdf_documents
 from tidemill.sources import load_table, table_cells
 from tidemill.storage.scratch import cut_lineage, scratch_folder, stage
 
@@ -58,6 +58,13 @@ def bank_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered
 
 
+def bank_report_pdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted report, written as striped PDF documents for printing."""
+    rendered = cut_lineage(report.report_documents(bank_report_sorted(spark, data_dir)))
+    write_pdf_documents(rendered, f"{scratch_folder(spark, 'bank-pdf')}/{report.PDF_FOLDER}")
+    return rendered
+
+
 def bank_closures_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed banks by state and year, with subtotals."""
     return closures.closures_rollup(_entries(spark, data_dir))

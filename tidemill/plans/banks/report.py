@@ -19,7 +19,12 @@ from tidemill.operators import (
 )
 from tidemill.plans.banks.pages import bank_rows
 from tidemill.plans.stamp import local_load_time
-from tidemill.sinks import render_html_pages, write_html_pages
+from tidemill.sinks import (
+    render_html_pages,
+    render_pdf_documents,
+    write_html_pages,
+    write_pdf_documents,
+)
 from tidemill.sources import report_problems
 from tidemill.storage.scratch import stage
 
@@ -29,6 +34,9 @@ EXCLUDED_STATES = ("NE", "KS", "FL")
 BANK_COLUMNS = ("bank_nm", "city", "state", "close_dt")
 SHOWN_COLUMNS = (*BANK_COLUMNS, "current_tmstmp")
 REPORT_FOLDER = "bank_report"
+PDF_FOLDER = "bank_report_pdf"
+
+_PRINTED_WIDTHS = dict(zip(("row_idx", *SHOWN_COLUMNS), (2, 9, 5, 1.5, 4, 4), strict=True))
 
 
 @dataclass(frozen=True)
@@ -40,6 +48,7 @@ class ReportOptions:
     excluded_states: Sequence[str] = EXCLUDED_STATES
     sort: bool = False
     rows_per_page: int = 1_000
+    pdf: bool = False
 
 
 def report_rows(banks: DataFrame, source_order: Sequence[str], options: ReportOptions) -> DataFrame:
@@ -60,10 +69,13 @@ def report_from_entries(entries: DataFrame, options: ReportOptions) -> DataFrame
 
 
 def report_pages(report: DataFrame, rows_per_page: int, label: str = "row_idx") -> DataFrame:
-    """Render report rows as HTML pages, showing the load time to the second."""
-    shown_time = F.substring_index(F.col("current_tmstmp").cast("string"), ".", 1)
-    shown = report.withColumn("current_tmstmp", shown_time)
-    return render_html_pages(shown, SHOWN_COLUMNS, rows_per_page, "Closed banks", label)
+    """Render report rows as HTML pages."""
+    return render_html_pages(_shown(report), SHOWN_COLUMNS, rows_per_page, "Closed banks", label)
+
+
+def report_documents(report: DataFrame) -> DataFrame:
+    """Render report rows as PDF documents."""
+    return render_pdf_documents(_shown(report), _PRINTED_WIDTHS)
 
 
 def publish_bank_report(
@@ -71,8 +83,9 @@ def publish_bank_report(
 ) -> DataFrame:
     """Publish the banks of all pages as HTML in `<output>/bank_report`, and return the rows.
 
-    Unusable pages are listed in `<output>/unusable_pages`. A `strict` run then stops, leaving the
-    earlier report in place. Each page is parsed once.
+    With the `pdf` option the same rows also go to `<output>/bank_report_pdf`. Unusable pages are
+    listed in `<output>/unusable_pages`; a `strict` run then stops, leaving the earlier report in
+    place. Each page is parsed once.
     """
     decoded = bank_rows(pages.select("page_id", "html"), on_error="keep")
     rows = stage(drop_columns(decoded, ["cert", "acquirer", "fund"]), "bank-rows")
@@ -82,4 +95,11 @@ def publish_bank_report(
     source_order = ["page_id", "row_pos"]
     report = report_rows(require_non_null(rows, ["row_pos"]), source_order, options)
     write_html_pages(report_pages(report, options.rows_per_page), f"{output}/{REPORT_FOLDER}")
+    if options.pdf:
+        write_pdf_documents(report_documents(report), f"{output}/{PDF_FOLDER}")
     return drop_columns(report, source_order)
+
+
+def _shown(report: DataFrame) -> DataFrame:
+    to_the_second = F.substring_index(F.col("current_tmstmp").cast("string"), ".", 1)
+    return report.withColumn("current_tmstmp", to_the_second)

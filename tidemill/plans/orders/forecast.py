@@ -58,8 +58,8 @@ def _fit(history: DataFrame) -> DataFrame:
     """The `baseline` and `forecast` for each `country_code` and each of the seven `weekday`s."""
     decay = 0.5 ** (1 / _LEVEL_HALF_LIFE_WEEKS)
     n_orders, weeks_ago = F.col("n_orders"), F.col("weeks_ago")
-    every_weekday = history.select("country_code").distinct()
-    every_weekday = every_weekday.withColumn("weekday", F.explode(F.lit(list(range(7)))))
+    countries = history.select("country_code").distinct()
+    every_weekday = countries.withColumn("weekday", F.explode(F.lit(list(range(7)))))
     cells = (
         history.unionByName(every_weekday, allowMissingColumns=True)
         .groupBy("country_code", "weekday")
@@ -72,30 +72,27 @@ def _fit(history: DataFrame) -> DataFrame:
         .transform(cut_lineage)
     )
 
-    # Seven rows. The weights of a short history add up to less than 1, which is made up for.
-    week = Window.partitionBy()
-    total_weight = 1 - F.pow(decay, F.max(F.max("n_weeks")).over(week))
-    overall = cells.groupBy("weekday").agg(
-        F.sum("total").alias("all_on_weekday"),
-        F.sum(F.sum("total")).over(week).alias("all_total"),
-        F.sum(F.sum("smoothed")).over(week).alias("all_smoothed"),
-        total_weight.alias("total_weight"),
-    )
+    overall = cells.agg(
+        F.array(*(F.sum(F.when(F.col("weekday") == day, F.col("total"))) for day in range(7))),
+        F.sum("total"),
+        F.sum("smoothed"),
+        F.max("n_weeks"),
+    ).first()
+    all_by_weekday, all_total, all_smoothed, n_weeks = map(F.lit, overall)
 
     country = Window.partitionBy("country_code")
     own_total, own_smoothed = F.sum("total").over(country), F.sum("smoothed").over(country)
-    usual_smoothed = F.col("all_smoothed") * own_total / F.col("all_total")
+    usual_smoothed = all_smoothed * own_total / all_total
     # Smoothing averages over about this many weeks' worth of orders.
     evidence = F.greatest(own_smoothed, usual_smoothed) * (1 + decay) / (1 - decay)
-    level = _blend(own_smoothed, evidence, usual_smoothed, _LEVEL_PRIOR_ORDERS)
-    overall_rhythm = F.col("all_on_weekday") / F.col("all_total")
+    smoothed = _blend(own_smoothed, evidence, usual_smoothed, _LEVEL_PRIOR_ORDERS)
+    # The weights of a short history add up to less than 1.
+    level = smoothed / (1 - F.pow(decay, n_weeks))
+    overall_rhythm = all_by_weekday[F.col("weekday")] / all_total
     rhythm = _blend(F.col("total") / own_total, own_total, overall_rhythm, _RHYTHM_PRIOR_ORDERS)
+    baseline = F.col("latest") / BASELINE_WEEKS
     return select_columns(
-        cells.join(F.broadcast(overall), "weekday"),
-        "country_code",
-        "weekday",
-        baseline=F.col("latest") / BASELINE_WEEKS,
-        forecast=level / F.col("total_weight") * rhythm,
+        cells, "country_code", "weekday", baseline=baseline, forecast=level * rhythm
     )
 
 

@@ -74,12 +74,10 @@ def value_drift(feed: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> D
     """
     orders = feed.select("order_id", utc_month("received_at").alias("month"), *columns).distinct()
     values = cut_lineage(_monthly_values(orders, columns))
-    # One row per calendar month, which bounds this window, the broadcast and each value's history.
-    months = (
-        values.where(F.col("column_name") == columns[0])
-        .groupBy("month")
-        .agg(F.sum("n").alias("n_orders"))
-        .withColumn("last_month", F.lag("month").over(Window.orderBy("month")))
+    # The calendar bounds this window, the broadcast and each value's history.
+    months = values.groupBy("column_name", "month").agg(
+        F.sum("n").alias("n_orders"),
+        F.lag("month").over(Window.partitionBy("column_name").orderBy("month")).alias("last_month"),
     )
     history = Window.partitionBy("column_name", "raw_value").orderBy("month")
     occurred_last_month = F.col("last.month") == F.col("last_month")
@@ -87,7 +85,7 @@ def value_drift(feed: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> D
     is_new = F.col("last").isNull()
     growth = F.sum(F.greatest(F.col("share") - last_share, F.lit(0.0)))
     return (
-        values.join(F.broadcast(months), "month")
+        values.join(F.broadcast(months), ["column_name", "month"])
         .withColumn("share", F.col("n") / F.col("n_orders"))
         .withColumn("last", F.lag(F.struct("month", "share")).over(history))
         .where(F.col("last_month").isNotNull())

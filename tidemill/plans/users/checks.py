@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions import empty_to_null, names_that_hold, null_unless_match
-from tidemill.sinks import read_parquet
+from tidemill.sinks import read_parquet, replacing_folders
 
 GENDERS = ("female", "male")
 
@@ -31,7 +31,7 @@ def separate_records(records: DataFrame, output: str) -> DataFrame:
     status = F.when(F.array_size("failed_checks") == 0, "sound").otherwise("failing")
     checked = records.withColumn("failed_checks", failed_checks()).withColumn("status", status)
     path = f"{output}/checked_records"
-    checked.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "status")
+    replacing_folders(checked, ["status"]).parquet(path)
     return (
         read_parquet(records.sparkSession, path, checked.schema)
         .where(F.col("status") == "failing")

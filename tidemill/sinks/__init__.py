@@ -1,4 +1,4 @@
-"""Publishing tables as CSV, partitioned Parquet, JSON and HTML."""
+"""Publishing tables as CSV, partitioned Parquet, JSON, HTML and PDF."""
 
 from tidemill.sinks.documents import (
     render_html_pages,
@@ -12,10 +12,12 @@ from tidemill.sinks.files import (
     read_csv,
     read_json_records,
     read_parquet,
+    replacing_folders,
     write_csv,
     write_json_records,
     write_partitioned_parquet,
 )
+from tidemill.sinks.pdf import render_pdf_documents, write_pdf_documents
 
 __all__ = [
     "JSON_OPTIONS",
@@ -25,9 +27,12 @@ __all__ = [
     "read_parquet",
     "render_html_pages",
     "render_json_arrays",
+    "render_pdf_documents",
+    "replacing_folders",
     "write_csv",
     "write_html_pages",
     "write_json_arrays",
     "write_json_records",
     "write_partitioned_parquet",
+    "write_pdf_documents",
 ]

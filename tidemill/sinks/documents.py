@@ -13,7 +13,7 @@ from tidemill.functions.base import named
 from tidemill.functions.text import escape_html
 from tidemill.operators.columns import nan_to_null
 from tidemill.session import shuffle_partitions
-from tidemill.sinks.files import JSON_OPTIONS
+from tidemill.sinks.files import JSON_OPTIONS, replacing_folders
 
 _PAGE_STYLE = (
     "body{font-family:sans-serif}table{border-collapse:collapse}"
@@ -124,5 +124,4 @@ def _heading(text: str) -> str:
 def _document_writer(documents: DataFrame, by: Sequence[str], content: str) -> DataFrameWriter:
     # Creating files takes time however small they are, so the number of tasks is kept fixed.
     n_tasks = shuffle_partitions(documents.sparkSession)
-    writer = documents.select(*by, content).repartition(n_tasks, *by).write.partitionBy(*by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return replacing_folders(documents.select(*by, content).repartition(n_tasks, *by), by)

@@ -5,7 +5,7 @@ Writers use Spark's save modes, and by default a rerun replaces the earlier outp
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -88,6 +88,11 @@ def write_partitioned_parquet(
     arranged.write.partitionBy(*by).option("partitionOverwriteMode", scope).parquet(path, mode=mode)
 
 
+def replacing_folders(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+    """A writer of folders `by` these columns that replaces the whole target and adds no shuffle."""
+    return df.write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read Parquet under a declared schema, so that a folder such as `state=07` stays text."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
