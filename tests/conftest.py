@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
             # Far from UTC, off the whole hour and with summer time, to expose any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -98,7 +98,7 @@ def test_a_closure_is_announced_once_even_if_its_batch_fails(spark, job, stop_be
     with stop_before_record("closure_register"):
         run_to_end(banks.start_closure_register(job))
     run_to_end(banks.start_closure_register(job))
-    announced = banks.ANNOUNCEMENTS.read(spark, job.output)
+    announced = banks.read_announcements(job)
     assert rows_of(announced.select("cert", "bank_nm", "batch_id")) == [(1, "a", 0), (2, "b", 1)]
     register = banks.read_register(job).select("cert", "bank_nm", "n_pages")
     assert rows_of(register) == [(1, "renamed", 2), (2, "b", 1)]

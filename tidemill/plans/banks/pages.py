@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions import differing_fields, first_true, whole_number
-from tidemill.operators import measure_skew, rename_columns, select_columns, with_previous
-from tidemill.sources import find_table, html_tables, report_problems
+from tidemill.operators import (
+    measure_skew,
+    rename_columns,
+    select_columns,
+    select_once,
+    with_previous,
+)
+from tidemill.sources import find_table, html_tables, report_problems, text_under
 from tidemill.sources.problems import OnError
 from tidemill.storage.scratch import stage
 
@@ -19,6 +25,7 @@ BANK_HEADERS = {
     "Closing DateClosing": "close_dt",
     "FundFund": "fund",
 }
+_NUMBER_COLUMNS = ("cert", "fund")
 
 
 def bank_rows(pages: DataFrame, on_error: OnError = "skip") -> DataFrame:
@@ -27,10 +34,22 @@ def bank_rows(pages: DataFrame, on_error: OnError = "skip") -> DataFrame:
     A page is usable if that table has all seven headers. `cert` and `fund` become numbers.
     """
     rows = html_tables(pages, "html", list(BANK_HEADERS), on_error=on_error)
-    numbers = {name: whole_number(name, "bigint") for name in ("cert", "fund")}
+    numbers = {name: whole_number(name, "bigint") for name in _NUMBER_COLUMNS}
     return rename_columns(rows, BANK_HEADERS).withColumns(numbers)
 
 
+def banks_per_page(pages: DataFrame) -> DataFrame:
+    """The usable pages, each with the rows that `bank_rows` gives it as the array `banks`."""
+
+    def bank(cells: Column) -> Column:
+        values = {name: text_under(cells, at) for at, name in enumerate(BANK_HEADERS.values())}
+        values |= {name: whole_number(values[name], "bigint") for name in _NUMBER_COLUMNS}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    usable = find_table(pages, "html", list(BANK_HEADERS)).where(F.col("problem").isNull())
+    return select_once(usable, *pages.columns, banks=F.transform("body", bank))
+
+
 def validate_pages(pages: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Give every page a verdict, and copy the unusable ones to `<output>/page_quarantine`.
 

@@ -44,21 +44,28 @@ class OrderLoader:
             self.record_files(run, new_files)
 
     def new_files(self, lines: DataFrame, arrived_before: datetime | None = None) -> DataFrame:
-        """The `file_name` of each file to load. A file arrives with its last line.
+        """Each file to load, with its range of line ids. A file arrives with its last line.
 
         The list is staged, so Spark knows its size and can join it without shuffling the lines.
         """
-        files = lines.groupBy("file_name").agg(F.max("received_at").alias("arrived_at"))
+        files = lines.groupBy("file_name").agg(
+            F.max("received_at").alias("arrived_at"),
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+        )
         if arrived_before:
             files = files.where(F.col("arrived_at") < arrived_before)
-        return stage(files.select("file_name").join(self.files(), "file_name", "anti"), "new-files")
+        return stage(files.join(self.files(), "file_name", "anti"), "new-files")
 
     def write_orders(self, run: int, lines: DataFrame, files: DataFrame) -> None:
         """The first half of a run. Only the lines of the given files are parsed."""
         if run in self._recorded_runs():
             raise ValueError(f"run {run} is finished; new files need a new run number")
-        wanted = lines.select("file_name", "line_id", "line")
-        chosen = lookup_join(wanted, files, measure_skew(lines, ["file_name"]), "line_id", "semi")
+        # Ids follow the order of landing, so these bounds let the scan skip the old deliveries.
+        id_range = files.agg(F.min("first_line_id"), F.max("last_line_id")).first()
+        in_range = F.col("line_id").between(*id_range)
+        recent = lines.where(in_range).select("file_name", "line_id", "line")
+        chosen = lookup_join(recent, files, measure_skew(recent, ["file_name"]), "line_id", "semi")
         clean_lines(chosen).write.parquet(f"{self.output}/orders/load_run={run}", mode="overwrite")
 
     def record_files(self, run: int, files: DataFrame) -> None:

@@ -1,12 +1,12 @@
 """HTML pages and JSON arrays of bounded size, cut from numbered rows.
 
-Rows are rendered where they are. Only the rows of one document ever meet in a group.
+Rows are shuffled once, before they are rendered. Only those of one document ever meet in a group.
 """
 
 import html
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.base import named
@@ -35,8 +35,11 @@ def bundle_rows(
     bundle = F.call_function("div", named(index), F.lit(size)).alias("bundle")
     entry = F.struct(named(index).alias("index"), named(label).alias("label"), item.alias("item"))
     entries = F.col("entries")
+    # Creating files takes time however small they are, so the number of tasks is kept fixed.
     return (
-        df.select(*keys, bundle, entry.alias("entry"))
+        df.select("*", bundle)
+        .repartition(shuffle_partitions(df.sparkSession), *keys, "bundle")
+        .select(*keys, "bundle", entry.alias("entry"))
         .groupBy(*keys, "bundle")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .select(
@@ -109,19 +112,14 @@ def write_html_pages(pages: DataFrame, path: str) -> None:
     # Only the CSV writer can choose the file ending. A page is one line without tabs, so with
     # these options it is written unquoted and unchanged.
     verbatim = {"extension": "htm", "sep": "\t", "escapeQuotes": "false"}
-    _document_writer(pages, ["page_no"], "html").options(**verbatim).csv(path)
+    replacing_folders(pages.select("page_no", "html"), ["page_no"]).options(**verbatim).csv(path)
 
 
 def write_json_arrays(documents: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write each array as a file in folders by `keys` and `shard_no`, replacing earlier ones."""
-    _document_writer(documents, [*keys, "shard_no"], "document").text(path)
+    by = [*keys, "shard_no"]
+    replacing_folders(documents.select(*by, "document"), by).text(path)
 
 
 def _heading(text: str) -> str:
     return html.escape(" ".join(text.split()))
-
-
-def _document_writer(documents: DataFrame, by: Sequence[str], content: str) -> DataFrameWriter:
-    # Creating files takes time however small they are, so the number of tasks is kept fixed.
-    n_tasks = shuffle_partitions(documents.sparkSession)
-    return replacing_folders(documents.select(*by, content).repartition(n_tasks, *by), by)

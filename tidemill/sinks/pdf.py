@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.base import named
-from tidemill.session import shuffle_partitions
 from tidemill.sinks.documents import bundle_rows
 from tidemill.sinks.files import replacing_folders
 
@@ -73,8 +72,7 @@ def render_pdf_documents(
 def write_pdf_documents(documents: DataFrame, path: str) -> None:
     """Write each document as a `.pdf` file under `document_no=<n>`, replacing earlier ones."""
     lines = (
-        documents.repartition(shuffle_partitions(documents.sparkSession), "document_no")
-        .select("document_no", F.posexplode(F.split("pdf", "\n")).alias("line_no", "line"))
+        documents.select("document_no", F.posexplode(F.split("pdf", "\n")).alias("line_no", "line"))
         .sortWithinPartitions("document_no", "line_no")
         .drop("line_no")
     )

@@ -10,7 +10,7 @@ from tidemill.sources.delimited import (
     split_packed_record,
 )
 from tidemill.sources.fetch import FetchPolicy, fetch_urls, store_responses
-from tidemill.sources.html_pages import find_table, html_tables, table_cells
+from tidemill.sources.html_pages import find_table, html_tables, table_cells, text_under
 from tidemill.sources.json_documents import is_object, json_envelope, open_envelope, parse_json
 from tidemill.sources.json_schema import infer_records, members_by_shape
 from tidemill.sources.problems import UnusableInputError, report_problems
@@ -41,4 +41,5 @@ __all__ = [
     "split_packed_record",
     "store_responses",
     "table_cells",
+    "text_under",
 ]

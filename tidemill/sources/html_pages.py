@@ -27,11 +27,11 @@ def _grids(html: Column) -> Column:
     cell = pa.struct([("text", pa.string()), ("is_header", pa.bool_())])
 
     @F.arrow_udf("array<array<array<struct<text: string, is_header: boolean>>>>")
-    def find_tables(pages: pa.Array) -> pa.Array:
+    def read_grids(pages: pa.Array) -> pa.Array:
         tables = (page_tables(page.as_py() or "") for page in pages)
         return pa.array(tables, pa.list_(pa.list_(pa.list_(cell))), size=len(pages))
 
-    return find_tables(html)
+    return read_grids(html)
 
 
 def table_cells(df: DataFrame, html_col: str) -> DataFrame:
@@ -54,25 +54,32 @@ def table_cells(df: DataFrame, html_col: str) -> DataFrame:
 def find_table(df: DataFrame, html_col: str, headers: Sequence[str], table: int = 0) -> DataFrame:
     """Look for the `headers` in the first row of one table of each page.
 
-    Adds `n_tables`, `header` (that row's texts), `missing_headers` (sorted), `body` (the later
-    rows that have cells) and `problem`: 'no_html', 'no_table', 'bad_header' or null.
+    Adds `n_tables`, the headers' `positions` (the leftmost of equal ones, -1 if absent), the sorted
+    `missing_headers`, the `body` (the later rows that have cells), and the `problem`: 'no_html',
+    'no_table', 'bad_header' or null.
     """
     html, rows = named(html_col), F.get("_tables", table)
+    header = F.coalesce(F.get(rows, 0)["text"], F.array())
     found = select_once(
         select_once(df, "*", _tables=_grids(html)),
         "*",
         n_tables=F.array_size("_tables"),
-        header=F.coalesce(F.get(rows, 0)["text"], F.array()),
+        positions=F.array(*(F.array_position(header, text).cast("int") - 1 for text in headers)),
         body=F.filter(rows, lambda cells, at: (at > 0) & (F.array_size(cells) > 0)),
     )
-    lacking = {text: F.array_position("header", text) == 0 for text in sorted(headers)}
-    checked = select_once(found, "*", missing_headers=names_that_hold(lacking))
+    lacking = {text: F.col("positions")[headers.index(text)] < 0 for text in sorted(headers)}
     problems = [
         (html.isNull() | (html == ""), "no_html"),
         (F.col("n_tables") <= table, "no_table"),
-        (F.array_size("missing_headers") > 0, "bad_header"),
+        (F.array_contains("positions", -1), "bad_header"),
     ]
-    return checked.withColumn("problem", first_true(problems)).drop("_tables")
+    verdict = {"missing_headers": names_that_hold(lacking), "problem": first_true(problems)}
+    return found.withColumns(verdict).drop("_tables")
+
+
+def text_under(cells: Column, header_index: int) -> Column:
+    """The text that a row of `find_table`'s body has under one of the headers, or null."""
+    return null_if_missing(F.get(cells, F.col("positions")[header_index])["text"])
 
 
 def html_tables(
@@ -84,19 +91,13 @@ def html_tables(
 ) -> DataFrame:
     """Replace each page by the rows of one table: `row_pos` from 0, then one column per header.
 
-    Columns are found by their header text, in any order; of equal headers the leftmost counts.
-    Short rows are padded with nulls.
+    Columns are found by their header text, in any order. Short rows are padded with nulls.
     """
     origin = [name for name in df.columns if name != html_col]
-    positions = F.array(*(F.array_position("header", text).cast("int") - 1 for text in headers))
-    pages = find_table(df, html_col, headers, table).withColumn("positions", positions)
     usable_body = F.when(F.col("problem").isNull(), F.col("body"))
-    rows = pages.select(
+    rows = find_table(df, html_col, headers, table).select(
         *origin, "problem", "positions", F.posexplode_outer(usable_body).alias("row_pos", "cells")
     )
-    values = [
-        null_if_missing(F.get("cells", F.col("positions")[at])["text"]).alias(text)
-        for at, text in enumerate(headers)
-    ]
+    values = [text_under(F.col("cells"), at).alias(text) for at, text in enumerate(headers)]
     decoded = rows.select(*origin, "row_pos", *values, "problem")
     return handle_problems(decoded, origin, "row_pos", on_error)

@@ -1,66 +1,70 @@
 """A register of closed banks, kept from list pages as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions import utc_month
-from tidemill.operators import exclude_values, latest_per_key, require_non_null, select_columns
-from tidemill.plans.banks.pages import bank_rows
+from tidemill.operators import latest_per_key, select_once
+from tidemill.plans.banks.pages import banks_per_page
 from tidemill.plans.banks.report import BANK_COLUMNS, EXCLUDED_STATES
-from tidemill.storage.scratch import cut_lineage
-from tidemill.storage.versioned import VersionedTable
 from tidemill.streaming.runtime import BatchLog, StreamJob
 
-_BANK_SCHEMA = "cert bigint, bank_nm string, city string, state string, close_dt string"
-_RECENCY = ("last_seen", "page_id", "row_pos")
-
-ANNOUNCEMENTS = BatchLog("new_closures", f"{_BANK_SCHEMA}, first_seen timestamp")
+REGISTER = BatchLog(
+    "closure_register",
+    """cert bigint, bank_nm string, city string, state string, close_dt string,
+    first_seen timestamp, last_seen timestamp, n_pages bigint, is_new boolean""",
+)
 
 
 def start_closure_register(job: StreamJob) -> list[StreamingQuery]:
-    """Merge each batch of pages into the register, and announce every new cert exactly once.
+    """Write the banks that each batch of pages inserts or updates, marking the new ones.
 
-    The register is the job's only state. Its folders are by the month in which a bank was last
-    seen, so those of banks that have dropped off the lists are not written again.
+    A batch costs only its own banks, since the state store holds the entry of every other. Late
+    pages count in full, so there is no watermark.
     """
-    register = _register(job)
-
-    def merge(rows: DataFrame, batch_id: int) -> None:
-        change = f"batch {batch_id}"
-        if change in register.changes():
-            return
-        banks = cut_lineage(_entries(rows, n_pages=F.count_distinct("page_id")))
-        # Announcing comes first, since it compares with the register as it was before this batch.
-        new = banks.join(register.read().select("cert"), "cert", "anti")
-        ANNOUNCEMENTS.write(new.select("cert", *BANK_COLUMNS, "first_seen"), batch_id, job.output)
-        register.merge(change, banks, "cert", lambda both: _entries(both, F.sum("n_pages")))
-
-    listed = bank_rows(job.read("bank_pages").select("page_id", "fetched_at", "html"))
-    sighted = select_columns(
-        exclude_values(require_non_null(listed, ["cert"]), "state", EXCLUDED_STATES),
-        "cert",
-        *BANK_COLUMNS,
-        "page_id",
-        "row_pos",
-        first_seen=F.col("fetched_at"),
-        last_seen=F.col("fetched_at"),
-        last_month=utc_month("fetched_at"),
+    # On a stream this is the time of the batch, and it stays the same if the batch is repeated.
+    sighted = _sightings(job.read("bank_pages")).withColumn("batch_time", F.current_timestamp())
+    entries = latest_per_key(
+        sighted,
+        ["cert"],
+        ["last_seen", "page_id"],
+        first_seen=F.min("last_seen"),
+        n_pages=F.count("*"),
+        is_new=F.min("batch_time") == F.max("batch_time"),
     )
-    return [job.start("closure_register", sighted.writeStream.foreachBatch(merge))]
+    writer = entries.writeStream.foreachBatch(partial(REGISTER.write, output=job.output))
+    return [job.start(REGISTER.name, writer.outputMode("update"))]
 
 
 def read_register(job: StreamJob) -> DataFrame:
-    """The register in `<output>/closure_register`, with one row per cert."""
-    return _register(job).read().drop("page_id", "row_pos", "last_month")
+    """The current entry of each cert."""
+    return REGISTER.read_current(job.spark, job.output, ["cert"]).drop("is_new")
+
+
+def read_announcements(job: StreamJob) -> DataFrame:
+    """Each cert exactly once, as the batch that first brought it saw it, with that `batch_id`."""
+    return REGISTER.read(job.spark, job.output).where("is_new").drop("is_new")
 
 
-def _register(job: StreamJob) -> VersionedTable:
-    schema = f"""{_BANK_SCHEMA}, first_seen timestamp, last_seen timestamp, n_pages bigint,
-        page_id bigint, row_pos int, last_month date"""
-    return VersionedTable(job.spark, f"{job.output}/closure_register", schema, by=["last_month"])
+def _sightings(pages: DataFrame) -> DataFrame:
+    """The last reportable row of each cert on each page, found without leaving the page's row."""
 
+    def is_reportable(bank: Column) -> Column:
+        return bank["cert"].isNotNull() & ~bank["state"].isin(*EXCLUDED_STATES).eqNullSafe(True)
 
-def _entries(sighted: DataFrame, n_pages: Column) -> DataFrame:
-    first_seen = F.min("first_seen")
-    return latest_per_key(sighted, ["cert"], _RECENCY, first_seen=first_seen, n_pages=n_pages)
+    def sortable(bank: Column, at: Column) -> Column:
+        details = (bank[name].alias(name) for name in BANK_COLUMNS)
+        return F.struct(bank["cert"].alias("cert"), at.alias("row_pos"), *details)
+
+    def ends_its_cert(bank: Column, at: Column) -> Column:
+        return ~bank["cert"].eqNullSafe(F.get("by_cert", at + 1)["cert"])
+
+    by_cert = F.sort_array(F.transform(F.filter("banks", is_reportable), sortable))
+    seen = F.col("fetched_at").alias("last_seen")
+    return (
+        select_once(banks_per_page(pages), "page_id", seen, by_cert=by_cert)
+        .select("page_id", "last_seen", F.inline(F.filter("by_cert", ends_its_cert)))
+        .drop("row_pos")
+    )
