@@ -9,6 +9,7 @@ from tests.support import data_files, rows_of
 from tidemill.operators import latest_per_key
 from tidemill.session import session_settings
 from tidemill.storage.filesystem import Folder
+from tidemill.storage.keyed import KeyedTable
 from tidemill.storage.scratch import cut_lineage, scratch_folder, shared_folder, stage
 from tidemill.storage.versioned import VersionedTable
 
@@ -59,9 +60,13 @@ def table(spark, output):
     return VersionedTable(spark, output, SCHEMA, by=["state"])
 
 
+def newest(rows):
+    return latest_per_key(rows, ["user"], ["time"])
+
+
 def merge(table: VersionedTable, change: str, *rows: tuple) -> None:
     batch = table.spark.createDataFrame(rows, SCHEMA)
-    table.merge(change, batch, "user", lambda both: latest_per_key(both, ["user"], ["time"]))
+    table.merge(change, batch, "user", newest)
 
 
 def test_a_merge_rewrites_only_the_folders_it_touches(table):
@@ -89,3 +94,26 @@ def test_a_stopped_change_leaves_the_table_as_it_was(spark, table, stop_before_r
     assert len(data_files(f"{output}/data/{folder}")) == 1
     merge(table, "move", ("u0", 2, "y"))
     assert rows_of(table.read()) == [("u0", 2, "y"), ("u1", 1, "x")]
+
+
+def test_small_batches_wait_but_are_seen_at_once(spark, output, stop_before_record):
+    table, expected = KeyedTable(spark, output, SCHEMA, "user", ["state"], newest), {}
+
+    def apply(change: str, users: str, time: int) -> None:
+        rows = [(user, time, change) for user in users]
+        table.merge(change, spark.createDataFrame(rows, SCHEMA))
+        expected.update({row[0]: max(row, expected.get(row[0], row)) for row in rows})
+        assert rows_of(table.read()) == sorted(expected.values())
+
+    apply("all", "abcdefghijkl", 5)
+    stored = data_files(f"{output}/settled")
+    apply("newer", "a", 6)
+    apply("late", "a", 1)
+    with stop_before_record():
+        apply("enough", "bz", 7)
+    assert rows_of(table.read()) == sorted(expected.values())
+    assert table.settled.changes() == ["all"] and all(file.exists() for file in stored)
+
+    apply("enough", "bz", 7)
+    assert rows_of(table.settled.read()) == sorted(expected.values())
+    assert table.changes() == {"all", "newer", "late", "enough"}

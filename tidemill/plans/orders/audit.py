@@ -13,7 +13,7 @@ from tidemill.functions import (
 )
 from tidemill.operators import count_by, exclude_values, most_frequent, select_columns, sum_or_zero
 from tidemill.plans.orders.cleaning import ORDER_FORMAT, ORDER_POSITIONS
-from tidemill.sinks import read_parquet, replacing_folders
+from tidemill.sinks import read_parquet, write_partitioned_parquet
 from tidemill.sources import LineFormat, skip_bad_lines, split_lines
 
 _ROUTE_POSITION = next(at for at, name in ORDER_POSITIONS.items() if name == "destination_route")
@@ -41,7 +41,7 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
         .select("line_id", "file_name", "line_no", "reason", "n_fields", "line")
     )
     path = f"{output}/line_quarantine"
-    replacing_folders(dropped, ["reason"]).parquet(path)
+    write_partitioned_parquet(dropped, path, ["reason"], one_file=False)
     return read_parquet(lines.sparkSession, path, dropped.schema)
 
 

@@ -10,7 +10,7 @@ from tidemill.operators import latest_per_key, measure_skew, select_columns, wit
 from tidemill.plans.orders.cleaning import cleaned
 from tidemill.plans.orders.feed import ORDER_RECENCY, booked_orders, current_orders, unbooked_orders
 from tidemill.plans.orders.packed import unpack_messages
-from tidemill.storage.versioned import VersionedTable
+from tidemill.storage.keyed import KeyedTable
 
 # What a booking is for. A difference in one of these is a real change, not one of spelling.
 TERMS = ("departure_date", "destination_route", "no_pax", "ticket_class")
@@ -19,8 +19,8 @@ TERMS = ("departure_date", "destination_route", "no_pax", "ticket_class")
 class BookingStore:
     """The current order of each booking, in `<output>/bookings`.
 
-    Folders are by the month in which a booking was first received. Amendments mostly follow soon,
-    so a batch rewrites the recent months and leaves settled ones alone.
+    Folders are by the month in which a booking was first received. Amendments die down with time,
+    so a merge leaves the old months alone.
     """
 
     _SCHEMA = """
@@ -30,7 +30,9 @@ class BookingStore:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.table = VersionedTable(spark, f"{output}/bookings", self._SCHEMA, by=["first_month"])
+        self.table = KeyedTable(
+            spark, f"{output}/bookings", self._SCHEMA, "flight_code", ["first_month"], self._current
+        )
 
     def merge(self, batch: str, feed: DataFrame) -> None:
         """Merge a named batch of new, amended, resent or late orders, in any order of batches.
@@ -40,7 +42,7 @@ class BookingStore:
         if batch in self.table.changes():
             return
         set_aside = f"{self.output}/unbooked_orders/batch={quote(batch, safe='')}"
-        unbooked_orders(feed).write.parquet(set_aside, mode="overwrite")
+        unbooked_orders(feed).hint("rebalance").write.parquet(set_aside, mode="overwrite")
         orders = select_columns(
             booked_orders(feed),
             "flight_code",
@@ -49,7 +51,7 @@ class BookingStore:
             first_received_at=F.col("received_at"),
             first_month=utc_month("received_at"),
         )
-        self.table.merge(batch, orders, "flight_code", self._current)
+        self.table.merge(batch, orders)
 
     def read(self) -> DataFrame:
         """One row per booking."""

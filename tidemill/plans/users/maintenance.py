@@ -15,6 +15,7 @@ from tidemill.plans.users.publish import (
     FLAT_USER_SCHEMA,
 )
 from tidemill.sinks import write_csv
+from tidemill.storage.keyed import KeyedTable
 from tidemill.storage.scratch import cut_lineage
 from tidemill.storage.versioned import VersionedTable
 
@@ -56,11 +57,13 @@ class ProviderCounts:
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
         group = "gender string, email_provider string"
-        self.accounts = VersionedTable(
+        self.accounts = KeyedTable(
             spark,
             f"{output}/counted_accounts",
             f"username string, fetched_at timestamp, record_id bigint, {group}, seen_month date",
+            key="username",
             by=["seen_month"],
+            resolve=current_accounts,
         )
         self.history = VersionedTable(
             spark,
@@ -95,7 +98,7 @@ class ProviderCounts:
         # The counts go first, since they are worked out against the accounts before this load.
         snapshot = self._counts_after(updates).withColumn("load_date", F.lit(load_date))
         self.history.append(name, snapshot)
-        self.accounts.merge(name, updates.select(*arrivals.columns), "username", current_accounts)
+        self.accounts.merge(name, updates.select(*arrivals.columns))
 
     def latest(self) -> DataFrame:
         """The counts after the last load: `gender`, `email_provider` and `n_users`."""

@@ -40,7 +40,8 @@ def report_problems(problems: DataFrame, path: str, naming: list[str], strict: b
 
     The `naming` columns identify the first case in the message.
     """
-    problems.write.parquet(path, mode="overwrite")
+    # Problems are thinly spread, and would otherwise leave a tiny file for every input split.
+    problems.hint("rebalance").write.parquet(path, mode="overwrite")
     stored = problems.sparkSession.read.schema(problems.schema).parquet(path)
     count, first = stored.agg(F.count("*"), F.min(F.struct(*naming))).first()
     if count:
