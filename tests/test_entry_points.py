@@ -5,7 +5,16 @@ from datetime import datetime
 import pytest
 
 from tests import plain_html
-from tests.support import assert_same_rows, at, data_files, raw_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    list_page,
+    raw_rows,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from tidemill import cli
 from tidemill.plans.all_jobs import all_jobs_resume, run_jobs
 from tidemill.plans.orders import queries_sql as orders_sql
@@ -82,6 +91,9 @@ def test_the_three_switches_make_strict_cleaning(spark, run, sample_dir, output)
         ("validate-responses", "user_payloads", "response_quarantine"),
         ("quarantine-lines", "order_lines", "line_quarantine"),
         ("load-orders --run 1", "order_lines", "orders"),
+        ("monthly-orders --redo 2020-06-01 2020-06-30", "order_lines", "orders_by_month"),
+        ("update-counts --load-date 2021-01-01", "user_records", "user_provider_counts"),
+        ("train-models --train-before 2020-10-01", "flight_orders", "route_segments"),
         ("merge-bookings --batch first", "flight_orders", "bookings"),
         ("merge-users --batch first", "user_records", "user_export"),
     ],
@@ -91,6 +103,20 @@ def test_a_command_writes_its_output(run, sample_dir, output, command, table, fo
     assert data_files(f"{output}/{folder}")
 
 
+def test_a_query_result_is_stored(spark, run, sample_dir, output):
+    run("query", "leg_traffic", "--input", sample_dir)
+    stored = spark.read.parquet(f"{output}/queries/leg_traffic")
+    assert_same_rows(stored, run_sql(sample_dir, orders_sql.LEG_TRAFFIC))
+
+
+def test_fetched_pages_feed_the_report(run, tmp_path, output):
+    (tmp_path / "list.html").write_text(list_page(1, "Ada Bank,Ada,TX")["html"])
+    run("fetch", "--bank-lists", (tmp_path / "list.html").as_uri(), "--schemes", "file")
+    run("bank-report", "--input", f"{output}/bank_pages.parquet", "--strict", "--pdf")
+    assert "<td>Ada Bank</td>" in data_files(f"{output}/bank_report")[0].read_text()
+    assert [file.suffix for file in data_files(f"{output}/bank_report_pdf")] == [".pdf"]
+
+
 def test_a_strict_command_fails_with_a_message(run, odd_dir, caplog):
     assert run("validate-pages", "--strict", "--input", f"{odd_dir}/bank_pages.parquet") == 1
     assert "page_quarantine" in caplog.text

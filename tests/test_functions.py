@@ -1,4 +1,4 @@
-"""The value rules, case by case."""
+"""The value rules, case by case. The addresses and codes are made up for the tests."""
 
 import html
 from datetime import date, datetime

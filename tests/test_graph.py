@@ -75,6 +75,12 @@ def test_components_of_a_long_path_a_star_and_pairs(spark, tiny_tasks):
     assert sorted(members.values()) == [[-2, -1], list(range(300)), list(range(1000, 1100))]
 
 
+def test_many_passes_do_not_stall_the_planner(spark):
+    path = spark.range(150_000).selectExpr("id AS src", "id + 1 AS dst")
+    sizes = connected_components(path).groupBy("component").count()
+    assert rows_of(sizes.select("count")) == [(150_001,)]
+
+
 def test_chains_are_followed_to_their_end(spark, tiny_tasks):
     links = [(n, n + 1) for n in range(32)] + [(n, 30) for n in range(100, 120)] + [(200, None)]
     ends = follow_chains(spark.createDataFrame(links, "node int, next int"))

@@ -1,4 +1,7 @@
-"""What the order jobs write, their options, and how they recover."""
+"""What the order jobs write, their options, and how they recover.
+
+The broken lines and messages are made up for the tests.
+"""
 
 import json
 from collections import defaultdict

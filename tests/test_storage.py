@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -17,22 +18,24 @@ SCHEMA = "user string, time int, state string"
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert Path(scratch_folder(spark, "job")).parent == Path(shared)
-    assert all(shared in file for file in stage(spark.range(3), "numbers").inputFiles())
-    before = set(Path(shared).glob("*/rdd-*"))
+    shared = Path(urlsplit(shared_folder(spark)).path)
+    assert Path(urlsplit(scratch_folder(spark, "job")).path).is_relative_to(shared)
+    assert all(str(shared) in file for file in stage(spark.range(3), "numbers").inputFiles())
+    checkpoints = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
     numbers = cut_lineage(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) - before
+    assert checkpoints.is_relative_to(shared) and set(checkpoints.iterdir()) - before
     assert numbers.count() == 3
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    def session(master: str):
+    def session(master: str, **conf: str):
         context = SimpleNamespace(
             master=master, getCheckpointDir=lambda: None, setCheckpointDir=str
         )
-        return SimpleNamespace(sparkContext=context, conf={})
+        return SimpleNamespace(sparkContext=context, conf=conf)
 
+    assert shared_folder(session("yarn", **{"spark.checkpoint.dir": "hdfs:/a"})) == "hdfs:/a"
     assert Path(shared_folder(session("local[8]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))

@@ -1,4 +1,7 @@
-"""What the user jobs write, and how they behave when stopped or given bad input."""
+"""What the user jobs write, and how they behave when stopped or given bad input.
+
+The users and broken responses are made up for the tests.
+"""
 
 import json
 from collections import Counter
@@ -18,7 +21,6 @@ def response(payload_id: int, *users: dict | None) -> dict:
 
 
 def user(gender: str, state: str) -> dict:
-    # The address is made up for the tests.
     return {"gender": gender, "location": {"state": state, "city": "x"}, "email": "a@mail.test"}
 
 

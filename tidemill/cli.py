@@ -1,22 +1,26 @@
 """The command line: `python -m tidemill <job> --input ... --output ...`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from tidemill.plans.all_jobs import run_jobs
+from tidemill.plans.banks import queries as bank_queries
 from tidemill.plans.banks.pages import validate_pages
 from tidemill.plans.banks.report import EXCLUDED_STATES, ReportOptions, publish_bank_report
 from tidemill.plans.landing import land_responses, user_api_calls
-from tidemill.plans.orders import cleaning
+from tidemill.plans.orders import cleaning, models
+from tidemill.plans.orders import queries as order_queries
 from tidemill.plans.orders.audit import quarantine_lines
 from tidemill.plans.orders.bookings import BookingStore
-from tidemill.plans.orders.loading import OrderLoader
+from tidemill.plans.orders.loading import MonthlyOrders, OrderLoader
 from tidemill.plans.orders.packed import publish_messages
 from tidemill.plans.users import maintenance, publish
+from tidemill.plans.users import queries as user_queries
 from tidemill.plans.users.responses import validate_responses
 from tidemill.session import build_session
 from tidemill.sources import FetchPolicy, UnusableInputError, read_lines, read_table
@@ -27,6 +31,12 @@ from tidemill.streaming.runtime import StreamJob, run_to_end
 
 log = logging.getLogger(__name__)
 
+QUERIES = {
+    name: query
+    for module in (bank_queries, user_queries, order_queries)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 STREAMS = {
     "clean-orders": order_streams.start_clean_orders,
     "order-dedup": order_streams.start_order_dedup,
@@ -64,11 +74,20 @@ _OPTIONS = {
     "--all-return-dates": {"action": "store_true", "help": "keep every readable return date"},
     "--batch": {"required": True, "help": "the batch's name; a known name is skipped"},
     "--run": {"required": True, "type": int, "help": "the number of this load"},
+    "--load-date": {"required": True, "type": date.fromisoformat, "help": "the date of this load"},
+    "--redo": {
+        "nargs": 2,
+        "type": date.fromisoformat,
+        "metavar": ("FIRST", "LAST"),
+        "help": "replace only the departure months of these days and those between",
+    },
+    "--train-before": {"required": True, "type": _instant, "help": "later orders are held out"},
     "--user-api": {"help": "the address of the user API"},
     "--calls": {"type": int, "default": 1, "help": "the number of calls to the user API"},
     "--bank-lists": {"nargs": "*", "default": [], "metavar": "URL", "help": "list pages to fetch"},
     "--schemes": {"nargs": "+", "default": FetchPolicy.schemes, "help": "the allowed URL schemes"},
     "--catch-up": {"action": "store_true", "help": "stop once the inbox has been read"},
+    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS)},
 }
 
@@ -106,20 +125,23 @@ def _users(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def _clean_orders(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish cleaned orders as JSON records."""
-    options = cleaning.CleaningOptions(
+def _cleaning_options(args: argparse.Namespace) -> cleaning.CleaningOptions:
+    return cleaning.CleaningOptions(
         drop_ticket_types=cleaning.JUNK_TICKET_TYPES if args.drop_junk else (),
         upper_codes=args.upper_codes,
         return_date_gate=None if args.all_return_dates else cleaning.RETURN_DATE_GATE,
     )
+
+
+def _clean_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish cleaned orders as JSON records."""
     if args.input_format == "feed":
         fields = read_table(spark, args.input, "flight_orders").drop("ordered_at", "received_at")
     elif args.input_format == "text":
         fields = cleaning.order_fields(read_lines(spark, args.input).select("line"))
     else:
         fields = cleaning.order_fields(read_table(spark, args.input, "order_lines").select("line"))
-    cleaning.publish_orders(cleaning.clean_fields(fields, options), args.output)
+    cleaning.publish_orders(cleaning.clean_fields(fields, _cleaning_options(args)), args.output)
 
 
 def _packed_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,6 +175,15 @@ def _load_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     OrderLoader(spark, args.output).load(args.run, read_table(spark, args.input, "order_lines"))
 
 
+def _monthly_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store cleaned orders by departure month, or clean some months again."""
+    lines, table = read_table(spark, args.input, "order_lines"), MonthlyOrders(spark, args.output)
+    if args.redo:
+        table.backfill(lines, *args.redo, _cleaning_options(args))
+    else:
+        table.store(lines, _cleaning_options(args))
+
+
 def _merge_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a batch of the order feed into the table of current bookings."""
     feed = read_table(spark, args.input, "flight_orders")
@@ -166,6 +197,31 @@ def _merge_users(spark: SparkSession, args: argparse.Namespace) -> None:
     export.compact()
 
 
+def _update_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the stored accounts per gender and provider from one load of user records."""
+    counts = maintenance.ProviderCounts(spark, args.output)
+    counts.load(args.load_date, read_table(spark, args.input, "user_records"))
+    counts.publish()
+
+
+def _train_models(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and save the promotion, cabin and route models, and store what they predict."""
+    feed = read_table(spark, args.input, "flight_orders")
+    predictions = {
+        "promo_scores": models.promo_propensity(feed, args.train_before, args.output),
+        "imputed_cabins": models.impute_cabins(feed, args.train_before, args.output),
+        "route_segments": models.segment_routes(feed, args.output),
+    }
+    for name, rows in predictions.items():
+        rows.write.parquet(f"{args.output}/{name}", mode="overwrite")
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and store its result as Parquet."""
+    result = QUERIES[args.query](spark, args.input)
+    result.write.parquet(f"{args.output}/queries/{args.query}", mode="overwrite")
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Poll the live sources, and append their answers to the landing tables in the output."""
     policy = FetchPolicy(schemes=tuple(args.schemes))
@@ -182,6 +238,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     run_to_end(STREAMS[args.stream](StreamJob(spark, args.input, args.output, args.catch_up)))
 
 
+_CLEANING_SWITCHES = "--drop-junk --upper-codes --all-return-dates"
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "bank-report": (
         _bank_report,
@@ -190,18 +247,19 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "provider-counts": (_provider_counts, "--input --strict --single-file"),
     "user-export": (_user_export, "--input --as-of --strict"),
     "users": (_users, "--input --as-of --strict --single-file"),
-    "clean-orders": (
-        _clean_orders,
-        "--input --input-format --drop-junk --upper-codes --all-return-dates",
-    ),
+    "clean-orders": (_clean_orders, f"--input --input-format {_CLEANING_SWITCHES}"),
     "packed-bookings": (_packed_bookings, "--input --strict"),
     "all": (_all_jobs, "--input --as-of"),
     "validate-pages": (_validate_pages, "--input --strict"),
     "validate-responses": (_validate_responses, "--input --strict"),
     "quarantine-lines": (_quarantine_lines, "--input"),
     "load-orders": (_load_orders, "--input --run"),
+    "monthly-orders": (_monthly_orders, f"--input --redo {_CLEANING_SWITCHES}"),
     "merge-bookings": (_merge_bookings, "--input --batch"),
     "merge-users": (_merge_users, "--input --batch"),
+    "update-counts": (_update_counts, "--input --load-date"),
+    "train-models": (_train_models, "--input --train-before"),
+    "query": (_query, "query --input"),
     "fetch": (_fetch, "--user-api --calls --bank-lists --schemes"),
     "stream": (_stream, "stream --input --catch-up"),
 }

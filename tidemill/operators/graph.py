@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregations over edge tables.
 
-Each one runs until it is done, however deep the graph. Lineage is cut by reliable checkpoints, and
-only counts and sums are ever collected.
+Each one runs until it is done, however deep the graph. Lineage is cut in shared storage, and only
+counts and sums are ever collected.
 """
 
 import itertools
@@ -16,7 +16,7 @@ from tidemill.operators.columns import select_columns
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.skew import KeySkew, measure_skew
 from tidemill.session import session_settings, shuffle_partitions
-from tidemill.storage.scratch import cut_lineage
+from tidemill.storage.scratch import cut_lineage, stage
 
 # Steps that run as one query between two checkpoints.
 _RANK_STEPS = 8
@@ -169,7 +169,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = F.inline(F.array(F.struct(src, dst), F.struct(dst.alias("src"), src.alias("dst"))))
 
     def mirrored(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(pairs.where(src != dst).select(both_ways).distinct())
+        return stage(pairs.where(src != dst).select(both_ways).distinct(), "edges")
 
     edges, merges = mirrored(edges), []
     while n_edges := edges.count():
@@ -215,7 +215,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             done=F.coalesce("onward.done", F.lit(True)),
         )
         with _planned_for(links.sparkSession, n_links):
-            jumped = cut_lineage(jumped)
+            jumped = stage(jumped, "pointers")
         arrived.append(jumped.where("done"))
         moving = jumped.where("NOT done")
         n_moving, reach = moving.count(), 2 * reach

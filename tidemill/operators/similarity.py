@@ -18,7 +18,7 @@ from tidemill.operators.columns import constant_rows, select_columns
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.skew import measure_skew
 from tidemill.session import shuffle_partitions
-from tidemill.storage.scratch import cut_lineage
+from tidemill.storage.scratch import cut_lineage, stage
 
 
 def near_pairs(
@@ -37,7 +37,7 @@ def near_pairs(
     while (n_crowded := crowded.count()) or not candidates:
         split = _by_segment(crowded, max_edits)
         skew = measure_skew(split, ["bucket"], n_crowded * growth)
-        entries = cut_lineage(lookup_join(split, _bucket_sizes(split), skew, "text", "inner"))
+        entries = stage(lookup_join(split, _bucket_sizes(split), skew, "text", "inner"), "buckets")
         # With fewer characters left than segments, a bucket's texts are all near each other anyway.
         is_crowded = (F.col("size") > bucket_size) & (F.col("width") > max_edits)
         candidates.append(_pair_up(entries.where(~is_crowded), max_edits))

@@ -182,6 +182,8 @@ def order_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loader.write_orders(2, lines, loader.new_files(lines, new_year))
     loader.load(2, lines, new_year)
     loader.load(3, lines)
+    # A further run finds no new files, and must change nothing.
+    loader.load(4, lines)
     return loader.file_totals()
 
 

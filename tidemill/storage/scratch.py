@@ -38,8 +38,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` now as a scratch Parquet table.
 
-    Unlike a checkpoint, the table has a known size and lets each reader skip columns and rows,
-    which suits a costly result that several later steps use in different ways.
+    Unlike a checkpoint, the table lets each reader skip columns and rows, and it has a known size.
+    A loop that joins its result to itself needs that: a checkpoint inherits the product of the
+    joined sizes as its estimate, and within twenty passes that number stalls the planner.
     """
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
     df.write.parquet(path)
