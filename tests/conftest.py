@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
-from tidemill.session import ROWS_PER_TASK, build_session, session_settings
+from tests.support import TINY_TASKS, write_tables
+from tidemill.session import build_session, session_settings
 from tidemill.storage.filesystem import Folder
 
 
@@ -54,9 +54,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Makes a few rows count as a hot key and keeps partitions apart, as large inputs would."""
-    settings = {ROWS_PER_TASK: 5, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, TINY_TASKS):
         yield
 
 

@@ -12,8 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemill.plans.banks.pages import BANK_HEADERS
+from tidemill.session import ROWS_PER_TASK
 from tidemill.sources import SCHEMAS
 
+# Makes a few rows count as a hot key and keeps partitions apart, as large inputs would.
+TINY_TASKS = {ROWS_PER_TASK: 5, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def at(*fields: int) -> datetime:
     """A UTC instant."""

@@ -1,8 +1,10 @@
 """Every query that has a DuckDB statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import TINY_TASKS, assert_matches_sql
 from tidemill.plans.banks import queries as banks
 from tidemill.plans.banks import queries_sql as banks_sql
 from tidemill.plans.orders import queries as orders
@@ -11,6 +13,7 @@ from tidemill.plans.steps import queries as steps
 from tidemill.plans.steps import queries_sql as steps_sql
 from tidemill.plans.users import queries as users
 from tidemill.plans.users import queries_sql as users_sql
+from tidemill.session import session_settings
 from tidemill.streaming import queries as streams
 from tidemill.streaming import queries_sql as streams_sql
 
@@ -33,14 +36,24 @@ STATEMENTS = {
     steps.write_json_records: steps_sql.CLOSURE_ENTRIES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, running side by side, since each alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(query, tables: str) -> None:
+        session, folder = spark.newSession(), folders[tables]
+        with session_settings(session, TINY_TASKS if tables == "odd" else {}):
+            assert_matches_sql(query(session, folder), folder, STATEMENTS[query])
 
-@each_query
-def test_query_agrees_with_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_query_copes_with_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_statement(request, comparisons, query, tables):
+    comparisons[request.node.name].result()
