@@ -92,10 +92,10 @@ def test_the_three_switches_make_strict_cleaning(spark, run, sample_dir, output)
         ("quarantine-lines", "order_lines", "line_quarantine"),
         ("load-orders --run 1", "order_lines", "orders"),
         ("monthly-orders --redo 2020-06-01 2020-06-30", "order_lines", "orders_by_month"),
-        ("update-counts --load-date 2021-01-01", "user_records", "user_provider_counts"),
+        ("update-counts --load-date 2021-01-01", "user_records", "account_counts"),
         ("train-models --train-before 2020-10-01", "flight_orders", "route_segments"),
         ("merge-bookings --batch first", "flight_orders", "bookings"),
-        ("merge-users --batch first", "user_records", "user_export"),
+        ("merge-users --batch first", "user_records", "stored_users"),
     ],
 )
 def test_a_command_writes_its_output(run, sample_dir, output, command, table, folder):
@@ -127,5 +127,5 @@ def test_a_stream_catches_up_with_its_inbox(spark, run, sample_dir, tmp_path, ou
         tmp_path / "inbox/order_lines", {"order_lines": raw_rows(sample_dir, "order_lines")}
     )
     run("stream", "clean-orders", "--catch-up", "--input", tmp_path / "inbox")
-    published = read_json_records(spark, f"{output}/clean_orders", CLEAN_SCHEMA)
+    published = read_json_records(spark, f"{output}/live_clean_orders", CLEAN_SCHEMA)
     assert_same_rows(published, run_sql(sample_dir, orders_sql.CLEAN_ORDERS))

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, at, list_page, raw_rows, rows_of, wr
 from tidemill.plans.orders.cleaning import ORDER_COLUMNS
 from tidemill.sinks import read_parquet
 from tidemill.streaming import banks, orders, queries, users
-from tidemill.streaming.runtime import StreamJob, run_to_end
+from tidemill.streaming.runtime import BatchLog, StreamJob, run_to_end
 
 NOON = at(2020, 6, 1, 12)
 
@@ -91,6 +91,23 @@ def test_a_batch_that_fails_halfway_counts_once(spark, job, stop_before_record):
     assert changes() == [(0, "u", "new", 1), (0, "v", None, 1), (1, "u", "new", 2)]
 
 
+def test_a_batch_that_fails_after_its_output_still_saves_its_state(spark, job, monkeypatch):
+    write = BatchLog.write
+
+    def write_then_stop(*arguments, **named):
+        write(*arguments, **named)
+        raise RuntimeError("stopped on purpose")
+
+    deliver(job, "user_records", {"record_id": 1, "username": "u", "fetched_at": NOON})
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(BatchLog, "write", write_then_stop)
+        run_to_end(users.start_current_users(job))
+    deliver(job, "user_records", {"record_id": 2, "username": "u", "fetched_at": NOON})
+    run_to_end(users.start_current_users(job))
+    changes = users.ACCOUNT_CHANGES.read(spark, job.output)
+    assert rows_of(changes.select("batch_id", "n_sightings")) == [(0, 1), (1, 2)]
+
+
 def test_a_closure_is_announced_once_even_if_its_batch_fails(spark, job, stop_before_record):
     deliver(job, "bank_pages", list_page(1, "a,x,GA,1", "a,x,GA,1") | {"fetched_at": NOON})
     run_to_end(banks.start_closure_register(job))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, data_files, landing_table, raw_rows, rows_of
 from tidemill.plans.users import checks, maintenance, publish, queries, responses
+from tidemill.sinks import read_csv
 from tidemill.sources import UnusableInputError, load_table
 
 
@@ -134,7 +135,8 @@ def test_a_load_that_stops_between_its_two_tables_must_be_repeated(
         (date(2020, 2, 1), "new", 1, 1),
         (date(2020, 2, 1), "old", 0, -1),
     ]
-    assert rows_of(publish.read_counts(spark, output)) == [(None, "new", 1)]
+    published = read_csv(spark, f"{output}/account_counts", publish.COUNTS_SCHEMA)
+    assert rows_of(published) == [(None, "new", 1)]
 
 
 def test_rolling_reach_is_close_to_a_recount(spark, data_dir):

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.functions import email_provider, utc_month
 from tidemill.operators import select_columns, sum_or_zero
 from tidemill.plans.users.accounts import RECENCY, current_accounts, sightings
-from tidemill.plans.users.publish import (
-    COUNTS_FOLDER,
-    EXPORT_FOLDER,
-    EXPORT_PARTITIONS,
-    FLAT_USER_SCHEMA,
-)
+from tidemill.plans.users.publish import EXPORT_PARTITIONS, FLAT_USER_SCHEMA
 from tidemill.sinks import write_csv
 from tidemill.storage.keyed import KeyedTable
 from tidemill.storage.scratch import cut_lineage
@@ -21,9 +16,9 @@ from tidemill.storage.versioned import VersionedTable
 
 
 def export_table(spark: SparkSession, output: str) -> VersionedTable:
-    """A user export in `<output>/user_export` that can be merged into, appended to or compacted."""
+    """A user export in `<output>/stored_users` to merge into, append to or compact."""
     schema = f"{FLAT_USER_SCHEMA}, record_id bigint, fetched_at timestamp"
-    path = f"{output}/{EXPORT_FOLDER}"
+    path = f"{output}/stored_users"
     return VersionedTable(spark, path, schema, EXPORT_PARTITIONS, one_file=True)
 
 
@@ -73,7 +68,7 @@ class ProviderCounts:
         )
 
     def load(self, load_date: date, records: DataFrame) -> None:
-        """Apply one load of user records. Replaying a load, or repeating a stopped one, is safe."""
+        """Apply the one load of a date. A finished date is skipped, and a stopped one completed."""
         name, finished = load_date.isoformat(), self.accounts.changes()
         if name in finished:
             return
@@ -107,9 +102,9 @@ class ProviderCounts:
         return snapshot.where(F.col("n_users") > 0).select(*self._GROUP, "n_users")
 
     def publish(self) -> None:
-        """Write the latest counts as CSV to `<output>/user_provider_counts`."""
+        """Write the latest counts as CSV to `<output>/account_counts`."""
         counts = self.latest().withColumnRenamed("n_users", "count")
-        write_csv(counts, f"{self.output}/{COUNTS_FOLDER}")
+        write_csv(counts, f"{self.output}/account_counts")
 
     def _counts_after(self, updates: DataFrame) -> DataFrame:
         joined = select_columns(updates, *self._GROUP, change=F.lit(1))

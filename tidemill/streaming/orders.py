@@ -1,5 +1,6 @@
 """Streaming order jobs."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -10,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.functions import booking_code, fingerprint
 from tidemill.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY
 from tidemill.operators import require_non_null, select_columns, sum_or_zero, thin_out_copies
-from tidemill.plans.orders.cleaning import ORDER_COLUMNS, ORDERS_FOLDER, clean_lines, cleaned
+from tidemill.plans.orders.cleaning import ORDER_COLUMNS, clean_lines, cleaned
 from tidemill.plans.orders.packed import message_fields
 from tidemill.sinks import JSON_OPTIONS
 from tidemill.streaming.runtime import BatchLog, StreamJob
 
+LIVE_ORDERS_FOLDER = "live_clean_orders"
 DISTINCT_ORDERS_FOLDER = "distinct_orders"
 SIDE_OUTPUT_FOLDER = "late_and_undated_orders"
 HOURLY_CHANGES = BatchLog(
@@ -34,7 +36,8 @@ _SLOT_SECONDS = 12 * MATCH_SECONDS
 def start_clean_orders(job: StreamJob) -> list[StreamingQuery]:
     """Clean arriving export lines and append them, with their `line_id`, as JSON records."""
     orders = clean_lines(job.read("order_lines").select("line_id", "line"))
-    return [job.start(ORDERS_FOLDER, orders.writeStream.format("json").options(**JSON_OPTIONS))]
+    writer = orders.writeStream.format("json").options(**JSON_OPTIONS)
+    return [job.start(LIVE_ORDERS_FOLDER, writer)]
 
 
 def start_order_dedup(job: StreamJob) -> list[StreamingQuery]:
@@ -84,10 +87,12 @@ def start_hourly_counts(job: StreamJob) -> list[StreamingQuery]:
 def start_booking_matches(job: StreamJob, disorder: str = "1 hour") -> list[StreamingQuery]:
     """Append each tracking message with its booking's orders of the same hour, or with none.
 
-    Both feeds must arrive in `received_at` order, give or take `disorder`. A message is known to
-    have no order only once both feeds have moved past its hour; see `send_heartbeat` for a feed
-    that falls silent or ends.
+    Both feeds must arrive in `received_at` order, give or take `disorder`; Spark drops a row that
+    comes later than that. A message is written once both feeds have moved past it. See
+    `send_heartbeat` for a feed that falls silent or ends.
     """
+    # Files that arrive together are in no order among themselves, so they must share a batch.
+    job = replace(job, max_bytes_per_batch=None)
     beats = job.read("heartbeats")
     told = select_columns(
         message_fields(job.read("packed_bookings")),

@@ -4,8 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.plans.orders.cleaning import CLEAN_SCHEMA, ORDERS_FOLDER
-from tidemill.plans.users.publish import COUNTS_FOLDER, EXPORT_FOLDER
+from tidemill.plans.orders.cleaning import CLEAN_SCHEMA
 from tidemill.sinks import read_csv, read_json_records, read_parquet
 from tidemill.sources import SCHEMAS, load_table
 from tidemill.streaming import banks, orders, users
@@ -20,7 +19,7 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON records appended while the export lines arrived."""
     job = replay(orders.start_clean_orders, _tables(spark, data_dir, "order_lines"), "received_at")
     schema = f"line_id bigint, {CLEAN_SCHEMA}"
-    return read_json_records(spark, f"{job.output}/{ORDERS_FOLDER}", schema)
+    return read_json_records(spark, f"{job.output}/{orders.LIVE_ORDERS_FOLDER}", schema)
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +55,13 @@ def stream_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV counts per gender and e-mail provider after the last response."""
     tables = _tables(spark, data_dir, "user_payloads")
     job = replay(users.start_provider_counts, tables, "fetched_at")
-    return read_csv(spark, f"{job.output}/{COUNTS_FOLDER}", users.LIVE_COUNTS_SCHEMA)
+    return read_csv(spark, f"{job.output}/{users.LIVE_COUNTS_FOLDER}", users.LIVE_COUNTS_SCHEMA)
 
 
 def stream_user_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitioned export appended to while the responses arrived."""
     job = replay(users.start_user_export, _tables(spark, data_dir, "user_payloads"), "fetched_at")
-    return read_parquet(spark, f"{job.output}/{EXPORT_FOLDER}", users.LIVE_EXPORT_SCHEMA)
+    return read_parquet(spark, f"{job.output}/{users.LIVE_EXPORT_FOLDER}", users.LIVE_EXPORT_SCHEMA)
 
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:

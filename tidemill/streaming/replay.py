@@ -36,9 +36,8 @@ def replay(
         writer.parquet(f"{root.path}/held/{name}")
         Folder(spark, f"{root.path}/inbox/{name}").create()
 
-    # A delivery must be read as one batch, since its files are in no order among themselves.
-    pace = {"max_bytes_per_batch": None, "state_partitions": shuffle_partitions(spark, n_rows)}
-    job = StreamJob(spark, f"{root.path}/inbox", f"{root.path}/output", **pace)
+    inbox, output = f"{root.path}/inbox", f"{root.path}/output"
+    job = StreamJob(spark, inbox, output, state_partitions=shuffle_partitions(spark, n_rows))
 
     def deliver(number: int) -> None:
         for name in tables:

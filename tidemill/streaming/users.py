@@ -7,19 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.functions import email_provider, empty_to_null, to_local_time
 from tidemill.plans.users.accounts import RECENCY, current_accounts, sightings
-from tidemill.plans.users.publish import (
-    COUNTS_FOLDER,
-    COUNTS_SCHEMA,
-    EXPORT_FOLDER,
-    EXPORT_PARTITIONS,
-    FLAT_USER_SCHEMA,
-)
+from tidemill.plans.users.publish import COUNTS_SCHEMA, EXPORT_PARTITIONS, FLAT_USER_SCHEMA
 from tidemill.plans.users.responses import decode_users
 from tidemill.sinks import write_csv
 from tidemill.storage.filesystem import Folder
 from tidemill.streaming.runtime import BatchLog, StreamJob
 
+LIVE_COUNTS_FOLDER = "live_provider_counts"
 LIVE_COUNTS_SCHEMA = f"{COUNTS_SCHEMA}, last_fetched_at timestamp"
+LIVE_EXPORT_FOLDER = "live_user_export"
 LIVE_EXPORT_SCHEMA = (
     f"payload_id bigint, result_pos int, {FLAT_USER_SCHEMA}, current_time timestamp_ntz"
 )
@@ -37,10 +33,10 @@ def start_provider_counts(job: StreamJob) -> list[StreamingQuery]:
         .groupBy("gender", email_provider("email").alias("email_provider"))
         .agg(F.count("*").alias("count"), F.max("fetched_at").alias("last_fetched_at"))
     )
-    published = Folder(job.spark, f"{job.output}/{COUNTS_FOLDER}")
+    published = Folder(job.spark, f"{job.output}/{LIVE_COUNTS_FOLDER}")
     published.create()
     writer = counts.writeStream.foreachBatch(lambda rows, _: write_csv(rows, published.path))
-    return [job.start(COUNTS_FOLDER, writer.outputMode("complete"))]
+    return [job.start(LIVE_COUNTS_FOLDER, writer.outputMode("complete"))]
 
 
 def start_user_export(job: StreamJob) -> list[StreamingQuery]:
@@ -56,7 +52,7 @@ def start_user_export(job: StreamJob) -> list[StreamingQuery]:
         .hint("rebalance", *EXPORT_PARTITIONS)
     )
     writer = users.writeStream.format("parquet").partitionBy(*EXPORT_PARTITIONS)
-    return [job.start(EXPORT_FOLDER, writer)]
+    return [job.start(LIVE_EXPORT_FOLDER, writer)]
 
 
 def start_current_users(job: StreamJob) -> list[StreamingQuery]:
