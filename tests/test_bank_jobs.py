@@ -68,6 +68,15 @@ def test_bank_report(spark, data_dir):
     assert_same_rows(queries.bank_report(spark, data_dir), expected)
 
 
+def test_bank_report_latest(spark, data_dir):
+    latest = {page["url"]: page for page in pages_in(data_dir, "fetched_at", "page_id")}
+    in_order = sorted(latest.values(), key=lambda page: page["page_id"])
+    banks = [bank for page in in_order for bank in reported(page)]
+    expected = [(index, *map(bank.get, BANK_COLUMNS)) for index, bank in enumerate(banks)]
+    report = queries.bank_report_latest(spark, data_dir)
+    assert_same_rows(report.select("row_idx", *BANK_COLUMNS), expected)
+
+
 def test_bank_page_validation(spark, data_dir):
     expected = []
     for page in pages_in(data_dir):

@@ -87,6 +87,7 @@ def test_the_three_switches_make_strict_cleaning(spark, run, sample_dir, output)
         ("provider-counts --single-file", "user_payloads", "user_provider_counts"),
         ("user-export", "user_payloads", "user_export"),
         ("users --as-of 2021-01-01T08:00+08:00", "user_payloads", "user_export"),
+        ("order-arrays --array-size 50", "order_lines", "order_arrays"),
         ("packed-bookings", "packed_bookings", "packed_bookings"),
         ("validate-responses", "user_payloads", "response_quarantine"),
         ("quarantine-lines", "order_lines", "line_quarantine"),
@@ -112,7 +113,7 @@ def test_a_query_result_is_stored(spark, run, sample_dir, output):
 def test_fetched_pages_feed_the_report(run, tmp_path, output):
     (tmp_path / "list.html").write_text(list_page(1, "Ada Bank,Ada,TX")["html"])
     run("fetch", "--bank-lists", (tmp_path / "list.html").as_uri(), "--schemes", "file")
-    run("bank-report", "--input", f"{output}/bank_pages.parquet", "--strict", "--pdf")
+    run("bank-report", "--input", f"{output}/bank_pages.parquet", "--strict", "--latest", "--pdf")
     assert "<td>Ada Bank</td>" in data_files(f"{output}/bank_report")[0].read_text()
     assert [file.suffix for file in data_files(f"{output}/bank_report_pdf")] == [".pdf"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tidemill.plans.all_jobs import run_jobs
 from tidemill.plans.banks import queries as bank_queries
-from tidemill.plans.banks.pages import validate_pages
+from tidemill.plans.banks.pages import latest_fetches, validate_pages
 from tidemill.plans.banks.report import EXCLUDED_STATES, ReportOptions, publish_bank_report
 from tidemill.plans.landing import land_responses, user_api_calls
 from tidemill.plans.orders import cleaning, models
@@ -63,6 +63,7 @@ _OPTIONS = {
     "--sort": {"action": "store_true", "help": "order by state ascending and city descending"},
     "--exclude-states": {"nargs": "*", "default": EXCLUDED_STATES, "metavar": "STATE"},
     "--rows-per-page": {"type": int, "default": ReportOptions.rows_per_page},
+    "--latest": {"action": "store_true", "help": "use only the last fetch of each address"},
     "--pdf": {"action": "store_true", "help": "write the report as PDF too"},
     "--input-format": {
         "choices": ["lines", "text", "feed"],
@@ -72,6 +73,7 @@ _OPTIONS = {
     "--drop-junk": {"action": "store_true", "help": "drop orders with a junk ticket type"},
     "--upper-codes": {"action": "store_true", "help": "upper-case codes and routes"},
     "--all-return-dates": {"action": "store_true", "help": "keep every readable return date"},
+    "--array-size": {"type": int, "default": 10_000, "help": "the most records in one array"},
     "--batch": {"required": True, "help": "the batch's name; a known name is skipped"},
     "--run": {"required": True, "type": int, "help": "the number of this load"},
     "--load-date": {"required": True, "type": date.fromisoformat, "help": "the date of this load"},
@@ -87,7 +89,7 @@ _OPTIONS = {
     "--bank-lists": {"nargs": "*", "default": [], "metavar": "URL", "help": "list pages to fetch"},
     "--schemes": {"nargs": "+", "default": FetchPolicy.schemes, "help": "the allowed URL schemes"},
     "--catch-up": {"action": "store_true", "help": "stop once the inbox has been read"},
-    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of those listed below"},
     "stream": {"choices": list(STREAMS)},
 }
 
@@ -102,7 +104,8 @@ def _bank_report(spark: SparkSession, args: argparse.Namespace) -> None:
         pdf=args.pdf,
     )
     pages = read_table(spark, args.input, "bank_pages")
-    publish_bank_report(pages, args.output, options, args.strict)
+    chosen = latest_fetches(pages) if args.latest else pages
+    publish_bank_report(chosen, args.output, options, args.strict)
 
 
 def _provider_counts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,6 +147,12 @@ def _clean_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     cleaning.publish_orders(cleaning.clean_fields(fields, _cleaning_options(args)), args.output)
 
 
+def _order_arrays(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish each file's cleaned orders, in file order, as JSON arrays."""
+    lines = read_table(spark, args.input, "order_lines")
+    cleaning.publish_order_arrays(lines, args.output, args.array_size)
+
+
 def _packed_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish packed booking messages as JSON records."""
     publish_messages(read_table(spark, args.input, "packed_bookings"), args.output, args.strict)
@@ -242,12 +251,13 @@ _CLEANING_SWITCHES = "--drop-junk --upper-codes --all-return-dates"
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "bank-report": (
         _bank_report,
-        "--input --as-of --strict --sort --exclude-states --rows-per-page --pdf",
+        "--input --as-of --strict --sort --exclude-states --rows-per-page --latest --pdf",
     ),
     "provider-counts": (_provider_counts, "--input --strict --single-file"),
     "user-export": (_user_export, "--input --as-of --strict"),
     "users": (_users, "--input --as-of --strict --single-file"),
     "clean-orders": (_clean_orders, f"--input --input-format {_CLEANING_SWITCHES}"),
+    "order-arrays": (_order_arrays, "--input --array-size"),
     "packed-bookings": (_packed_bookings, "--input --strict"),
     "all": (_all_jobs, "--input --as-of"),
     "validate-pages": (_validate_pages, "--input --strict"),
@@ -274,6 +284,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         for option in (*options.split(), "--output"):
             command.add_argument(option, **_OPTIONS[option])
+    catalogue = commands.choices["query"]
+    catalogue.formatter_class = argparse.RawDescriptionHelpFormatter
+    catalogue.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in sorted(QUERIES.items())
+    )
     return parser
 
 

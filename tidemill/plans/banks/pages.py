@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions import differing_fields, first_true, whole_number
 from tidemill.operators import (
+    latest_per_key,
     measure_skew,
     rename_columns,
     select_columns,
@@ -50,6 +51,14 @@ def banks_per_page(pages: DataFrame) -> DataFrame:
     return select_once(usable, *pages.columns, banks=F.transform("body", bank))
 
 
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """Only the last fetch of each url, which shows the lists as they stand now."""
+    recency = ["fetched_at", "page_id"]
+    latest = latest_per_key(pages.select("url", *recency), ["url"], recency).select("page_id")
+    # Staged ids have a known size, so the pages themselves are shuffled only if the ids are many.
+    return pages.join(stage(latest, "latest-fetches"), "page_id", "semi")
+
+
 def validate_pages(pages: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Give every page a verdict, and copy the unusable ones to `<output>/page_quarantine`.
 

@@ -44,6 +44,13 @@ def bank_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.publish_bank_report(_pages(spark, data_dir), output, options)
 
 
+def bank_report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the HTML report published from only the last fetch of each list."""
+    options = report.ReportOptions(as_of=REPEATABLE_LOAD_INSTANT)
+    latest = pages.latest_fetches(_pages(spark, data_dir))
+    return report.publish_bank_report(latest, scratch_folder(spark, "latest-report"), options)
+
+
 def bank_report_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows for the closure entries, by state ascending and city descending."""
     options = report.ReportOptions(as_of=REPEATABLE_LOAD_INSTANT, sort=True)

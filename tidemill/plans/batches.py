@@ -22,9 +22,7 @@ def by_quarter(df: DataFrame, instant: str) -> list[tuple[date, DataFrame]]:
 
 
 def batch_number(df: DataFrame, position: Column, n_batches: int) -> Column:
-    """A number from 0 that cuts the range of `position` in `df` into equally wide batches."""
-    low, high = df.agg(F.min(position), F.max(position)).first()
-    if low is None:
-        return F.lit(0)
-    bounds = (low + (high - low) * n // n_batches for n in range(1, n_batches))
-    return sum(((position > bound).cast("int") for bound in bounds), F.lit(0))
+    """A number from 0 that cuts `df`, in the order of `position`, into batches of similar size."""
+    shares = [n / n_batches for n in range(1, n_batches)]
+    (bounds,) = df.agg(F.percentile_approx(position, shares, accuracy=100)).first()
+    return sum(((position > bound).cast("int") for bound in bounds or []), F.lit(0))

@@ -97,8 +97,8 @@ class ProviderCounts:
 
     def latest(self) -> DataFrame:
         """The counts after the last load: `gender`, `email_provider` and `n_users`."""
-        last_load = [date.fromisoformat(name) for name in self.history.changes()[-1:]]
-        snapshot = self.history.read().where(F.col("load_date").isin(last_load))
+        loads = self.history.changes()
+        snapshot = self.history.read_partition(f"load_date={loads[-1] if loads else ''}")
         return snapshot.where(F.col("n_users") > 0).select(*self._GROUP, "n_users")
 
     def publish(self) -> None:

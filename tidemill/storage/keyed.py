@@ -65,4 +65,4 @@ class KeyedTable:
         return len(self.settled.changes())
 
     def _pending_rows(self) -> DataFrame:
-        return self.pending.read().where(F.col("base") == self._base()).drop("base")
+        return self.pending.read_partition(f"base={self._base()}").drop("base")

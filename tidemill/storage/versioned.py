@@ -49,6 +49,10 @@ class VersionedTable:
         """The table as it is now, optionally with each row's data `file`."""
         return self._scan(self.folders(), with_file)
 
+    def read_partition(self, name: str) -> DataFrame:
+        """The rows of one partition, such as 'year=2020', without listing the others' files."""
+        return self._scan([folder for folder in self.folders() if folder.endswith(f"/{name}")])
+
     def append(self, change: str, rows: DataFrame) -> None:
         """Add rows."""
         version = self._current()

@@ -23,7 +23,7 @@ def replay(
 ) -> StreamJob:
     """Deliver landing tables to a job in `arrival` order, and return the job once it is done.
 
-    The span of `arrival`, a time or an id, is cut into `n_batches` deliveries. The job is stopped
+    The rows are cut by `arrival`, a time or an id, into two or more deliveries. The job is stopped
     before the last one, to which `finish` may add, and then resumed from its checkpoint.
     """
     arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables.values()))
