@@ -114,3 +114,10 @@ def test_near_pairs_miss_nothing(spark, max_edits, bucket_size):
         .where(f"a < b AND distance <= {max_edits}")
     )
     assert_same_rows(near_pairs(table, "g", "a", max_edits, bucket_size), expected)
+
+
+def test_long_shared_phrases_do_not_multiply_the_work(spark):
+    middles = spark.range(150).selectExpr("0 AS g", "string(id * 7919) AS a")
+    wrapped = middles.selectExpr("g", "concat(repeat('x', 500), a, repeat('y', 500)) AS a")
+    expected = middles.join(middles.toDF("g", "b"), "g").where("a < b AND levenshtein(a, b) <= 2")
+    assert near_pairs(wrapped, "g", "a", 2).count() == expected.count() > 0

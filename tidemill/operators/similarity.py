@@ -11,12 +11,12 @@ filter is applied again to what is left, until all buckets are small.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.columns import constant_rows, select_columns
+from tidemill.operators.columns import constant_rows, select_columns, select_once
 from tidemill.operators.joins import lookup_join
-from tidemill.operators.skew import measure_skew
+from tidemill.operators.skew import KeySkew, measure_skew
 from tidemill.session import shuffle_partitions
 from tidemill.storage.scratch import cut_lineage, stage
 
@@ -32,17 +32,22 @@ def near_pairs(
     texts = cut_lineage(df.select(group, text).toDF("group", "text").dropna().distinct())
     # A pass turns one entry into this many at most.
     growth = (max_edits + 1) ** 2
-    spread = texts.repartition(shuffle_partitions(df.sparkSession, texts.count() * growth))
+    n_crowded = texts.count() * (max_edits + 2)
+    spread = texts.repartition(shuffle_partitions(df.sparkSession, n_crowded * growth))
     crowded, candidates = _by_length(spread, max_edits), []
-    while (n_crowded := crowded.count()) or not candidates:
+    while True:
         split = _by_segment(crowded, max_edits)
         skew = measure_skew(split, ["bucket"], n_crowded * growth)
         entries = stage(lookup_join(split, _bucket_sizes(split), skew, "text", "inner"), "buckets")
         # With fewer characters left than segments, a bucket's texts are all near each other anyway.
         is_crowded = (F.col("size") > bucket_size) & (F.col("width") > max_edits)
         candidates.append(_pair_up(entries.where(~is_crowded), max_edits))
-        crowded = entries.where(is_crowded)
-    return reduce(DataFrame.union, candidates).distinct().withColumnRenamed("group", group)
+        if not (n_crowded := entries.where(is_crowded).count()):
+            break
+        crowded = cut_lineage(_without_common_ends(entries.where(is_crowded), skew))
+    pairs = reduce(DataFrame.union, candidates).distinct().withColumnRenamed("group", group)
+    measured = select_once(pairs, "*", distance=F.levenshtein("text_a", "text_b", max_edits))
+    return measured.where(F.col("distance") > 0)
 
 
 def _by_length(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -88,6 +93,33 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _without_common_ends(entries: DataFrame, skew: KeySkew) -> DataFrame:
+    """Trim what all rests of a bucket start and end with, which changes no distance.
+
+    A long stock phrase thus goes in one pass, instead of a third at a time with ever more copies.
+    """
+
+    def common_start(texts: Column) -> Column:
+        first, last = F.split(F.min(texts), ""), F.split(F.max(texts), "")
+        agreeing = F.array_append(F.zip_with(first, last, lambda a, b: a.eqNullSafe(b)), False)
+        return (F.array_position(agreeing, False) - 1).cast("int")
+
+    rest, head = F.col("rest"), F.col("head")
+    ends = entries.groupBy("bucket").agg(
+        common_start(rest).alias("head"), common_start(F.reverse(rest)).alias("tail")
+    )
+    n_trimmed = F.least(head + F.col("tail"), F.col("width"))
+    return select_columns(
+        lookup_join(entries, ends, skew, "text", "inner"),
+        "group",
+        "text",
+        "filed",
+        "bucket",
+        width=F.col("width") - n_trimmed,
+        rest=rest.substr(head + 1, F.length(rest) - n_trimmed),
+    ).distinct()
+
+
 def _bucket_sizes(entries: DataFrame) -> DataFrame:
     """The `size` of each bucket that can yield a pair."""
     text_hash = F.xxhash64("text")
@@ -98,12 +130,14 @@ def _bucket_sizes(entries: DataFrame) -> DataFrame:
 
 
 def _pair_up(entries: DataFrame, max_edits: int) -> DataFrame:
-    filed = entries.where("filed").select("bucket", "group", "text")
-    seeking = entries.where("NOT filed").select("bucket", "group", F.col("text").alias("other"))
+    """The pairs of each bucket whose short rests are near, which is far cheaper to find out."""
+    entry = F.struct("text", "rest")
+    filed = entries.where("filed").select("bucket", "group", entry.alias("a"))
+    seeking = entries.where("NOT filed").select("bucket", "group", entry.alias("b"))
+    near = F.levenshtein("a.rest", "b.rest", max_edits) >= 0
     return select_columns(
-        filed.join(seeking, ["bucket", "group"]),
+        filed.join(seeking, ["bucket", "group"]).where((F.col("a.text") != F.col("b.text")) & near),
         "group",
-        text_a=F.least("text", "other"),
-        text_b=F.greatest("text", "other"),
-        distance=F.levenshtein("text", "other", max_edits),
-    ).where(F.col("distance") > 0)
+        text_a=F.least("a.text", "b.text"),
+        text_b=F.greatest("a.text", "b.text"),
+    )

@@ -12,7 +12,7 @@ from tidemill.storage.scratch import cut_lineage
 
 # What surrounds or decorates a date: a time, a weekday, ordinal endings and the word "of".
 _DATE_NOISE = (
-    r"(?:t|\s+at\s+|[\s,]+)\d{1,2}:\d\d.*"
+    r"(?:t|(?<![\s,])[\s,]++(?:at\s++)?)\d{1,2}:\d\d.*"
     r"|^\W*(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*"
     r"|(?<=\d)(?:st|nd|rd|th)\b|\bof\b"
 )
