@@ -86,8 +86,8 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     ]
 
     def records(record_type: str, *columns: str) -> DataFrame:
-        scan = read_warc(spark, folder, ["record_type", "target_uri", "headers", *columns])
-        return scan.where(F.col("record_type") == record_type)
+        wanted = ["record_type", "target_uri", "headers", *columns]
+        return read_warc(spark, folder, wanted, where=F.col("record_type") == record_type)
 
     responses = records("response", "record_id", "payload")
     originals = responses.select("record_id", page_id.alias("refers_to"), *content)

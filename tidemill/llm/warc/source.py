@@ -8,13 +8,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemill.llm.warc.files import list_archives, resolve
 from tidemill.llm.warc.records import scan_records, split_http
+from tidemill.operators.columns import select_once
 
 SCHEMA = """
     file string, record_no bigint, record_type string, record_id string, date string,
@@ -52,18 +54,27 @@ _MAX_PARTITION_BYTES = 128 << 20
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, on_error: str = "raise"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str = "true",
+    on_error: str = "raise",
 ) -> DataFrame:
     """The records of a WARC file, or of all such files below a folder. See `WarcDataSource`.
 
     Spark does not tell a Python source which columns a query uses. So name the `columns` here: if
     none of them comes from the block, no payload is decoded at all.
+
+    Only the condition `where` is pushed down. Spark 4.1 remembers the last filters that it pushed
+    into a loaded Python source and applies them to its other uses too, so later ones are kept out.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     schema = StructType.fromDDL(SCHEMA)
-    reader = spark.read.format("warc").schema(StructType([schema[c] for c in columns or schema.names]))
-    return reader.load(path, onError=on_error, minPartitions=spark.sparkContext.defaultParallelism)
+    chosen = StructType([schema[name] for name in columns or schema.names])
+    options = {"onError": on_error, "minPartitions": spark.sparkContext.defaultParallelism}
+    records = spark.read.format("warc").schema(chosen).load(path, **options).where(where)
+    return select_once(records, **{name: F.col(name) for name in records.columns})
 
 
 class WarcDataSource(ds.DataSource):
@@ -71,7 +82,8 @@ class WarcDataSource(ds.DataSource):
 
     Header names are in lower case. `payload` is the body of an HTTP message, and else the whole
     block. Filters on the columns before `headers` are applied to each record's headers, and the
-    blocks of the records that they reject are skipped.
+    blocks of the records that they reject are skipped. Load it anew for each set of filters, or
+    use `read_warc`.
 
     Options: `maxPartitionBytes` and `minPartitions` steer how whole files are packed into tasks.
     A damaged file stops the read, unless `onError` is 'report': then the records before the damage
