@@ -1,7 +1,7 @@
 """What all corpus operators do with their DataFrames: carry columns, tell rows apart, stage."""
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from tidemill.storage.scratch import stage
 # The columns that `with_variant` makes a row's identity.
 ROW_KEY = ["doc_id", "variant"]
 
+# A Bloom filter is broadcast as at most this many rows of two numbers, some 60 MB in memory.
+_MAX_FILTER_WORDS = 1 << 21
+
 
 def reads_columns(*used: str) -> Callable:
     """Decorate an operator that uses only these columns of its first argument.
@@ -57,3 +60,22 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     freeing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with session_settings(df.sparkSession, freeing):
         return stage(df, label)
+
+
+def selective_join(rows: DataFrame, settled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join to a settled table that few of `rows` match. Keys must have equal types.
+
+    A Bloom filter of the table's keys drops most of the others before the shuffle. Its size is
+    bounded, so for a table that would saturate it, of over 32 million rows, it is left out.
+    """
+    n_keys = settled.count()
+    if n_keys > 16 * _MAX_FILTER_WORDS:
+        return rows.join(settled, list(keys))
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(min(n_keys // 6 + 1, _MAX_FILTER_WORDS)))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = functools.reduce(lambda left, right: left.bitwiseOR(right), bits)
+    bloom = settled.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), may_match, "semi").join(settled, list(keys))

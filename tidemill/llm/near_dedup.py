@@ -18,7 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import ROW_KEY, identified_texts, reads_columns, settle, with_variant
+from tidemill.llm.frames import (
+    ROW_KEY,
+    identified_texts,
+    reads_columns,
+    selective_join,
+    settle,
+    with_variant,
+)
 from tidemill.llm.minhash import MinHasher, Similarity
 from tidemill.llm.tasks import map_groups, per_value
 from tidemill.operators.columns import select_columns, select_once
@@ -27,6 +34,7 @@ from tidemill.operators.graph import connected_components
 # What a member costs a tile besides its shingles, so that short texts cannot crowd one.
 _MEMBER_WEIGHT = 256
 
+_LIST_KEY = ["coordinate", "value"]
 _MEMBER = [*ROW_KEY, "prefix", "text"]
 
 
@@ -53,7 +61,7 @@ def find_near_duplicates(
     copies = sketches.select("digest", F.col("doc_id").alias("src")).join(distinct, "digest")
 
     groups = _groups(_prefixes(distinct, hasher.min_collisions), tile_shingles)
-    members = settle(texts.join(groups, ROW_KEY), "members")
+    members = settle(selective_join(texts, groups, ROW_KEY), "members")
     members = members.select(*_MEMBER, "weight", F.inline("groups"))
     tiled = settle(_link_within_tiles(members, hasher), "tiles")
     links = (
@@ -94,10 +102,10 @@ def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
 
     Lists of one are never formed: they would come first in every prefix and pair nothing.
     """
-    posting = F.posexplode("signature").alias("coordinate", "value")
+    posting = F.posexplode("signature").alias(*_LIST_KEY)
     postings = sets.select(*ROW_KEY, "n_shingles", posting)
-    lengths = postings.groupBy("coordinate", "value").agg(F.count("*").alias("length"))
-    shared = postings.join(settle(lengths.where("length > 1"), "lists"), ["coordinate", "value"])
+    lengths = postings.groupBy(*_LIST_KEY).agg(F.count("*").alias("length"))
+    shared = selective_join(postings, settle(lengths.where("length > 1"), "lists"), _LIST_KEY)
     per_set = shared.groupBy(*ROW_KEY, "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("length", "coordinate", "value"))).alias("lists"),
         F.sum(F.floor(1024 * F.log2("length"))).alias("typicality"),
@@ -109,12 +117,11 @@ def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
 
 def _groups(prefixes: DataFrame, tile_shingles: int) -> DataFrame:
     """Each set's `prefix` coordinates and `weight`, and the `groups` that its lists belong to."""
-    list_key = ["coordinate", "value"]
     postings = prefixes.select(*ROW_KEY, "typicality", F.inline("lists"))
     most_typical = F.max(F.struct("typicality", *ROW_KEY)).dropFields("typicality")
-    leaders = postings.groupBy(*list_key).agg(most_typical.alias("leader"), F.count("*").alias("n"))
+    leaders = postings.groupBy(*_LIST_KEY).agg(most_typical.alias("leader"), F.count("*").alias("n"))
     followed = (
-        postings.join(settle(leaders.where("n > 1"), "leaders"), list_key)
+        postings.join(settle(leaders.where("n > 1"), "leaders"), _LIST_KEY)
         .groupBy(*ROW_KEY)
         .agg(F.collect_set("leader").alias("leaders"))
     )
