@@ -18,6 +18,9 @@ from tidemill.sources import SCHEMAS
 # Makes a few rows count as a hot key and keeps partitions apart, as large inputs would.
 TINY_TASKS = {ROWS_PER_TASK: 5, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# Texts that cannot be the name of a folder as they stand.
+UNFIT_FOR_FOLDERS = ["é" * 300, "nul\x00byte", "__HIVE_DEFAULT_PARTITION__", "~" + "0" * 64]
+
 
 def at(*fields: int) -> datetime:
     """A UTC instant."""

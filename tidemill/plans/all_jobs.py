@@ -19,13 +19,18 @@ from tidemill.storage.scratch import scratch_folder
 
 
 def run_jobs(
-    spark: SparkSession, data_dir: str, output: str, as_of: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    as_of: datetime | None = None,
+    one_file: bool = True,
 ) -> Iterator[str]:
     """Run the unfinished jobs in order, yielding the name of each as it finishes.
 
     `<output>/journal` records every run and every finished job. A job is recorded only once its
     output is complete, so a half-written output is written again and a finished one is left alone.
     All runs into one folder use the first run's load instant, which defaults to now.
+    `one_file` chooses the layout of the user export.
     """
     journal = Folder(spark, f"{output}/journal")
     earlier_runs = journal.find("run-*.json")
@@ -42,7 +47,9 @@ def run_jobs(
     jobs = {
         REPORT_FOLDER: lambda: publish_bank_report(pages(), output, ReportOptions(as_of)),
         COUNTS_FOLDER: lambda: publish.publish_provider_counts(responses(), output),
-        EXPORT_FOLDER: lambda: publish.publish_user_export(responses(), output, as_of),
+        EXPORT_FOLDER: lambda: publish.publish_user_export(
+            responses(), output, as_of, one_file=one_file
+        ),
         ORDERS_FOLDER: lambda: publish_orders(clean_lines(lines().select("line")), output),
     }
     for name, job in jobs.items():

@@ -132,4 +132,4 @@ class MonthlyOrders:
 
     def _write(self, orders: DataFrame, keep_others: bool) -> None:
         by = ["departure_month"]
-        write_partitioned_parquet(orders, self.path, by, one_file=False, keep_others=keep_others)
+        write_partitioned_parquet(orders, self.path, by, keep_others=keep_others)

@@ -72,7 +72,7 @@ def write_partitioned_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     addresses = _records(spark, data_dir).select("record_id", "location.*")
     path = f"{scratch_folder(spark, 'addresses')}/parquet"
     sinks.write_partitioned_parquet(addresses, path, ["state"])
-    return sinks.read_parquet(spark, path, addresses.schema)
+    return sinks.read_parquet(spark, path, addresses.schema, ["state"])
 
 
 def one_file_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +189,11 @@ def stripe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closure entries by state ascending and city descending."""
-    return operators.sort_rows(_closures(spark, data_dir), ["state", "-city", "entry_id"])
+    """Closure entries by state ascending and city descending, each with its `position` from 0."""
+    keys = ["state", "-city", "entry_id"]
+    entries = _closures(spark, data_dir)
+    placed = operators.with_row_index(entries, operators.sort_order(keys), "position")
+    return operators.sort_rows(placed, keys)
 
 
 def email_provider(spark: SparkSession, data_dir: str) -> DataFrame:

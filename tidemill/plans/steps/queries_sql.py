@@ -83,7 +83,10 @@ WITH_ROW_INDEX = f"SELECT row_number() OVER (ORDER BY entry_id) - 1 AS row_idx,
 
 STRIPE_ROWS = f"SELECT *, {sql.stripe_of('row_idx')} AS row_style FROM ({WITH_ROW_INDEX})"
 
-SORT_ROWS = f"SELECT * FROM {_CLOSURES} ORDER BY state NULLS LAST, city DESC NULLS LAST, entry_id"
+SORT_ROWS = f"""
+SELECT row_number() OVER (ORDER BY state NULLS LAST, city DESC NULLS LAST, entry_id) - 1
+       AS "position", *
+FROM {_CLOSURES} ORDER BY 1"""
 
 EMAIL_PROVIDER = f"""
 SELECT record_id, email, {sql.provider_of("email")} AS email_provider FROM user_records"""

@@ -2,6 +2,9 @@
 
 Each entry point decodes the responses once. It lists unusable responses and elements in
 `<output>/unusable_responses`; a `strict` run then stops, leaving earlier outputs in place.
+
+The export's consumers expect `one_file` in each folder, which one task has to write. Switch that
+off for a large export, and each folder gets as many files and tasks as its size needs.
 """
 
 from collections.abc import Sequence
@@ -59,10 +62,11 @@ def publish_user_export(
     as_of: datetime | None = None,
     zone: str = PUBLISHING_ZONE,
     strict: bool = False,
+    one_file: bool = True,
 ) -> DataFrame:
     """Publish the users with their local load time in `<output>/user_export`, and read it back."""
     users = _sound_users(responses, StructType.fromDDL(FLAT_USER_SCHEMA).names, output, strict)
-    return _write_export(users, output, as_of, zone)
+    return _write_export(users, output, as_of, zone, one_file)
 
 
 def publish_users(
@@ -72,11 +76,12 @@ def publish_users(
     zone: str = PUBLISHING_ZONE,
     single_file: bool = False,
     strict: bool = False,
+    one_file: bool = True,
 ) -> PublishedUsers:
     """Publish the counts and the export from one reading of the responses."""
     users = _sound_users(responses, StructType.fromDDL(FLAT_USER_SCHEMA).names, output, strict)
     _write_counts(users, output, single_file)
-    export = _write_export(users, output, as_of, zone)
+    export = _write_export(users, output, as_of, zone, one_file)
     return PublishedUsers(read_counts(responses.sparkSession, output), export)
 
 
@@ -85,10 +90,10 @@ def read_counts(spark: SparkSession, output: str) -> DataFrame:
     return read_csv(spark, f"{output}/{COUNTS_FOLDER}", COUNTS_SCHEMA)
 
 
-def read_export(spark: SparkSession, output: str) -> DataFrame:
-    """The export published under `output`."""
+def read_export(spark: SparkSession, output: str, **only: str) -> DataFrame:
+    """The export published under `output`, or only the folders of a given `gender` or `state`."""
     schema = StructType.fromDDL(f"{FLAT_USER_SCHEMA}, current_time timestamp_ntz")
-    return read_parquet(spark, f"{output}/{EXPORT_FOLDER}", schema)
+    return read_parquet(spark, f"{output}/{EXPORT_FOLDER}", schema, EXPORT_PARTITIONS, only)
 
 
 def compare_outputs(published: PublishedUsers) -> DataFrame:
@@ -106,16 +111,12 @@ def compare_outputs(published: PublishedUsers) -> DataFrame:
     )
 
 
-def cities_of_gender(export: DataFrame, gender: str) -> DataFrame:
-    """Rows and registration range per city for one gender, reading only that gender's folders."""
-    return (
-        export.where(F.col("gender") == gender)
-        .groupBy("state", "city")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("registered").alias("first_registered"),
-            F.max("registered").alias("last_registered"),
-        )
+def city_totals(export: DataFrame) -> DataFrame:
+    """The rows and the range of registration times of each state and city."""
+    return export.groupBy("state", "city").agg(
+        F.count("*").alias("n_rows"),
+        F.min("registered").alias("first_registered"),
+        F.max("registered").alias("last_registered"),
     )
 
 
@@ -136,7 +137,10 @@ def _write_counts(users: DataFrame, output: str, single_file: bool) -> DataFrame
     return counts
 
 
-def _write_export(users: DataFrame, output: str, as_of: datetime | None, zone: str) -> DataFrame:
+def _write_export(
+    users: DataFrame, output: str, as_of: datetime | None, zone: str, one_file: bool
+) -> DataFrame:
     stamped = users.withColumn("current_time", local_load_time(as_of, zone))
-    write_partitioned_parquet(stamped, f"{output}/{EXPORT_FOLDER}", EXPORT_PARTITIONS)
+    path = f"{output}/{EXPORT_FOLDER}"
+    write_partitioned_parquet(stamped, path, EXPORT_PARTITIONS, one_file=one_file)
     return read_export(users.sparkSession, output)

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tidemill.rowsPerTask"
-ROWS_PER_FILE = "spark.tidemill.rowsPerFile"
 
 _ROWS_WORTH_A_TASK = 25_000
 
@@ -50,11 +49,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
-def rows_per_file(spark: SparkSession) -> int:
-    """The number of rows above which one output folder is split over several writers."""
-    return int(spark.conf.get(ROWS_PER_FILE, "20000000"))
-
-
 def shuffle_partitions(spark: SparkSession, n_rows: int | None = None) -> int:
     """The session's number of shuffle partitions, or fewer if `n_rows` would not fill them."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

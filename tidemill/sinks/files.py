@@ -3,17 +3,21 @@
 Writers use Spark's save modes, and by default a rerun replaces the earlier output.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tidemill.functions.base import named
 from tidemill.functions.text import empty_to_null
 from tidemill.operators.columns import nan_to_null
-from tidemill.operators.joins import null_safe_join
-from tidemill.session import rows_per_file, shuffle_partitions
+from tidemill.session import shuffle_partitions
+from tidemill.sinks.folders import (
+    from_folder_values,
+    is_filed_under,
+    stored_schema,
+    to_folder_values,
+)
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -30,13 +34,9 @@ _CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
-    """Write CSV with a header. A `single_file` may hold up to `spark.tidemill.rowsPerFile` rows."""
-    if single_file:
-        n_rows, limit = df.count(), rows_per_file(df.sparkSession)
-        if n_rows > limit:
-            raise ValueError(f"{n_rows} rows are too many for one file; the limit is {limit}")
-        df = df.repartition(1)
-    df.write.options(**_CSV_OPTIONS).csv(path, mode=mode)
+    """Write CSV with a header. A `single_file` is written by one task, however large it is."""
+    arranged = df.repartition(1) if single_file else df
+    arranged.write.options(**_CSV_OPTIONS).csv(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -49,24 +49,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def one_file_per_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shuffle so that a write partitioned `by` these columns leaves one file in each folder.
 
-    Folders are written in parallel. One with over `spark.tidemill.rowsPerFile` rows is too much
-    for a task, so its input partitions are dealt to as many writers as it needs. Sizing the folders
-    reads their columns a second time, so stage a costly input first.
+    Folders are written in parallel, but each by a single task, however many rows it has.
     """
-    spark = df.sparkSession
     # Spark files the empty text and null in the same folder.
     texts = [name for name in by if isinstance(df.schema[name].dataType, StringType)]
     df = df.withColumns({name: empty_to_null(named(name)) for name in texts})
-
-    # Fewer than rows / rowsPerFile folders can be oversized, which bounds the broadcast.
-    oversized = (
-        df.groupBy(*by)
-        .agg(F.ceil(F.count("*") / rows_per_file(spark)).alias("_writers"))
-        .where(F.col("_writers") > 1)
-    )
-    writer = F.spark_partition_id() % F.col("_writers")
-    sized = null_safe_join(df, F.broadcast(oversized), by, "left")
-    return sized.repartition(shuffle_partitions(spark), *by, writer).drop("_writers")
+    return df.repartition(shuffle_partitions(df.sparkSession), *by)
 
 
 def write_partitioned_parquet(
@@ -74,16 +62,17 @@ def write_partitioned_parquet(
     path: str,
     by: Sequence[str],
     mode: str = "overwrite",
-    one_file: bool = True,
+    one_file: bool = False,
     keep_others: bool = False,
 ) -> None:
     """Write Parquet in nested `column=value` folders. An empty text in `by` is stored as null.
 
-    Each folder gets `one_file`, or else as many as Spark's rebalancing finds right for its size.
-    Overwriting replaces the whole target, stale folders included. With `keep_others` it replaces
-    only the folders for which `df` has rows.
+    A folder gets as many files and tasks as Spark's rebalancing finds right for its size, or with
+    `one_file` exactly one. Overwriting replaces the whole target, stale folders included. With
+    `keep_others` it replaces only the folders for which `df` has rows.
     """
-    arranged = one_file_per_partition(df, by) if one_file else df.hint("rebalance", *by)
+    filed = to_folder_values(df, by)
+    arranged = one_file_per_partition(filed, by) if one_file else filed.hint("rebalance", *by)
     scope = "dynamic" if keep_others else "static"
     arranged.write.partitionBy(*by).option("partitionOverwriteMode", scope).parquet(path, mode=mode)
 
@@ -93,10 +82,23 @@ def replacing_folders(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
     return df.write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read Parquet under a declared schema, so that a folder such as `state=07` stays text."""
+def read_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    by: Sequence[str] = (),
+    only: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read Parquet under a declared schema, so that a folder such as `state=07` stays text.
+
+    The columns `by` which it was written get back the texts that no folder could be named after.
+    `only` gives a value for some of them; no file of any other value is then opened.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.schema(schema).parquet(path).select(*map(named, schema.fieldNames()))
+    stored = spark.read.schema(stored_schema(schema, by)).parquet(path)
+    for name, value in (only or {}).items():
+        stored = stored.where(is_filed_under(name, value))
+    return from_folder_values(stored, by).select(*map(named, schema.fieldNames()))
 
 
 def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
