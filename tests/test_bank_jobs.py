@@ -158,8 +158,9 @@ def test_report_options(spark, output):
     report = publish_bank_report(pages, output, options)
     assert rows_of(report.select("row_idx", "bank_nm")) == [(0, "c"), (1, "b"), (2, "a")]
     shown_times = [
-        file.read_text().count(">2020-01-01 09:00:00<")
+        page.count(">2020-01-01 09:00:00<")
         for file in data_files(f"{output}/bank_report")
+        for page in file.read_text().splitlines()
     ]
     assert shown_times == [2, 1]
 

@@ -32,13 +32,13 @@ def sheets_of(pdf: str) -> list[list[tuple[float, list[str]]]]:
 
 
 def _texts(line: str) -> list[str]:
-    return [bytes.fromhex(text).decode("latin-1") for text in re.findall(r"<(\w*)> Tj", line)]
+    return [bytes.fromhex(text).decode("cp1252") for text in re.findall(r"<(\w*)> Tj", line)]
 
 
 def test_bank_report_pdf(spark, data_dir):
     def printed(value) -> str:
         text = "" if value is None else re.sub(r"[\t\r\n]", " ", str(value))
-        return text.encode("latin-1", "replace").decode("latin-1")
+        return "".join(c if c.encode("cp1252", "ignore") else f"<U+{ord(c):04X}>" for c in text)
 
     documents = rows_of(queries.bank_report_pdf(spark, data_dir))
     sheets = [sheet for *_, pdf in documents for sheet in sheets_of(pdf)]
@@ -57,3 +57,9 @@ def test_documents_are_bounded_and_written_unchanged(spark, output):
     assert [len(sheets_of(pdf)) for pdf in rendered] == [3] * 7
     written = [(file.suffix, file.read_text()) for file in data_files(output)]
     assert written == [(".pdf", pdf + "\n") for pdf in rendered]
+
+
+def test_no_character_is_lost(spark):
+    rows = stripe_rows(spark.createDataFrame([(0, "People’s € Łódź 😀\x81")], ["row_idx", "name"]))
+    ((*_, pdf),) = rows_of(render_pdf_documents(rows, {"name": 1}))
+    assert sheets_of(pdf)[0][1][1] == ["People’s € <U+0141>ód<U+017A> <U+1F600><U+0081>"]

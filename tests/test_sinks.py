@@ -4,15 +4,14 @@ import csv
 import json
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_html
-from tests.support import assert_same_rows, data_files, raw_rows, rows_of
+from tests.support import UNFIT_FOR_FOLDERS, assert_same_rows, data_files, raw_rows, rows_of
 from tidemill import sinks
 from tidemill.operators import stripe_rows
 from tidemill.plans.steps import queries as steps
-from tidemill.session import ROWS_PER_FILE, session_settings
+from tidemill.session import session_settings
 
 AWKWARD_TEXTS = [
     None,
@@ -44,24 +43,42 @@ def test_csv_is_standard_and_keeps_null_and_empty_apart(spark, output):
     assert_same_rows(sinks.read_csv(spark, output, table.schema), table)
 
 
-def test_a_large_table_is_not_forced_into_one_file(spark, output):
-    with session_settings(spark, {ROWS_PER_FILE: 10}), pytest.raises(ValueError, match="too many"):
-        sinks.write_csv(spark.range(11), output, single_file=True)
+def test_a_single_file_is_computed_once(spark, output):
+    readings = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: readings.add(1) or number, "bigint").asNondeterministic()
+    sinks.write_csv(spark.range(11).where(counted("id") >= 0), output, single_file=True)
+    assert len(data_files(output)) == 1 and readings.value == 11
 
 
-def test_each_folder_gets_one_file_unless_it_is_oversized(spark, output):
-    states = ["big"] * 200 + ["07", "07", "", None, None]
+def test_the_caller_chooses_between_one_file_and_many_writers(spark, output):
+    states = ["big"] * 2000 + ["07", "07", "", None, None]
     table = spark.createDataFrame(list(enumerate(states)), "id int, state string").repartition(4)
-    sinks.write_partitioned_parquet(table, output, ["state"])
-    assert list(files_per_folder(output).values()) == [1, 1, 1]
-
-    with session_settings(spark, {ROWS_PER_FILE: 20}):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        sinks.write_partitioned_parquet(table, output, ["state"], one_file=True)
+        assert list(files_per_folder(output).values()) == [1, 1, 1]
         sinks.write_partitioned_parquet(table, output, ["state"])
-    assert {folder for folder, n in files_per_folder(output).items() if n > 1} == {"state=big"}
+    assert files_per_folder(output)["state=big"] > 1
     stored = sinks.read_parquet(spark, output, table.schema)
     assert rows_of(stored) == [(number, state or None) for number, state in enumerate(states)]
 
 
+def test_any_text_survives_as_a_folder_value_and_can_be_asked_for(spark, output):
+    rows = list(enumerate([*UNFIT_FOR_FOLDERS, "%" * 72, "..", " "]))
+    table = spark.createDataFrame(rows, "id int, state string")
+    sinks.write_partitioned_parquet(table, output, ["state"])
+    assert rows_of(sinks.read_parquet(spark, output, table.schema, ["state"])) == rows
+    for row in rows:
+        only = {"state": row[1]}
+        assert rows_of(sinks.read_parquet(spark, output, table.schema, ["state"], only)) == [row]
+
+
+def test_many_documents_share_a_file_in_order(spark, output):
+    pages = sinks.render_html_pages(stripe_rows(spark.range(300).toDF("row_idx")), ["row_idx"], 2)
+    sinks.write_html_pages(pages, output)
+    (file,) = data_files(output)
+    assert file.read_text().splitlines() == [html for *_, html in rows_of(pages)]
+
+
 def test_a_rerun_drops_stale_folders_whatever_the_session_prefers(spark, output):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for state in ("old", "new"):
@@ -92,7 +109,7 @@ def test_html_files_hold_exactly_the_pages_of_the_last_run(spark, output):
     table = stripe_rows(spark.createDataFrame(list(enumerate(AWKWARD_TEXTS)), ["row_idx", "a<b"]))
     sinks.write_html_pages(sinks.render_html_pages(table, ["a<b"], 1), output)
     pages = sinks.render_html_pages(table, ["a<b"], 5, title="Two\tlines\n")
-    sinks.write_html_pages(pages, output)
+    sinks.write_html_pages(pages, output, file_each=True)
 
     files = data_files(output)
     assert [(file.parent.name, file.suffix) for file in files] == [

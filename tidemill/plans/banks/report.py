@@ -26,7 +26,7 @@ from tidemill.sinks import (
     write_pdf_documents,
 )
 from tidemill.sources import report_problems
-from tidemill.storage.scratch import stage
+from tidemill.storage.scratch import cut_lineage, stage
 
 # States whose banks are left out of the report, spelled exactly so.
 EXCLUDED_STATES = ("NE", "KS", "FL")
@@ -41,13 +41,17 @@ _PRINTED_WIDTHS = dict(zip(("row_idx", *SHOWN_COLUMNS), (2, 9, 5, 1.5, 4, 4), st
 
 @dataclass(frozen=True)
 class ReportOptions:
-    """`sort` orders by state ascending and city descending instead of keeping the source order."""
+    """`sort` orders by state ascending and city descending instead of keeping the source order.
+
+    `file_each` gives every HTML page a file of its own, and `pdf` adds a printable copy.
+    """
 
     as_of: datetime | None = None
     zone: str = PUBLISHING_ZONE
     excluded_states: Sequence[str] = EXCLUDED_STATES
     sort: bool = False
     rows_per_page: int = 1_000
+    file_each: bool = False
     pdf: bool = False
 
 
@@ -94,9 +98,10 @@ def publish_bank_report(
 
     source_order = ["page_id", "row_pos"]
     report = report_rows(require_non_null(rows, ["row_pos"]), source_order, options)
-    write_html_pages(report_pages(report, options.rows_per_page), f"{output}/{REPORT_FOLDER}")
+    rendered = report_pages(report, options.rows_per_page)
+    write_html_pages(rendered, f"{output}/{REPORT_FOLDER}", options.file_each)
     if options.pdf:
-        write_pdf_documents(report_documents(report), f"{output}/{PDF_FOLDER}")
+        write_pdf_documents(cut_lineage(report_documents(report)), f"{output}/{PDF_FOLDER}")
     return drop_columns(report, source_order)
 
 

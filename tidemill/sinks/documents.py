@@ -6,14 +6,14 @@ Rows are shuffled once, before they are rendered. Only those of one document eve
 import html
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tidemill.functions.base import named
 from tidemill.functions.text import escape_html
 from tidemill.operators.columns import nan_to_null
-from tidemill.session import shuffle_partitions
 from tidemill.sinks.files import JSON_OPTIONS, replacing_folders
+from tidemill.sinks.folders import to_folder_values
 
 _PAGE_STYLE = (
     "body{font-family:sans-serif}table{border-collapse:collapse}"
@@ -35,10 +35,10 @@ def bundle_rows(
     bundle = F.call_function("div", named(index), F.lit(size)).alias("bundle")
     entry = F.struct(named(index).alias("index"), named(label).alias("label"), item.alias("item"))
     entries = F.col("entries")
-    # Creating files takes time however small they are, so the number of tasks is kept fixed.
+    # Ranges keep the bundles in order across tasks, and so across the files that those write.
     return (
         df.select("*", bundle)
-        .repartition(shuffle_partitions(df.sparkSession), *keys, "bundle")
+        .repartitionByRange(*keys, "bundle")
         .select(*keys, "bundle", entry.alias("entry"))
         .groupBy(*keys, "bundle")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
@@ -107,18 +107,34 @@ def render_json_arrays(
     )
 
 
-def write_html_pages(pages: DataFrame, path: str) -> None:
-    """Write each page as a UTF-8 `.htm` file under `page_no=<n>`, replacing all earlier pages."""
+def write_html_pages(pages: DataFrame, path: str, file_each: bool = False) -> None:
+    """Write rendered pages in order, one per line of UTF-8 `.htm` files, replacing earlier pages.
+
+    The number of files follows the volume. With `file_each`, each page is instead a file of its
+    own under `page_no=<n>`, which suits a report that is small enough to browse.
+    """
     # Only the CSV writer can choose the file ending. A page is one line without tabs, so with
     # these options it is written unquoted and unchanged.
     verbatim = {"extension": "htm", "sep": "\t", "escapeQuotes": "false"}
-    replacing_folders(pages.select("page_no", "html"), ["page_no"]).options(**verbatim).csv(path)
+    _document_writer(pages, ["page_no"], "html", file_each).options(**verbatim).csv(path)
+
+
+def write_json_arrays(
+    documents: DataFrame, path: str, keys: Sequence[str], file_each: bool = False
+) -> None:
+    """Write rendered arrays in order, one per line, replacing earlier ones.
+
+    With `file_each`, each array is instead a file of its own in folders by `keys` and `shard_no`.
+    """
+    _document_writer(documents, [*keys, "shard_no"], "document", file_each).text(path)
 
 
-def write_json_arrays(documents: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Write each array as a file in folders by `keys` and `shard_no`, replacing earlier ones."""
-    by = [*keys, "shard_no"]
-    replacing_folders(documents.select(*by, "document"), by).text(path)
+def _document_writer(
+    documents: DataFrame, keys: Sequence[str], text: str, file_each: bool
+) -> DataFrameWriter:
+    if file_each:
+        return replacing_folders(to_folder_values(documents, keys).select(*keys, text), keys)
+    return documents.sortWithinPartitions(*keys).select(text).write.mode("overwrite")
 
 
 def _heading(text: str) -> str:

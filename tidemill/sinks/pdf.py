@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.base import named
 from tidemill.sinks.documents import bundle_rows
-from tidemill.sinks.files import replacing_folders
 
 # Landscape A4 in points, set in Courier, whose characters are all 0.6 of the font size wide.
 _SHEET_WIDTH, _SHEET_HEIGHT, _MARGIN = 842, 595, 36
@@ -20,6 +19,11 @@ _CHARACTER_WIDTH = 0.6 * _FONT_SIZE
 _TABLE_WIDTH = _SHEET_WIDTH - 2 * _MARGIN
 ROWS_PER_SHEET = (_SHEET_HEIGHT - 2 * _MARGIN) // _ROW_HEIGHT - 1
 
+# The characters that the WinAnsi encoding has where Latin-1 has control codes, and their bytes.
+_EXTRA_CHARACTERS = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
+_EXTRA_BYTES = _EXTRA_CHARACTERS.encode("cp1252").decode("latin-1")
+_UNPRINTABLE = rf"[^\x20-\x7e\xa0-\xff{_EXTRA_CHARACTERS}]"
+
 # Objects 1 and 2 describe the document. Each sheet then has one object, and one for its drawing.
 _HEADER = "%PDF-1.4\n"
 _CATALOG = "<</Type/Catalog/Pages 2 0 R>>"
@@ -40,7 +44,8 @@ def render_pdf_documents(
     """Render rows that have a `row_idx` and a `row_style` as `document_no`, `n_rows` and `pdf`.
 
     `widths` names the columns to show and their relative widths. Every sheet repeats the header.
-    A long value is narrowed to fit, never cut. Characters outside Latin-1 print as '?'.
+    A long value is narrowed to fit, never cut. A character that the font lacks prints as its
+    code point, such as <U+0141>.
     """
     header = _draw_row({name: F.lit(name) for name in widths}, widths, F.lit(0), F.lit("#fff"))
     texts = {name: named(name).cast("string") for name in widths}
@@ -70,15 +75,21 @@ def render_pdf_documents(
 
 
 def write_pdf_documents(documents: DataFrame, path: str) -> None:
-    """Write each document as a `.pdf` file under `document_no=<n>`, replacing earlier ones."""
-    lines = (
-        documents.select("document_no", F.posexplode(F.split("pdf", "\n")).alias("line_no", "line"))
+    """Write rendered documents as `.pdf` files in one folder, in order, replacing earlier ones.
+
+    They are read twice, so store them first.
+    """
+    lines = F.split("pdf", "\n")
+    # All documents but the last are full and equally many lines long, so each fills one file.
+    (n_lines,) = documents.agg(F.max(F.array_size(lines))).first()
+    in_order = (
+        documents.select("document_no", F.posexplode(lines).alias("line_no", "line"))
         .sortWithinPartitions("document_no", "line_no")
-        .drop("line_no")
+        .select("line")
     )
     # Only the CSV writer can choose the file ending, and no line has anything that it would quote.
     verbatim = {"extension": "pdf", "ignoreTrailingWhiteSpace": "false"}
-    replacing_folders(lines, ["document_no"]).options(**verbatim).csv(path)
+    in_order.write.options(**verbatim, maxRecordsPerFile=n_lines or 0).csv(path, mode="overwrite")
 
 
 def _draw_row(
@@ -93,7 +104,7 @@ def _draw_row(
     for name, text in texts.items():
         width = _TABLE_WIDTH * widths[name] / sum(widths.values())
         one_line = F.regexp_replace(F.coalesce(text, F.lit("")), r"\s", " ")
-        printable = F.regexp_replace(one_line, r"[^\x20-\x7e\xa0-\xff]", "?")
+        printable = F.translate(_with_code_points(one_line), _EXTRA_CHARACTERS, _EXTRA_BYTES)
         room = (width - 2 * _PADDING) / _CHARACTER_WIDTH
         percent = 100 * room / F.greatest(F.length(printable), F.lit(room))
         cell = f"BT /F {_FONT_SIZE} Tf %.3f Tz {left + _PADDING:.1f} %d Td <%s> Tj ET"
@@ -103,6 +114,15 @@ def _draw_row(
     return F.concat_ws(" ", *commands)
 
 
+def _with_code_points(text: Column) -> Column:
+    def shown(character: Column) -> Column:
+        code_point = F.format_string("<U+%04X>", F.ascii(character))
+        return F.when(character.rlike(_UNPRINTABLE), code_point).otherwise(character)
+
+    escaped = F.array_join(F.transform(F.split(text, ""), shown), "")
+    return F.when(text.rlike(_UNPRINTABLE), escaped).otherwise(text)
+
+
 def _with_index(objects: Column) -> Column:
     """The whole file: its objects, followed by the table of their byte offsets."""
     sizes = F.transform(objects, lambda one: F.octet_length(one))
