@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from tests import plain_html
 from tests.support import assert_same_rows, plan_of, raw_rows, rows_of
 from tidemill.plans.steps import queries as steps
-from tidemill.sources import html_tables
+from tidemill.sources import html_tables, table_cells
 from tidemill.sources.html_grid import page_tables
 
 PIECES = [
@@ -22,7 +22,11 @@ PIECES = [
 
 
 def texts(html: str) -> list:
-    return [[[cell and cell[0] for cell in row] for row in grid] for grid in page_tables(html)]
+    def spread(runs: list) -> list:
+        by_column = {at: text for start, stop, text, _ in runs for at in range(start, stop)}
+        return [by_column.get(at) for at in range(max(by_column, default=-1) + 1)]
+
+    return [[spread(runs) for runs in table] for table in page_tables(html)]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
@@ -31,10 +35,10 @@ def test_any_markup_gives_the_plain_reading(pieces):
     html = "<table>" + "".join(pieces)
     grids = [
         {
-            (row, column): (cell[1], cell[0] or None)
-            for row, cells in enumerate(grid)
-            for column, cell in enumerate(cells)
-            if cell
+            (row, column): (is_header, text or None)
+            for row, runs in enumerate(grid)
+            for start, stop, text, is_header in runs
+            for column in range(start, stop)
         }
         for grid in page_tables(html)
     ]
@@ -71,6 +75,22 @@ def test_a_chosen_table_is_read_by_header_and_parsed_once(spark):
         html_tables(pages, "html", ["B"], table=1).collect()
 
 
+def test_huge_spans_and_references_stop_nothing(spark):
+    wide = "colspan=" + "9" * 5000
+    tall_cell = f"<td {wide} rowspan=99999999999>&#{'1' * 5000};"
+    first = f"<table><th {wide}>A<th>B<tr>{tall_cell}<td>x<tr><td>y"
+    pages = spark.createDataFrame([(f"{first}</table><table><td {wide}>",)], "html string")
+    rows = html_tables(pages, "html", ["A", "B"])
+    assert rows_of(rows) == [(0, "\ufffd", "x"), (1, "\ufffd", "y")]
+
+
+def test_wide_spans_are_expanded_in_spark(spark):
+    pages = spark.createDataFrame([("<table><td colspan=200000>a<td>b",)], "html string")
+    totals = "count(DISTINCT col_idx)", "count(*)", "max(col_idx)"
+    cells = table_cells(pages, "html").selectExpr(*totals)
+    assert rows_of(cells) == [(200_001, 200_001, 200_000)]
+
+
 def test_html_tables_query(spark, data_dir):
     expected = []
     for page in raw_rows(data_dir, "bank_pages"):

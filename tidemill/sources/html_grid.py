@@ -1,14 +1,17 @@
-"""The tables of one untidy HTML page as grids of cells. This helper runs inside Spark tasks.
+"""The tables of one untidy HTML page as rows of cells. This helper runs inside Spark tasks.
 
 Only table structure matters here, so one regular expression finds the tags, which is several times
-faster than building a document tree.
+faster than building a document tree. A cell that spans columns stays one run of positions, so
+memory follows the size of the page, whatever spans it claims.
 """
 
 import re
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from html import unescape
 
-# A cell is its text and whether it is a header cell. None marks a gap in a row.
-Grid = list[list[tuple[str, bool] | None]]
+# The columns from a start up to a stop that one cell occupies, its text, and if it is a header.
+Run = tuple[int, int, str, bool]
 
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+(?:>|\Z)"""
 _MARKUP = re.compile(
@@ -22,12 +25,39 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_POSITIVE_INTEGER = re.compile(r"\s*0*([1-9][0-9]{0,17})\s*")
+_POSITIVE_INTEGER = re.compile(r"\s*0*([1-9][0-9]*)\s*")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
-def page_tables(html: str) -> list[Grid]:
-    """The outermost tables of a page, in source order."""
-    return [_lay_out(rows) for rows in _scan(html)]
+def page_tables(html: str) -> list[list[list[Run]]]:
+    """The outermost tables of a page, in source order, as rows of runs from left to right."""
+    return [list(_lay_out(rows)) for rows in _scan(html)]
+
+
+def columns_under(html: str, table: int, headers: Sequence[str]) -> tuple[int, list, list]:
+    """A page's number of tables, the `headers` that one of them lacks, and the texts under them.
+
+    Only that table is laid out. Its first row is the header, in which the leftmost of equal texts
+    counts. Rows without any cell are left out, and all are if a header is lacking.
+    """
+    tables = _scan(html)
+    rows = _lay_out(tables[table] if table < len(tables) else [])
+    places = {text: start for start, _, text, _ in reversed(next(rows, []))}
+    if lacking := sorted(set(headers) - places.keys()):
+        return len(tables), lacking, []
+    columns = [places[text] for text in headers]
+    return len(tables), [], [_texts_at(runs, columns) for runs in rows if runs]
+
+
+def _texts_at(runs: list[Run], columns: list[int]) -> list[str | None]:
+    if runs[-1][1] == len(runs):
+        return [runs[at][2] if at < len(runs) else None for at in columns]
+    return [next((run[2] for run in runs if run[0] <= at < run[1]), None) for at in columns]
+
+
+def _decode_entities(text: str) -> str:
+    # Python refuses to convert thousands of digits. Eight already name no character.
+    return unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
 
 
 def _scan(html: str) -> list[list[list[tuple]]]:
@@ -57,32 +87,46 @@ def _scan(html: str) -> list[list[list[tuple]]]:
             if tag == "/table":
                 depth -= 1
         if text and pieces is not None and not caption_depth:
-            pieces.append(unescape(text))
+            pieces.append(_decode_entities(text) if "&" in text else text)
     return tables
 
 
-def _lay_out(rows: list[list[tuple]]) -> Grid:
-    """Put each cell at its row's next free position and repeat it over its spans."""
-    grid = [[] for _ in rows]
+def _lay_out(rows: list[list[tuple]]) -> Iterator[list[Run]]:
+    """Put each cell at its row's next free position and extend it over its spans."""
+    hanging: list[tuple[int, Run]] = []
     for top, cells in enumerate(rows):
-        own_line, left = grid[top], 0
+        runs, left = [], 0
+        hanging = [(bottom, run) for bottom, run in hanging if bottom > top]
+        for _, run in hanging:
+            _occupy(runs, run)
         for tag, attributes, pieces in cells:
-            cell = (" ".join("".join(pieces).split()), tag == "th")
-            while left < len(own_line) and own_line[left]:
-                left += 1
-            if left == len(own_line) and "span" not in attributes.lower():
-                own_line.append(cell)
-                continue
-            right = left + _span(attributes, "colspan")
-            for line in grid[top : top + _span(attributes, "rowspan")]:
-                line.extend([None] * (right - len(line)))
-                line[left:right] = [earlier or cell for earlier in line[left:right]]
-    return grid
+            if runs and runs[-1][1] > left:
+                for start, stop, _, _ in runs:
+                    left = stop if start <= left < stop else left
+            has_span = "span" in attributes.lower()
+            right = left + (_span(attributes, "colspan") if has_span else 1)
+            run = (left, right, " ".join("".join(pieces).split()), tag == "th")
+            _occupy(runs, run)
+            if has_span:
+                hanging.append((top + _span(attributes, "rowspan"), run))
+            left = right
+        yield runs
+
+
+def _occupy(runs: list[Run], run: Run) -> None:
+    """Add the parts of a run that no earlier one holds, keeping the row in order."""
+    if not runs or runs[-1][1] <= run[0]:
+        runs.append(run)
+        return
+    start, stop, *cell = run
+    gaps = zip([start, *(taken[1] for taken in runs)], [*(taken[0] for taken in runs), stop])
+    parts = [(max(low, start), min(high, stop), *cell) for low, high in gaps]
+    runs[:] = sorted([*runs, *(part for part in parts if part[0] < part[1])])
 
 
 def _span(attributes: str, wanted: str) -> int:
     for name, *values in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
             number = _POSITIVE_INTEGER.fullmatch("".join(values))
-            return int(number[1]) if number else 1
+            return int(Decimal(number[1])) if number else 1
     return 1

@@ -1,7 +1,7 @@
 """HTML tables, read from a table of pages.
 
-Spark's XPath functions need well-formed XML, so a Python helper finds each page's cells. Header
-matching, verdicts, missing values and everything after them run in the JVM.
+Spark's XPath functions need well-formed XML, so a Python helper finds each page's cells.
+Verdicts, missing values and everything after them run in the JVM.
 """
 
 from collections.abc import Sequence
@@ -10,76 +10,95 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tidemill.functions.base import named
-from tidemill.functions.rules import first_true, names_that_hold, null_if_missing
-from tidemill.operators.columns import select_columns, select_once
+from tidemill.functions.rules import first_true, null_if_missing
+from tidemill.operators.columns import select_columns, select_once, unwrap_struct
 from tidemill.sources import html_grid
-from tidemill.sources.html_grid import page_tables
+from tidemill.sources.html_grid import columns_under, page_tables
 from tidemill.sources.problems import OnError, handle_problems
 
 # The helper travels with the task, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(html_grid)
 
+# Spans are expanded in blocks of this many columns, so that no row holds a large array.
+_COLUMNS_PER_BLOCK = 1 << 16
 
-def _grids(html: Column) -> Column:
-    """A page's outermost tables, as arrays of rows of cells."""
-    cell = pa.struct([("text", pa.string()), ("is_header", pa.bool_())])
 
-    @F.arrow_udf("array<array<array<struct<text: string, is_header: boolean>>>>")
-    def read_grids(pages: pa.Array) -> pa.Array:
-        tables = (page_tables(page.as_py() or "") for page in pages)
-        return pa.array(tables, pa.list_(pa.list_(pa.list_(cell))), size=len(pages))
+def _runs(html: Column) -> Column:
+    """The cells of a page's outermost tables, each with the columns that it occupies in a row."""
+    places = {name: pa.int32() for name in ("table_idx", "row_idx", "first", "last")}
+    run = pa.struct({**places, "text": pa.string(), "is_header": pa.bool_()})
 
-    return read_grids(html)
+    def flat(page: str) -> list[tuple]:
+        runs = [
+            (table_idx, row_idx, start, stop - 1, text, is_header)
+            for table_idx, rows in enumerate(page_tables(page))
+            for row_idx, row in enumerate(rows)
+            for start, stop, text, is_header in row
+        ]
+        if any(last >= 2**31 for _, _, _, last, _, _ in runs):
+            raise ValueError(f"a table is too wide to list its cells, on the page {page[:200]!r}")
+        return runs
+
+    @F.arrow_udf(from_arrow_type(pa.list_(run)))
+    def read_runs(pages: pa.Array) -> pa.Array:
+        runs = (flat(page.as_py() or "") for page in pages)
+        return pa.array(runs, pa.list_(run), size=len(pages))
+
+    return read_runs(html)
 
 
 def table_cells(df: DataFrame, html_col: str) -> DataFrame:
     """Replace each page by one row per occupied position of each of its outermost tables.
 
     Adds `table_idx`, `row_idx` and `col_idx` from 0, `is_header` and `cell_text`. Spanning cells
-    are repeated, white space is collapsed, and missing markers are null.
+    are repeated, white space is collapsed, and missing markers are null. A table with more columns
+    than `col_idx`, an int, can number cannot be listed and stops the query.
     """
     origin = [name for name in df.columns if name != html_col]
-    cells = (
-        df.select(*origin, F.posexplode(_grids(named(html_col))).alias("table_idx", "grid"))
-        .select(*origin, "table_idx", F.posexplode("grid").alias("row_idx", "cells"))
-        .select(*origin, "table_idx", "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
-        .where(F.col("cell").isNotNull())
+    block_start = F.explode(F.sequence("first", "last", F.lit(_COLUMNS_PER_BLOCK)))
+    block = F.col("block")
+    block_end = block + F.least(F.col("last") - block, F.lit(_COLUMNS_PER_BLOCK - 1))
+    return select_columns(
+        df.select(*origin, F.inline(_runs(named(html_col)))).withColumn("block", block_start),
+        *origin,
+        "table_idx",
+        "row_idx",
+        col_idx=F.explode(F.sequence("block", block_end)),
+        is_header=F.col("is_header"),
+        cell_text=null_if_missing("text"),
     )
-    text = null_if_missing("cell.text")
-    return select_columns(cells, "*", "cell.is_header", cell_text=text).drop("cell")
 
 
 def find_table(df: DataFrame, html_col: str, headers: Sequence[str], table: int = 0) -> DataFrame:
     """Look for the `headers` in the first row of one table of each page.
 
-    Adds `n_tables`, the headers' `positions` (the leftmost of equal ones, -1 if absent), the sorted
-    `missing_headers`, the `body` (the later rows that have cells), and the `problem`: 'no_html',
-    'no_table', 'bad_header' or null.
+    Adds `n_tables`, the sorted `missing_headers`, the `body` (for each later row that has cells,
+    its texts under the headers), and the `problem`: 'no_html', 'no_table', 'bad_header' or null.
     """
-    html, rows = named(html_col), F.get("_tables", table)
-    header = F.coalesce(F.get(rows, 0)["text"], F.array())
-    found = select_once(
-        select_once(df, "*", _tables=_grids(html)),
-        "*",
-        n_tables=F.array_size("_tables"),
-        positions=F.array(*(F.array_position(header, text).cast("int") - 1 for text in headers)),
-        body=F.filter(rows, lambda cells, at: (at > 0) & (F.array_size(cells) > 0)),
-    )
-    lacking = {text: F.col("positions")[headers.index(text)] < 0 for text in sorted(headers)}
+    texts = pa.list_(pa.string())
+    finding = pa.struct({"n_tables": pa.int32(), "missing_headers": texts, "body": pa.list_(texts)})
+
+    @F.arrow_udf(from_arrow_type(finding))
+    def read_table(pages: pa.Array) -> pa.Array:
+        findings = (columns_under(page.as_py() or "", table, headers) for page in pages)
+        return pa.array(findings, finding, size=len(pages))
+
+    html = named(html_col)
     problems = [
         (html.isNull() | (html == ""), "no_html"),
         (F.col("n_tables") <= table, "no_table"),
-        (F.array_contains("positions", -1), "bad_header"),
+        (F.array_size("missing_headers") > 0, "bad_header"),
     ]
-    verdict = {"missing_headers": names_that_hold(lacking), "problem": first_true(problems)}
-    return found.withColumns(verdict).drop("_tables")
+    found = unwrap_struct(select_once(df, "*", _found=read_table(html)), "_found")
+    return found.withColumn("problem", first_true(problems))
 
 
 def text_under(cells: Column, header_index: int) -> Column:
     """The text that a row of `find_table`'s body has under one of the headers, or null."""
-    return null_if_missing(F.get(cells, F.col("positions")[header_index])["text"])
+    return null_if_missing(F.get(cells, header_index))
 
 
 def html_tables(
@@ -96,7 +115,7 @@ def html_tables(
     origin = [name for name in df.columns if name != html_col]
     usable_body = F.when(F.col("problem").isNull(), F.col("body"))
     rows = find_table(df, html_col, headers, table).select(
-        *origin, "problem", "positions", F.posexplode_outer(usable_body).alias("row_pos", "cells")
+        *origin, "problem", F.posexplode_outer(usable_body).alias("row_pos", "cells")
     )
     values = [text_under(F.col("cells"), at).alias(text) for at, text in enumerate(headers)]
     decoded = rows.select(*origin, "row_pos", *values, "problem")
