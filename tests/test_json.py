@@ -3,10 +3,14 @@
 import json
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql.types import VariantVal
 
 from tests.support import rows_of
-from tidemill.sources import infer_records, json_envelope, json_schema, open_envelope
+from tidemill.sources import infer_records, json_envelope, open_envelope
+from tidemill.sources.json_unlimited import to_variant
 
 
 def bodies(spark, texts):
@@ -79,7 +83,7 @@ def test_inference_keeps_every_value(spark, tmp_path):
     ]
     (tmp_path / "records.json").write_text("\n".join(map(json.dumps, records)))
     loaded, paths = infer_records(spark, str(tmp_path))
-    assert {".".join(path): (kind, n) for path, kind, n in rows_of(paths)} == {
+    assert {path: (kind, n) for path, kind, n in rows_of(paths)} == {
         "blank": ("string", 2),
         "hollow": ("struct", 1),
         "in": ("struct", 1),
@@ -91,12 +95,54 @@ def test_inference_keeps_every_value(spark, tmp_path):
     }
     assert rows_of(loaded.select("blank", "in.ok", "list", "mixed", "x")) == [
         ("", None, ["1", "a"], "text", float(2**70)),
-        ("5", True, None, '{"a": 1}', 1.0),
+        ("5", True, None, '{"a":1}', 1.0),
     ]
 
 
-def test_inference_refuses_data_used_as_member_names(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_schema, "MAX_SCHEMA_PATHS", 3)
-    (tmp_path / "records.json").write_text(json.dumps(dict.fromkeys("abcd", 1)))
-    with pytest.raises(ValueError, match="member paths"):
-        infer_records(spark, str(tmp_path))
+def test_inference_reports_and_keeps_any_number_of_members(spark, tmp_path):
+    wide = {f"m{number}": number for number in range(10_001)}
+    (tmp_path / "records.json").write_text(f'{json.dumps(wide)}\n{{"m77": 1}}')
+    loaded, paths = infer_records(spark, str(tmp_path), max_columns=2)
+    assert paths.count() == len(wide) and loaded.columns == ["m0", "m77", "_record"]
+    assert [json.loads(whole) for *_, whole in rows_of(loaded)] == [wide, {"m77": 1}]
+
+
+def test_schema_and_values_come_from_one_parse(spark, tmp_path):
+    users = ['{"n": "x", "n": 1, "huge": 1e400}', '{"a.b": 1, "a": {"b": "x"}, "huge": 4.0}']
+    lines = ['{"results": [{"user": %s}]}' % user for user in users]
+    (tmp_path / "responses.json").write_text("\n".join(lines))
+    loaded, paths = infer_records(spark, str(tmp_path), envelope=("results", "user"))
+    assert rows_of(paths) == [
+        *(("a", "struct", 1), ("a.b", "string", 1)),
+        *(("huge", "double", 2), ("n", "bigint", 1)),
+    ]
+    stored = loaded.select("huge", "n", "`a.b`", "a.b")
+    assert rows_of(stored) == [(4.0, None, 1, "x"), (float("inf"), 1, None, None)]
+
+
+def test_valid_bodies_beyond_the_limits_of_the_fast_parser_give_their_users(spark):
+    extras = [
+        '"x": "%s"' % ("a" * 20_000_001),
+        '"x": ' + "7" * 5000,
+        '"%s": 1' % ("a" * 50_001),
+        '"x": ' + '[{"]":' * 20_000 + "1" + "}]" * 20_000,
+    ]
+    valid = ['{"results": [{"user": {"n": 5, %s}}]}' % extra for extra in extras]
+    broken = [valid[1] + "]", valid[1].replace("5", "NaN"), valid[3].replace(":1}", ":1,}")]
+    table = bodies(spark, valid + broken)
+    users = json_envelope(table, "body", "n bigint, x string", member="user", on_error="keep")
+    assert rows_of(users.selectExpr("id", "record.n", "length(record.x)", "problem")) == [
+        (0, 5, 20_000_001, None),
+        *((at, 5, None, None) for at in (1, 2, 3)),
+        *((at, None, None, "not_json") for at in (4, 5, 6)),
+    ]
+
+
+@given(
+    st.recursive(
+        st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.floats(-9, 9) | st.text(),
+        lambda values: st.lists(values) | st.dictionaries(st.text(), values),
+    )
+)
+def test_the_second_reading_keeps_any_value(value):
+    assert VariantVal(**to_variant(json.dumps(value))).toPython() == value

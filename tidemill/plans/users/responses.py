@@ -116,32 +116,19 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def user_objects(responses: DataFrame) -> DataFrame:
-    """Each accepted user object as one line of JSON, in the `user` column.
-
-    The text is cut from the body, since printing a variant would turn 4.0 into the integer 4.
-    """
-    opened = require_non_null(open_envelope(responses.select("body"), "body"), ["elements"])
-    texts = F.from_json("body", "results array<string>")["results"].alias("text")
-    user_text = F.from_json("text", "user string")["user"]
-    return (
-        opened.select(F.inline(F.arrays_zip(F.col("elements").alias("element"), texts)))
-        .where(is_object(F.try_variant_get("element", "$.user", "variant")))
-        .select(F.regexp_replace(user_text, r"[\r\n]\s*", "").alias("user"))
-    )
-
-
 def store_with_inferred_schema(responses: DataFrame, output: str) -> DataFrame:
     """Keep all users with all their members, and return the schema inferred from them.
 
-    The objects are landed as JSON lines in `<output>/user_objects`, loaded from there without a
-    declared schema, and stored as Parquet in `<output>/users`.
+    The usable responses are landed as JSON lines in `<output>/user_responses`. The users are loaded
+    from there without a declared schema, and stored as Parquet in `<output>/users`.
     """
-    spark = responses.sparkSession
-    user_objects(responses).write.mode("overwrite").text(f"{output}/user_objects")
+    spark, landed = responses.sparkSession, f"{output}/user_responses"
+    usable = require_non_null(open_envelope(responses.select("body"), "body"), ["elements"])
+    # Valid JSON has line breaks only between its tokens.
+    usable.select(F.regexp_replace("body", r"[\r\n]\s*", "")).write.mode("overwrite").text(landed)
     # JSON member names that differ only in case are different members.
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        users, paths = infer_records(spark, f"{output}/user_objects")
+        users, paths = infer_records(spark, landed, envelope=("results", "user"))
         if users.columns:
             users.write.parquet(f"{output}/users", mode="overwrite")
-    return paths.withColumn("path", F.array_join("path", "."))
+    return paths

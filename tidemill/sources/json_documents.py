@@ -5,8 +5,11 @@ ill-typed member. Bodies are therefore parsed to Spark's variant type, which kee
 JSON type, and the declared schema is applied value by value.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -19,22 +22,46 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from tidemill.functions.base import ColumnOrName, as_column, named
+from tidemill.functions.base import named
 from tidemill.functions.rules import first_true
 from tidemill.operators.columns import select_columns, select_once
+from tidemill.sources import json_unlimited
+from tidemill.sources.json_unlimited import to_variant
 from tidemill.sources.problems import OnError, handle_problems
 
+# The helper travels with the task, so executors need no copy of this library.
+cloudpickle.register_pickle_by_value(json_unlimited)
 
-def parse_json(spark: SparkSession, text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless all of it is one valid JSON value.
+# No shorter text can exceed a limit of Spark's parser.
+_SMALLEST_PARSER_LIMIT = 1000
+
+
+def parse_json(df: DataFrame, text_col: str, into: str) -> DataFrame:
+    """Add each text as a variant, which is null unless all of it is one valid JSON value.
+
+    Spark's parser also rejects valid JSON with very long values or deep nesting, so the long texts
+    that it rejects, and only those, are read again in Python.
 
     Of members with equal names the last counts. Spark only has a session setting for that, so
     this switches on `spark.sql.variant.allowDuplicateKeys`.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    @F.arrow_udf("variant")
+    def read_again(texts: pa.Array) -> pa.Array:
+        variants = [raw and to_variant(raw.decode(errors="replace")) for raw in texts.to_pylist()]
+        return pa.array(variants, to_arrow_type(VariantType()))
+
+    text, first = named(text_col), F.col("_first_reading")
+    rejected = F.when(first.isNull() & (F.octet_length(text) >= _SMALLEST_PARSER_LIMIT), text)
+    parsed = select_once(df, "*", _first_reading=_parse_whole(text))
+    document = F.coalesce(first, read_again(rejected.cast("binary")))
+    return select_once(parsed, *map(named, df.columns), **{into: document})
+
+
+def _parse_whole(text: Column) -> Column:
     # Spark ignores whatever follows the first value. So the text is put in an array and followed
     # by its own hash, which comes out as the second element only if the text is exactly one value.
-    text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
@@ -50,15 +77,16 @@ def open_envelope(df: DataFrame, body_col: str, key: str = "results") -> DataFra
     The problem is 'no_body', 'not_json', or 'no_<key>' if the body is no object with that array.
     """
     body = named(body_col)
-    parsed = select_once(df, "*", _document=parse_json(df.sparkSession, body))
+    is_absent = body.isNull() | (body == "")
+    parsed = parse_json(df.withColumn("_is_absent", is_absent), body_col, "_document")
     envelope = StructType([StructField(key, ArrayType(VariantType()))])
     opened = select_once(parsed, "*", elements=F.col("_document").try_cast(envelope)[key])
     problems = [
-        (body.isNull() | (body == ""), "no_body"),
+        (F.col("_is_absent"), "no_body"),
         (F.col("_document").isNull(), "not_json"),
         (F.col("elements").isNull(), f"no_{key}"),
     ]
-    return opened.withColumn("problem", first_true(problems)).drop("_document")
+    return opened.withColumn("problem", first_true(problems)).drop("_is_absent", "_document")
 
 
 def is_object(value: Column) -> Column:

@@ -1,19 +1,24 @@
 """Discovering the members and types of JSON records that come without a schema."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tidemill.functions.rules import first_match, first_true
+from tidemill.functions.text import fingerprint
 from tidemill.operators.columns import select_once
-from tidemill.sources.json_documents import is_object, parse_json
+from tidemill.sources.json_documents import is_object, json_envelope, parse_json
 from tidemill.storage.scratch import cut_lineage
 
-# More member paths than this mean that data is being used as member names, which no table suits.
-MAX_SCHEMA_PATHS = 10_000
+# Holds each whole record as JSON, in a table that has no column for some of their members.
+WHOLE_RECORD = "_record"
+
+# An object nested deeper than this is stored as its JSON text.
+_MAX_STRUCT_DEPTH = 20
 
 # Kinds of JSON value, by the start of the type that Spark reports for a variant.
 _KINDS = (
@@ -36,7 +41,7 @@ def members_by_shape(df: DataFrame, record_col: str, **aggregates) -> DataFrame:
     """
     spark = df.sparkSession
     carried = ["shape", "n_records", *aggregates]
-    level = df.groupBy(F.schema_of_variant(record_col).alias("shape")).agg(
+    level = df.groupBy(fingerprint(F.schema_of_variant(record_col)).alias("shape")).agg(
         F.count("*").alias("n_records"),
         *(value.alias(name) for name, value in aggregates.items()),
         F.array().cast("array<string>").alias("path"),
@@ -55,38 +60,72 @@ def members_by_shape(df: DataFrame, record_col: str, **aggregates) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).drop("example")
 
 
-def infer_paths(df: DataFrame, record_col: str) -> DataFrame:
-    """One schema for all variant records, as rows of `path`, `data_type` and `n_filled`.
+def infer_records(
+    spark: SparkSession,
+    path: str,
+    envelope: tuple[str, str] | None = None,
+    max_columns: int = 2_000,
+) -> tuple[DataFrame, DataFrame]:
+    """Load JSON-lines files with a schema inferred from all records; also report its paths.
+
+    Each line is a record or, given the `envelope` (key, member), holds records as `json_envelope`
+    finds them. The report has each `path`, with names joined by '.', its `data_type` and
+    `n_filled`, however many there are. Schema and values come from one and the same parse.
+
+    Spark's own inference takes empty text for null and then rejects the record that holds it, and
+    it forgets empty objects. This one loses no member. Where data serves as member names, the
+    `max_columns` most filled paths get columns, and `_record` holds each whole record as JSON.
+    """
+    lines = spark.read.text(path)
+    if envelope:
+        parsed = json_envelope(lines, "value", "variant", *envelope, on_error="skip")
+    else:
+        parsed = parse_json(lines, "value", "record").where(is_object(F.col("record")))
+    members = members_by_shape(parsed, "record")
+
+    commonest_first = [F.desc("n_filled"), F.array_size("path"), "path"]
+    by_names = _infer_paths(members, lambda names: names)
+    paths = by_names.orderBy(commonest_first).take(max_columns + 1)
+    schema = _schema_of(paths[:max_columns])
+    typed = select_once(parsed, "record", typed=F.col("record").cast(schema))
+    whole = [F.to_json("record").alias(WHOLE_RECORD)] * (len(paths) > max_columns)
+    report = _infer_paths(members, lambda names: F.array_join(names, "."))
+    return typed.select("typed.*", *whole), report
+
+
+def _infer_paths(members: DataFrame, path_of: Callable[[Column], Column]) -> DataFrame:
+    """One schema for the rows of `members_by_shape`, as `path`, `data_type` and `n_filled`.
 
     Integers and fractions together are 'double'. Any other mix of kinds, or nothing but nulls, is
-    'string', and only a path that is always an object has rows for its members.
+    'string', and only a path that is always an object has rows for its members. Members whose
+    names `path_of` turns into the same path count as one.
     """
     kind = F.nullif("kind", F.lit("null"))
-    kinds = F.sort_array(F.collect_set(kind))
+    kinds = F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds"))))
     merged = [(F.size(kinds) == 1, kinds[0]), (kinds == F.lit(["bigint", "double"]), "double")]
-    paths = (
-        members_by_shape(df, record_col)
-        .groupBy("path")
-        .agg(
-            first_true(merged, otherwise="string").alias("data_type"),
-            F.sum(F.when(kind.isNull(), 0).otherwise(F.col("n_records"))).alias("n_filled"),
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(path_of(F.col("path")).alias("path"), "shape", "n_records")
+            .agg(F.collect_set(kind).alias("kinds"))
+            .groupBy("path")
+            .agg(
+                first_true(merged, otherwise="string").alias("data_type"),
+                F.sum((F.size("kinds") > 0).cast("int") * F.col("n_records")).alias("n_filled"),
+            )
         )
-    )
-    leaves = paths.where(F.col("data_type") != "struct").select(F.col("path").alias("ancestor"))
-    ancestors = F.transform("path", lambda _, depth: F.slice("path", 1, depth))
-    below_leaves = paths.select("path", F.explode(ancestors).alias("ancestor")).join(
-        leaves, "ancestor", "semi"
-    )
-    return paths.join(below_leaves, "path", "anti")
+
+    leaves = summarize(members).where("data_type <> 'struct'").selectExpr("path AS ancestor")
+    parents = F.slice("path", 1, F.array_size("path") - 1)
+    ancestors = F.transform(parents, lambda _, at: path_of(F.slice("path", 1, at + 1)))
+    lineage = members.select("path").distinct().withColumn("ancestor", F.explode(ancestors))
+    return summarize(members.join(lineage.join(leaves, "ancestor", "semi"), "path", "anti"))
 
 
-def schema_from_paths(paths: DataFrame) -> StructType:
-    """The Spark schema for the rows of `infer_paths`. Array elements are kept as text."""
-    rows = paths.orderBy("path").take(MAX_SCHEMA_PATHS + 1)
-    if len(rows) > MAX_SCHEMA_PATHS:
-        raise ValueError(f"the records have over {MAX_SCHEMA_PATHS} member paths")
+def _schema_of(paths: list) -> StructType:
+    """The Spark schema for rows of `_infer_paths`. Array elements are kept as text."""
     members = defaultdict(list)
-    for row in rows:
+    for row in sorted(paths):
         members[tuple(row.path[:-1])].append(row)
 
     def struct_at(path: tuple[str, ...]) -> StructType:
@@ -95,18 +134,8 @@ def schema_from_paths(paths: DataFrame) -> StructType:
     def type_of(row) -> DataType:
         if row.data_type == "struct":
             # Parquet cannot store a struct without members.
-            return struct_at(tuple(row.path)) if members[tuple(row.path)] else StringType()
+            has_columns = members[tuple(row.path)] and len(row.path) <= _MAX_STRUCT_DEPTH
+            return struct_at(tuple(row.path)) if has_columns else StringType()
         return DataType.fromDDL("array<string>" if row.data_type == "array" else row.data_type)
 
     return struct_at(())
-
-
-def infer_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Load JSON-lines files with a schema inferred from all records; also return its paths.
-
-    Spark's own inference takes empty text for null and then rejects the record that holds it, and
-    it forgets empty objects. This one keeps every member and loses no value.
-    """
-    parsed = select_once(spark.read.text(path), record=parse_json(spark, "value"))
-    paths = cut_lineage(infer_paths(parsed.where(is_object(F.col("record"))), "record"))
-    return spark.read.schema(schema_from_paths(paths)).json(path, mode="FAILFAST"), paths
