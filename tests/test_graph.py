@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql
+from tidemill.operators import tiled_join
 from tidemill.operators.graph import connected_components, fewest_hops, follow_chains, page_rank
 from tidemill.operators.similarity import near_pairs
 from tidemill.plans.orders import queries, queries_sql
@@ -121,3 +122,29 @@ def test_long_shared_phrases_do_not_multiply_the_work(spark):
     wrapped = middles.selectExpr("g", "concat(repeat('x', 500), a, repeat('y', 500)) AS a")
     expected = middles.join(middles.toDF("g", "b"), "g").where("a < b AND levenshtein(a, b) <= 2")
     assert near_pairs(wrapped, "g", "a", 2).count() == expected.count() > 0
+
+
+def test_very_long_names_that_are_all_near_each_other_are_measured_quickly(spark):
+    name = "".join(random.Random(0).choices("abcdefgh", k=6000))
+    names = [(0, f"{name[:at]}é{name[at + 1 :]}") for at in range(0, 6000, 40)]
+    pairs = near_pairs(spark.createDataFrame(names, "g int, a string"), "g", "a", 2)
+    assert pairs.where("distance = 2").count() == 150 * 149 // 2
+
+
+def test_long_texts_get_the_distance_that_spark_gives(spark):
+    rng, texts = random.Random(1), set()
+    for _ in range(60):
+        text = "ab" * 127 + "😀"
+        for at in (rng.randrange(256) for _ in range(rng.randrange(3))):
+            text = text[:at] + rng.choice(["", "a", "bb"]) + text[at + rng.randrange(2) :]
+        texts.add((0, text))
+    table = spark.createDataFrame(sorted(texts), "g int, a string")
+    measured = table.join(table.toDF("g", "b"), "g").withColumn("distance", F.levenshtein("a", "b"))
+    assert_same_rows(near_pairs(table, "g", "a", 2), measured.where("a < b AND distance <= 2"))
+
+
+def test_no_task_of_a_tiled_join_pairs_a_whole_key(spark, tiny_tasks):
+    left, right = (spark.range(60).selectExpr("id DIV 100 key", f"id {side}") for side in "ab")
+    pairs = tiled_join(left.hint("merge"), right, ["key"], F.lit(4), ("a", "b"))
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 3600 and max(per_task) < 2400

@@ -23,13 +23,14 @@ from tidemill.operators.columns import (
     unwrap_struct,
 )
 from tidemill.operators.filters import drop_where_equal, exclude_values, require_non_null
-from tidemill.operators.joins import lookup_join, null_safe_join
+from tidemill.operators.joins import lookup_join, null_safe_join, tiled_join
 from tidemill.operators.ordering import (
     sort_order,
     sort_rows,
     stripe_rows,
     with_previous,
     with_row_index,
+    with_running_maximum,
     with_running_total,
 )
 from tidemill.operators.skew import KeySkew, measure_skew, thin_out_copies
@@ -62,9 +63,11 @@ __all__ = [
     "stripe_rows",
     "sum_or_zero",
     "thin_out_copies",
+    "tiled_join",
     "top_per_group",
     "unwrap_struct",
     "with_previous",
     "with_row_index",
+    "with_running_maximum",
     "with_running_total",
 ]

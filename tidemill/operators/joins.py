@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.skew import KeySkew
@@ -28,7 +28,30 @@ def lookup_join(
     """
     if not skew.hot_hashes:
         return facts.join(lookup, list(skew.keys), how)
-    n_salts = F.when(skew.is_hot, skew.fan_out).otherwise(1)
+    n_salts = skew.n_parts
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*skew.keys, "_salt"], how).drop("_salt")
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    n_parts: Column,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """An inner join for keys that may be hot on both sides.
+
+    Each side of a key is dealt into `n_parts`, which must be the same for all its rows, by the hash
+    of that side's column in `spread_by`. Every left part meets every right part under a join key of
+    its own, so no task gets more than two parts at a time.
+    """
+
+    def tiles(side: DataFrame, column: str, own: str, other: str) -> DataFrame:
+        dealt = side.withColumn(own, F.pmod(F.hash(column), n_parts))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+
+    by_row = tiles(left, spread_by[0], "_row", "_column")
+    by_column = tiles(right, spread_by[1], "_column", "_row")
+    return by_row.join(by_column, [*keys, "_row", "_column"]).drop("_row", "_column")

@@ -75,6 +75,25 @@ def with_running_total(
     )
 
 
+def with_running_maximum(
+    df: DataFrame, skew: KeySkew, order_by: Sequence[ColumnOrName], value: Column, name: str
+) -> DataFrame:
+    """Add the greatest non-null `value` of each key's rows up to and including the row."""
+
+    def greatest(amount: Column, window: WindowSpec, last_row: int) -> Column:
+        return F.max(amount).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+
+    return _scan_groups(
+        df,
+        skew,
+        order_by,
+        name,
+        within=lambda rows: greatest(value, rows, Window.currentRow),
+        carried=lambda ranges: greatest(F.max(value), ranges, -1),
+        combine=F.greatest,
+    )
+
+
 def with_previous(
     df: DataFrame, skew: KeySkew, order_by: Sequence[ColumnOrName], value: ColumnOrName, name: str
 ) -> DataFrame:

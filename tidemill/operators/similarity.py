@@ -6,20 +6,25 @@ segments, and seeks shorter or equally long partners under the substrings where
 
 Stock phrases such as "National Bank" would file most texts together. A crowded bucket is therefore
 not paired. Its shared segment is cut out, which keeps every true pair within k edits, and the
-filter is applied again to what is left, until all buckets are small.
+filter is applied again to what is left, until all buckets are small or have nothing left to cut.
+The last kind is paired in tiles of bounded size, spread over tasks.
 """
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.columns import constant_rows, select_columns, select_once
-from tidemill.operators.joins import lookup_join
+from tidemill.operators.joins import lookup_join, tiled_join
 from tidemill.operators.skew import KeySkew, measure_skew
 from tidemill.session import shuffle_partitions
 from tidemill.storage.scratch import cut_lineage, stage
 
+_LONG_TEXT_BYTES = 256
+
 
 def near_pairs(
     df: DataFrame, group: str, text: str, max_edits: int, bucket_size: int = 128
@@ -39,14 +44,14 @@ def near_pairs(
         split = _by_segment(crowded, max_edits)
         skew = measure_skew(split, ["bucket"], n_crowded * growth)
         entries = stage(lookup_join(split, _bucket_sizes(split), skew, "text", "inner"), "buckets")
-        # With fewer characters left than segments, a bucket's texts are all near each other anyway.
+        # With fewer characters left than segments, a bucket cannot be split further, only tiled.
         is_crowded = (F.col("size") > bucket_size) & (F.col("width") > max_edits)
-        candidates.append(_pair_up(entries.where(~is_crowded), max_edits))
+        candidates.append(_pair_up(entries.where(~is_crowded), max_edits, bucket_size))
         if not (n_crowded := entries.where(is_crowded).count()):
             break
         crowded = cut_lineage(_without_common_ends(entries.where(is_crowded), skew))
     pairs = reduce(DataFrame.union, candidates).distinct().withColumnRenamed("group", group)
-    measured = select_once(pairs, "*", distance=F.levenshtein("text_a", "text_b", max_edits))
+    measured = select_once(pairs, "*", distance=_distance("text_a", "text_b", max_edits))
     return measured.where(F.col("distance") > 0)
 
 
@@ -129,15 +134,52 @@ def _bucket_sizes(entries: DataFrame) -> DataFrame:
     return sizes.where("promising").drop("promising")
 
 
-def _pair_up(entries: DataFrame, max_edits: int) -> DataFrame:
+def _pair_up(entries: DataFrame, max_edits: int, tile_size: int) -> DataFrame:
     """The pairs of each bucket whose short rests are near, which is far cheaper to find out."""
-    entry = F.struct("text", "rest")
-    filed = entries.where("filed").select("bucket", "group", entry.alias("a"))
-    seeking = entries.where("NOT filed").select("bucket", "group", entry.alias("b"))
-    near = F.levenshtein("a.rest", "b.rest", max_edits) >= 0
+    entry, bucket = F.struct("text", "rest"), ["bucket", "group", "size"]
+    filed = entries.where("filed").select(*bucket, entry.alias("a"))
+    seeking = entries.where("NOT filed").select(*bucket, entry.alias("b"))
+    n_parts = F.ceil(F.col("size") / tile_size)
+    met = tiled_join(filed, seeking, bucket, n_parts, ("a.text", "b.text"))
+    near = _is_long("a.rest") | (F.levenshtein("a.rest", "b.rest", max_edits) >= 0)
     return select_columns(
-        filed.join(seeking, ["bucket", "group"]).where((F.col("a.text") != F.col("b.text")) & near),
+        met.where((F.col("a.text") != F.col("b.text")) & near),
         "group",
         text_a=F.least("a.text", "b.text"),
         text_b=F.greatest("a.text", "b.text"),
     )
+
+
+def _is_long(text: str) -> Column:
+    return F.octet_length(text) > _LONG_TEXT_BYTES
+
+
+def _distance(a: str, b: str, max_edits: int) -> Column:
+    """The edit distance, or -1 if it exceeds `max_edits`.
+
+    Spark's function takes time in the square of the length even then. Long texts are instead
+    followed along the few diagonals that so few edits can reach (Ukkonen, 1985).
+    """
+
+    def by_diagonals(left: str, right: str) -> int:
+        down, across = (np.frombuffer(one.encode("utf-32-le"), np.uint32) for one in (left, right))
+        reach = {0: -1}
+        for n_edits in range(max_edits + 1):
+            earlier, reach = reach, {}
+            for diagonal in range(max(-n_edits, -len(down)), min(n_edits, len(across)) + 1):
+                steps = ((diagonal, 1), (diagonal + 1, 1), (diagonal - 1, 0))
+                end = min(len(down), len(across) - diagonal)
+                row = min(end, max(earlier[at] + step for at, step in steps if at in earlier))
+                differs = down[row:end] != across[row + diagonal : end + diagonal]
+                reach[diagonal] = row + int(np.append(differs, True).argmax())
+            if reach.get(len(across) - len(down)) == len(down):
+                return n_edits
+        return -1
+
+    @F.arrow_udf("int")
+    def measure(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = zip(lefts.to_pylist(), rights.to_pylist())
+        return pa.array([left and by_diagonals(left, right) for left, right in pairs], pa.int32())
+
+    only_long = (F.when(_is_long(a), F.col(text)) for text in (a, b))
+    return F.coalesce(measure(*only_long), F.levenshtein(a, b, max_edits))

@@ -35,6 +35,11 @@ class KeySkew:
         """Whether a row's key is one of the hot ones."""
         return F.xxhash64(*self.keys).isin(*self.hot_hashes)
 
+    @property
+    def n_parts(self) -> Column:
+        """The number of parts into which the rows of a row's key are to be split."""
+        return F.when(self.is_hot, self.fan_out).otherwise(1)
+
 
 def measure_skew(df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> KeySkew:
     """Estimate which keys exceed `spark.tidemill.rowsPerTask`, in one scan of the key columns.
