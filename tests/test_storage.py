@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import data_files, rows_of
@@ -12,6 +13,7 @@ from tidemill.session import session_settings
 from tidemill.storage.filesystem import Folder
 from tidemill.storage.keyed import KeyedTable
 from tidemill.storage.scratch import cut_lineage, scratch_folder, shared_folder, stage
+from tidemill.storage.switched import SwitchedOutput
 from tidemill.storage.versioned import VersionedTable
 
 SCHEMA = "user string, time int, state string"
@@ -69,13 +71,13 @@ def newest(rows):
 
 def merge(table: VersionedTable, change: str, *rows: tuple) -> None:
     batch = table.spark.createDataFrame(rows, SCHEMA)
-    table.merge(change, batch, "user", newest)
+    table.merge([change], batch, "user", newest)
 
 
 def test_a_merge_rewrites_only_the_folders_it_touches(table):
     merge(table, "first", ("ann", 1, "a b/%+é"), ("bob", 1, "quiet"))
     emptied, quiet = table.folders()
-    merge(table, "second", ("ann", 2, None))
+    merge(table, "second", ("ann", 2, None), ("bob", 0, "outdated"))
     merge(table, "second", ("ann", 3, "replayed"))
     assert rows_of(table.read()) == [("ann", 2, None), ("bob", 1, "quiet")]
     assert quiet in table.folders()
@@ -99,7 +101,7 @@ def test_a_stopped_change_leaves_the_table_as_it_was(spark, table, stop_before_r
     assert rows_of(table.read()) == [("u0", 2, "y"), ("u1", 1, "x")]
 
 
-def test_small_batches_wait_but_are_seen_at_once(spark, output, stop_before_record):
+def test_a_batch_writes_only_its_own_rows_but_is_seen_at_once(spark, output, stop_before_record):
     table, expected = KeyedTable(spark, output, SCHEMA, "user", ["state"], newest), {}
 
     def apply(change: str, users: str, time: int) -> None:
@@ -112,11 +114,40 @@ def test_small_batches_wait_but_are_seen_at_once(spark, output, stop_before_reco
     stored = data_files(f"{output}/settled")
     apply("newer", "a", 6)
     apply("late", "a", 1)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(output)) == 12 + 2
     with stop_before_record():
         apply("enough", "bz", 7)
     assert rows_of(table.read()) == sorted(expected.values())
     assert table.settled.changes() == ["all"] and all(file.exists() for file in stored)
 
     apply("enough", "bz", 7)
+    wanted = spark.createDataFrame([("a",), ("c",)], "user string")
+    assert rows_of(table.look_up(wanted)) == [expected["a"], expected["c"]]
+    with stop_before_record():
+        table.compact()
+    assert rows_of(table.read()) == sorted(expected.values())
+    table.compact()
     assert rows_of(table.settled.read()) == sorted(expected.values())
     assert table.changes() == {"all", "newer", "late", "enough"}
+
+
+def test_compaction_waits_until_enough_is_pending(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, "user", ["state"], newest)
+    for time, (n_users, n_settled) in enumerate([(5000, 1), (10, 1), (2500, 3)]):
+        users = spark.range(n_users).selectExpr("md5(string(id)) user", f"{time} time", "'x' state")
+        table.merge(f"batch {time}", users)
+        table.compact_if_due()
+        assert len(table.settled.changes()) == n_settled
+
+
+def test_a_switched_output_always_shows_a_whole_version(spark, output, stop_before_record):
+    published = SwitchedOutput(spark, output)
+
+    def publish(n_rows: int) -> None:
+        published.replace(spark.range(n_rows).write.mode("overwrite").parquet)
+
+    for version in range(1, 6):
+        with stop_before_record():
+            publish(99)
+        assert spark.read.schema("id bigint").parquet(published.current()).count() == version - 1
+        publish(version)

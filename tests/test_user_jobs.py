@@ -7,13 +7,25 @@ import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, data_files, landing_table, raw_rows, rows_of
+from tests.support import (
+    UNFIT_FOR_FOLDERS,
+    assert_same_rows,
+    at,
+    data_files,
+    landing_table,
+    raw_rows,
+    rows_of,
+    write_tables,
+)
 from tidemill.plans.users import checks, maintenance, publish, queries, responses
+from tidemill.plans.users.retention import RetainedSightings
 from tidemill.sinks import read_csv
 from tidemill.sources import UnusableInputError, load_table
+from tidemill.streaming.queries import stream_user_export
 
 
 def response(payload_id: int, *users: dict | None) -> dict:
@@ -96,7 +108,7 @@ def test_one_gender_is_read_without_opening_other_files(spark, output):
     publish.publish_user_export(table, output)
     for file in data_files(f"{output}/user_export/gender=male"):
         file.write_text("corrupted on purpose, so that opening it would fail")
-    cities = publish.cities_of_gender(publish.read_export(spark, output), "female")
+    cities = publish.city_totals(publish.read_export(spark, output, gender="female"))
     assert rows_of(cities) == [("a", "x", 1, None, None)]
 
 
@@ -151,3 +163,53 @@ def test_rolling_reach_is_close_to_a_recount(spark, data_dir):
         names = [name for s, d, name in seen if s == state and day - timedelta(27) <= d <= day]
         assert n_sightings == len(names)
         assert estimate == pytest.approx(len(set(names)), rel=0.05, abs=3)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.user_export,
+        queries.user_export_upsert,
+        queries.user_export_compaction,
+        queries.user_export_erasure,
+        stream_user_export,
+    ],
+)
+def test_every_gender_and_state_survives_each_export(spark, tmp_path, query):
+    users = [user(text, text) | {"username": text} for text in UNFIT_FOR_FOLDERS]
+    records = [own | {"record_id": n, "fetched_at": at(2020, 6, 1)} for n, own in enumerate(users)]
+    landed = {"user_payloads": [response(1, *users)], "user_records": records}
+    tables = write_tables(tmp_path, landed)
+    stored = query(spark, tables).select("gender", "state")
+    assert_same_rows(stored, [(text, text) for text in UNFIT_FOR_FOLDERS])
+
+
+def test_records_that_are_loaded_again_under_a_new_date_change_no_count(spark, odd_dir, output):
+    counts = maintenance.ProviderCounts(spark, output)
+    records = load_table(spark, odd_dir, "user_records")
+    counts.load(date(2021, 1, 1), records)
+    before = rows_of(counts.latest())
+    counts.load(date(2021, 1, 2), records.where("record_id % 2 = 0"))
+    assert before and rows_of(counts.latest()) == before
+
+
+def test_an_erasure_leaves_no_copy_even_if_stopped(spark, output, stop_before_record, monkeypatch):
+    seen = [("moved", "a", 1), ("moved", "b", 4), ("lapsed", "a", 1), ("lapsed", "c", 3)]
+    seen += [(None, "a", 1), (None, "a", 5), ("", "a", 2)]
+    records = [
+        user("male", state) | {"record_id": n, "username": name, "fetched_at": at(2020, month, 1)}
+        for n, (name, state, month) in enumerate(seen)
+    ]
+    export, cutoff = RetainedSightings(spark, output), at(2020, 4, 1)
+    export.store(landing_table(spark, "user_records", records))
+    with stop_before_record():
+        export.erase_lapsed(cutoff)
+    assert export.read().count() == len(records)
+    with monkeypatch.context() as stop_after_switch:
+        stop_after_switch.setattr(RetainedSightings, "_empty_old_copies", lambda _: None)
+        export.erase_lapsed(cutoff)
+
+    export.erase_lapsed(cutoff)
+    on_disk = [n for file in data_files(output) for n in pq.ParquetFile(file).read()["record_id"]]
+    assert sorted(n.as_py() for n in on_disk) == [0, 1, 5]
+    assert rows_of(export.read().select("record_id")) == [(0,), (1,), (5,)]

@@ -20,7 +20,7 @@ class BookingStore:
     """The current order of each booking, in `<output>/bookings`.
 
     Folders are by the month in which a booking was first received. Amendments die down with time,
-    so a merge leaves the old months alone.
+    so compaction leaves the old months alone.
     """
 
     _SCHEMA = """

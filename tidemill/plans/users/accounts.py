@@ -24,7 +24,7 @@ from tidemill.operators import (
 )
 from tidemill.operators.graph import connected_components
 from tidemill.plans.users.responses import USER_PATHS
-from tidemill.storage.scratch import cut_lineage
+from tidemill.storage.scratch import cut_lineage, stage
 
 RECENCY = ("fetched_at", "record_id")
 
@@ -124,7 +124,7 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     number = F.regexp_replace(null_unless_match("phone", "[1-9]"), "[^0-9]+", "")
     # Only a mailbox has an '@', so both kinds of contact can share a column.
     contact = F.explode(F.array(mailbox, number)).alias("contact")
-    contacts = seen.select("record_id", "username", contact).dropna()
+    contacts = stage(seen.select("record_id", "username", contact).dropna(), "contacts")
 
     # Linking a contact's accounts to the first of them connects them without listing their pairs.
     shared = (

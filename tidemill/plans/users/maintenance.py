@@ -11,20 +11,30 @@ from tidemill.plans.users.accounts import RECENCY, current_accounts, sightings
 from tidemill.plans.users.publish import EXPORT_PARTITIONS, FLAT_USER_SCHEMA
 from tidemill.sinks import write_csv
 from tidemill.storage.keyed import KeyedTable
-from tidemill.storage.scratch import cut_lineage
+from tidemill.storage.scratch import cut_lineage, stage
 from tidemill.storage.versioned import VersionedTable
 
+_EXPORT_SCHEMA = f"{FLAT_USER_SCHEMA}, record_id bigint, fetched_at timestamp"
 
-def export_table(spark: SparkSession, output: str) -> VersionedTable:
-    """A user export in `<output>/stored_users` to merge into, append to or compact."""
-    schema = f"{FLAT_USER_SCHEMA}, record_id bigint, fetched_at timestamp"
+
+def appended_export(spark: SparkSession, output: str) -> VersionedTable:
+    """An export of all sightings in `<output>/appended_users`, to append to and compact."""
+    return VersionedTable(spark, f"{output}/appended_users", _EXPORT_SCHEMA, EXPORT_PARTITIONS)
+
+
+def current_export(spark: SparkSession, output: str) -> KeyedTable:
+    """An export of each account's current record in `<output>/stored_users`, to merge into."""
     path = f"{output}/stored_users"
-    return VersionedTable(spark, path, schema, EXPORT_PARTITIONS, one_file=True)
+    return KeyedTable(spark, path, _EXPORT_SCHEMA, "username", EXPORT_PARTITIONS, current_accounts)
 
 
-def merge_sightings(export: VersionedTable, batch: str, records: DataFrame) -> None:
-    """Keep each account's current record, moving it if its gender or state has changed."""
-    export.merge(batch, sightings(records), "username", current_accounts)
+def merge_sightings(export: KeyedTable, batch: str, records: DataFrame) -> None:
+    """Keep each account's current record, moving it if its gender or state has changed.
+
+    Readers find a moved account only in its new place at once. Its old row leaves the files in
+    force with the next compaction.
+    """
+    export.merge(batch, sightings(records))
 
 
 def folder_summary(export: VersionedTable) -> DataFrame:
@@ -84,12 +94,11 @@ class ProviderCounts:
             seen_month=utc_month("fetched_at"),
         )
         recency, group = F.struct(*RECENCY), F.struct(*self._GROUP)
-        known = select_columns(self.accounts.read(), "username", old_recency=recency, old=group)
-        updates = cut_lineage(
-            current_accounts(arrivals)
-            .join(known, "username", "left")
-            .where(F.col("old_recency").isNull() | (recency > F.col("old_recency")))
-        )
+        seen = stage(current_accounts(arrivals), "seen-accounts")
+        stored = self.accounts.look_up(seen)
+        known = select_columns(stored, "username", old_recency=recency, old=group)
+        is_newer = F.col("old_recency").isNull() | (recency > F.col("old_recency"))
+        updates = cut_lineage(seen.join(known, "username", "left").where(is_newer))
         # The counts go first, since they are worked out against the accounts before this load.
         snapshot = self._counts_after(updates).withColumn("load_date", F.lit(load_date))
         self.history.append(name, snapshot)

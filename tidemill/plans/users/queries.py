@@ -1,5 +1,7 @@
 """The user jobs, run on a folder of landing tables. Their outputs go to scratch folders."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from tidemill.operators import null_safe_join, select_columns, select_nested
 from tidemill.plans.batches import batch_number, by_quarter
 from tidemill.plans.stamp import REPEATABLE_LOAD_INSTANT
 from tidemill.plans.users import accounts, checks, maintenance, publish, reach, responses
+from tidemill.plans.users.retention import RetainedSightings
 from tidemill.sinks import read_parquet, write_partitioned_parquet
 from tidemill.sources import load_table
 from tidemill.storage.scratch import scratch_folder, stage
 
+RETENTION_CUTOFF = datetime(2020, 4, 1, tzinfo=UTC)
+
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "user_payloads")
@@ -67,39 +72,52 @@ def user_export_partition_read(spark: SparkSession, data_dir: str) -> DataFrame:
     users = select_nested(_records(spark, data_dir), responses.USER_PATHS)
     path = f"{scratch_folder(spark, 'partition-read')}/{publish.EXPORT_FOLDER}"
     write_partitioned_parquet(users, path, publish.EXPORT_PARTITIONS)
-    return publish.cities_of_gender(read_parquet(spark, path, users.schema), "female")
+    only = {"gender": "female"}
+    chosen = read_parquet(spark, path, users.schema, publish.EXPORT_PARTITIONS, only)
+    return publish.city_totals(chosen)
 
 
 def user_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of current users after merging all sightings in three batches."""
     records, n_batches = _records(spark, data_dir), 3
-    export = maintenance.export_table(spark, scratch_folder(spark, "user-upsert"))
+    export = maintenance.current_export(spark, scratch_folder(spark, "user-upsert"))
     batch = batch_number(records, F.col("record_id"), n_batches)
     for number in range(n_batches):
         maintenance.merge_sightings(export, f"batch {number}", records.where(batch == number))
+    export.compact()
     return export.read()
 
 
 def user_export_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder of an export that was appended to every quarter and then compacted."""
-    export = maintenance.export_table(spark, scratch_folder(spark, "user-compaction"))
+    export = maintenance.appended_export(spark, scratch_folder(spark, "user-compaction"))
     for quarter, records in by_quarter(_records(spark, data_dir), "fetched_at"):
         export.append(quarter.isoformat(), accounts.flatten_records(records))
     folder = publish.EXPORT_PARTITIONS
     before = maintenance.folder_summary(export).selectExpr(*folder, "n_files AS files_before")
-    export.compact()
+    export.compact(one_file=True)
     after = maintenance.folder_summary(export).withColumnRenamed("n_files", "files_after")
     compared = null_safe_join(after, before, folder)
     return compared.select(*folder, "n_rows", "n_usernames", "files_before", "files_after")
 
 
+def user_export_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sightings after the accounts not seen since the retention cutoff were erased."""
+    export = RetainedSightings(spark, scratch_folder(spark, "user-erasure"))
+    export.store(_records(spark, data_dir))
+    export.erase_lapsed(RETENTION_CUTOFF)
+    return export.read()
+
+
 def provider_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts per gender and provider after each quarterly load, and their net change."""
     counts = maintenance.ProviderCounts(spark, scratch_folder(spark, "incremental-counts"))
     loads = by_quarter(accounts.with_account(_records(spark, data_dir)), "fetched_at")
-    # The first load is replayed at the end, which must change nothing.
-    for quarter, records in loads + loads[:1]:
+    for quarter, records in loads[:-1]:
         counts.load(quarter, records)
+    # The first load's records are delivered again with the last, which must change nothing.
+    for quarter, records in loads[-1:]:
+        counts.load(quarter, records.union(loads[0][1]))
     counts.publish()
     return counts.history.read().withColumnRenamed("load_date", "quarter_start")
 

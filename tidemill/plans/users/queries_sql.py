@@ -218,3 +218,10 @@ SELECT username, min(other) AS cluster_name, count(*) AS cluster_size FROM reach
 
 CUSTOM_FUNCTION_PROVIDERS = f"""
 SELECT record_id, email, {provider_of("email")} AS email_provider FROM user_records"""
+
+USER_EXPORT_ERASURE = """
+SELECT record_id, fetched_at, email, nullif(gender, '') AS gender, location.city AS city,
+       nullif(location.state, '') AS state, name.last AS "last", phone, registered, username, dob
+FROM user_records
+QUALIFY max(fetched_at) OVER (PARTITION BY username, if(username <> '', NULL, record_id))
+        >= TIMESTAMPTZ '2020-04-01 00:00:00+00'"""

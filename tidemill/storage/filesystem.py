@@ -10,6 +10,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -17,6 +18,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def subfolder(self, name: str) -> "Folder":
+        """The folder of that name within this one."""
+        return Folder(self.spark, f"{self.path}/{name}")
+
     def create(self) -> None:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._resolve(""))
@@ -38,6 +43,24 @@ class Folder:
         matches = self._fs.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def count_data_files(self) -> int:
+        """The number of files that Spark's writers left directly in the folder."""
+        listing = self._fs.listStatus(self._resolve(""))
+        return sum(entry.getPath().getName().startswith("part-") for entry in listing)
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or anywhere below a subfolder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
+    def last_numbered_record(self) -> int:
+        """The last of the records 0.json, 1.json, ..., or -1, found without listing them all."""
+        last, step = -1, 1
+        while self.exists(f"{last + step}.json"):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * self.exists(f"{last + step}.json")
+        return last
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is not yet taken."""
         if self.exists(new_name):

@@ -1,23 +1,22 @@
-"""A stored table with one row per key, in which a small batch costs only its own rows."""
+"""A stored table with one row per key, in which a batch costs only its own rows."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemill.storage.scratch import cut_lineage
 from tidemill.storage.versioned import VersionedTable
 
-# Pending rows are merged in once they are this share of the settled ones.
-_MERGE_SHARE = 0.25
+# Compaction is due once the pending data is this share of the settled data, or this many batches.
+_PENDING_SHARE = 0.25
+_PENDING_BATCHES = 100
 
 
 class KeyedTable:
-    """Settled rows in `<path>/settled`, and beside them the small batches not yet merged in.
+    """Settled rows in `<path>/settled`, and beside them the batches that are not yet merged in.
 
-    Even a few late updates touch nearly every folder, so merging each batch at once would rewrite
-    the table each time. Waiting until enough rows are pending keeps the rows written in proportion
-    to the rows received. Readers always see the pending rows applied.
+    Even a few late updates touch nearly every folder, so a batch is only appended, and neither
+    reads nor rewrites a stored row. Readers always see the pending batches applied. Compacting
+    when it is due keeps the rows written in proportion to the rows received.
 
     `resolve` reduces rows to one per key. Its result must not depend on how they were batched.
     """
@@ -34,35 +33,46 @@ class KeyedTable:
         self.key = key
         self.resolve = resolve
         self.settled = VersionedTable(spark, f"{path}/settled", schema, by)
-        # Pending rows belong to one state of the settled table, so a merge retires them all.
-        self.pending = VersionedTable(spark, f"{path}/pending", f"{schema}, base int", ["base"])
+        self._path, self._schema = path, schema
 
     def changes(self) -> set[str]:
         """The names of the batches applied so far."""
-        return {*self.settled.changes(), *self.pending.changes()}
+        return {*self.settled.changes(), *self._pending().changes()}
 
     def merge(self, change: str, rows: DataFrame) -> None:
         """Insert and update by key, all at once or not at all. A known name is skipped."""
-        if change in self.changes():
-            return
-        batch = cut_lineage(self.resolve(rows))
-        waiting = batch.unionByName(self._pending_rows())
-        if waiting.count() >= _MERGE_SHARE * self.settled.read().count():
-            self.settled.merge(change, waiting, self.key, self.resolve)
-        else:
-            self.pending.append(change, batch.withColumn("base", F.lit(self._base())))
+        if change not in self.changes():
+            table = self._pending() if self.settled.changes() else self.settled
+            table.append(change, self.resolve(rows))
+
+    def compact(self) -> None:
+        """Merge the pending batches into the settled rows."""
+        pending = self._pending()
+        if batches := pending.changes():
+            self.settled.merge(batches, pending.read(), self.key, self.resolve)
+
+    def compact_if_due(self) -> None:
+        """Compact if enough is pending, going by the sizes in the tables' records."""
+        pending = self._pending()
+        is_large = pending.n_bytes() >= _PENDING_SHARE * self.settled.n_bytes()
+        if is_large or len(pending.changes()) >= _PENDING_BATCHES:
+            self.compact()
 
     def read(self) -> DataFrame:
         """One row per key. Only the keys with pending rows are resolved again."""
-        pending, settled = self._pending_rows(), self.settled.read()
-        if pending.isEmpty():
+        settled, pending = self.settled.read(), self._pending()
+        if not pending.folders():
             return settled
-        keys = pending.select(self.key)
-        updated = self.resolve(settled.join(keys, self.key, "semi").unionByName(pending))
+        keys = pending.read().select(self.key)
+        updated = self.resolve(settled.join(keys, self.key, "semi").unionByName(pending.read()))
         return settled.join(keys, self.key, "anti").unionByName(updated).select(*settled.columns)
 
-    def _base(self) -> int:
-        return len(self.settled.changes())
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows of the given keys. If those are few and staged, no other row is shuffled."""
+        stored = self.settled.read().unionByName(self._pending().read())
+        return self.resolve(stored.join(keys.select(self.key), self.key, "semi"))
 
-    def _pending_rows(self) -> DataFrame:
-        return self.pending.read_partition(f"base={self._base()}").drop("base")
+    def _pending(self) -> VersionedTable:
+        # Pending batches belong to one state of the settled table, so compaction retires them all.
+        path = f"{self._path}/pending/{len(self.settled.changes())}"
+        return VersionedTable(self.settled.spark, path, self._schema, self.settled.by)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.sinks.files import write_partitioned_parquet
+from tidemill.sinks.folders import from_folder_values, stored_schema
 from tidemill.storage.filesystem import Folder
+from tidemill.storage.scratch import stage
 
 
 class VersionedTable:
@@ -23,13 +25,10 @@ class VersionedTable:
     retention job what may go. One job at a time may change a table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, by: Sequence[str], one_file: bool = False
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: Sequence[str]):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.by = list(by)
-        self.one_file = one_file
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
@@ -39,7 +38,11 @@ class VersionedTable:
 
     def folders(self) -> list[str]:
         """The data folders in force, relative to `data/`."""
-        return self._current()["folders"]
+        return list(self._current()["folder_bytes"])
+
+    def n_bytes(self) -> int:
+        """The size of the data in force."""
+        return sum(self._current()["folder_bytes"].values())
 
     def unused_folders(self) -> list[str]:
         """The data folders that were replaced, or were written by a job that then stopped."""
@@ -55,38 +58,57 @@ class VersionedTable:
 
     def append(self, change: str, rows: DataFrame) -> None:
         """Add rows."""
-        version = self._current()
-        if change not in version["changes"]:
-            self._commit(version, change, rows, replaced=[])
+        if change not in self.changes():
+            self._commit([change], rows, replaced=[])
+
+    def replace(self, change: str, rows: DataFrame) -> None:
+        """Make `rows`, which may be derived from the table itself, all that it holds."""
+        if change not in self.changes():
+            self._commit([change], rows, replaced=self.folders())
 
     def merge(
-        self, change: str, rows: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]
+        self,
+        changes: Sequence[str],
+        rows: DataFrame,
+        key: str,
+        resolve: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Insert and update by `key`, rewriting only the folders that hold one of the keys.
+        """Insert and update by `key`, rewriting only the folders that hold an outdated row.
 
         `resolve` reduces stored and new rows to one per key, which may belong in another folder.
+        It sees only the keys of `rows`, which are read twice and so should be stored.
         """
-        version = self._current()
-        if change in version["changes"]:
+        if set(changes) <= set(self.changes()):
             return
-        touched = self._folders_holding(version["folders"], rows.select(key).distinct())
-        merged = resolve(self._scan(touched).unionByName(rows))
-        self._commit(version, change, merged, replaced=touched)
-
-    def compact(self) -> None:
-        """Rewrite each partition that is spread over several writes as one."""
-        version = self._current()
-        partition_of = {folder: folder.partition("/")[2] for folder in version["folders"]}
-        n_writes = Counter(partition_of.values())
-        scattered = [folder for folder, name in partition_of.items() if n_writes[name] > 1]
-        if scattered:
-            change = f"compaction of version {version['number']}"
-            self._commit(version, change, self._scan(scattered), replaced=scattered)
+        names = self.schema.fieldNames()
+        known = stage(self.read(with_file=True).join(rows.select(key), key, "semi"), "known-rows")
+        winners = resolve(known.drop("file").unionByName(rows))
+        before = known.select(key, F.struct(*names).alias("_before"), "file")
+        is_changed = ~F.struct(*names).eqNullSafe(F.col("_before"))
+        compared = winners.join(before, key, "left")
+        changed = stage(compared.where(is_changed).drop("_before"), "changes")
+
+        # At most as many rows as the record lists folders.
+        folder = F.substring_index("file", "/", len(self.by) + 1)
+        holding = changed.select(folder).dropna().distinct().collect()
+        outdated = [unquote(name) for (name,) in holding]
+        unchanged = self._scan(outdated).join(changed.select(key), key, "anti")
+        self._commit(changes, unchanged.unionByName(changed.drop("file")), replaced=outdated)
+
+    def compact(self, one_file: bool = False) -> None:
+        """Rewrite each partition that is spread over several writes, or with `one_file` files."""
+        folders, n_pieces = self.folders(), Counter()
+        for folder in folders:
+            n_files = self._data.subfolder(folder).count_data_files() if one_file else 1
+            n_pieces[folder.partition("/")[2]] += n_files
+        if scattered := [name for name in folders if n_pieces[name.partition("/")[2]] > 1]:
+            change = f"compaction of version {self._current()['number']}"
+            self._commit([change], self._scan(scattered), scattered, one_file)
 
     def _current(self) -> dict:
         records = self._versions.find("*.json")
         if not records:
-            return {"number": 0, "changes": [], "folders": []}
+            return {"number": 0, "changes": [], "folder_bytes": {}}
         return self._versions.read_record(records[-1])
 
     def _written(self, write: str) -> list[str]:
@@ -97,25 +119,26 @@ class VersionedTable:
         if not folders:
             nulls = {field.name: F.lit(None).cast(field.dataType) for field in self.schema}
             return self.spark.range(0).withColumns(nulls | {"file": F.lit("")}).select(*names)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
-        stored = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(stored_schema(self.schema, self.by))
+        paths = (f"{self._data.path}/{folder}" for folder in folders)
+        stored = reader.option("basePath", self._data.path).parquet(*paths)
         below_data = F.substring_index("_metadata.file_path", "/", -len(self.by) - 2)
-        return stored.withColumn("file", below_data).select(*names)
-
-    def _folders_holding(self, folders: Sequence[str], keys: DataFrame) -> list[str]:
-        if not folders:
-            return []
-        folder = F.substring_index("file", "/", len(self.by) + 1).alias("folder")
-        stored = self._scan(folders, with_file=True).select(*keys.columns, folder)
-        # At most as many rows as `folders` has entries.
-        holding = stored.join(keys, keys.columns, "semi").select("folder").distinct().collect()
-        return sorted(unquote(row.folder) for row in holding)
-
-    def _commit(self, base: dict, change: str, rows: DataFrame, replaced: Sequence[str]) -> None:
+        return from_folder_values(stored.withColumn("file", below_data), self.by).select(*names)
+
+    def _commit(
+        self,
+        changes: Sequence[str],
+        rows: DataFrame,
+        replaced: Sequence[str],
+        one_file: bool = False,
+    ) -> None:
+        base = self._current()
         number = base["number"] + 1
         write = f"v{number}-{uuid.uuid4().hex[:12]}"
         target = f"{self._data.path}/write={write}"
-        write_partitioned_parquet(rows.to(self.schema), target, self.by, "error", self.one_file)
-        folders = sorted(set(base["folders"]) - set(replaced)) + self._written(write)
-        record = {"number": number, "changes": [*base["changes"], change], "folders": folders}
+        write_partitioned_parquet(rows.to(self.schema), target, self.by, "error", one_file)
+        staying = sorted(base["folder_bytes"].keys() - set(replaced))
+        sizes = {folder: base["folder_bytes"][folder] for folder in staying}
+        sizes |= {folder: self._data.size_of(folder) for folder in self._written(write)}
+        record = {"number": number, "changes": [*base["changes"], *changes], "folder_bytes": sizes}
         self._versions.write_record(f"{number:012d}.json", record)
