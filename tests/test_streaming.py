@@ -1,5 +1,6 @@
 """Streaming jobs, delivery by delivery and across failures."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,8 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, list_page, raw_rows, rows_of, write_tables
 from tidemill.plans.orders.cleaning import ORDER_COLUMNS
-from tidemill.sinks import read_parquet
-from tidemill.streaming import banks, orders, queries, users
+from tidemill.streaming import banks, matching, orders, queries, users
 from tidemill.streaming.runtime import BatchLog, StreamJob, run_to_end
 
 NOON = at(2020, 6, 1, 12)
@@ -121,21 +121,56 @@ def test_a_closure_is_announced_once_even_if_its_batch_fails(spark, job, stop_be
     assert rows_of(register) == [(1, "renamed", 2), (2, "b", 1)]
 
 
-def test_a_message_waits_for_an_order_of_a_later_delivery(spark, job):
-    def message(message_id: int, code: str) -> dict:
-        return {"message_id": message_id, "received_at": NOON, "packed": f"||||{code}" + "|" * 20}
+def message(message_id: int, code: str) -> dict:
+    return {"message_id": message_id, "received_at": NOON, "packed": f"||||{code}" + "|" * 20}
 
-    def matches() -> list[tuple]:
-        run_to_end(orders.start_booking_matches(job))
-        return rows_of(
-            read_parquet(spark, f"{job.output}/{orders.MATCHES_FOLDER}", orders.MATCHES_SCHEMA)
-        )
 
+def matches_after_catching_up(job: StreamJob) -> list[tuple]:
+    run_to_end(matching.start_booking_matches(job))
+    return rows_of(matching.read_matches(job))
+
+
+def test_a_message_waits_for_an_order_of_a_later_delivery(job):
     deliver(job, "packed_bookings", message(1, "abc123"), message(2, "LONELY"))
-    orders.send_heartbeat(job, NOON)
-    assert matches() == []
+    matching.send_heartbeat(job, NOON)
+    assert matches_after_catching_up(job) == []
     order = {"order_id": 9, "flight_code": "ABC123", "received_at": NOON + timedelta(hours=1)}
     deliver(job, "flight_orders", order, order)
     deliver(job, "packed_bookings", message(1, "abc123"))
-    orders.send_heartbeat(job, NOON + timedelta(days=1))
-    assert matches() == [(1, 9, "ABC123", -3600), (2, None, "LONELY", None)]
+    matching.send_heartbeat(job, NOON + timedelta(days=1))
+    assert matches_after_catching_up(job) == [(1, 9, "ABC123", -3600), (2, None, "LONELY", None)]
+
+
+def test_rows_that_come_far_out_of_order_are_still_matched(job, stop_before_record):
+    deliver(job, "packed_bookings", message(1, "AAAAAA"))
+    deliver(job, "flight_orders", {"order_id": 8, "flight_code": "BBBBBB", "received_at": NOON})
+    matching.send_heartbeat(job, NOON + timedelta(days=30))
+    assert matches_after_catching_up(job) == [(1, None, "AAAAAA", None)]
+    deliver(job, "packed_bookings", message(2, "BBBBBB"), message(3, "LONELY"))
+    deliver(job, "flight_orders", {"order_id": 9, "flight_code": "AAAAAA", "received_at": NOON})
+    with stop_before_record("booking_matches"):
+        matches_after_catching_up(job)
+    expected = [(1, 9, "AAAAAA", 0), (2, 8, "BBBBBB", 0), (3, None, "LONELY", None)]
+    assert matches_after_catching_up(job) == expected
+
+
+def test_current_rows_are_read_from_a_snapshot_and_the_batches_since(spark, output):
+    log = BatchLog("changes", "key bigint, value int", keys=("key",), snapshot_every=3)
+    for batch_id in range(7):
+        rows = spark.range(batch_id, batch_id + 2, numPartitions=1)
+        log.write(rows.selectExpr("id AS key", f"{batch_id} AS value"), batch_id, output)
+    current = log.read_current(spark, output)
+    assert rows_of(current) == [(key, min(key, 6)) for key in range(8)]
+    assert {Path(file).parent.name for file in current.inputFiles()} == {"after-5", "batch_id=6"}
+
+
+def test_the_live_counts_stay_readable_when_a_batch_is_stopped(job, stop_before_record):
+    body = json.dumps({"results": [{"user": {"gender": "female"}}]})
+    deliver(job, "user_payloads", {"fetched_at": NOON, "body": body})
+    run_to_end(users.start_provider_counts(job))
+    deliver(job, "user_payloads", {"fetched_at": NOON, "body": body})
+    with stop_before_record():
+        run_to_end(users.start_provider_counts(job))
+    assert rows_of(users.read_provider_counts(job).select("count")) == [(1,)]
+    run_to_end(users.start_provider_counts(job))
+    assert rows_of(users.read_provider_counts(job).select("count")) == [(2,)]

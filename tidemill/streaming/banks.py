@@ -15,6 +15,7 @@ REGISTER = BatchLog(
     "closure_register",
     """cert bigint, bank_nm string, city string, state string, close_dt string,
     first_seen timestamp, last_seen timestamp, n_pages bigint, is_new boolean""",
+    keys=("cert",),
 )
 
 
@@ -40,12 +41,12 @@ def start_closure_register(job: StreamJob) -> list[StreamingQuery]:
 
 def read_register(job: StreamJob) -> DataFrame:
     """The current entry of each cert."""
-    return REGISTER.read_current(job.spark, job.output, ["cert"]).drop("is_new")
+    return REGISTER.read_current(job.spark, job.output).drop("is_new")
 
 
-def read_announcements(job: StreamJob) -> DataFrame:
-    """Each cert exactly once, as the batch that first brought it saw it, with that `batch_id`."""
-    return REGISTER.read(job.spark, job.output).where("is_new").drop("is_new")
+def read_announcements(job: StreamJob, since: int = 0) -> DataFrame:
+    """The certs that batches from `since` brought for the first time, with that `batch_id`."""
+    return REGISTER.read(job.spark, job.output, since).where("is_new").drop("is_new")
 
 
 def _sightings(pages: DataFrame) -> DataFrame:

@@ -1,18 +1,14 @@
 """Streaming order jobs."""
 
-from dataclasses import replace
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions import booking_code, fingerprint
+from tidemill.functions import fingerprint
 from tidemill.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY
-from tidemill.operators import require_non_null, select_columns, sum_or_zero, thin_out_copies
+from tidemill.operators import require_non_null, sum_or_zero, thin_out_copies
 from tidemill.plans.orders.cleaning import ORDER_COLUMNS, clean_lines, cleaned
-from tidemill.plans.orders.packed import message_fields
 from tidemill.sinks import JSON_OPTIONS
 from tidemill.streaming.runtime import BatchLog, StreamJob
 
@@ -22,15 +18,8 @@ SIDE_OUTPUT_FOLDER = "late_and_undated_orders"
 HOURLY_CHANGES = BatchLog(
     "hourly_channel_orders",
     "hour_start timestamp, channel string, n_orders bigint, passengers bigint, n_late bigint",
+    keys=("hour_start", "channel"),
 )
-MATCHES_FOLDER = "booking_matches"
-MATCHES_SCHEMA = "message_id bigint, order_id bigint, flight_code string, gap_seconds bigint"
-
-# A message matches the orders received up to this long before or after it.
-MATCH_SECONDS = 3_600
-
-# The join is keyed by slots of this length as well, which spreads a busy code over many tasks.
-_SLOT_SECONDS = 12 * MATCH_SECONDS
 
 
 def start_clean_orders(job: StreamJob) -> list[StreamingQuery]:
@@ -82,71 +71,3 @@ def start_hourly_counts(job: StreamJob) -> list[StreamingQuery]:
         job.start(HOURLY_CHANGES.name, changes.outputMode("update")),
         job.start(SIDE_OUTPUT_FOLDER, set_aside.writeStream.format("parquet")),
     ]
-
-
-def start_booking_matches(job: StreamJob, disorder: str = "1 hour") -> list[StreamingQuery]:
-    """Append each tracking message with its booking's orders of the same hour, or with none.
-
-    Both feeds must arrive in `received_at` order, give or take `disorder`; Spark drops a row that
-    comes later than that. A message is written once both feeds have moved past it. See
-    `send_heartbeat` for a feed that falls silent or ends.
-    """
-    # Files that arrive together are in no order among themselves, so they must share a batch.
-    job = replace(job, max_bytes_per_batch=None)
-    beats = job.read("heartbeats")
-    told = select_columns(
-        message_fields(job.read("packed_bookings")),
-        "received_at",
-        id=F.col("message_id"),
-        code=booking_code("flight_code"),
-    )
-    placed = select_columns(
-        job.read("flight_orders"),
-        "received_at",
-        id=F.col("order_id"),
-        code=booking_code(cleaned("flight_code")),
-    )
-
-    def slot(shift: int) -> Column:
-        return F.floor((F.unix_seconds("received_at") + shift) / _SLOT_SECONDS)
-
-    messages = _once(told, beats, disorder).withColumn("slot", slot(0)).alias("m")
-    reachable_slots = F.explode(F.sequence(slot(-MATCH_SECONDS), slot(MATCH_SECONDS)))
-    orders = _once(placed, beats, disorder).withColumn("slot", reachable_slots).alias("o")
-    reach = f"INTERVAL {MATCH_SECONDS} SECONDS"
-    near = F.expr(
-        f"""m.code = o.code AND m.slot = o.slot
-        AND o.received_at >= m.received_at - {reach} AND o.received_at <= m.received_at + {reach}"""
-    )
-    gap = F.unix_micros("m.received_at") - F.unix_micros("o.received_at")
-    matches = select_columns(
-        # Naming both sides keeps this filter above the join, where heartbeats have done their work.
-        messages.join(orders, near, "left").where(F.coalesce("m.id", "o.id").isNotNull()),
-        message_id=F.col("m.id"),
-        order_id=F.col("o.id"),
-        flight_code=F.col("m.code"),
-        gap_seconds=F.call_function("div", gap, F.lit(MICROS_PER_SECOND)),
-    )
-    return [job.start(MATCHES_FOLDER, matches.writeStream.format("parquet"))]
-
-
-def send_heartbeat(job: StreamJob, complete_until: datetime) -> None:
-    """Tell the matching job that both feeds have delivered everything received up to an instant."""
-    beat = job.spark.range(1, numPartitions=1).select(F.lit(complete_until).alias("received_at"))
-    beat.write.parquet(f"{job.inbox}/heartbeats", mode="append")
-
-
-def _once(events: DataFrame, beats: DataFrame, disorder: str) -> DataFrame:
-    """Each event with a valid code once, under a watermark that heartbeats advance too.
-
-    Unlike `dropDuplicates`, an aggregation folds a flood of copies before the shuffle.
-    """
-    # Not a plain constant: a batch of only heartbeats would then have another state schema.
-    no_code = F.when(F.col("received_at").isNotNull(), "")
-    return (
-        require_non_null(events, ["code"])
-        .unionByName(beats.withColumn("code", no_code), allowMissingColumns=True)
-        .withWatermark("received_at", disorder)
-        .groupBy("received_at", "id", "code")
-        .count()
-    )

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.plans.orders.cleaning import CLEAN_SCHEMA
-from tidemill.sinks import read_csv, read_json_records, read_parquet
+from tidemill.sinks import read_json_records, read_parquet
 from tidemill.sources import SCHEMAS, load_table
-from tidemill.streaming import banks, orders, users
+from tidemill.streaming import banks, matching, orders, users
 from tidemill.streaming.replay import replay
 
 
@@ -35,7 +35,7 @@ def stream_hourly_channel_orders(spark: SparkSession, data_dir: str) -> DataFram
     """Orders, passengers and late rows per hour and acquisition channel."""
     tables = _tables(spark, data_dir, "flight_orders")
     job = replay(orders.start_hourly_counts, tables, "received_at")
-    return orders.HOURLY_CHANGES.read_current(spark, job.output, ["hour_start", "channel"])
+    return orders.HOURLY_CHANGES.read_current(spark, job.output)
 
 
 def stream_booking_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,31 +43,31 @@ def stream_booking_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir, "packed_bookings", "flight_orders")
     end_of_feeds = datetime(9999, 1, 1, tzinfo=UTC)
     job = replay(
-        orders.start_booking_matches,
+        matching.start_booking_matches,
         tables,
         "received_at",
-        finish=lambda job: orders.send_heartbeat(job, end_of_feeds),
+        finish=lambda job: matching.send_heartbeat(job, end_of_feeds),
     )
-    return read_parquet(spark, f"{job.output}/{orders.MATCHES_FOLDER}", orders.MATCHES_SCHEMA)
+    return matching.read_matches(job)
 
 
 def stream_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV counts per gender and e-mail provider after the last response."""
     tables = _tables(spark, data_dir, "user_payloads")
     job = replay(users.start_provider_counts, tables, "fetched_at")
-    return read_csv(spark, f"{job.output}/{users.LIVE_COUNTS_FOLDER}", users.LIVE_COUNTS_SCHEMA)
+    return users.read_provider_counts(job)
 
 
 def stream_user_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitioned export appended to while the responses arrived."""
     job = replay(users.start_user_export, _tables(spark, data_dir, "user_payloads"), "fetched_at")
-    return read_parquet(spark, f"{job.output}/{users.LIVE_EXPORT_FOLDER}", users.LIVE_EXPORT_SCHEMA)
+    return users.read_user_export(job)
 
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest contact details, from records delivered in their order of landing."""
     job = replay(users.start_current_users, _tables(spark, data_dir, "user_records"), "record_id")
-    return users.ACCOUNT_CHANGES.read_current(spark, job.output, ["username"])
+    return users.ACCOUNT_CHANGES.read_current(spark, job.output)
 
 
 def stream_new_bank_closures(spark: SparkSession, data_dir: str) -> DataFrame:

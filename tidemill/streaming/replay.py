@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,8 +27,10 @@ def replay(
     before the last one, to which `finish` may add, and then resumed from its checkpoint.
     """
     arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables.values()))
-    spark, n_rows = arrivals.sparkSession, arrivals.count()
-    batch = batch_number(arrivals, F.col(arrival).cast("bigint"), n_batches)
+    spark, size = arrivals.sparkSession, Observation()
+    counted = arrivals.observe(size, F.count("*").alias("n_rows"))
+    batch = batch_number(counted, F.col(arrival).cast("bigint"), n_batches)
+    n_rows = size.get["n_rows"]
 
     root = Folder(spark, scratch_folder(spark, "replay"))
     for name, table in tables.items():

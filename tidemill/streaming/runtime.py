@@ -1,6 +1,6 @@
 """Reading inboxes, starting queries, and per-batch outputs that are safe to write twice."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -88,29 +88,63 @@ class BatchLog:
 
     A batch becomes visible with its record. After a stop Spark repeats the last batch with the
     same input, which then either finds its record or replaces its own unfinished folder.
+
+    A log with `keys` holds the rows that each batch changed. Every `snapshot_every` batches it also
+    stores each key's current row, so reading those takes one snapshot and the few batches since.
     """
 
     name: str
     schema: str
+    keys: tuple[str, ...] = ()
+    snapshot_every: int = 50
 
-    def write(self, rows: DataFrame, batch_id: int, output: str) -> None:
-        """Store the rows of one micro-batch."""
-        records = Folder(rows.sparkSession, f"{output}/{self.name}/_batches")
+    def write(self, rows: DataFrame, batch_id: int, output: str, **notes) -> None:
+        """Store the rows of one micro-batch, and `notes` in its record."""
+        spark, records = rows.sparkSession, self._records(rows.sparkSession, output)
         if records.exists(f"{batch_id}.json"):
             # Spark saves a batch's state only if all of its rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
         rows.write.parquet(f"{output}/{self.name}/batch_id={batch_id}", mode="overwrite")
-        records.write_record(f"{batch_id}.json", {"batch_id": batch_id})
-
-    def read(self, spark: SparkSession, output: str) -> DataFrame:
-        """The rows of all finished batches, with their `batch_id`."""
-        records = Folder(spark, f"{output}/{self.name}/_batches")
-        records.create()
-        last = max((int(name.removesuffix(".json")) for name in records.find("*.json")), default=-1)
-        reader = spark.read.schema(f"{self.schema}, batch_id bigint")
-        return reader.parquet(f"{output}/{self.name}").where(F.col("batch_id") <= last)
-
-    def read_current(self, spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-        """Each key's last written row, for a log of the rows that each batch changed."""
-        return latest_per_key(self.read(spark, output), keys, ["batch_id"]).drop("batch_id")
+        snapshot = self.record(spark, output, batch_id - 1).get("snapshot", -1)
+        if self.keys and batch_id - snapshot >= self.snapshot_every:
+            current = self._current(spark, output, snapshot, batch_id)
+            current.write.parquet(self._snapshot_path(output, batch_id), mode="overwrite")
+            snapshot = batch_id
+        records.write_record(f"{batch_id}.json", {"snapshot": snapshot, **notes})
+
+    def record(self, spark: SparkSession, output: str, batch_id: int) -> dict:
+        """The record of a finished batch. That of batch -1, before the first, is empty."""
+        return self._records(spark, output).read_record(f"{batch_id}.json") if batch_id >= 0 else {}
+
+    def read(self, spark: SparkSession, output: str, since: int = 0) -> DataFrame:
+        """The rows of the finished batches from `since`, with their `batch_id`."""
+        last = self._records(spark, output).last_numbered_record()
+        return self.read_batches(spark, output, range(since, last + 1))
+
+    def read_batches(self, spark: SparkSession, output: str, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some written batches, with their `batch_id`. No other folder is listed."""
+        schema, root = f"{self.schema}, batch_id bigint", f"{output}/{self.name}"
+        if not batch_ids:
+            return spark.createDataFrame([], schema)
+        folders = (f"{root}/batch_id={batch_id}" for batch_id in batch_ids)
+        return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+    def read_current(self, spark: SparkSession, output: str) -> DataFrame:
+        """Each key's last written row."""
+        last = self._records(spark, output).last_numbered_record()
+        snapshot = self.record(spark, output, last).get("snapshot", -1)
+        return self._current(spark, output, snapshot, last)
+
+    def _current(self, spark: SparkSession, output: str, snapshot: int, last: int) -> DataFrame:
+        rows = self.read_batches(spark, output, range(snapshot + 1, last + 1))
+        if snapshot >= 0:
+            stored = spark.read.schema(self.schema).parquet(self._snapshot_path(output, snapshot))
+            rows = rows.unionByName(stored.withColumn("batch_id", F.lit(snapshot)))
+        return latest_per_key(rows, self.keys, ["batch_id"]).drop("batch_id")
+
+    def _records(self, spark: SparkSession, output: str) -> Folder:
+        return Folder(spark, f"{output}/{self.name}/_batches")
+
+    def _snapshot_path(self, output: str, batch_id: int) -> str:
+        return f"{output}/{self.name}_snapshots/after-{batch_id}"

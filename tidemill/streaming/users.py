@@ -2,15 +2,17 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions import email_provider, empty_to_null, to_local_time
+from tidemill.functions import email_provider, to_local_time
 from tidemill.plans.users.accounts import RECENCY, current_accounts, sightings
 from tidemill.plans.users.publish import COUNTS_SCHEMA, EXPORT_PARTITIONS, FLAT_USER_SCHEMA
 from tidemill.plans.users.responses import decode_users
-from tidemill.sinks import write_csv
-from tidemill.storage.filesystem import Folder
+from tidemill.sinks import read_csv, read_parquet, write_csv
+from tidemill.sinks.folders import to_folder_values
+from tidemill.storage.switched import SwitchedOutput
 from tidemill.streaming.runtime import BatchLog, StreamJob
 
 LIVE_COUNTS_FOLDER = "live_provider_counts"
@@ -23,6 +25,7 @@ ACCOUNT_CHANGES = BatchLog(
     "account_changes",
     """username string, record_id bigint, email string, phone string, city string, state string,
     first_seen timestamp, last_seen timestamp, n_sightings bigint""",
+    keys=("username",),
 )
 
 
@@ -33,10 +36,22 @@ def start_provider_counts(job: StreamJob) -> list[StreamingQuery]:
         .groupBy("gender", email_provider("email").alias("email_provider"))
         .agg(F.count("*").alias("count"), F.max("fetched_at").alias("last_fetched_at"))
     )
-    published = Folder(job.spark, f"{job.output}/{LIVE_COUNTS_FOLDER}")
-    published.create()
-    writer = counts.writeStream.foreachBatch(lambda rows, _: write_csv(rows, published.path))
-    return [job.start(LIVE_COUNTS_FOLDER, writer.outputMode("complete"))]
+
+    def publish(rows: DataFrame, _: int) -> None:
+        _published_counts(job).replace(partial(write_csv, rows))
+
+    writer = counts.writeStream.foreachBatch(publish).outputMode("complete")
+    return [job.start(LIVE_COUNTS_FOLDER, writer)]
+
+
+def read_provider_counts(job: StreamJob) -> DataFrame:
+    """The last counts that were published whole."""
+    return read_csv(job.spark, _published_counts(job).current(), LIVE_COUNTS_SCHEMA)
+
+
+def _published_counts(job: StreamJob) -> SwitchedOutput:
+    # With three copies, a reader has the time of a whole further batch to finish.
+    return SwitchedOutput(job.spark, f"{job.output}/{LIVE_COUNTS_FOLDER}", n_copies=3)
 
 
 def start_user_export(job: StreamJob) -> list[StreamingQuery]:
@@ -46,7 +61,7 @@ def start_user_export(job: StreamJob) -> list[StreamingQuery]:
     """
     users = (
         decode_users(job.read("user_payloads").select("payload_id", "fetched_at", "body"))
-        .withColumns({name: empty_to_null(name) for name in EXPORT_PARTITIONS})
+        .transform(to_folder_values, EXPORT_PARTITIONS)
         .withColumn("current_time", to_local_time("fetched_at"))
         .drop("fetched_at")
         .hint("rebalance", *EXPORT_PARTITIONS)
@@ -55,6 +70,12 @@ def start_user_export(job: StreamJob) -> list[StreamingQuery]:
     return [job.start(LIVE_EXPORT_FOLDER, writer)]
 
 
+def read_user_export(job: StreamJob) -> DataFrame:
+    """The users appended so far."""
+    path = f"{job.output}/{LIVE_EXPORT_FOLDER}"
+    return read_parquet(job.spark, path, LIVE_EXPORT_SCHEMA, EXPORT_PARTITIONS)
+
+
 def start_current_users(job: StreamJob) -> list[StreamingQuery]:
     """Track each account's latest contact details, logging the accounts that each batch changed."""
     details = ["email", "phone", "city", "state"]
