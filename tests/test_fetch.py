@@ -12,6 +12,7 @@ from tests.support import rows_of
 from tidemill.plans.landing import land_responses, user_api_calls
 from tidemill.plans.users.responses import decode_users
 from tidemill.sources import FetchPolicy, fetch_urls, load_table, store_responses
+from tidemill.sources.charset_rules import decode
 from tidemill.sources.download import build_opener, download
 
 FILES_ONLY = FetchPolicy(schemes=("file",))
@@ -101,3 +102,34 @@ def test_polls_append_to_a_table_that_the_jobs_can_read(spark, tmp_path, output)
 def test_calls_ask_for_a_thousand_users(spark):
     calls = user_api_calls(spark, "https://users.test/api?v=1", 2)
     assert rows_of(calls) == [("https://users.test/api?v=1&results=1000",)] * 2
+
+
+@pytest.mark.parametrize(
+    ("content", "content_type", "expected"),
+    [
+        (b"\xff\xfe\xe9\x00", "text/html; charset=latin1", ("é", "utf-16le", "bom", None)),
+        (b"\xe9", 'text/html; Charset="ISO-8859-1"', ("é", "iso-8859-1", "header", None)),
+        (b"<META charset=koi8-r>\xc1", None, ("<META charset=koi8-r>а", "koi8-r", "meta", None)),
+        (b"<!--<meta charset=x>", "", ("<!--<meta charset=x>", "utf-8", "default", None)),
+        (b"a", "x; charset=base64", ("a", "utf-8", "default", "unknown charset base64")),
+        (b"\xe9", None, ("\ufffd", "utf-8", "default", "bytes that are not utf-8")),
+    ],
+)
+def test_the_strongest_declaration_decides_the_charset(content, content_type, expected):
+    text, *choice = decode(content, content_type, is_html=True)
+    assert (text.decode(), *choice) == expected
+
+
+def test_a_latin_1_page_lands_unharmed_and_its_bytes_are_kept(spark, tmp_path, output):
+    page = '<meta http-equiv="Content-Type" content="text/html; charset=ISO-8859-1">Crédit'
+    contents = {"a.html": page.encode("latin-1"), "b.html": b"\xff"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    urls = spark.createDataFrame([((tmp_path / name).as_uri(),) for name in contents], "url string")
+    land_responses(urls, output, "bank_pages", FILES_ONLY)
+    landed = load_table(spark, output, "bank_pages")
+    assert rows_of(landed.select("page_id", "html")) == [(1, page), (2, "\ufffd")]
+    kept = spark.read.parquet(f"{output}/responses/bank_pages").select("content", "content_type")
+    assert rows_of(kept) == [(content, "text/html") for content in contents.values()]
+    problems = spark.read.parquet(f"{output}/decoding_problems/bank_pages")
+    assert rows_of(problems.select("page_id")) == [(2,)]

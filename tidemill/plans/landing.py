@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemill.operators import select_columns, with_row_index
-from tidemill.sources import SCHEMAS, FetchPolicy, fetch_urls
+from tidemill.operators import require_non_null, with_row_index
+from tidemill.sources import SCHEMAS, FetchPolicy, decode_responses, fetch_urls, report_problems
 from tidemill.storage.filesystem import Folder
+from tidemill.storage.scratch import stage
 
 USERS_PER_CALL = 1_000
 
@@ -30,21 +32,39 @@ def land_responses(
     so the validation jobs report the outage. One poll at a time may append to a table.
     """
     spark, path = addresses.sparkSession, f"{data_dir}/{table}.parquet"
-    id_column, text_column = LANDED_COLUMNS[table]
+    id_column, _ = LANDED_COLUMNS[table]
     Folder(spark, path).create()
-
-    def landed() -> DataFrame:
-        return spark.read.schema(SCHEMAS[table]).parquet(path)
-
-    earlier = landed()
+    earlier = spark.read.schema(SCHEMAS[table]).parquet(path)
     first_id = (earlier.agg(F.max(id_column)).first()[0] or 0) + 1
     # One endpoint may be most of the addresses; the second key lets the sort split it.
     calls = addresses.select("url", F.monotonically_increasing_id().alias("call"))
-    responses = fetch_urls(with_row_index(calls, ["url", "call"]), "url", policy)
-    columns = {
-        id_column: F.col("row_idx") + first_id,
-        text_column: F.make_valid_utf8(F.col("content").cast("string")),
-    }
-    rows = select_columns(responses, "*", **columns).select(*earlier.columns)
-    rows.write.parquet(path, mode="append")
-    return landed().where(F.col(id_column) >= first_id)
+    new_id = (F.col("row_idx") + first_id).alias(id_column)
+    numbered = with_row_index(calls, ["url", "call"]).select(new_id, "url")
+    responses = fetch_urls(numbered, "url", policy)
+    return land_fetched(responses, data_dir, table, f"from-{first_id}").select(*earlier.columns)
+
+
+def land_fetched(responses: DataFrame, data_dir: str, table: str, poll: str) -> DataFrame:
+    """Keep one poll's responses as they came, and append their decoded text to a landing table.
+
+    `responses` has that table's other columns, the `content` and its `content_type`. They are kept
+    in `<data_dir>/responses/<table>/poll=<poll>`, and those with an unknown charset or undecodable
+    bytes are listed likewise under `decoding_problems`. Returns the landed rows with their
+    `n_bytes`, `charset` and what that was `decided_by`.
+    """
+    spark, place = responses.sparkSession, f"{table}/poll={poll}"
+    id_column, text_column = LANDED_COLUMNS[table]
+    responses.write.parquet(f"{data_dir}/responses/{place}", mode="overwrite")
+    kept = spark.read.schema(responses.schema).parquet(f"{data_dir}/responses/{place}")
+    decoded = stage(
+        decode_responses(kept, is_html=text_column == "html")
+        .withColumnRenamed("text", text_column)
+        .withColumn("n_bytes", F.length("content").cast("bigint"))
+        .drop("content"),
+        "decoded-responses",
+    )
+    problems = require_non_null(decoded, ["problem"]).select(id_column, "problem")
+    report_problems(problems, f"{data_dir}/decoding_problems/{place}", problems.columns, False)
+    rows = decoded.select(*StructType.fromDDL(SCHEMAS[table]).names)
+    rows.write.parquet(f"{data_dir}/{table}.parquet", mode="append")
+    return decoded

@@ -1,5 +1,6 @@
 """Readers and decoders for landing tables, delimited text, JSON, HTML and live addresses."""
 
+from tidemill.sources.charsets import decode_responses
 from tidemill.sources.delimited import (
     LineFormat,
     parse_delimited,
@@ -15,17 +16,20 @@ from tidemill.sources.json_documents import is_object, json_envelope, open_envel
 from tidemill.sources.json_schema import infer_records, members_by_shape
 from tidemill.sources.problems import UnusableInputError, report_problems
 from tidemill.sources.tables import SCHEMAS, load_table, read_table
+from tidemill.sources.text_files import join_quoted_lines, read_numbered_lines
 
 __all__ = [
     "SCHEMAS",
     "FetchPolicy",
     "LineFormat",
     "UnusableInputError",
+    "decode_responses",
     "fetch_urls",
     "find_table",
     "html_tables",
     "infer_records",
     "is_object",
+    "join_quoted_lines",
     "json_envelope",
     "load_table",
     "members_by_shape",
@@ -34,6 +38,7 @@ __all__ = [
     "parse_json",
     "read_delimited",
     "read_lines",
+    "read_numbered_lines",
     "read_table",
     "report_problems",
     "skip_bad_lines",

@@ -2,7 +2,7 @@
 
 Spark's CSV reader cannot keep short lines while dropping long ones, and which lines it calls
 malformed depends on the columns that a query selects. Lines are therefore read as text and split
-with string functions. A record never spans lines, so files stay splittable.
+with string functions. For records that span lines, see `text_files`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -37,6 +37,30 @@ def _literal(character: str) -> str:
     return character if character.isalnum() else "\\" + character
 
 
+def _field_pattern(line_format: LineFormat) -> str:
+    return f'(?:{_QUOTED_PART}|(?!"))[^{_literal(line_format.sep)}]*+'
+
+
+def closes_its_quotes(line: Column, line_format: LineFormat) -> Column:
+    """Whether every quote that opens a field of the line is closed within it."""
+    field = _field_pattern(line_format)
+    return line.rlike(rf"^(?:{field}{_literal(line_format.sep)})*+{field}\z")
+
+
+def without_open_quote(line: Column, line_format: LineFormat) -> Column:
+    """Delete the quote that opens a field and is never closed, if there is one.
+
+    All quotes after such a quote come in pairs, so deleting it never leaves another open.
+    """
+    closed_fields = f"(?:{_field_pattern(line_format)}{_literal(line_format.sep)})*+"
+    return F.regexp_replace(line, f'^({closed_fields})(?!{_QUOTED_PART})"', "$1")
+
+
+def field_at(fields: ColumnOrName, position: int, line_format: LineFormat) -> Column:
+    """One of a line's split fields, or null if it is absent or a missing marker."""
+    return null_if_missing(F.get(fields, position), line_format.missing)
+
+
 def split_lines(df: DataFrame, line_col: str, line_format: LineFormat) -> DataFrame:
     """Add each line's unquoted `fields` and its `defect`.
 
@@ -44,14 +68,12 @@ def split_lines(df: DataFrame, line_col: str, line_format: LineFormat) -> DataFr
     text. `defect` is 'blank', 'open_quote', 'too_many_fields', or null for a readable line.
     """
     line, sep = named(line_col), _literal(line_format.sep)
-    field = f'(?:{_QUOTED_PART}|(?!"))[^{sep}]*+'
     terminated = F.concat(line, F.lit(line_format.sep))
-    quotes_close = terminated.rlike(rf"^(?:{field}{sep})++\z")
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({field}){sep}"))
+    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({_field_pattern(line_format)}){sep}"))
     fields = first_true(
         [
             (~line.contains('"'), F.split(line, sep)),
-            (quotes_close, F.transform(quoted_fields, _unquote)),
+            (closes_its_quotes(line, line_format), F.transform(quoted_fields, _unquote)),
         ]
     )
     defects = [

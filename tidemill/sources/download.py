@@ -33,7 +33,7 @@ def build_opener(schemes: Collection[str]) -> urllib.request.OpenerDirector:
 def download(
     opener: urllib.request.OpenerDirector, url: str | None, timeout: float, retries: int
 ) -> dict:
-    """GET an address and return `fetched_at`, `http_status`, `content` and `error`.
+    """GET an address, giving `fetched_at`, `http_status`, `content_type`, `content` and `error`.
 
     Time-outs, broken connections and overloaded servers are retried with growing pauses. A failure
     is described in `error`; the body of an HTTP error response is kept too.
@@ -41,9 +41,9 @@ def download(
     for attempt in range(retries + 1):
         if attempt:
             time.sleep(_FIRST_BACKOFF_SECONDS * 2 ** (attempt - 1))
-        status = content = error = None
+        status = content_type = content = error = None
         try:
-            status, content = _get(opener, url or "", timeout)
+            status, content_type, content = _get(opener, url or "", timeout)
             error = f"HTTP status {status}" if status and status >= 300 else None
             may_pass = status in _RETRYABLE_STATUSES
         except (OSError, ValueError, http.client.HTTPException) as failure:
@@ -52,13 +52,18 @@ def download(
             may_pass = isinstance(cause, TimeoutError | ConnectionError)
         if not may_pass:
             break
-    fetched_at = datetime.now(UTC)
-    return {"fetched_at": fetched_at, "http_status": status, "content": content, "error": error}
+    return {
+        "fetched_at": datetime.now(UTC),
+        "http_status": status,
+        "content_type": content_type,
+        "content": content,
+        "error": error,
+    }
 
 
 def _get(
     opener: urllib.request.OpenerDirector, url: str, timeout: float
-) -> tuple[int | None, bytes]:
+) -> tuple[int | None, str | None, bytes]:
     deadline = time.monotonic() + timeout
     try:
         response = opener.open(url, timeout=timeout)
@@ -73,4 +78,4 @@ def _get(
                 raise TimeoutError(f"the body took over {timeout} seconds")
         if getattr(response, "length", None):
             raise ConnectionError(f"the body ended {response.length} bytes early")
-        return response.status, bytes(content)
+        return response.status, response.headers["Content-Type"], bytes(content)

@@ -16,10 +16,12 @@ from tidemill.sources.download import build_opener, download
 # The helper travels with the task, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(download_module)
 
-_RESPONSE_SCHEMA = "fetched_at timestamp, http_status int, content binary, error string"
+_RESPONSE_SCHEMA = """
+    fetched_at timestamp, http_status int, content_type string, content binary, error string"""
 _RESPONSE_FIELDS = [
     ("fetched_at", pa.timestamp("us", "UTC")),
     ("http_status", pa.int32()),
+    ("content_type", pa.string()),
     ("content", pa.binary()),
     ("error", pa.string()),
 ]
@@ -40,7 +42,7 @@ class FetchPolicy:
 
 
 def fetch_urls(df: DataFrame, url_col: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """Add `fetched_at`, `http_status`, `content` (bytes) and `error` to every row.
+    """Add `fetched_at`, `http_status`, `content_type`, `content` (bytes) and `error` to each row.
 
     A failed request only fills its row's `error`. Each evaluation fetches again, so store the
     result before using it twice. Requests are GETs, which a retried task can safely repeat.

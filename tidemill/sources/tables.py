@@ -6,6 +6,10 @@ from pyspark.sql.types import StructType
 from tidemill.operators.columns import require_columns
 from tidemill.session import keep_generated_code_fast
 
+_CLOSURE_ENTRIES = """
+    entry_id bigint, listed_at timestamp, bank_name string, city string, state string,
+    cert bigint, acquirer string, closing_date string, fund bigint"""
+
 SCHEMAS = {
     "flight_orders": """
         order_id bigint, ordered_at timestamp, received_at timestamp, departure_date string,
@@ -24,9 +28,8 @@ SCHEMAS = {
         location struct<street: string, city: string, state: string, zip: string>,
         phone string, registered bigint, username string, dob bigint""",
     "bank_pages": "page_id bigint, url string, fetched_at timestamp, html string",
-    "bank_closures": """
-        entry_id bigint, listed_at timestamp, bank_name string, city string, state string,
-        cert bigint, acquirer string, closing_date string, fund bigint""",
+    "bank_closures": _CLOSURE_ENTRIES,
+    "bank_register": _CLOSURE_ENTRIES,
     "heartbeats": "received_at timestamp",
 }
 
