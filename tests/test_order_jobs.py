@@ -79,11 +79,14 @@ def test_order_json_arrays(spark, data_dir):
     ] == expected
 
 
-def test_each_array_is_a_file_and_a_rerun_leaves_no_stale_ones(spark, output):
+@pytest.mark.parametrize("file_each", [False, True])
+def test_arrays_share_a_file_unless_asked_and_a_rerun_leaves_none_stale(spark, output, file_each):
     lines = landing_table(spark, "order_lines", [export_line(n, no_pax=str(n)) for n in range(5)])
     for size in (1, 3):
-        cleaning.publish_order_arrays(lines, output, size)
-    arrays = [json.loads(file.read_text()) for file in data_files(output)]
+        cleaning.publish_order_arrays(lines, output, size, file_each)
+    files = data_files(output)
+    assert len(files) == (2 if file_each else 1)
+    arrays = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [[order["no_pax"] for order in array] for array in arrays] == [[0, 1, 2], [3, 4]]
 
 

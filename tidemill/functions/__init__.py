@@ -2,7 +2,7 @@
 
 from tidemill.functions.clock import load_timestamp, to_local_time, utc_day, utc_month, utc_quarter
 from tidemill.functions.custom import map_column, scalar_udf
-from tidemill.functions.dates import normalize_date, normalize_time
+from tidemill.functions.dates import normalize_date, normalize_time, rescue_date
 from tidemill.functions.rules import (
     differing_fields,
     fill_by_rules,
@@ -57,6 +57,7 @@ __all__ = [
     "null_if_missing",
     "null_unless_match",
     "promo_flag",
+    "rescue_date",
     "route_legs",
     "route_stops",
     "scalar_udf",

@@ -23,6 +23,22 @@ DATE_LAYOUTS = (
     "MMMM d, yyyy",
 )
 
+# Tried after those above when a date gets a second reading.
+RESCUE_LAYOUTS = (
+    "yyyy.M.d",
+    "M.d.yyyy",
+    "d.M.yyyy",
+    "M-d-yyyy",
+    "d-M-yyyy",
+    "M.d.yy",
+    "d.M.yy",
+    "d-MMM-yyyy",
+    "d-MMM-yy",
+    "d MMM yyyy",
+    "d MMMM yyyy",
+    "MMM d, yyyy",
+)
+
 
 def _digit(low: int = 0, high: int = 9) -> str:
     """A pattern for one digit in the given range, in any supported script."""
@@ -68,6 +84,21 @@ def normalize_date(col: ColumnOrName, layouts: Sequence[str] = DATE_LAYOUTS) ->
     return F.coalesce(*attempts)
 
 
+def without_time(col: ColumnOrName) -> Column:
+    """A date's text without outer spaces, and without a time of day after 'T' or spaces."""
+    return F.regexp_replace(F.trim(col), rf"(?s)(?:T|(?<! ) ++){_ANY}{{1,2}}:{_ANY}{{2}}.*", "")
+
+
+def rescue_date(col: ColumnOrName) -> Column:
+    """Like `normalize_date`, but an unread date is tried again, bare and in more layouts."""
+
+    def read_again(bare: Column) -> Column:
+        return normalize_date(bare, DATE_LAYOUTS + RESCUE_LAYOUTS)
+
+    # Passing the bare text through an array has it worked out once, not once per layout.
+    return F.coalesce(normalize_date(col), F.transform(F.array(without_time(col)), read_again)[0])
+
+
 def normalize_time(col: ColumnOrName) -> Column:
     """A 24-hour `H:M:S` as zero-padded ASCII `HH:MM:SS`. Any other text gives null."""
     text = as_column(col)

@@ -1,6 +1,6 @@
 """Accounting for the lines of delivered order files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions import (
@@ -15,6 +15,7 @@ from tidemill.operators import count_by, exclude_values, most_frequent, select_c
 from tidemill.plans.orders.cleaning import ORDER_FORMAT, ORDER_POSITIONS
 from tidemill.sinks import read_parquet, write_partitioned_parquet
 from tidemill.sources import LineFormat, skip_bad_lines, split_lines
+from tidemill.storage.scratch import stage
 
 _ROUTE_POSITION = next(at for at, name in ORDER_POSITIONS.items() if name == "destination_route")
 
@@ -22,13 +23,18 @@ _ROUTE_POSITION = next(at for at, name in ORDER_POSITIONS.items() if name == "de
 _TYPE_AGREEMENT = 80
 
 
+def drop_reason() -> Column:
+    """Why cleaning drops a line that `split_lines` has split, or null if it is kept."""
+    no_route = null_if_missing(F.get("fields", _ROUTE_POSITION)).isNull()
+    return F.coalesce("defect", F.when(no_route, "no_route"))
+
+
 def with_drop_reason(lines: DataFrame) -> DataFrame:
     """Add the `reason` for which cleaning drops a line, null if it is kept, and its `n_fields`."""
-    no_route = null_if_missing(F.get("fields", _ROUTE_POSITION)).isNull()
     return select_columns(
         split_lines(lines, "line", ORDER_FORMAT),
         *lines.columns,
-        reason=F.coalesce("defect", F.when(no_route, "no_route")),
+        reason=drop_reason(),
         n_fields=F.when(~F.col("defect").eqNullSafe("blank"), F.array_size("fields")),
     )
 
@@ -41,14 +47,16 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
         .select("line_id", "file_name", "line_no", "reason", "n_fields", "line")
     )
     path = f"{output}/line_quarantine"
-    write_partitioned_parquet(dropped, path, ["reason"], one_file=False)
+    write_partitioned_parquet(dropped, path, ["reason"])
     return read_parquet(lines.sparkSession, path, dropped.schema)
 
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file, the lines delivered, kept, padded and seen before, and whether it is a resend."""
     kept = F.col("reason").isNull()
-    checked = with_drop_reason(lines)
+    summary = ["file_name", "line_id", "received_at", "reason", "n_fields"]
+    checked = select_columns(with_drop_reason(lines), *summary, line_print=fingerprint("line"))
+    checked = stage(checked, "checked-lines")
     files = checked.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         F.count_if(kept).alias("n_kept"),
@@ -59,7 +67,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     # lines to their copies.
     first_files = (
         checked.where(kept)
-        .groupBy(fingerprint("line"))
+        .groupBy("line_print")
         .agg(F.min_by("file_name", "line_id").alias("file_name"))
     )
     n_new = F.coalesce("n_new", F.lit(0))

@@ -17,6 +17,7 @@ from tidemill.functions import (
     normalize_date,
     normalize_time,
     promo_flag,
+    rescue_date,
     ticket_class_code,
     ticket_type_code,
     upper_text,
@@ -69,6 +70,7 @@ CLEAN_SCHEMA = """
     destination_route string, departure_loc_code string, origin_loc_code string, ticket_class int,
     no_pax int, ticket_type int, departure_time string, return_date date, has_promo int,
     country_name string, acquisition_type string, acquisition_source string"""
+DATE_COLUMNS = ("departure_date", "return_date")
 CODE_COLUMNS = (
     "country_code",
     "lanaguage_code",
@@ -89,11 +91,15 @@ ORDERS_FOLDER = "clean_orders"
 
 @dataclass(frozen=True)
 class CleaningOptions:
-    """Raw ticket types whose rows go, whether codes are upper-cased, and the return date gate."""
+    """Raw ticket types whose rows go, whether codes are upper-cased, and the return date gate.
+
+    With `rescue_dates`, padded, time-stamped, dotted and dashed dates are read too.
+    """
 
     drop_ticket_types: Sequence[str] = ()
     upper_codes: bool = False
     return_date_gate: str | None = RETURN_DATE_GATE
+    rescue_dates: bool = False
 
 
 STANDARD = CleaningOptions()
@@ -102,12 +108,12 @@ STRICT = CleaningOptions(JUNK_TICKET_TYPES, upper_codes=True, return_date_gate=N
 
 def cleaned(name: str, options: CleaningOptions = STRICT) -> Column:
     """The cleaned value of one raw order column, under the same name."""
-    raw = F.col(name)
+    raw, read_date = F.col(name), rescue_date if options.rescue_dates else normalize_date
     match name:
         case "return_date" if options.return_date_gate:
-            value = F.when(raw.rlike(options.return_date_gate), normalize_date(raw))
+            value = F.when(raw.rlike(options.return_date_gate), read_date(raw))
         case "departure_date" | "return_date":
-            value = normalize_date(raw)
+            value = read_date(raw)
         case "departure_time":
             value = normalize_time(raw)
         case "ticket_class":
@@ -138,11 +144,21 @@ def order_fields(lines: DataFrame, line_format: LineFormat = ORDER_FORMAT) -> Da
 
 
 def clean_fields(orders: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
-    """Drop the orders without a route and normalise the sixteen columns. Others pass through."""
+    """Drop the orders without a route and normalise the sixteen columns. Others pass through.
+
+    Rescuing dates adds `n_rescued`, the number of a row's dates that would be null without it.
+    """
     kept = require_non_null(require_columns(orders, ORDER_COLUMNS), ["destination_route"])
     for junk in options.drop_ticket_types:
         kept = drop_where_equal(kept, "ticket_type", junk)
-    return kept.withColumns({name: cleaned(name, options) for name in ORDER_COLUMNS})
+    values = {name: cleaned(name, options) for name in ORDER_COLUMNS}
+    if not options.rescue_dates:
+        return kept.withColumns(values)
+    was_unread = {f"_unread_{name}": normalize_date(name).isNull() for name in DATE_COLUMNS}
+    rescued = [F.col(f"_unread_{name}") & F.col(name).isNotNull() for name in DATE_COLUMNS]
+    n_rescued = sum(is_rescued.cast("int") for is_rescued in rescued)
+    counted = kept.withColumns(values | was_unread).withColumn("n_rescued", n_rescued)
+    return counted.drop(*was_unread)
 
 
 def clean_lines(lines: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
@@ -157,16 +173,27 @@ def publish_orders(orders: DataFrame, output: str) -> DataFrame:
     return read_json_records(orders.sparkSession, path, orders.schema)
 
 
-def publish_order_arrays(lines: DataFrame, output: str, size: int = 200) -> DataFrame:
+def publish_order_arrays(
+    lines: DataFrame, output: str, size: int = 200, file_each: bool = False
+) -> DataFrame:
     """Publish each file's cleaned orders, in file order, as JSON arrays of at most `size` records.
 
-    Every array is a file of its own under `<output>/order_arrays`. Returns one row per array.
+    The arrays go to `<output>/order_arrays`, one per line or with `file_each` one per file.
+    Returns one row per array.
     """
-    in_file = ["line_no", "line_id"]
-    orders = clean_lines(lines.select("file_name", *in_file, "line"))
-    skew = measure_skew(lines, ["file_name"])
-    counted = with_running_total(orders, skew, in_file, F.lit(1), "n_so_far")
-    numbered = counted.withColumn("row_idx", F.col("n_so_far") - 1)
-    arrays = cut_lineage(render_json_arrays(numbered, skew.keys, ORDER_COLUMNS, size, "line_id"))
-    write_json_arrays(arrays, f"{output}/order_arrays", skew.keys)
+    orders = number_orders(lines.select("file_name", "line_no", "line_id", "line"))
+    return write_order_arrays(orders, output, size, file_each)
+
+
+def number_orders(lines: DataFrame) -> DataFrame:
+    """Clean numbered lines, and add each order's `row_idx` from 0 within its file."""
+    skew, in_file = measure_skew(lines, ["file_name"]), ["line_no", "line_id"]
+    counted = with_running_total(clean_lines(lines), skew, in_file, F.lit(1), "row_idx")
+    return counted.withColumn("row_idx", F.col("row_idx") - 1)
+
+
+def write_order_arrays(orders: DataFrame, output: str, size: int, file_each: bool) -> DataFrame:
+    """The second half of `publish_order_arrays`, for the result of `number_orders`."""
+    arrays = cut_lineage(render_json_arrays(orders, ["file_name"], ORDER_COLUMNS, size, "line_id"))
+    write_json_arrays(arrays, f"{output}/order_arrays", ["file_name"], file_each)
     return arrays

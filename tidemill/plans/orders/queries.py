@@ -21,6 +21,7 @@ from tidemill.plans.orders import (
     network,
     packed,
     quality,
+    repair,
 )
 from tidemill.plans.orders.cleaning import STANDARD, STRICT, CleaningOptions, cleaned
 from tidemill.sources import load_table
@@ -60,6 +61,13 @@ def clean_orders_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.publish_orders(orders, scratch_folder(spark, "strict-orders"))
 
 
+def clean_orders_date_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines as JSON, with dotted, padded and time-stamped dates rescued and counted."""
+    lines = _lines(spark, data_dir).select("line_id", "line")
+    orders = cleaning.clean_lines(lines, CleaningOptions(rescue_dates=True))
+    return cleaning.publish_orders(orders, scratch_folder(spark, "rescued-orders"))
+
+
 def order_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's cleaned orders, written as JSON arrays of 200 records."""
     return cleaning.publish_order_arrays(_lines(spark, data_dir), scratch_folder(spark, "arrays"))
@@ -114,6 +122,11 @@ def order_dates_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.rescue_dates(_feed(spark, data_dir))
 
 
+def order_day_month_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's dates, with day and month put right in the markets that write the day first."""
+    return repair.repair_day_month(_feed(spark, data_dir))
+
+
 def order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's departure time as zero-padded 24-hour text."""
     return _feed(spark, data_dir).select("order_id", cleaned("departure_time"))
@@ -142,6 +155,16 @@ def order_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.quarantine_lines(_lines(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
+def order_quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders after the quarantined lines were repaired and loaded again."""
+    table = repair.RepairableOrders(spark, scratch_folder(spark, "order-reload"))
+    table.load("all lines", _lines(spark, data_dir))
+    table.reload()
+    # A second reload finds nothing more to repair, and must change nothing.
+    table.reload()
+    return table.orders.read()
+
+
 def order_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of each delivered file's lines, which spots files that were sent again."""
     return audit.file_audit(_lines(spark, data_dir))
@@ -206,9 +229,11 @@ def booking_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current order of each booking, after merging the feed quarter by quarter."""
     store = bookings.BookingStore(spark, scratch_folder(spark, "bookings"))
     batches = by_quarter(_feed(spark, data_dir), "received_at")
-    # The first batch is replayed at the end, which must change nothing.
-    for quarter, orders in batches + batches[:1]:
+    for quarter, orders in batches:
         store.merge(quarter.isoformat(), orders)
+    # The first batch is delivered again under a new name, which must change nothing.
+    for quarter, orders in batches[:1]:
+        store.merge(f"{quarter} again", orders)
     return store.read()
 
 

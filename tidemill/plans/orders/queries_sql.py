@@ -2,6 +2,7 @@
 
 from tidemill.plans.sql_fragments import (
     MARKERS,
+    ascii_digits,
     channel_of,
     class_of,
     date_of,
@@ -9,6 +10,7 @@ from tidemill.plans.sql_fragments import (
     legs_of,
     number_of,
     promo_of,
+    rescued_date_of,
     time_of,
     type_code_of,
     utc,
@@ -409,3 +411,38 @@ ways (hub, airport, fewest_legs, previous_airport) USING KEY (hub, airport) AS (
         SELECT 1 FROM recurring.ways seen WHERE seen.hub = w.hub AND seen.airport = to_airport)
     GROUP BY hub, to_airport)
 SELECT * FROM ways"""
+
+CLEAN_ORDERS_DATE_RESCUE = f"""
+WITH {CLEAN_LINES},
+again AS (
+    SELECT line_id, {rescued_date_of("departure_date")} AS leaves,
+           CASE WHEN regexp_matches(return_date, '/|٠')
+                THEN {rescued_date_of("return_date")} END AS comes_back
+    FROM fields)
+SELECT clean.* REPLACE (leaves AS departure_date, comes_back AS return_date),
+       (leaves IS DISTINCT FROM clean.departure_date)::INT
+           + (comes_back IS DISTINCT FROM clean.return_date)::INT AS n_rescued
+FROM clean JOIN again USING (line_id)"""
+
+ORDER_DAY_MONTH_REPAIR = rf"""
+WITH cells AS (
+    SELECT order_id, nullif(upper(country_code), '') AS market, unnest([true, false]) AS outward,
+           unnest([departure_date, return_date]) AS raw
+    FROM (SELECT DISTINCT * FROM flight_orders)),
+readings AS (
+    SELECT *, {date_of("raw")} AS day,
+           CASE WHEN day IS NOT NULL AND regexp_matches({ascii_digits("raw")}, '^\d\d?/')
+                THEN string_split({ascii_digits("raw")}, '/')::INT[] END AS numbers
+    FROM cells),
+voted AS (
+    SELECT *, market IS NOT NULL AND count(*) FILTER (numbers[1] > 12) OVER (PARTITION BY market)
+                  > count(*) FILTER (numbers[2] > 12) OVER (PARTITION BY market) AS day_first
+    FROM readings),
+repaired AS (
+    SELECT *, CASE WHEN day_first AND numbers[1] <= 12 AND numbers[2] <= 12
+                   THEN make_date(year(day), numbers[2], numbers[1]) ELSE day END AS final_day
+    FROM voted)
+SELECT order_id, day_first, max(final_day) FILTER (outward) AS departure_date,
+       max(final_day) FILTER (NOT outward) AS return_date,
+       (count(*) FILTER (final_day <> day))::INT AS n_changed
+FROM repaired GROUP BY order_id, day_first"""

@@ -21,6 +21,20 @@ _DATE_FORMATS = (
     (r"\d\d[A-Za-z]{3}\d\d", "%d%b%Y", True),
     (r"[A-Za-z]+ \d\d?, \d{4}", "%B %d, %Y", False),
 )
+_RESCUE_FORMATS = (
+    (r"\d{4}\.\d\d?\.\d\d?", "%Y.%m.%d", False),
+    (r"\d\d?\.\d\d?\.\d{4}", "%m.%d.%Y", False),
+    (r"\d\d?\.\d\d?\.\d{4}", "%d.%m.%Y", False),
+    (r"\d\d?-\d\d?-\d{4}", "%m-%d-%Y", False),
+    (r"\d\d?-\d\d?-\d{4}", "%d-%m-%Y", False),
+    (r"\d\d?\.\d\d?\.\d\d", "%m.%d.%Y", True),
+    (r"\d\d?\.\d\d?\.\d\d", "%d.%m.%Y", True),
+    (r"\d\d?-[A-Za-z]{3}-\d{4}", "%d-%b-%Y", False),
+    (r"\d\d?-[A-Za-z]{3}-\d\d", "%d-%b-%Y", True),
+    (r"\d\d? [A-Za-z]{3} \d{4}", "%d %b %Y", False),
+    (r"\d\d? [A-Za-z]+ \d{4}", "%d %B %Y", False),
+    (r"[A-Za-z]{3} \d\d?, \d{4}", "%b %d, %Y", False),
+)
 
 
 def ascii_digits(text: str) -> str:
@@ -28,18 +42,24 @@ def ascii_digits(text: str) -> str:
     return f"translate({text}, '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789')"
 
 
-def date_of(text: str) -> str:
+def date_of(text: str, formats: tuple = _DATE_FORMATS) -> str:
     """The date that a text gives in the first layout that fits."""
     with_century = r"regexp_replace(t, '(\d\d)$', '20\1')"
     attempts = ", ".join(
         f"CASE WHEN regexp_full_match(t, '{shape}') "
         f"THEN try_strptime({with_century if short_year else 't'}, '{pattern}') END"
-        for shape, pattern, short_year in _DATE_FORMATS
+        for shape, pattern, short_year in formats
     )
     dates = f"[coalesce({attempts})::DATE FOR t IN [{ascii_digits(text)}]]"
     return f"([d FOR d IN {dates} IF year(d) > 0])[1]"
 
 
+def rescued_date_of(text: str) -> str:
+    """The date that a text gives without its padding and time, in any layout."""
+    bare = rf"regexp_replace(trim({ascii_digits(text)}, ' '), '(?s)(T| +)\d\d?:\d\d.*', '')"
+    return date_of(bare, _DATE_FORMATS + _RESCUE_FORMATS)
+
+
 def time_of(text: str) -> str:
     """A time of day as zero-padded text."""
     folded = ascii_digits(text)
