@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.plans.banks import closures, pages, report
+from tidemill.plans.banks import closures, pages, register, report
 from tidemill.plans.stamp import REPEATABLE_LOAD_INSTANT
 from tidemill.sinks import write_html_pages, write_pdf_documents
 from tidemill.sources import load_table, table_cells
@@ -37,6 +37,12 @@ def bank_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(pages.list_changes(_pages(spark, data_dir)), "list-changes")
 
 
+def bank_register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cert, whether the list pages and the delivered register agree on the bank."""
+    entries = load_table(spark, data_dir, "bank_register")
+    return register.reconcile_register(_pages(spark, data_dir), entries)
+
+
 def bank_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the HTML report published from all fetched pages, in page order."""
     options = report.ReportOptions(as_of=REPEATABLE_LOAD_INSTANT)
