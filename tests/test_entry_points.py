@@ -71,6 +71,18 @@ def test_text_files_are_cleaned_like_the_table(spark, run, sample_dir, tmp_path,
     assert_same_rows(published, run_sql(sample_dir, orders_sql.CLEAN_ORDERS))
 
 
+def test_raw_files_can_be_published_as_arrays_or_read_with_line_breaks(run, tmp_path, output):
+    (tmp_path / "export.tsv").write_text("\t" * 8 + '"A-\nB"\n' + "\t" * 8 + "C-D\n")
+    run("order-files", "--input", tmp_path / "export.tsv")
+    run("clean-orders", "--input", tmp_path / "export.tsv", "--input-format", "multiline")
+    arrays, records = (
+        "".join(file.read_text() for file in data_files(f"{output}/{folder}"))
+        for folder in ("order_arrays", "clean_orders")
+    )
+    assert '"C-D"' in arrays and "A-" not in arrays
+    assert '"C-D"' in records and r'"A-\nB"' in records
+
+
 def test_the_three_switches_make_strict_cleaning(spark, run, sample_dir, output):
     switches = ["--input-format", "feed", "--drop-junk", "--upper-codes", "--all-return-dates"]
     run("clean-orders", "--input", f"{sample_dir}/flight_orders.parquet", *switches)
@@ -85,12 +97,15 @@ def test_the_three_switches_make_strict_cleaning(spark, run, sample_dir, output)
     [
         ("bank-report --sort --as-of 2021-01-01 --exclude-states", "bank_pages", "bank_report"),
         ("provider-counts --single-file", "user_payloads", "user_provider_counts"),
-        ("user-export", "user_payloads", "user_export"),
+        ("user-export --many-files", "user_payloads", "user_export"),
         ("users --as-of 2021-01-01T08:00+08:00", "user_payloads", "user_export"),
         ("order-arrays --array-size 50", "order_lines", "order_arrays"),
         ("packed-bookings", "packed_bookings", "packed_bookings"),
         ("validate-responses", "user_payloads", "response_quarantine"),
         ("quarantine-lines", "order_lines", "line_quarantine"),
+        ("repair-orders --batch first", "order_lines", "repairable_orders"),
+        ("clean-orders --rescue-dates", "order_lines", "clean_orders"),
+        ("store-sightings", "user_records", "retained_sightings"),
         ("load-orders --run 1", "order_lines", "orders"),
         ("monthly-orders --redo 2020-06-01 2020-06-30", "order_lines", "orders_by_month"),
         ("update-counts --load-date 2021-01-01", "user_records", "account_counts"),

@@ -13,20 +13,23 @@ from tidemill.plans.banks import queries as bank_queries
 from tidemill.plans.banks.pages import latest_fetches, validate_pages
 from tidemill.plans.banks.report import EXCLUDED_STATES, ReportOptions, publish_bank_report
 from tidemill.plans.landing import land_responses, user_api_calls
-from tidemill.plans.orders import cleaning, models
+from tidemill.plans.orders import cleaning, files, models
 from tidemill.plans.orders import queries as order_queries
 from tidemill.plans.orders.audit import quarantine_lines
 from tidemill.plans.orders.bookings import BookingStore
 from tidemill.plans.orders.loading import MonthlyOrders, OrderLoader
 from tidemill.plans.orders.packed import publish_messages
+from tidemill.plans.orders.repair import RepairableOrders
 from tidemill.plans.users import maintenance, publish
 from tidemill.plans.users import queries as user_queries
 from tidemill.plans.users.responses import validate_responses
+from tidemill.plans.users.retention import RetainedSightings
 from tidemill.session import build_session
 from tidemill.sources import FetchPolicy, UnusableInputError, read_lines, read_table
 from tidemill.streaming import banks as bank_streams
 from tidemill.streaming import orders as order_streams
 from tidemill.streaming import users as user_streams
+from tidemill.streaming.matching import start_booking_matches
 from tidemill.streaming.runtime import StreamJob, run_to_end
 
 log = logging.getLogger(__name__)
@@ -41,7 +44,7 @@ STREAMS = {
     "clean-orders": order_streams.start_clean_orders,
     "order-dedup": order_streams.start_order_dedup,
     "hourly-orders": order_streams.start_hourly_counts,
-    "booking-matches": order_streams.start_booking_matches,
+    "booking-matches": start_booking_matches,
     "provider-counts": user_streams.start_provider_counts,
     "user-export": user_streams.start_user_export,
     "current-users": user_streams.start_current_users,
@@ -60,19 +63,27 @@ _OPTIONS = {
     "--as-of": {"type": _instant, "help": "the load instant, in UTC unless stated (default: now)"},
     "--strict": {"action": "store_true", "help": "stop on unusable input"},
     "--single-file": {"action": "store_true", "help": "write the CSV as one file"},
+    "--many-files": {
+        "dest": "one_file",
+        "action": "store_false",
+        "help": "let a large export folder have several files, written in parallel",
+    },
+    "--file-each": {"action": "store_true", "help": "give each page or array a file of its own"},
     "--sort": {"action": "store_true", "help": "order by state ascending and city descending"},
     "--exclude-states": {"nargs": "*", "default": EXCLUDED_STATES, "metavar": "STATE"},
     "--rows-per-page": {"type": int, "default": ReportOptions.rows_per_page},
     "--latest": {"action": "store_true", "help": "use only the last fetch of each address"},
     "--pdf": {"action": "store_true", "help": "write the report as PDF too"},
     "--input-format": {
-        "choices": ["lines", "text", "feed"],
+        "choices": ["lines", "text", "multiline", "feed"],
         "default": "lines",
-        "help": "a table of export lines, the tab-separated files themselves, or the order feed",
+        "help": "a table of export lines, the tab-separated files themselves, such files with "
+        "quoted fields that span lines, or the order feed",
     },
     "--drop-junk": {"action": "store_true", "help": "drop orders with a junk ticket type"},
     "--upper-codes": {"action": "store_true", "help": "upper-case codes and routes"},
     "--all-return-dates": {"action": "store_true", "help": "keep every readable return date"},
+    "--rescue-dates": {"action": "store_true", "help": "also read dotted and time-stamped dates"},
     "--array-size": {"type": int, "default": 10_000, "help": "the most records in one array"},
     "--batch": {"required": True, "help": "the batch's name; a known name is skipped"},
     "--run": {"required": True, "type": int, "help": "the number of this load"},
@@ -83,6 +94,7 @@ _OPTIONS = {
         "metavar": ("FIRST", "LAST"),
         "help": "replace only the departure months of these days and those between",
     },
+    "--cutoff": {"required": True, "type": _instant, "help": "accounts not seen since then go"},
     "--train-before": {"required": True, "type": _instant, "help": "later orders are held out"},
     "--user-api": {"help": "the address of the user API"},
     "--calls": {"type": int, "default": 1, "help": "the number of calls to the user API"},
@@ -101,6 +113,7 @@ def _bank_report(spark: SparkSession, args: argparse.Namespace) -> None:
         excluded_states=args.exclude_states,
         sort=args.sort,
         rows_per_page=args.rows_per_page,
+        file_each=args.file_each,
         pdf=args.pdf,
     )
     pages = read_table(spark, args.input, "bank_pages")
@@ -117,15 +130,16 @@ def _provider_counts(spark: SparkSession, args: argparse.Namespace) -> None:
 def _user_export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish flat users as Parquet by gender and state."""
     responses = read_table(spark, args.input, "user_payloads")
-    publish.publish_user_export(responses, args.output, args.as_of, strict=args.strict)
+    publish.publish_user_export(
+        responses, args.output, args.as_of, strict=args.strict, one_file=args.one_file
+    )
 
 
 def _users(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish both user outputs from one reading of the responses."""
     responses = read_table(spark, args.input, "user_payloads")
-    publish.publish_users(
-        responses, args.output, args.as_of, single_file=args.single_file, strict=args.strict
-    )
+    switches = {"single_file": args.single_file, "strict": args.strict, "one_file": args.one_file}
+    publish.publish_users(responses, args.output, args.as_of, **switches)
 
 
 def _cleaning_options(args: argparse.Namespace) -> cleaning.CleaningOptions:
@@ -133,6 +147,7 @@ def _cleaning_options(args: argparse.Namespace) -> cleaning.CleaningOptions:
         drop_ticket_types=cleaning.JUNK_TICKET_TYPES if args.drop_junk else (),
         upper_codes=args.upper_codes,
         return_date_gate=None if args.all_return_dates else cleaning.RETURN_DATE_GATE,
+        rescue_dates=args.rescue_dates,
     )
 
 
@@ -142,6 +157,9 @@ def _clean_orders(spark: SparkSession, args: argparse.Namespace) -> None:
         fields = read_table(spark, args.input, "flight_orders").drop("ordered_at", "received_at")
     elif args.input_format == "text":
         fields = cleaning.order_fields(read_lines(spark, args.input).select("line"))
+    elif args.input_format == "multiline":
+        records = files.read_multiline_records(spark, args.input, args.output)
+        fields = cleaning.order_fields(records.select("line"))
     else:
         fields = cleaning.order_fields(read_table(spark, args.input, "order_lines").select("line"))
     cleaning.publish_orders(cleaning.clean_fields(fields, _cleaning_options(args)), args.output)
@@ -150,7 +168,12 @@ def _clean_orders(spark: SparkSession, args: argparse.Namespace) -> None:
 def _order_arrays(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each file's cleaned orders, in file order, as JSON arrays."""
     lines = read_table(spark, args.input, "order_lines")
-    cleaning.publish_order_arrays(lines, args.output, args.array_size)
+    cleaning.publish_order_arrays(lines, args.output, args.array_size, args.file_each)
+
+
+def _order_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a folder of raw order files into numbered lines, JSON arrays and a quarantine."""
+    files.publish_order_files(spark, args.input, args.output, args.array_size, args.file_each)
 
 
 def _packed_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,7 +183,7 @@ def _packed_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _all_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the bank, user and order jobs, resuming where an earlier run stopped."""
-    for finished in run_jobs(spark, args.input, args.output, args.as_of):
+    for finished in run_jobs(spark, args.input, args.output, args.as_of, args.one_file):
         log.info("finished %s", finished)
 
 
@@ -184,6 +207,14 @@ def _load_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     OrderLoader(spark, args.output).load(args.run, read_table(spark, args.input, "order_lines"))
 
 
+def _repair_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a batch of export lines, then repair and reload what is in quarantine."""
+    table = RepairableOrders(spark, args.output)
+    table.load(args.batch, read_table(spark, args.input, "order_lines"))
+    table.reload()
+    table.orders.compact_if_due()
+
+
 def _monthly_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store cleaned orders by departure month, or clean some months again."""
     lines, table = read_table(spark, args.input, "order_lines"), MonthlyOrders(spark, args.output)
@@ -195,15 +226,26 @@ def _monthly_orders(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a batch of the order feed into the table of current bookings."""
-    feed = read_table(spark, args.input, "flight_orders")
-    BookingStore(spark, args.output).merge(args.batch, feed)
+    store = BookingStore(spark, args.output)
+    store.merge(args.batch, read_table(spark, args.input, "flight_orders"))
+    store.table.compact_if_due()
 
 
 def _merge_users(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a batch of user records into the export of current users, and compact it."""
-    export = maintenance.export_table(spark, args.output)
+    """Merge a batch of user records into the export of current users."""
+    export = maintenance.current_export(spark, args.output)
     maintenance.merge_sightings(export, args.batch, read_table(spark, args.input, "user_records"))
-    export.compact()
+    export.compact_if_due()
+
+
+def _store_sightings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store all user records as an export from which lapsed accounts can be erased."""
+    RetainedSightings(spark, args.output).store(read_table(spark, args.input, "user_records"))
+
+
+def _erase_lapsed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the accounts not seen since a cutoff from the stored sightings, leaving no copy."""
+    RetainedSightings(spark, args.output).erase_lapsed(args.cutoff)
 
 
 def _update_counts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -211,6 +253,7 @@ def _update_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     counts = maintenance.ProviderCounts(spark, args.output)
     counts.load(args.load_date, read_table(spark, args.input, "user_records"))
     counts.publish()
+    counts.accounts.compact_if_due()
 
 
 def _train_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -247,26 +290,31 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     run_to_end(STREAMS[args.stream](StreamJob(spark, args.input, args.output, args.catch_up)))
 
 
-_CLEANING_SWITCHES = "--drop-junk --upper-codes --all-return-dates"
+_CLEANING_SWITCHES = "--drop-junk --upper-codes --all-return-dates --rescue-dates"
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "bank-report": (
         _bank_report,
-        "--input --as-of --strict --sort --exclude-states --rows-per-page --latest --pdf",
+        "--input --as-of --strict --sort --exclude-states --rows-per-page --file-each "
+        "--latest --pdf",
     ),
     "provider-counts": (_provider_counts, "--input --strict --single-file"),
-    "user-export": (_user_export, "--input --as-of --strict"),
-    "users": (_users, "--input --as-of --strict --single-file"),
+    "user-export": (_user_export, "--input --as-of --strict --many-files"),
+    "users": (_users, "--input --as-of --strict --single-file --many-files"),
     "clean-orders": (_clean_orders, f"--input --input-format {_CLEANING_SWITCHES}"),
-    "order-arrays": (_order_arrays, "--input --array-size"),
+    "order-arrays": (_order_arrays, "--input --array-size --file-each"),
+    "order-files": (_order_files, "--input --array-size --file-each"),
     "packed-bookings": (_packed_bookings, "--input --strict"),
-    "all": (_all_jobs, "--input --as-of"),
+    "all": (_all_jobs, "--input --as-of --many-files"),
     "validate-pages": (_validate_pages, "--input --strict"),
     "validate-responses": (_validate_responses, "--input --strict"),
     "quarantine-lines": (_quarantine_lines, "--input"),
     "load-orders": (_load_orders, "--input --run"),
+    "repair-orders": (_repair_orders, "--input --batch"),
     "monthly-orders": (_monthly_orders, f"--input --redo {_CLEANING_SWITCHES}"),
     "merge-bookings": (_merge_bookings, "--input --batch"),
     "merge-users": (_merge_users, "--input --batch"),
+    "store-sightings": (_store_sightings, "--input"),
+    "erase-lapsed": (_erase_lapsed, "--cutoff"),
     "update-counts": (_update_counts, "--input --load-date"),
     "train-models": (_train_models, "--input --train-before"),
     "query": (_query, "query --input"),
