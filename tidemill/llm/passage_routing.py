@@ -11,13 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import ROW_KEY, settle
+from tidemill.llm.frames import ROW_KEY, selective_join, settle
 from tidemill.llm.tasks import map_rows, slices
 from tidemill.llm.words import gram_hashes
-from tidemill.operators.columns import select_columns
+from tidemill.operators.columns import select_columns, select_once
 
 # A shard serves the fingerprints that first occur within one block of one document, and takes at
 # most `_MAX_HOLDERS` occurrences of each as its reference. That bounds it at any corpus size.
@@ -68,7 +68,7 @@ def _route(texts: DataFrame, window: int, gram: int, lane_passages: int) -> Data
         (is_rare | (F.col("doc_id") == F.col("origin"))).alias("is_reference"),
     )
     runs = select_columns(
-        fingerprints.join(shared, "fingerprint"),
+        selective_join(fingerprints, shared, ["fingerprint"]),
         *_PASSAGE_KEY,
         run=F.struct("first", "stop", F.when(is_rare | (gram == window), target).alias("target")),
     )
@@ -77,13 +77,13 @@ def _route(texts: DataFrame, window: int, gram: int, lane_passages: int) -> Data
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, variant, offset, text, text_runs in rows:
             words = text.split()
-            for first, stop, route in _join_runs(text_runs):
+            for first, stop, route in map(dict.values, text_runs):
                 passage = words[first : stop + window - 1]
                 shard_columns = route.values() if route else (None, None, None)
                 place = doc_id, variant, offset + first
                 yield *place, b" ".join(passage), len(passage), *shard_columns
 
-    routed = texts.join(settle(routes, "routes"), _PASSAGE_KEY)
+    routed = selective_join(texts, settle(_join_runs(routes), "routes"), _PASSAGE_KEY)
     return settle(map_rows(routed, cut, _PASSAGES), "passages")
 
 
@@ -113,12 +113,16 @@ def _fingerprints(texts: DataFrame, window: int, gram: int) -> DataFrame:
     return texts.mapInArrow(emit, schema)
 
 
-def _join_runs(runs: list[dict]) -> list[list]:
-    """Sorted runs of windows as [first, stop, target], with adjacent ones of one target joined."""
-    joined = []
-    for run in runs:
-        if joined and joined[-1][1:] == [run["first"], run["target"]]:
-            joined[-1][1] = run["stop"]
-        else:
-            joined.append([run["first"], run["stop"], run["target"]])
-    return joined
+def _join_runs(routes: DataFrame) -> DataFrame:
+    """Join the adjacent ones of each text's sorted `runs` that have the same target."""
+
+    def adjoins(left: Column, right: Column) -> Column:
+        return left["stop"].eqNullSafe(right["first"]) & left["target"].eqNullSafe(right["target"])
+
+    def joined(opening: Column, closing: Column) -> Column:
+        return opening.withField("stop", closing["stop"])
+
+    opening = F.filter("runs", lambda run, at: ~adjoins(F.get("runs", at - 1), run))
+    closing = F.filter("runs", lambda run, at: ~adjoins(run, F.get("runs", at + 1)))
+    sorted_once = select_once(routes, *_PASSAGE_KEY, runs=F.col("runs"))
+    return select_columns(sorted_once, *_PASSAGE_KEY, runs=F.zip_with(opening, closing, joined))

@@ -6,7 +6,7 @@ spans that reach the length threshold are removed.
 
 The automata of the busiest shards are broadcast up to a fixed budget, so boilerplate and large
 groups of copies are matched where they lie. All reference text together grows with the corpus and
-can never be broadcast, so every other automaton is built in the tasks that its passages are sent to.
+can never be broadcast, so each other automaton is built in the tasks that its passages are sent to.
 """
 
 import pickle
@@ -107,8 +107,12 @@ def _match_in_lanes(passages: DataFrame, min_words: int) -> DataFrame:
         for is_reference, part in groupby(rows, lambda row: row[0]):
             streamed = (row[1:] for row in part)
             if is_reference:
-                streamed = set(streamed)
-                automaton = build_automaton((doc_id, text) for doc_id, _, _, text in streamed)
+                # No document can match the last one, and the first one can match none.
+                reference = set(streamed)
+                first, last = min(reference)[0], max(reference)[0]
+                held = [(at, text) for at, _, _, text in reference if at == first or at < last]
+                automaton = build_automaton(held)
+                streamed = (passage for passage in reference if passage[0] > first)
             yield from _spans(automaton, streamed, min_words)
 
     return map_groups(dealt, ["shard", "lane"], [F.desc("is_reference")], stream, _SPANS)
