@@ -13,8 +13,8 @@ AWKWARD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "  Two   words\n\n",
-    "no break spaces\x1cand\x85separators stay inside",
-    "nul\x00byte � 😀 é ﬁ İ ΣΟΦΟΣ 漢字かな ١٢٣",
+    "no\u00a0break\u2003spaces\x1cand\x85separators stay\u2028inside",
+    "nul\x00byte \ufffd 😀 e\u0301 ﬁ İ ΣΟΦΟΣ 漢字かな ١٢٣",
     "it's they'll I'D ''s 12'3 a.b,c!?  \n \tx",
     "<|endoftext|> a<|endoftext|><|endoftext|>  b <s></s><unk> <0x0A>",
     "▁marked▁▁words ▁ " + " " * 40 + "end▁",

@@ -36,7 +36,7 @@ def test_a_huge_source_is_fitted_exactly_and_keeps_its_spread_of_lengths():
 
 
 def test_sources_meet_their_targets_and_reruns_agree(spark):
-    sources = {"B": 400, "a": 150, "é": 3, "￿": 100, "😀": 90, "": 120, None: 80}
+    sources = {"B": 400, "a": 150, "é": 3, "\uffff": 100, "😀": 90, "": 120, None: 80}
     pairs = [(source, prose(at, 1 + at % 37)) for source, n in sources.items() for at in range(n)]
     pairs += [("B", "same length here")] * 300 + [("a", text) for text in AWKWARD_TEXTS]
     pairs += [("wordless", None)]

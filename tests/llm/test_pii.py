@@ -55,7 +55,9 @@ def test_harmless_text_is_left_alone(text):
     assert find_spans(text, ANCHORS) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1", "a", "1 ", "://", "IBAN ", "token=", "acct "])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "+1", "a", "1 ", "://", "IBAN ", "token=", "acct "]
+)
 def test_floods_of_anchors_take_linear_time(unit):
     start = time.process_time()
     find_spans(unit * 100_000, ANCHORS)

@@ -50,5 +50,6 @@ def test_each_rule_rejects_its_kind_of_text(spark):
 
 
 def test_filtering_measures_once_and_shuffles_nothing(spark, sample_dir):
-    plan = plan_of(judge_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("kept"))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    plan = plan_of(judge_quality(docs).where("kept"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

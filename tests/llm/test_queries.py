@@ -39,7 +39,8 @@ def test_personal_data(spark, larger_dir, texts):
 
 def test_warc_round_trip(spark, larger_dir):
     first, expected = {}, []
-    for page_id, html in sorted((r["page_id"], r["html"] or "") for r in raw_rows(larger_dir, "pages")):
+    pages = [(row["page_id"], row["html"] or "") for row in raw_rows(larger_dir, "pages")]
+    for page_id, html in sorted(pages):
         n_bytes = len(html.encode())
         original = first.setdefault(html, page_id) if n_bytes >= 100 else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)

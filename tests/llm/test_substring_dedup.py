@@ -14,10 +14,11 @@ from tidemill.llm.passage_routing import route_passages
 from tidemill.llm.substring_dedup import remove_repeated_substrings
 from tidemill.llm.words import words
 
+DOC_IDS = st.integers(-2, 3)
 SEQUENCES = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
 
 
-@given(st.lists(st.tuples(st.integers(-2, 2), SEQUENCES), max_size=5), SEQUENCES, st.integers(-2, 3))
+@given(st.lists(st.tuples(DOC_IDS, SEQUENCES), max_size=5), SEQUENCES, DOC_IDS)
 def test_matching_statistics_are_the_longest_suffixes_of_earlier_documents(passages, probe, doc_id):
     automaton = build_automaton((at, b" ".join(passage)) for at, passage in passages)
     earlier = [passage for at, passage in passages if at < doc_id]
@@ -37,7 +38,7 @@ def crowded_corpus() -> list[tuple]:
         *(edited(article, 2, seed) for seed in range(40)),
         *(f"{prose(100 + seed, 15)} {notice}\n{prose(200 + seed, 15)}" for seed in range(50)),
         # A common phrase whose surroundings are shared by only two documents each.
-        *(f"{prose(300 + at // 2, 4)} {phrase} {prose(400 + at // 2, 4)} u{at}" for at in range(90)),
+        *(f"{prose(300 + n // 2, 4)} {phrase} {prose(400 + n // 2, 4)} u{n}" for n in range(90)),
         *(prose(500 + seed, 150, vocabulary=2) for seed in range(20)),
         *["again " * 300] * 2,
         book,

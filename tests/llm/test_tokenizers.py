@@ -17,7 +17,7 @@ from tidemill.llm.queries import BYTE_TOKENIZER, PIECE_MODEL
 from tidemill.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from tidemill.llm.vocabularies import tokenizer_file
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0　᠎▁'.1é", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u3000\u180e▁'.1é", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 TEXTS = [*AWKWARD_TEXTS * 2, *(prose(seed, 200, 300) for seed in range(20)), prose(1, 100_000)]
 
@@ -62,7 +62,8 @@ def test_tables_are_counted_with_a_tokenizer_behind_a_uri(spark, library):
 
 def test_a_tokenizer_that_cannot_be_counted_exactly_is_refused(spark, library, tmp_path):
     path = tmp_path / "lowering.json"
-    path.write_text(json.dumps(json.loads(library.to_str()) | {"normalizer": {"type": "Lowercase"}}))
+    definition = json.loads(library.to_str()) | {"normalizer": {"type": "Lowercase"}}
+    path.write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="normalizer"):
         count_tokens(table(spark, []), str(path))
 

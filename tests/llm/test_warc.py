@@ -101,7 +101,8 @@ def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path):
     for page_id, _, html in pages:
         payload = (html or "").encode()
         kind = ("revisit", -5) if page_id in range(100, 140) else ("response", None)
-        expected.append((page_id, *kind, payload, len(payload), hashlib.sha256(payload).hexdigest()))
+        digest = hashlib.sha256(payload).hexdigest()
+        expected.append((page_id, *kind, payload, len(payload), digest))
     assert_same_rows(read_pages(spark, str(tmp_path)).drop("url"), expected)
     assert len(list(tmp_path.iterdir())) == len(list(tmp_path.glob("*.warc.gz"))) > 3
     with pytest.raises(FileExistsError):

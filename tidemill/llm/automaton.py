@@ -71,7 +71,9 @@ def matching_statistics(automaton: Automaton, words: list[bytes], doc_id: int) -
         yield matched
 
 
-def matched_spans(automaton: Automaton, text: bytes, doc_id: int, min_words: int) -> list[list[int]]:
+def matched_spans(
+    automaton: Automaton, text: bytes, doc_id: int, min_words: int
+) -> list[list[int]]:
     """The maximal [start, end) word ranges covered by matches of `min_words` words or more."""
     spans = []
     for end, matched in enumerate(matching_statistics(automaton, text.split(), doc_id), 1):

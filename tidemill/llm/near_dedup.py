@@ -119,7 +119,8 @@ def _groups(prefixes: DataFrame, tile_shingles: int) -> DataFrame:
     """Each set's `prefix` coordinates and `weight`, and the `groups` that its lists belong to."""
     postings = prefixes.select(*ROW_KEY, "typicality", F.inline("lists"))
     most_typical = F.max(F.struct("typicality", *ROW_KEY)).dropFields("typicality")
-    leaders = postings.groupBy(*_LIST_KEY).agg(most_typical.alias("leader"), F.count("*").alias("n"))
+    n_posted = F.count("*").alias("n")
+    leaders = postings.groupBy(*_LIST_KEY).agg(most_typical.alias("leader"), n_posted)
     followed = (
         postings.join(settle(leaders.where("n > 1"), "leaders"), _LIST_KEY)
         .groupBy(*ROW_KEY)
@@ -176,7 +177,8 @@ def _link_across_tiles(
     """Links from the strays of groups with several tiles: each block of them meets each tile."""
     large = members.where("n_tiles > 1")
     strays = large.join(tiled.where("is_stray"), ["group", *ROW_KEY], "semi")
-    blocks = settle(strays.groupBy("group").agg(_n_blocks(tile_shingles).alias("n_blocks")), "strays")
+    n_blocks = _n_blocks(tile_shingles).alias("n_blocks")
+    blocks = settle(strays.groupBy("group").agg(n_blocks), "strays")
 
     def deal(rows: DataFrame, block: Column, tile: Column, is_probe: bool) -> DataFrame:
         places = {"block": block, "tile": tile, "is_probe": F.lit(is_probe)}

@@ -20,7 +20,8 @@ FROM split LEFT JOIN kept USING (doc_id)"""
 
 LINE_DEDUP = r"""
 WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents),
-lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
+lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
 counted AS (
     SELECT *, row_number() OVER down AS place,
            line || chr(10) || lead(line) OVER down || chr(10) || lead(line, 2) OVER down AS run
@@ -46,8 +47,10 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.vector, c.vector)]), 0)::BIGINT AS score
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.vector, c.vector)]), 0)::BIGINT
+           AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= 10"""

@@ -24,7 +24,7 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = rank[suffixes].astype(np.int64) * n + rank[suffixes + (1 << len(ranks))]
         ranks.append(rank)
 
-    # Suffixes with equal `ranks[level]` agree on 2**level symbols, which gives one bit of the length.
+    # Suffixes with equal `ranks[level]` agree on 2**level symbols: that is one bit of the length.
     slots = np.flatnonzero(symbols[order[:-1]] == symbols[order[1:]])
     left, right, shared = order[slots], order[slots + 1], np.zeros(len(slots), np.int64)
     for level in reversed(range(len(ranks))):

@@ -112,7 +112,8 @@ def _require_plain_byte_level(definition: dict) -> None:
         "a model other than BPE": model["type"] != "BPE",
         "dropout": model.get("dropout"),
         "a normalizer": definition["normalizer"],
-        "another pre-tokenizer": cutter.get("type") != "ByteLevel" or not cutter.get("use_regex", 1),
+        "another pre-tokenizer": cutter.get("type") != "ByteLevel",
+        "no split pattern": not cutter.get("use_regex", True),
         "a prefix space": cutter.get("add_prefix_space"),
         "added tokens that look at their neighbours": any(
             token["single_word"] or token["lstrip"] or token["rstrip"] for token in added

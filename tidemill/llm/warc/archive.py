@@ -20,7 +20,9 @@ from tidemill.operators.joins import null_safe_join
 
 _PAGE_ID_HEADER = "Tidemill-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The characters, besides letters and digits, that a URI may hold without escaping.
 _URI_PUNCTUATION = "!#$%&'()*+,-./:;=?@[]_~"
@@ -66,7 +68,8 @@ def archive_pages(
             yield (path,)
 
     # One name per file is all that is collected.
-    for (path,) in map_rows(_with_originals(pages, min_revisit_bytes), write, "path string").collect():
+    written = map_rows(_with_originals(pages, min_revisit_bytes), write, "path string").collect()
+    for (path,) in written:
         system.move(f"{path}.draft", path)
 
 

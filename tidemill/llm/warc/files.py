@@ -5,6 +5,8 @@ from urllib.parse import urlsplit
 
 from pyarrow import fs
 
+_ENDINGS = (".warc", ".warc.gz")
+
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI as Spark spells them, and the path within it."""
@@ -21,5 +23,5 @@ def list_archives(path: str) -> list[fs.FileInfo]:
     if top.is_file:
         return [top]
     found = system.get_file_info(fs.FileSelector(root, recursive=True))
-    archives = (file for file in found if file.is_file and file.path.endswith((".warc", ".warc.gz")))
+    archives = (file for file in found if file.is_file and file.path.endswith(_ENDINGS))
     return sorted(archives, key=lambda file: file.path)

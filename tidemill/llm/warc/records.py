@@ -92,7 +92,7 @@ def _join_chunks(body: bytes) -> bytes:
 
 
 class _Inflating(io.RawIOBase):
-    """The content of the deflate stream at a file's position, inflated only as far as it is read."""
+    """The deflate stream at a file's position, inflated only as far as it is read."""
 
     def __init__(self, file: BinaryIO):
         self._file = file

@@ -157,7 +157,8 @@ class WarcReader(ds.DataSourceReader):
             try:
                 for headers, read_block in scan_records(file):
                     row = {column: headers.get(name) for column, name in _HEADER_COLUMNS.items()}
-                    row.update(place, headers=headers, content_length=int(headers["content-length"]))
+                    size = int(headers["content-length"])
+                    row.update(place, headers=headers, content_length=size)
                     if self._wants(row):
                         yield row | _block_columns(row, read_block()) if needs_block else row
                     place["record_no"] += 1
