@@ -36,7 +36,7 @@ _NO_NORMALIZATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 _MAX_TABLE_CHUNK_BYTES = 32
 
 # The longer a batch of text, the more of its chunks repeat within it.
-_BATCH_BYTES = 1 << 23
+_BATCH_BYTES = 1 << 22
 
 
 @reads_columns("text")
@@ -45,16 +45,18 @@ def encode_pieces(
     model_path: str,
     add_begin: bool = False,
     add_end: bool = True,
+    round_trip: bool = False,
     table_rows: int = 500_000,
 ) -> DataFrame:
     """Add the `ids` that the sentencepiece library gives each whole `text`, without sampling.
 
-    At most `table_rows` chunks are broadcast, which affects only the speed. With a model whose
-    pieces do cross markers, each text is one chunk.
+    `round_trip` also adds the `decoded_text` of `decode_pieces`, in the same Python worker. At most
+    `table_rows` chunks are broadcast, which affects only the speed. With a model whose pieces do
+    cross markers, each text is one chunk.
 
     A null text is encoded as the empty one, to nothing but the begin and end ids asked for.
     Repeated rows are all encoded, and an empty table stays empty. Other columns pass through
-    unless named `ids`.
+    unless a result has their name.
     """
     context = docs.sparkSession.sparkContext
     model = context.broadcast(_load_model(read_tokenizer_file(docs.sparkSession, model_path)))
@@ -64,15 +66,21 @@ def encode_pieces(
         raise ValueError("the model lacks the begin or end id that was asked for")
     table = context.broadcast(_frequent_chunks(docs, model, table_rows))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded_text string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chunker = None
         for texts in slices(batches, _BATCH_BYTES):
             chunker = chunker or Chunker(*model.value)
-            yield chunker.encode(texts, table.value)
+            ids = chunker.encode(texts, table.value)
+            decoded = chunker.decode(ids) if round_trip else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded_text"])
 
     begin, end = (F.lit(ids).cast("array<int>") for ids in (before, after))
-    return select_once(docs, "*", ids=F.concat(begin, encode(utf8("text")), end))
+    return select_once(docs, "*", encoded=encode(utf8("text"))).select(
+        *docs.columns,
+        F.concat(begin, "encoded.ids", end).alias("ids"),
+        *["encoded.decoded_text"] * round_trip,
+    )
 
 
 @reads_columns("ids")
@@ -84,36 +92,26 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     through unless named `decoded_text`.
     """
     spark = encoded.sparkSession
-    model = spark.sparkContext.broadcast(read_tokenizer_file(spark, model_path))
+    model = spark.sparkContext.broadcast(_load_model(read_tokenizer_file(spark, model_path)))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        n_pieces = processor.get_piece_size()
-
-        def text_of(row: pa.ListScalar) -> str | None:
-            if not row.is_valid or row.values.null_count:
-                return None
-            ids = row.values.to_numpy()
-            is_known = 0 <= ids.min(initial=0) and ids.max(initial=0) < n_pieces
-            return processor.decode(ids.tolist()) or "" if is_known else None
-
-        return (pa.array(map(text_of, rows), pa.string()) for rows in batches)
+        return map(Chunker(*model.value).decode, batches)
 
     return select_once(encoded, "*", decoded_text=decode("ids"))
 
 
 class Chunker:
-    """Cuts texts into chunks and segments chunks, inside a task."""
+    """One model inside a task: cuts texts into chunks, segments chunks, and decodes ids."""
 
     def __init__(self, model: bytes, splits_at_markers: bool):
-        self._normalize = SentencePieceProcessor(model_proto=model).normalize
+        self._processor = SentencePieceProcessor(model_proto=model)
         self._segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
         self._splits_at_markers = splits_at_markers
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
         """Each text's chunks: a run of markers and what follows it, up to the next marker."""
-        marked = [self._normalize(text) for text in texts.to_pylist()]
+        marked = [self._processor.normalize(text) for text in texts.to_pylist()]
         if not self._splits_at_markers:
             return pa.array([[text] for text in marked], pa.list_(pa.binary()))
         # Marked text has no spaces left, so a space can stand for a cut.
@@ -138,6 +136,20 @@ class Chunker:
         ids = known.take(rows[places.indices.to_numpy()])
         return pa.ListArray.from_arrays(ids.offsets.take(chunks.offsets), ids.values)
 
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, or null if the list is unusable."""
+
+        def text_of(row: pa.ListScalar) -> str | None:
+            if not row.is_valid or row.values.null_count:
+                return None
+            ids = row.values.to_numpy()
+            if not ids.size:
+                return ""
+            is_known = 0 <= ids.min() and ids.max() < len(self._processor)
+            return self._processor.decode(ids.tolist()) if is_known else None
+
+        return pa.array(map(text_of, rows), pa.string())
+
 
 def _load_model(model: bytes) -> tuple[bytes, bool]:
     """The model, and whether it is proved that none of its pieces crosses into the next word."""

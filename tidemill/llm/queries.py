@@ -11,7 +11,7 @@ from tidemill.llm.line_dedup import remove_repeated_lines
 from tidemill.llm.minhash import Similarity
 from tidemill.llm.mixing import cyclic_weights, mix_sources
 from tidemill.llm.near_dedup import find_near_duplicates
-from tidemill.llm.pieces import decode_pieces, encode_pieces
+from tidemill.llm.pieces import encode_pieces
 from tidemill.llm.pii import find_personal_data
 from tidemill.llm.quality import judge_quality
 from tidemill.llm.search import quantize, top_inner_products
@@ -45,7 +45,7 @@ def _sha256(text: Column | str) -> Column:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to runs of 13 that an earlier one holds, and what stays."""
+    """The words that each document loses to runs of 13 in an earlier one, and what stays."""
     cut = remove_repeated_substrings(_texts(spark, data_dir), min_words=13)
     kept_sha256 = _sha256(F.array_join(words("text"), " "))
     return select_columns(cut, "doc_id", "n_words", "n_removed", kept_sha256=kept_sha256)
@@ -101,12 +101,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     model = tokenizer_file(PIECE_MODEL, tokenizers)
-    encoded = encode_pieces(_texts(spark, data_dir), model).drop("text")
     return select_columns(
-        decode_pieces(encoded, model),
+        encode_pieces(_texts(spark, data_dir), model, round_trip=True),
         "doc_id",
         n_tokens=F.array_size("ids").cast("bigint"),
         ids_sha256=_sha256(F.array_join(F.col("ids").cast("array<string>"), " ")),
