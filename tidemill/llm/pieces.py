@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidemill.llm.frames import reads_columns, settle
+from tidemill.llm.frames import reads_columns
 from tidemill.llm.tasks import slices
 from tidemill.llm.vocabularies import read_tokenizer_file
 from tidemill.llm.words import utf8
@@ -172,20 +172,18 @@ def _frequent_chunks(docs: DataFrame, model: Broadcast, max_rows: int) -> pa.Tab
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(Chunker(*model.value).segment, batches)
 
-    counts = settle(
+    counts = (
         docs.select(utf8("text"))
         .mapInArrow(distinct_chunks, "chunk binary")
         .where(F.length("chunk") <= _MAX_TABLE_CHUNK_BYTES)
         .groupBy("chunk")
-        .agg(F.count("*").alias("n_batches"))
-        .where("n_batches > 1"),
-        "chunks",
+        .agg(F.floor(8 * F.log2(F.count("*"))).alias("level"))
+        .where("level > 0")
     )
     # A histogram of under 512 levels finds the cut-off, where a top-n would sort in one task.
-    level = F.floor(8 * F.log2("n_batches"))
-    levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
-    n_fitting = np.searchsorted(np.cumsum([n for _, n in levels]), max_rows, side="right")
-    frequent = counts.where(level.isin([value for value, _ in levels[:n_fitting]]))
-    table = frequent.repartition("chunk").select("chunk", segment("chunk").alias("ids")).toArrow()
+    n_chunks = F.sum(F.count("*")).over(Window.orderBy(F.desc("level")))
+    fitting = counts.groupBy("level").agg(n_chunks.alias("n")).where(F.col("n") <= max_rows)
+    frequent = counts.join(F.broadcast(fitting), "level", "semi")
+    table = frequent.select("chunk", segment("chunk").alias("ids")).toArrow()
     layout = pa.schema({"chunk": pa.binary(), "ids": pa.list_(pa.int32())})
     return table.cast(layout).combine_chunks()
