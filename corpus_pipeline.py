@@ -17,7 +17,7 @@ from tidemill.llm.line_dedup import remove_repeated_lines
 from tidemill.llm.minhash import Similarity
 from tidemill.llm.mixing import cyclic_weights, mix_sources, repeat_rows
 from tidemill.llm.near_dedup import find_near_duplicates
-from tidemill.llm.pieces import decode_pieces, encode_pieces
+from tidemill.llm.pieces import encode_pieces
 from tidemill.llm.quality import judge_quality
 from tidemill.llm.queries import PIECE_MODEL, load_documents
 from tidemill.llm.vocabularies import tokenizer_file
@@ -79,8 +79,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     `is_lossless` says whether decoding the ids gives the text back. A null text is the empty one.
     """
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(docs, model), model)
+    decoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True)
     summary = {
         "n_tokens": F.array_size("ids").cast("bigint"),
         "is_lossless": F.col("decoded_text") == text_or_empty("text"),
@@ -98,7 +97,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result as Parquet in the shared folder."""
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
