@@ -33,7 +33,8 @@ class QualityRules:
     max_repeat_word_percent: int = 20
     max_repeat_char_percent: int = 20
     max_longest_repeat: int = 200
-    max_symbol_percent: int = 10
+    # Above a table drawn with bars, which is content, and below decorated spam.
+    max_symbol_percent: int = 25
 
     def failures(self) -> dict[str, Column]:
         """For each rule by name, whether a measured document breaks it."""
