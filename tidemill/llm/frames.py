@@ -2,6 +2,7 @@
 
 import functools
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tidemill.storage.scratch import stage
 # The columns that `with_variant` makes a row's identity.
 ROW_KEY = ["doc_id", "variant"]
 
-# A Bloom filter is broadcast as at most this many rows of two numbers, some 60 MB in memory.
+# A Bloom filter is broadcast as at most this many rows of two numbers, some 80 MB in memory.
 _MAX_FILTER_WORDS = 1 << 21
 
 
@@ -33,7 +34,8 @@ def reads_columns(*used: str) -> Callable:
             inner = {name if name in used else f"_kept{at}": name for at, name in enumerate(names)}
             result = operator(rows.toDF(*inner), *args, **kwargs)
             added = [name for name in result.columns if name not in inner]
-            kept = [named(own).alias(name) for own, name in inner.items() if name.lower() not in added]
+            staying = {own: name for own, name in inner.items() if name.lower() not in added}
+            kept = [named(own).alias(name) for own, name in staying.items()]
             return result.select(*kept, *added)
 
         return apply
@@ -62,20 +64,30 @@ def settle(df: DataFrame, label: str) -> DataFrame:
         return stage(df, label)
 
 
-def selective_join(rows: DataFrame, settled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join to a settled table that few of `rows` match. Keys must have equal types.
+def selective_join(
+    rows: DataFrame,
+    settled: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """Join to a settled table that grows with the corpus, shuffling only the rows that may match.
 
-    A Bloom filter of the table's keys drops most of the others before the shuffle. Its size is
-    bounded, so for a table that would saturate it, of over 32 million rows, it is left out.
+    A Bloom filter of the table's keys finds most of the others; a left join reads `rows` a second
+    time to pass those on. The filter's size is bounded, so for a table that would saturate it, of
+    over 32 million rows, it is left out. The table itself is never broadcast, since its size as
+    Parquet says little about its size in memory.
     """
-    n_keys = settled.count()
+    keys, n_keys, table = list(keys), settled.count(), settled.hint("merge")
     if n_keys > 16 * _MAX_FILTER_WORDS:
-        return rows.join(settled, list(keys))
-    key_hash = F.xxhash64(*keys)
+        return rows.join(table, keys, how)
+    key_hash = F.xxhash64(*(F.col(key).cast(settled.schema[key].dataType) for key in keys))
     word = F.pmod(F.shiftright(key_hash, 18), F.lit(min(n_keys // 6 + 1, _MAX_FILTER_WORDS)))
     places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     mask = functools.reduce(lambda left, right: left.bitwiseOR(right), bits)
-    bloom = settled.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    bloom = F.broadcast(settled.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), may_match, "semi").join(settled, list(keys))
+    joined = rows.join(bloom, may_match, "semi").join(table, keys, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(bloom, may_match, "anti"), allowMissingColumns=True)

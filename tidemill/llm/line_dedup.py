@@ -8,7 +8,7 @@ a whole window select the same line of it, so only the selected positions need t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import ROW_KEY, reads_columns, settle, with_variant
+from tidemill.llm.frames import ROW_KEY, reads_columns, selective_join, settle, with_variant
 from tidemill.llm.words import WORD
 from tidemill.operators.columns import select_columns, select_once
 
@@ -32,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     rows = with_variant(docs)
     selected = settle(_winnow(rows.dropna(subset=["doc_id", "text"]), min_lines), "line-prints")
     repeated = selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matches = selected.join(settle(repeated, "repeated-prints"), "fingerprint", "semi")
+    matches = selective_join(selected, settle(repeated, "repeated-prints"), ["fingerprint"])
     covered = F.explode(F.sequence("start", F.col("start") + min_lines - 1)).alias("place")
     deletions = (
         _later_runs(_extend(matches, min_lines))
@@ -40,7 +40,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
-    cut = _delete(rows.join(settle(deletions, "deleted-lines"), ROW_KEY, "left"))
+    cut = _delete(selective_join(rows, settle(deletions, "deleted-lines"), ROW_KEY, "left"))
     return cut.select(*docs.columns, "n_lines", "n_removed_lines", "removed_lines")
 
 
@@ -92,7 +92,7 @@ def _later_runs(runs: DataFrame) -> DataFrame:
     extremes = runs.groupBy("run").agg(F.min(here).alias("earliest"), F.max(here).alias("latest"))
     # Spark splits a hot key over tasks only where the join shuffles both of its sides itself.
     firsts = settle(extremes.where("earliest < latest").drop("latest"), "first-runs")
-    return runs.join(firsts, "run").where(here > F.col("earliest"))
+    return selective_join(runs, firsts, ["run"]).where(here > F.col("earliest"))
 
 
 def _delete(rows: DataFrame) -> DataFrame:
