@@ -9,14 +9,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import settle
+from tidemill.llm.frames import selective_join, settle
 from tidemill.llm.tasks import map_rows
 from tidemill.llm.warc.files import list_archives, resolve
 from tidemill.llm.warc.records import format_record
 from tidemill.llm.warc.source import read_warc
 from tidemill.llm.words import utf8
 from tidemill.operators.columns import require_columns, select_columns
-from tidemill.operators.joins import null_safe_join
 
 _PAGE_ID_HEADER = "Tidemill-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -122,7 +121,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     originals = settle(extremes.where("original.page_id < last").drop("last"), "originals")
     later = digests.drop("url").join(originals, "digest").where("page_id > original.page_id")
-    return null_safe_join(rows, settle(later.distinct(), "revisits"), ["page_id", "digest"], "left")
+    return selective_join(rows, settle(later.distinct(), "revisits"), ["page_id", "digest"], "left")
 
 
 def _record(
