@@ -8,6 +8,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, edited, prose, shuffled_ids, table
 from tests.support import assert_same_rows, rows_of
 from tidemill.llm.minhash import MinHasher, Similarity
 from tidemill.llm.near_dedup import find_near_duplicates
+from tidemill.llm.near_misses import split_by_first_shared_shingle
 
 
 def tangled_corpus() -> list[tuple]:
@@ -28,7 +29,9 @@ def tangled_corpus() -> list[tuple]:
     return shuffled_ids(texts)
 
 
-@pytest.mark.parametrize(("percent", "tile_shingles"), [(85, 500_000), (85, 3000), (80, 8000)])
+@pytest.mark.parametrize(
+    ("percent", "tile_shingles"), [(85, 500_000), (85, 3000), (80, 8000), (80, 900)]
+)
 def test_groups_equal_brute_force_whatever_the_tile_size(spark, percent, tile_shingles):
     rows = tangled_corpus()
     found = find_near_duplicates(table(spark, rows), Similarity(percent / 100), tile_shingles)
@@ -64,3 +67,20 @@ def test_collisions_are_binomial_as_the_miss_rate_assumes():
 def test_settings_that_would_miss_pairs_are_refused(similarity):
     with pytest.raises(ValueError):
         similarity.min_collisions()
+
+
+def test_filled_in_templates_are_not_compared_with_each_other(spark):
+    template = prose(0, 104)
+    texts = [f"{template} {prose(seed, 12)}" for seed in range(1, 200)]
+    texts += [f"{texts[0]} more", template]
+    rows = [
+        ("all", at, 0, is_probe, text.encode())
+        for at, text in enumerate(texts)
+        for is_probe in ([False] if text == template else [False, True])
+    ]
+    schema = "group string, doc_id long, variant int, is_probe boolean, text binary"
+    split = split_by_first_shared_shingle(table(spark, rows, schema), MinHasher(Similarity(0.85)))
+    probes = split.where("is_probe").select("group", "doc_id")
+    targets = split.where("NOT is_probe").select("group", "doc_id")
+    compared = {(a, b) for _, a, b in probes.join(targets, "group").collect() if a != b}
+    assert compared == {(0, 199), (199, 0), *((at, 200) for at in range(200))}

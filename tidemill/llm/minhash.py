@@ -46,7 +46,7 @@ class MinHasher:
     def __init__(self, similarity: Similarity):
         self.min_collisions = similarity.min_collisions()
         self._shingle_words = similarity.shingle_words
-        self._threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
+        self.threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
         random = np.random.default_rng(similarity.seed)
         shape = (similarity.n_coordinates, 1)
         self._masks = random.integers(2**32, size=shape, dtype=np.uint32)
@@ -100,7 +100,7 @@ class MinHasher:
             in_probe[sets[probe]] = False
             shared = np.add.reduceat(is_shared, np.cumsum(sizes[others]) - sizes[others], dtype=int)
             union = sizes[probe] + sizes[others] - shared
-            is_near = shared * self._threshold.denominator >= union * self._threshold.numerator
+            is_near = shared * self.threshold.denominator >= union * self.threshold.numerator
             if is_near.any():
                 merged = labels[np.append(others[is_near], probe)]
                 labels[np.isin(labels, merged)] = merged.min()

@@ -8,7 +8,7 @@
 3. Prefix lists with the same most typical member, their leader, form a group. A group is merged in
    tiles of bounded size, which count collisions and confirm links on the full sets. Every tile has
    the leader, so a large group of near copies is joined up in linear time. Only members that stay
-   apart from the leader are then compared with the other tiles.
+   apart from the leader are then compared with the other tiles; see `near_misses` if they are many.
 4. Tiles report one link per member, never all pairs, and the links are closed into components.
 """
 
@@ -27,6 +27,7 @@ from tidemill.llm.frames import (
     with_variant,
 )
 from tidemill.llm.minhash import MinHasher, Similarity
+from tidemill.llm.near_misses import split_by_first_shared_shingle
 from tidemill.llm.tasks import map_groups, per_value
 from tidemill.operators.columns import select_columns, select_once
 from tidemill.operators.graph import connected_components
@@ -34,6 +35,9 @@ from tidemill.operators.graph import connected_components
 # What a member costs a tile besides its shingles, so that short texts cannot crowd one.
 _MEMBER_WEIGHT = 256
 
+# A group is read once per block of its strays. Beyond this many, it is broken up first.
+_MAX_STRAY_BLOCKS = 3
+
 _LIST_KEY = ["coordinate", "value"]
 _MEMBER = [*ROW_KEY, "prefix", "text"]
 
@@ -135,7 +139,7 @@ def _groups(prefixes: DataFrame, tile_shingles: int) -> DataFrame:
         is_leader=F.col("leader") == F.struct(*ROW_KEY),
     )
     memberships = settle(memberships, "memberships")
-    sizes = memberships.groupBy("group").agg(_n_blocks(tile_shingles).alias("n_tiles"))
+    sizes = memberships.groupBy("group").agg(_n_blocks(tile_shingles, F.lit(True)).alias("n_tiles"))
     groups = (
         memberships.join(settle(sizes, "group-sizes"), "group")
         .groupBy(*ROW_KEY, "prefix", "weight")
@@ -144,22 +148,21 @@ def _groups(prefixes: DataFrame, tile_shingles: int) -> DataFrame:
     return settle(groups, "groups")
 
 
-def _n_blocks(tile_shingles: int) -> Column:
-    return F.least(F.ceil(F.sum("weight") / tile_shingles), F.count("*"))
-
-
-def _own_block(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64(*ROW_KEY), n_blocks)
+def _n_blocks(tile_shingles: int, counts: Column) -> Column:
+    """Aggregate: the number of blocks that the rows fill for which `counts` holds."""
+    weight = F.when(counts, F.col("weight"))
+    return F.least(F.ceil(F.sum(weight) / tile_shingles), F.count(weight))
 
 
-def _every_block(n_blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(n_blocks) - 1)
+def _places(n_blocks: str, is_dealt: Column) -> Column:
+    """A generator of the one block that a row `is_dealt` to, or else of every block."""
+    own = F.array(F.pmod(F.xxhash64(*ROW_KEY), n_blocks))
+    return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.col(n_blocks) - 1)))
 
 
 def _link_within_tiles(members: DataFrame, hasher: MinHasher) -> DataFrame:
     """Each member's `root` within its tile, and whether it `is_stray`: apart from the leader."""
-    tiles = F.when(F.col("is_leader"), _every_block("n_tiles"))
-    tile = F.explode(tiles.otherwise(F.array(_own_block("n_tiles"))))
+    tile = _places("n_tiles", ~F.col("is_leader"))
     dealt = members.select("group", tile.alias("tile"), "is_leader", *_MEMBER)
 
     def link(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -175,17 +178,30 @@ def _link_across_tiles(
     members: DataFrame, tiled: DataFrame, hasher: MinHasher, tile_shingles: int
 ) -> DataFrame:
     """Links from the strays of groups with several tiles: each block of them meets each tile."""
-    large = members.where("n_tiles > 1")
-    strays = large.join(tiled.where("is_stray"), ["group", *ROW_KEY], "semi")
-    n_blocks = _n_blocks(tile_shingles).alias("n_blocks")
-    blocks = settle(strays.groupBy("group").agg(n_blocks), "strays")
-
-    def deal(rows: DataFrame, block: Column, tile: Column, is_probe: bool) -> DataFrame:
-        places = {"block": block, "tile": tile, "is_probe": F.lit(is_probe)}
-        return rows.join(blocks, "group").withColumns(places).select("group", *places, *_MEMBER)
-
-    probes = deal(strays, _own_block("n_blocks"), F.explode(_every_block("n_tiles")), True)
-    targets = deal(large, F.explode(_every_block("n_blocks")), _own_block("n_tiles"), False)
+    strays = tiled.where("is_stray").select("group", *ROW_KEY, "is_stray")
+    is_probe = F.explode(F.when(F.col("is_stray"), F.lit([False, True])).otherwise(F.lit([False])))
+    large = members.where("n_tiles > 1").join(strays, ["group", *ROW_KEY], "left")
+    roles = large.select("group", is_probe.alias("is_probe"), "weight", *_MEMBER)
+
+    def shapes_of(rows: DataFrame) -> DataFrame:
+        shapes = rows.groupBy("group").agg(
+            _n_blocks(tile_shingles, F.col("is_probe")).alias("n_blocks"),
+            _n_blocks(tile_shingles, ~F.col("is_probe")).alias("n_tiles"),
+        )
+        return settle(shapes.where("n_blocks > 0 AND n_tiles > 0"), "shapes")
+
+    shapes = shapes_of(roles)
+    if not (crowded := shapes.where(F.col("n_blocks") > _MAX_STRAY_BLOCKS)).isEmpty():
+        smaller = split_by_first_shared_shingle(roles.join(crowded, "group", "semi"), hasher)
+        roles = settle(roles.join(crowded, "group", "anti").unionByName(smaller), "roles")
+        shapes = shapes_of(roles)
+
+    dealt = (
+        roles.join(shapes, "group")
+        .withColumn("block", _places("n_blocks", F.col("is_probe")))
+        .withColumn("tile", _places("n_tiles", ~F.col("is_probe")))
+        .select("group", "block", "tile", "is_probe", *_MEMBER)
+    )
 
     def link(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
         is_probe, doc_ids, _, prefixes, texts = _distinct_members(rows)
@@ -194,7 +210,7 @@ def _link_across_tiles(
         return (pair for pair in links if pair[0] != pair[1])
 
     keys, probes_first = ["group", "block", "tile"], [F.desc("is_probe"), *ROW_KEY]
-    return map_groups(probes.union(targets), keys, probes_first, link, "src bigint, dst bigint")
+    return map_groups(dealt, keys, probes_first, link, "src bigint, dst bigint")
 
 
 def _distinct_members(rows: Iterator[tuple]) -> Iterator[tuple]:
