@@ -40,7 +40,7 @@ def crowded_corpus() -> list[tuple]:
         # A common phrase whose surroundings are shared by only two documents each.
         *(f"{prose(300 + n // 2, 4)} {phrase} {prose(400 + n // 2, 4)} u{n}" for n in range(90)),
         *(prose(500 + seed, 150, vocabulary=2) for seed in range(20)),
-        *["again " * 300] * 2,
+        *["again " * 3000, f"{prose(5, 20)} " * 100] * 2,
         book,
         edited(book, 300, 1),
     ]
@@ -66,9 +66,10 @@ def test_spans_are_maximal_and_other_white_space_stays(spark):
     assert cut[3] == (4, None, 0, 0, [])
 
 
-def test_no_reference_shard_grows_with_a_group_of_copies(spark):
+def test_no_reference_shard_grows_with_a_group_of_copies_or_a_repetitive_text(spark):
     article = prose(1, 100)
     rows = [(at, f"{edited(article, 1, at)} {prose(at + 2, 50)}") for at in range(600)]
+    rows += enumerate(["again " * 20_000, f"{prose(0, 20)} " * 1000] * 2, 1000)
     passages = route_passages(identified_texts(table(spark, rows)), 13, lane_passages=100)
     sizes = passages.where("is_reference").groupBy("shard").agg(F.sum("n_words").alias("size"))
     assert sizes.agg(F.max("size")).first()[0] <= 32 * 100

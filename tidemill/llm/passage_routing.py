@@ -20,9 +20,11 @@ from tidemill.llm.words import gram_hashes
 from tidemill.operators.columns import select_columns, select_once
 
 # A shard serves the fingerprints that first occur within one block of one document, and takes at
-# most `_MAX_HOLDERS` occurrences of each as its reference. That bounds it at any corpus size.
+# most `_MAX_HOLDERS` occurrences of each as its reference, none of over `_MAX_RUN_WINDOWS` windows.
+# That bounds it whatever the size of the corpus and of its documents.
 _BLOCK_WORDS = 1024
 _MAX_HOLDERS = 32
+_MAX_RUN_WINDOWS = 64
 
 _PASSAGE_KEY = [*ROW_KEY, "offset"]
 _PASSAGES = """
@@ -39,7 +41,7 @@ def route_passages(texts: DataFrame, window: int, lane_passages: int) -> DataFra
 
     The first pass winnows: a window's fingerprint is the least hash of its half-length runs, so
     about four windows share a row. Text around fingerprints with too many holders is routed again
-    by the hashes of whole windows, for which the first holder is reference enough.
+    by the hashes of whole windows, for which one occurrence in the first holder is enough.
     """
     coarse = _route(texts.withColumn("offset", F.lit(0)), window, (window + 1) // 2, lane_passages)
     is_routed = F.col("shard").isNotNull()
@@ -50,11 +52,11 @@ def route_passages(texts: DataFrame, window: int, lane_passages: int) -> DataFra
 def _route(texts: DataFrame, window: int, gram: int, lane_passages: int) -> DataFrame:
     texts = texts.select(*_PASSAGE_KEY, "text")
     fingerprints = _fingerprints(texts, window, gram)
-    block = F.floor((F.col("offset") + F.col("first")) / _BLOCK_WORDS)
+    position = F.col("offset") + F.col("first")
     holders = fingerprints.groupBy("fingerprint").agg(
         F.min("doc_id").alias("origin"),
         F.max("doc_id").alias("last_holder"),
-        F.min_by(block, "doc_id").alias("block"),
+        F.min_by(position, "doc_id").alias("origin_position"),
         F.count("*").alias("n_holders"),
     )
     shared = settle(holders.where("origin < last_holder").drop("last_holder"), "fingerprints")
@@ -62,10 +64,12 @@ def _route(texts: DataFrame, window: int, gram: int, lane_passages: int) -> Data
     is_rare = F.col("n_holders") <= _MAX_HOLDERS
     # Powers of two, so that neighbouring windows with nearly equal counts stay in one passage.
     n_lanes = F.pow(2, F.ceil(F.log2(F.ceil(F.col("n_holders") / lane_passages)))).cast("int")
+    block = F.floor(F.col("origin_position") / _BLOCK_WORDS)
+    is_origin = (F.col("doc_id") == F.col("origin")) & (position == F.col("origin_position"))
     target = F.struct(
-        F.xxhash64(F.lit(gram), "origin", "block", n_lanes).alias("shard"),
+        F.xxhash64(F.lit(gram), "origin", block, n_lanes).alias("shard"),
         n_lanes.alias("n_lanes"),
-        (is_rare | (F.col("doc_id") == F.col("origin"))).alias("is_reference"),
+        (is_rare | is_origin).alias("is_reference"),
     )
     runs = select_columns(
         selective_join(fingerprints, shared, ["fingerprint"]),
@@ -96,6 +100,7 @@ def _fingerprints(texts: DataFrame, window: int, gram: int) -> DataFrame:
             least = np.minimum(least[:-1], least[1:])
         changes = np.ones(len(least) + 1, bool)
         changes[1:-1] = least[1:] != least[:-1]
+        changes[::_MAX_RUN_WINDOWS] = True
         bounds = np.flatnonzero(changes).astype(np.int32)
         return least[bounds[:-1]], bounds[:-1], bounds[1:]
 

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.automaton import Automaton, build_automaton, matched_spans
-from tidemill.llm.frames import ROW_KEY, identified_texts, reads_columns, settle, with_variant
+from tidemill.llm.frames import (
+    ROW_KEY,
+    identified_texts,
+    reads_columns,
+    selective_join,
+    settle,
+    with_variant,
+)
 from tidemill.llm.passage_routing import route_passages
 from tidemill.llm.tasks import map_groups, map_rows, per_value
 from tidemill.llm.words import utf8
@@ -56,7 +63,7 @@ def remove_repeated_substrings(
         _match_in_lanes(passages.where(~is_busy), min_words)
     )
     per_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    matched = with_variant(docs).join(settle(per_row, "spans"), ROW_KEY, "left")
+    matched = selective_join(with_variant(docs), settle(per_row, "spans"), ROW_KEY, "left")
     return (
         select_once(matched, "*", cut=per_value(_cut_spans, _CUT)(utf8("text"), "spans"))
         .withColumn("text", F.coalesce(F.col("cut.rest").cast("string"), "text"))
@@ -101,7 +108,10 @@ def _match_in_lanes(passages: DataFrame, min_words: int) -> DataFrame:
     every_lane = F.sequence(F.lit(0), F.col("n_lanes") - 1)
     own_lane = F.array(F.pmod(F.xxhash64("doc_id", "offset"), "n_lanes").cast("int"))
     lanes = F.when(F.col("is_reference"), every_lane).otherwise(own_lane)
-    dealt = passages.select("shard", F.explode(lanes).alias("lane"), "is_reference", *_PASSAGE)
+    # A row that the input repeats many times must not reach every lane as often.
+    is_copied = F.col("is_reference") & (F.col("n_lanes") > 1)
+    once = passages.where(is_copied).distinct().union(passages.where(~is_copied))
+    dealt = once.select("shard", F.explode(lanes).alias("lane"), "is_reference", *_PASSAGE)
 
     def stream(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
         for is_reference, part in groupby(rows, lambda row: row[0]):
