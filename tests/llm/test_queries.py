@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, raw_rows
+from tidemill.llm import __main__ as command_line
 from tidemill.llm import queries, queries_sql
 from tidemill.llm.vocabularies import tokenizer_file
 
@@ -86,3 +87,10 @@ def test_quality_verdicts(spark, larger_dir, texts):
     assert_same_rows(verdicts.select(verdicts.columns[:7]), expected)
     assert verdicts.where("kept AND base_failed").isEmpty()
     assert verdicts.where("kept").count() > 0.8 * len(texts)
+
+
+def test_a_command_stores_its_query(spark, sample_dir, output, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["quality_verdicts", "--input", sample_dir, "--output", output])
+    stored = spark.read.parquet(f"{output}/quality_verdicts")
+    assert_same_rows(stored, queries.quality_verdicts(spark, sample_dir))
