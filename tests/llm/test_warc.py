@@ -103,7 +103,11 @@ def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path):
         kind = ("revisit", -5) if page_id in range(100, 140) else ("response", None)
         digest = hashlib.sha256(payload).hexdigest()
         expected.append((page_id, *kind, payload, len(payload), digest))
-    assert_same_rows(read_pages(spark, str(tmp_path)).drop("url"), expected)
+    restored = read_pages(spark, str(tmp_path))
+    assert_same_rows(restored.drop("url"), expected)
+    urls = dict(restored.select("page_id", "url").collect())
+    assert urls[3] == "http://a.example/3" and urls[-5] is None
+    assert urls[100] == "http://a.example/%20%C3%A9%0D%0AWARC-Type:%20x"
     assert len(list(tmp_path.iterdir())) == len(list(tmp_path.glob("*.warc.gz"))) > 3
     with pytest.raises(FileExistsError):
         archive_pages(table(spark, pages, PAGES), str(tmp_path))

@@ -121,7 +121,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     originals = settle(extremes.where("original.page_id < last").drop("last"), "originals")
     later = digests.drop("url").join(originals, "digest").where("page_id > original.page_id")
-    return selective_join(rows, settle(later.distinct(), "revisits"), ["page_id", "digest"], "left")
+    revisits = settle(later.distinct(), "revisits")
+    marked = selective_join(rows, revisits, ["page_id", "digest"], "left")
+    return marked.select(*rows.columns, "original")
 
 
 def _record(
