@@ -24,8 +24,8 @@ def appended_export(spark: SparkSession, output: str) -> VersionedTable:
 
 def current_export(spark: SparkSession, output: str) -> KeyedTable:
     """An export of each account's current record in `<output>/stored_users`, to merge into."""
-    path = f"{output}/stored_users"
-    return KeyedTable(spark, path, _EXPORT_SCHEMA, "username", EXPORT_PARTITIONS, current_accounts)
+    path, by = f"{output}/stored_users", EXPORT_PARTITIONS
+    return KeyedTable(spark, path, _EXPORT_SCHEMA, "username", by, current_accounts, pending_by=by)
 
 
 def merge_sightings(export: KeyedTable, batch: str, records: DataFrame) -> None:

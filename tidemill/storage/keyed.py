@@ -19,6 +19,8 @@ class KeyedTable:
     when it is due keeps the rows written in proportion to the rows received.
 
     `resolve` reduces rows to one per key. Its result must not depend on how they were batched.
+    Settled rows lie in folders `by` some columns. Pending ones are stored as they come, without a
+    shuffle, unless `pending_by` asks for folders too.
     """
 
     def __init__(
@@ -29,11 +31,12 @@ class KeyedTable:
         key: str,
         by: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
+        pending_by: Sequence[str] = (),
     ):
         self.key = key
         self.resolve = resolve
         self.settled = VersionedTable(spark, f"{path}/settled", schema, by)
-        self._path, self._schema = path, schema
+        self._path, self._schema, self._pending_by = path, schema, pending_by
 
     def changes(self) -> set[str]:
         """The names of the batches applied so far."""
@@ -41,9 +44,10 @@ class KeyedTable:
 
     def merge(self, change: str, rows: DataFrame) -> None:
         """Insert and update by key, all at once or not at all. A known name is skipped."""
-        if change not in self.changes():
-            table = self._pending() if self.settled.changes() else self.settled
-            table.append(change, self.resolve(rows))
+        if not (settled := self.settled.changes()):
+            self.settled.append(change, self.resolve(rows))
+        elif change not in settled:
+            self._pending().append(change, rows)
 
     def compact(self) -> None:
         """Merge the pending batches into the settled rows."""
@@ -63,7 +67,7 @@ class KeyedTable:
         settled, pending = self.settled.read(), self._pending()
         if not pending.folders():
             return settled
-        keys = pending.read().select(self.key)
+        keys = pending.read().select(self.key).distinct()
         updated = self.resolve(settled.join(keys, self.key, "semi").unionByName(pending.read()))
         return settled.join(keys, self.key, "anti").unionByName(updated).select(*settled.columns)
 
@@ -75,4 +79,4 @@ class KeyedTable:
     def _pending(self) -> VersionedTable:
         # Pending batches belong to one state of the settled table, so compaction retires them all.
         path = f"{self._path}/pending/{len(self.settled.changes())}"
-        return VersionedTable(self.settled.spark, path, self._schema, self.settled.by)
+        return VersionedTable(self.settled.spark, path, self._schema, self._pending_by)

@@ -81,7 +81,8 @@ class VersionedTable:
         if set(changes) <= set(self.changes()):
             return
         names = self.schema.fieldNames()
-        known = stage(self.read(with_file=True).join(rows.select(key), key, "semi"), "known-rows")
+        keys = rows.select(key).distinct()
+        known = stage(self.read(with_file=True).join(keys, key, "semi"), "known-rows")
         winners = resolve(known.drop("file").unionByName(rows))
         before = known.select(key, F.struct(*names).alias("_before"), "file")
         is_changed = ~F.struct(*names).eqNullSafe(F.col("_before"))
@@ -136,7 +137,10 @@ class VersionedTable:
         number = base["number"] + 1
         write = f"v{number}-{uuid.uuid4().hex[:12]}"
         target = f"{self._data.path}/write={write}"
-        write_partitioned_parquet(rows.to(self.schema), target, self.by, "error", one_file)
+        if self.by:
+            write_partitioned_parquet(rows.to(self.schema), target, self.by, "error", one_file)
+        else:
+            rows.to(self.schema).write.parquet(target)
         staying = sorted(base["folder_bytes"].keys() - set(replaced))
         sizes = {folder: base["folder_bytes"][folder] for folder in staying}
         sizes |= {folder: self._data.size_of(folder) for folder in self._written(write)}
