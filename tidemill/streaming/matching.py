@@ -80,8 +80,10 @@ def _match_batch(arrivals: DataFrame, batch_id: int, output: str, patience: int)
     latest = before | {kind: max(last, before.get(kind, last)) for kind, _, last in spans}
     times = [time for kind, *span in spans if kind != "beat" for time in span]
     was_due, now_due = _due_until(before, patience), _due_until(latest, patience)
+    if now_due > was_due:
+        times += [was_due, now_due]
 
-    first, last = min([was_due, *times]) - _REACH, max([now_due, *times]) + _REACH
+    first, last = min(times, default=-_NEVER) - _REACH, max(times, default=_NEVER) + _REACH
     nearby = (
         _EVENTS.read_batches(spark, output, _batches_since(spark, output, batch_id, first))
         .where(F.col("time").between(first, last))
