@@ -197,3 +197,16 @@ def test_unusable_pages_are_quarantined_unchanged(spark, odd_dir, output):
 )
 def test_no_pages_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_no_page_stops_the_report_or_the_validation(spark, output):
+    # The absurd markup is made up for the test.
+    wide = '<td colspan="99999999999999">'
+    endings = [f"<tr>{wide}wide", f"</table><table><tr>{wide}footer", f"<tr><td>&#{'9' * 5000};"]
+    sound = list_page(0, "a,Ada,TX")["html"]
+    rows = [{"page_id": n, "html": sound + ending} for n, ending in enumerate(endings)]
+    pages = landing_table(spark, "bank_pages", rows)
+    names = [row[1] for row in rows_of(publish_bank_report(pages, output))]
+    assert names == ["a", "wide", "a", "a", chr(0xFFFD)]
+    verdicts = validate_pages(pages, output).select("page_id", "verdict", "n_rows")
+    assert rows_of(verdicts) == [(0, "ok", 2), (1, "ok", 1), (2, "ok", 2)]
