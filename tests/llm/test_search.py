@@ -51,14 +51,16 @@ def test_fewer_candidates_than_asked_for(spark, rows):
 
 def test_ceilings_tighten_from_coarse_to_fine_and_never_cut_below_the_score():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (50, 32))
-    ceilings = [rows @ rows.T for rows in segment_statistics(vectors)]
+    levels = [segment_statistics(vectors, length) for length in search.SEGMENT_LENGTHS]
+    ceilings = [rows @ rows.T for rows in levels]
     assert all((coarse >= fine - 1e-6).all() for coarse, fine in zip(ceilings, ceilings[1:]))
     assert all((ceiling >= vectors @ vectors.T).all() for ceiling in ceilings)
 
 
 def test_most_pairs_of_clustered_vectors_are_never_scored(monkeypatch):
     random = np.random.default_rng(0)
-    vectors = random.normal(0, 100, (20, 64))[np.arange(10_000) % 20] + random.normal(0, 20, (10_000, 64))
+    centres = random.normal(0, 100, (20, 64))
+    vectors = centres[np.arange(10_000) % 20] + random.normal(0, 20, (10_000, 64))
     rows = pa.table({"vec_id": range(10_000), "vector": list(vectors.astype(np.int64))})
     scored, exact_scores = [], search._exact_scores
 
@@ -72,5 +74,6 @@ def test_most_pairs_of_clustered_vectors_are_never_scored(monkeypatch):
 
 
 def test_quantizing_rounds_down_and_voids_unusable_vectors(spark):
-    vectors = [[0.5, -0.0001, 0.0], [], None, [1.0, None], [math.nan], [-math.inf]]
-    assert evaluate(spark, quantize, vectors, "array<float>") == [[512, -1, 0], [], *[None] * 4]
+    vectors = [[0.5, -0.0001, 1e38], [], None, [1.0, None], [math.nan], [-math.inf]]
+    expected = [[512, -1, 2**63 - 1], [], *[None] * 4]
+    assert evaluate(spark, quantize, vectors, "array<float>") == expected

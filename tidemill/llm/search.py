@@ -8,7 +8,6 @@ pairs are tested from coarse to fine, and only the survivors are scored exactly.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.base import ColumnOrName
 
-_SEGMENT_LENGTHS = (16, 4, 2)
+SEGMENT_LENGTHS = (16, 4, 2)
 
-# Candidates are taken this many at a time, and each step raises the scores to beat.
+# Candidates are taken in steps that double up to this size. Each raises the scores to beat.
 _STEP_ROWS = 512
-_COMPONENTS_AT_A_TIME = 1 << 21
+_COMPONENTS_AT_A_TIME = 1 << 16
 _BIGINT = np.iinfo(np.int64)
 
 
@@ -83,23 +82,26 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list[np.ndar
         return list(best)
     lengths = (pc.max(pc.list_value_length(rows["vector"])) for rows in (queries, candidates))
     width = max(1, *(length.as_py() for length in lengths))
-    width += -width % _SEGMENT_LENGTHS[0]
+    width += -width % SEGMENT_LENGTHS[0]
     query_ids, query_vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)
-    query_statistics = list(segment_statistics(query_vectors))
+    query_statistics = {n: segment_statistics(query_vectors, n) for n in SEGMENT_LENGTHS}
 
     to_beat = np.full(len(queries), -np.inf)
-    for start in range(0, len(candidates), _STEP_ROWS):
-        step = candidates[start : start + _STEP_ROWS]
+    start = 0
+    while len(step := candidates[start : start + min(start + k, _STEP_ROWS)]):
+        start += len(step)
         ids, vectors = step["vec_id"].to_numpy(), _matrix(step["vector"], width)
         is_alive = query_ids[:, None] != ids
-        for own, theirs in zip(query_statistics, segment_statistics(vectors)):
-            rows, columns = np.flatnonzero(is_alive.any(1)), np.flatnonzero(is_alive.any(0))
-            ceilings = np.maximum(own[rows] @ theirs[columns].T, _BIGINT.min)
-            is_alive[np.ix_(rows, columns)] &= ceilings >= to_beat[rows, None]
+        for length, own in query_statistics.items():
+            survives = is_alive.any(axis=0)
+            ids, vectors, is_alive = ids[survives], vectors[survives], is_alive[:, survives]
+            ceilings = own @ segment_statistics(vectors, length).T
+            is_alive &= np.maximum(ceilings, _BIGINT.min, out=ceilings) >= to_beat[:, None]
         rows, columns = np.nonzero(is_alive)
         scores = _exact_scores(query_vectors, vectors, rows, columns)
 
-        best = np.hstack([best, [rows, ids[columns], scores]])
+        contenders = np.stack([rows, ids[columns], scores])[:, scores >= to_beat[rows]]
+        best = np.hstack([best, contenders])
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         to_beat[best[0, place == k - 1]] = best[2, place == k - 1]
@@ -107,18 +109,16 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list[np.ndar
     return [query_ids[best[0]], *np.ascontiguousarray(best[1:])]
 
 
-def segment_statistics(vectors: np.ndarray) -> Iterator[np.ndarray]:
-    """From coarse to fine, rows whose dot products are ceilings on those of the vectors.
+def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
+    """Rows whose dot products are ceilings on those of the vectors, by segments of one `length`.
 
     A row holds the segments' means and deviations, scaled by the root of their length. A last
     entry adds a billionth of the product of the norms, far more than rounding can take away.
     """
     vectors = vectors.astype(np.float64)
-    margin = math.sqrt(1e-9) * np.linalg.norm(vectors, axis=1, keepdims=True)
-    for length in _SEGMENT_LENGTHS:
-        segments = vectors.reshape(len(vectors), -1, length)
-        statistics = np.hstack([segments.mean(axis=2), segments.std(axis=2)])
-        yield np.hstack([math.sqrt(length) * statistics, margin])
+    segments = vectors.reshape(len(vectors), vectors.shape[1] // length, length)
+    statistics = math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
+    return np.hstack([statistics, math.sqrt(1e-9) * np.linalg.norm(vectors, axis=1, keepdims=True)])
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
