@@ -88,11 +88,12 @@ def _busiest_shards(passages: DataFrame, budget: int, max_shards: int = 1024) ->
 def _match_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
     """Build the shards' automata in parallel, broadcast them, and stream the passages in place."""
 
-    def build(key: tuple, reference: Iterator[tuple]) -> list[tuple]:
-        return [(*key, pickle.dumps(build_automaton(reference)))]
+    def build(reference: list[dict]) -> bytes:
+        return pickle.dumps(build_automaton((row["doc_id"], row["text"]) for row in reference))
 
-    reference = passages.where("is_reference").select("shard", "doc_id", "text")
-    built = map_groups(reference, ["shard"], [], build, "shard bigint, automaton binary").collect()
+    reference = F.collect_set(F.struct("doc_id", "text")).alias("reference")
+    shards = passages.where("is_reference").groupBy("shard").agg(reference)
+    built = shards.select("shard", per_value(build, "binary")("reference")).collect()
     context = passages.sparkSession.sparkContext
     automata = context.broadcast({shard: pickle.loads(automaton) for shard, automaton in built})
 
