@@ -121,17 +121,15 @@ def fewest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     skew = measure_skew(edges, ["src"], n_edges)
     origin, nowhere = F.col("origin"), F.lit(None).cast(origins.schema["origin"].dataType)
     reached = select_columns(origins, origin, src=origin, hops=F.lit(0), previous=nowhere)
-    stay, hops = F.col("stay"), F.col("hops")
-    onward = F.struct((hops + 1).alias("hops"), F.col("src").alias("previous"))
-    way = F.when(stay, F.struct("hops", "previous")).otherwise(onward)
+    hops = F.col("hops")
     with _planned_for(edges.sparkSession, n_edges * origins.count()):
-        links = _links(edges, _endpoints(edges).union(origins), skew)
+        links = _ready_for_joins(edges, skew)
         for depth in itertools.count():
+            steps = lookup_join(links, reached.where(hops == depth), skew, "dst", "inner")
             reached = (
-                lookup_join(links, reached, skew, "dst", "inner")
-                .where(stay | (hops == depth))
-                .groupBy("origin", F.col("dst").alias("src"))
-                .agg(F.min(way).alias("way"))
+                reached.union(steps.select("origin", "dst", hops + 1, "src"))
+                .groupBy("origin", "src")
+                .agg(F.min(F.struct("hops", "previous")).alias("way"))
                 .select("origin", "src", "way.*")
             )
             if (depth + 1) % _SEARCH_STEPS == 0:
@@ -153,6 +151,10 @@ def _links(edges: DataFrame, nodes: DataFrame, skew: KeySkew) -> DataFrame:
     node = F.col("node")
     stays = select_columns(nodes.distinct(), src=node, dst=node, stay=F.lit(True))
     links = edges.withColumn("stay", F.lit(False)).unionByName(stays, allowMissingColumns=True)
+    return _ready_for_joins(links, skew)
+
+
+def _ready_for_joins(links: DataFrame, skew: KeySkew) -> DataFrame:
     if not skew.hot_hashes:
         links = links.repartition("src").sortWithinPartitions("src")
     return cut_lineage(links)
@@ -176,13 +178,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         skew, seed = measure_skew(edges, ["src"], n_edges), F.lit(len(merges))
         own, other = (F.struct(F.xxhash64(seed, node), node.alias("node")) for node in (src, dst))
         into = F.min(F.least(own, other))["node"].alias("into")
-        with _planned_for(edges.sparkSession, n_edges):
-            merge = cut_lineage(edges.groupBy("src").agg(into))
-            # Each join relabels one end of the edges and turns them around.
-            for _ in range(2):
-                relabelled = lookup_join(edges, merge, skew, "dst", "inner")
-                edges = relabelled.select("dst", "into").toDF("src", "dst")
-            edges = mirrored(edges)
+        merge = stage(edges.groupBy("src").agg(into), "merges")
+        # Each join relabels one end of the edges and turns them around.
+        for _ in range(2):
+            relabelled = lookup_join(edges, merge, skew, "dst", "inner")
+            edges = relabelled.select("dst", "into").toDF("src", "dst")
+        edges = mirrored(edges)
         merges.append((merge, skew))
 
     labels = edges.toDF("src", "component")
