@@ -73,24 +73,31 @@ class MinHasher:
         ranks *= self._multipliers
         return shingles[ranks.argmin(axis=1)]
 
-    def link(self, texts: Sequence[bytes], prefixes: Sequence[list[int]], first_target: int):
+    def link(
+        self, texts: Sequence[bytes], prefixes: Sequence[list[int]], first_target: int
+    ) -> list[int]:
         """Label each text with the least position of a text that it is found to be connected to.
 
         The leading texts, one for each of the `prefixes`, probe the later texts from position
         `first_target`. Collisions are counted on the probe's prefix coordinates first. Only texts
         with one of those are looked up under the skipped coordinates, and only those with enough
-        collisions in all are confirmed on their full sets. Connected pairs are passed over.
+        collisions in all are confirmed on their full sets. Pairs are passed over if they are
+        connected already, or if too many of their shingles are in no other text here.
         """
         sets = [self.shingles(text) for text in texts]
         values = np.stack([self.signature(shingles) for shingles in sets], axis=1)
         sizes = np.array([len(shingles) for shingles in sets])
         distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         sets, in_probe = np.split(numbers, np.cumsum(sizes[:-1])), np.zeros(len(distinct), bool)
+        n_holders = np.bincount(np.concatenate(list(dict(zip(texts, sets)).values())))
+        most_shared = np.array([np.count_nonzero(n_holders[shingles] > 1) for shingles in sets])
         labels = np.arange(len(texts))
 
         for probe, prefix in enumerate(prefixes):
             start = max(probe + 1, first_target)
-            others = start + np.flatnonzero(labels[start:] != labels[probe])
+            at_best = np.minimum(most_shared[start:], most_shared[probe])
+            is_open = self._is_near(at_best, sizes[start:] + sizes[probe])
+            others = start + np.flatnonzero(is_open & (labels[start:] != labels[probe]))
             if others.size:
                 others = self._colliding(values, probe, prefix, others)
             if not others.size:
@@ -99,13 +106,16 @@ class MinHasher:
             is_shared = in_probe[np.concatenate([sets[other] for other in others.tolist()])]
             in_probe[sets[probe]] = False
             shared = np.add.reduceat(is_shared, np.cumsum(sizes[others]) - sizes[others], dtype=int)
-            union = sizes[probe] + sizes[others] - shared
-            is_near = shared * self.threshold.denominator >= union * self.threshold.numerator
+            is_near = self._is_near(shared, sizes[others] + sizes[probe])
             if is_near.any():
                 merged = labels[np.append(others[is_near], probe)]
                 labels[np.isin(labels, merged)] = merged.min()
         return labels.tolist()
 
+    def _is_near(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        above, below = self.threshold.as_integer_ratio()
+        return shared * below >= (both_sizes - shared) * above
+
     def _colliding(
         self, values: np.ndarray, probe: int, prefix: list[int], others: np.ndarray
     ) -> np.ndarray:

@@ -53,9 +53,9 @@ def find_near_duplicates(
     one shingle. `tile_shingles` is about what one task compares at a time, and changes no result.
 
     A null or wordless text has no shingles and is linked with nothing. A row without an id takes
-    no part: it is kept, with a null count and group. Rows that share an id are one document with
-    the links of all its texts. An empty table stays empty. Other columns pass through unless a
-    result has their name.
+    no part: it is kept, with a null count and group. Other rows that share an id are one
+    document, with the links of all its texts, and are kept or not together. An empty table stays
+    empty. Other columns pass through unless a result has their name.
     """
     hasher = MinHasher(similarity)
     texts = identified_texts(docs)
@@ -75,13 +75,14 @@ def find_near_duplicates(
         .toDF("src", "dst")
     )
 
-    findings = sketches.select(*ROW_KEY, "n_shingles").distinct()
+    sizes = sketches.groupBy(*ROW_KEY).agg(F.max("n_shingles").alias("size"))
+    findings = sizes.join(_smallest_linked(links), "doc_id", "left")
     doc_id = F.col("doc_id")
     component_id = F.coalesce("smallest", doc_id)
     return select_columns(
-        with_variant(docs).join(_by_document(findings, links), "doc_id", "left"),
+        with_variant(docs).join(findings, ROW_KEY, "left"),
         *docs.columns,
-        n_shingles=F.when(doc_id.isNotNull(), F.zeroifnull(F.col("sizes")[F.col("variant")])),
+        n_shingles=F.when(doc_id.isNotNull(), F.zeroifnull("size")),
         component_id=component_id,
         kept=component_id.eqNullSafe(doc_id),
     )
@@ -218,10 +219,8 @@ def _distinct_members(rows: Iterator[tuple]) -> Iterator[tuple]:
     return zip(*{row[:3]: row for row in rows}.values())
 
 
-def _by_document(findings: DataFrame, links: DataFrame) -> DataFrame:
-    """Each `doc_id`'s set `sizes` by variant, and the `smallest` id that links lead to."""
+def _smallest_linked(links: DataFrame) -> DataFrame:
+    """Each linked `doc_id`, and the `smallest` id that its links lead to."""
     labels = settle(connected_components(links).toDF("doc_id", "component"), "components")
     smallest = settle(labels.groupBy("component").agg(F.min("doc_id").alias("smallest")), "firsts")
-    sizes = F.map_from_entries(F.collect_list(F.struct("variant", "n_shingles"))).alias("sizes")
-    linked = labels.join(smallest, "component").drop("component")
-    return findings.groupBy("doc_id").agg(sizes).join(linked, "doc_id", "left")
+    return labels.join(smallest, "component").drop("component")
