@@ -12,7 +12,7 @@ from tidemill.llm.automaton import build_automaton, matching_statistics
 from tidemill.llm.frames import identified_texts
 from tidemill.llm.passage_routing import route_passages
 from tidemill.llm.substring_dedup import remove_repeated_substrings
-from tidemill.llm.words import words
+from tidemill.llm.words import single_spaced
 
 DOC_IDS = st.integers(-2, 3)
 SEQUENCES = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
@@ -55,7 +55,7 @@ def crowded_corpus() -> list[tuple]:
 def test_removal_equals_brute_force_however_the_work_is_spread(spark, min_words, settings):
     rows = crowded_corpus()
     cut = remove_repeated_substrings(table(spark, rows), min_words, **settings)
-    found = cut.select("doc_id", "n_words", "n_removed", F.array_join(words("text"), " "))
+    found = cut.select("doc_id", "n_words", "n_removed", single_spaced("text"))
     assert_same_rows(found, words_left(rows, min_words))
 
 

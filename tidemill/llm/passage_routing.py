@@ -10,12 +10,11 @@ nowhere. Fingerprints only route text; what matches is for the shard's automaton
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.frames import ROW_KEY, selective_join, settle
-from tidemill.llm.tasks import map_rows, slices
+from tidemill.llm.tasks import map_rows, per_value
 from tidemill.llm.words import gram_hashes
 from tidemill.operators.columns import select_columns, select_once
 
@@ -94,7 +93,7 @@ def _route(texts: DataFrame, window: int, gram: int, lane_passages: int) -> Data
 def _fingerprints(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """One row for each run of windows, from `first` up to `stop`, with the same `fingerprint`."""
 
-    def winnow(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def winnow(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         least = gram_hashes(text.split(), gram).view(np.int64)
         for _ in range(window - gram):
             least = np.minimum(least[:-1], least[1:])
@@ -102,20 +101,18 @@ def _fingerprints(texts: DataFrame, window: int, gram: int) -> DataFrame:
         changes[1:-1] = least[1:] != least[:-1]
         changes[::_MAX_RUN_WINDOWS] = True
         bounds = np.flatnonzero(changes).astype(np.int32)
-        return least[bounds[:-1]], bounds[:-1], bounds[1:]
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.drop_columns("text")
-            for piece in slices([batch["text"]]):
-                found = [winnow(text) for text in piece.to_pylist()]
-                owners = np.repeat(np.arange(len(found)), [len(least) for least, _, _ in found])
-                columns = [*keys.take(owners).columns, *map(np.concatenate, zip(*found))]
-                yield pa.record_batch(columns, [*keys.schema.names, "fingerprint", "first", "stop"])
-                keys = keys[len(piece) :]
-
-    schema = "doc_id bigint, variant int, offset int, fingerprint bigint, first int, stop int"
-    return texts.mapInArrow(emit, schema)
+        return least[bounds[:-1]], bounds
+
+    runs_of = per_value(winnow, "fingerprints array<bigint>, bounds array<int>")
+    winnowed = select_once(texts, *_PASSAGE_KEY, runs=runs_of("text"))
+    stored = settle(winnowed.select(*_PASSAGE_KEY, "runs.*"), "winnowed")
+    return select_columns(
+        stored.select("*", F.posexplode("fingerprints").alias("at", "fingerprint")),
+        *_PASSAGE_KEY,
+        "fingerprint",
+        first=F.get("bounds", F.col("at")),
+        stop=F.get("bounds", F.col("at") + 1),
+    )
 
 
 def _join_runs(routes: DataFrame) -> DataFrame:

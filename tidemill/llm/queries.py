@@ -19,7 +19,7 @@ from tidemill.llm.substring_dedup import remove_repeated_substrings
 from tidemill.llm.token_counts import count_tokens
 from tidemill.llm.vocabularies import tokenizer_file
 from tidemill.llm.warc import archive_pages, read_pages
-from tidemill.llm.words import utf8, words
+from tidemill.llm.words import single_spaced, utf8
 from tidemill.operators.columns import select_columns
 from tidemill.storage.scratch import scratch_folder
 
@@ -47,7 +47,7 @@ def _sha256(text: Column | str) -> Column:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to runs of 13 in an earlier one, and what stays."""
     cut = remove_repeated_substrings(_texts(spark, data_dir), min_words=13)
-    kept_sha256 = _sha256(F.array_join(words("text"), " "))
+    kept_sha256 = _sha256(single_spaced("text"))
     return select_columns(cut, "doc_id", "n_words", "n_removed", kept_sha256=kept_sha256)
 
 

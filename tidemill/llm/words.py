@@ -31,10 +31,16 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
 
 
+def single_spaced(text: ColumnOrName) -> Column:
+    """The text's words joined by one space. Only white space that is not one already is touched."""
+    other_white_space = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]++|(?<!\x20))"
+    return F.trim(F.regexp_replace(text_or_empty(text), other_white_space, " "))
+
+
 def gram_hashes(text_words: list[bytes], n: int) -> np.ndarray:
     """A 64-bit hash of each run of `n` consecutive words, the same in every process."""
     n_grams = max(len(text_words) - n + 1, 0)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, text_words), np.uint64, len(text_words))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text_words)), "<u8")
     grams = hashes[:n_grams]
     for offset in range(1, n):
         grams = (grams ^ (grams >> np.uint64(32))) * _MULTIPLIER + hashes[offset : offset + n_grams]
