@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql.types import StructType
 from tidemill.plans.banks.pages import BANK_HEADERS
 from tidemill.session import ROWS_PER_TASK
 from tidemill.sources import SCHEMAS
+from tidemill.storage.scratch import shared_folder
 
 # Makes a few rows count as a hot key and keeps partitions apart, as large inputs would.
 TINY_TASKS = {ROWS_PER_TASK: 5, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -118,3 +122,13 @@ def data_files(folder: str | Path) -> list[Path]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def new_scratch_labels(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, has the sorted labels of the scratch tables that it left."""
+    shared, labels = Path(urlsplit(shared_folder(spark)).path), []
+    before = set(shared.glob("*/rows"))
+    yield labels
+    left = set(shared.glob("*/rows")) - before
+    labels += sorted(table.parent.name.rpartition("-")[0] for table in left)

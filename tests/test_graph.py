@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, new_scratch_labels, rows_of, run_sql
 from tidemill.operators import tiled_join
 from tidemill.operators.graph import connected_components, fewest_hops, follow_chains, page_rank
 from tidemill.operators.similarity import near_pairs
@@ -148,3 +148,11 @@ def test_no_task_of_a_tiled_join_pairs_a_whole_key(spark, tiny_tasks):
     pairs = tiled_join(left.hint("merge"), right, ["key"], F.lit(4), ("a", "b"))
     per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == pairs.distinct().count() == 3600 and max(per_task) < 2400
+
+
+def test_components_keep_no_edges_of_earlier_passes(spark):
+    chain = spark.range(40).selectExpr("id AS src", "id + 1 AS dst")
+    with new_scratch_labels(spark) as labels:
+        components = connected_components(chain)
+    assert labels.count("edges") == 1 < labels.count("merges")
+    assert [size for _, size in rows_of(components.groupBy("component").count())] == [41]

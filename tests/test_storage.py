@@ -7,12 +7,18 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_files, rows_of
+from tests.support import data_files, new_scratch_labels, rows_of
 from tidemill.operators import latest_per_key
 from tidemill.session import session_settings
 from tidemill.storage.filesystem import Folder
 from tidemill.storage.keyed import KeyedTable
-from tidemill.storage.scratch import cut_lineage, scratch_folder, shared_folder, stage
+from tidemill.storage.scratch import (
+    cut_lineage,
+    scratch_folder,
+    shared_folder,
+    stage,
+    tracking_tables,
+)
 from tidemill.storage.switched import SwitchedOutput
 from tidemill.storage.versioned import VersionedTable
 
@@ -30,6 +36,20 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert numbers.count() == 3
 
 
+def test_tracked_tables_can_be_discarded_without_touching_others(spark):
+    with new_scratch_labels(spark) as labels:
+        earlier = stage(spark.range(3), "earlier")
+        with tracking_tables() as tables:
+            doubled = stage(earlier.selectExpr("2 * id AS id"), "doubled")
+            with tracking_tables():
+                nested = stage(doubled, "nested")
+        later = stage(nested, "later")
+        for table in tables * 2:
+            table.discard()
+    assert labels == ["earlier", "later"]
+    assert rows_of(later) == [(0,), (2,), (4,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(master: str, **conf: str):
         context = SimpleNamespace(

@@ -16,7 +16,7 @@ from tidemill.operators.columns import select_columns
 from tidemill.operators.joins import lookup_join
 from tidemill.operators.skew import KeySkew, measure_skew
 from tidemill.session import session_settings, shuffle_partitions
-from tidemill.storage.scratch import cut_lineage, stage
+from tidemill.storage.scratch import ScratchTable, cut_lineage, stage
 
 # Steps that run as one query between two checkpoints.
 _RANK_STEPS = 8
@@ -165,16 +165,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour, or itself, with the smallest of a fresh set of
     hashes. This removes a constant share of the nodes, so chains of any length take logarithmically
-    many passes over ever fewer edges. The label is an arbitrary node of the component.
+    many passes over ever fewer edges, and each pass frees the edges of the one before. The label
+    is an arbitrary node of the component.
     """
     src, dst = F.col("src"), F.col("dst")
     both_ways = F.inline(F.array(F.struct(src, dst), F.struct(dst.alias("src"), src.alias("dst"))))
 
-    def mirrored(pairs: DataFrame) -> DataFrame:
-        return stage(pairs.where(src != dst).select(both_ways).distinct(), "edges")
+    def mirrored(pairs: DataFrame) -> ScratchTable:
+        return ScratchTable(pairs.where(src != dst).select(both_ways).distinct(), "edges")
 
-    edges, merges = mirrored(edges), []
-    while n_edges := edges.count():
+    remaining, merges = mirrored(edges), []
+    while n_edges := remaining.rows.count():
+        edges = remaining.rows
         skew, seed = measure_skew(edges, ["src"], n_edges), F.lit(len(merges))
         own, other = (F.struct(F.xxhash64(seed, node), node.alias("node")) for node in (src, dst))
         into = F.min(F.least(own, other))["node"].alias("into")
@@ -183,10 +185,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for _ in range(2):
             relabelled = lookup_join(edges, merge, skew, "dst", "inner")
             edges = relabelled.select("dst", "into").toDF("src", "dst")
-        edges = mirrored(edges)
+        spent, remaining = remaining, mirrored(edges)
+        spent.discard()
         merges.append((merge, skew))
 
-    labels = edges.toDF("src", "component")
+    labels = remaining.rows.toDF("src", "component")
     for merge, skew in reversed(merges):
         labelled = lookup_join(merge.toDF("node", "src"), labels, skew, "node")
         labels = labelled.select("node", F.coalesce("component", "src")).toDF("src", "component")

@@ -26,13 +26,6 @@ class Folder:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._resolve(""))
 
-    def create_temporary(self, label: str) -> str:
-        """Create a new, uniquely named subfolder that lasts until the application exits."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._resolve(name))
-        self._fs.deleteOnExit(self._resolve(name))
-        return f"{self.path}/{name}"
-
     def exists(self, name: str) -> bool:
         """Whether a file or subfolder of that name exists."""
         return self._fs.exists(self._resolve(name))
@@ -85,3 +78,20 @@ class Folder:
         finally:
             stream.close()
         self.rename(draft, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder within `parent`. It lasts at most until the application exits.
+
+    No other folder can be removed, so nothing is lost that this run did not create.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._resolve(""))
+
+    def remove(self) -> None:
+        """Remove the folder now, unless that is done already."""
+        if self._fs.cancelDeleteOnExit(self._resolve("")):
+            self._fs.delete(self._resolve(""), True)

@@ -5,10 +5,15 @@ Everything lives under the shared folder that the cluster names in `spark.checkp
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.storage.filesystem import Folder
+from tidemill.storage.filesystem import TemporaryFolder
+
+_tracked: ContextVar[list["ScratchTable"]] = ContextVar("tracked")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty, shared folder that lasts until the application exits."""
-    return Folder(spark, shared_folder(spark)).create_temporary(label)
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -35,13 +40,39 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` now as a scratch Parquet table.
+class ScratchTable:
+    """The `rows` of a DataFrame, computed now and stored as Parquet in the shared folder.
 
     Unlike a checkpoint, the table lets each reader skip columns and rows, and it has a known size.
     A loop that joins its result to itself needs that: a checkpoint inherits the product of the
     joined sizes as its estimate, and within twenty passes that number stalls the planner.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __init__(self, df: DataFrame, label: str):
+        spark = df.sparkSession
+        self._folder = TemporaryFolder(spark, shared_folder(spark), label)
+        path = f"{self._folder.path}/rows"
+        df.write.parquet(path)
+        self.rows = spark.read.schema(df.schema).parquet(path)
+        _tracked.get([]).append(self)
+
+    def discard(self) -> None:
+        """Free the table's space. Whatever was derived from `rows` must be stored by now."""
+        self._folder.remove()
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Compute `df` now as a `ScratchTable`, and return its rows."""
+    return ScratchTable(df, label).rows
+
+
+@contextmanager
+def tracking_tables() -> Iterator[list[ScratchTable]]:
+    """List the scratch tables that this thread makes within the block."""
+    tables: list[ScratchTable] = []
+    outer = _tracked.set(tables)
+    try:
+        yield tables
+    finally:
+        _tracked.reset(outer)
+        _tracked.get([]).extend(tables)
