@@ -1,10 +1,10 @@
-"""Every operator on documents takes empty tables and columns with clashing names."""
+"""Every operator on documents takes empty tables and clashing names, and frees its scratch."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, table
-from tests.support import rows_of
+from tests.support import new_scratch_labels, rows_of
 from tidemill.functions.base import named
 from tidemill.llm.line_dedup import remove_repeated_lines
 from tidemill.llm.mixing import cyclic_weights, mix_sources
@@ -44,7 +44,10 @@ def test_results_replace_their_namesakes_and_other_columns_stay(spark, name):
     operator, result, expected = OPERATORS[name]
     text = prose(1, 20).replace(" ", "\n")
     extras = {column: F.lit("mine") for column in [*WORKING_NAMES, result.upper()]}
-    output = operator(table(spark, [(1, text, "a"), (2, text, "a")], SCHEMA).withColumns(extras))
+    docs = table(spark, [(1, text, "a"), (2, text, "a")], SCHEMA).withColumns(extras)
+    with new_scratch_labels(spark) as tables_left:
+        output = operator(docs)
+    assert len(tables_left) <= 1
     assert result.upper() not in output.columns
     _, value, *carried = rows_of(output.select("doc_id", result, *map(named, WORKING_NAMES)))[1]
     assert carried == ["mine"] * len(WORKING_NAMES)

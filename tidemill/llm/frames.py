@@ -1,7 +1,7 @@
 """What all corpus operators do with their DataFrames: carry columns, tell rows apart, stage."""
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.base import named
 from tidemill.operators.columns import require_columns
 from tidemill.session import session_settings
-from tidemill.storage.scratch import stage
+from tidemill.storage.scratch import stage, tracking_tables
 
 # The columns that `with_variant` makes a row's identity.
 ROW_KEY = ["doc_id", "variant"]
@@ -64,6 +64,41 @@ def settle(df: DataFrame, label: str) -> DataFrame:
         return stage(df, label)
 
 
+def settles(label: str) -> Callable:
+    """Decorate a step, so that its result is settled and the tables that it made are then freed.
+
+    The tables that the step was given stay, since they were made outside it.
+    """
+
+    def decorate(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(step)
+        def apply(*args, **kwargs) -> DataFrame:
+            with tracking_tables() as working_tables:
+                result = step(*args, **kwargs)
+            stored = settle(result, label)
+            for table in working_tables:
+                table.discard()
+            return stored
+
+        return apply
+
+    return decorate
+
+
+def settle_in_turn(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply labelled steps one after another. Each result is settled, and freed after the next."""
+    spent = []
+    for label, step in steps:
+        with tracking_tables() as made:
+            rows = settles(label)(step)(rows)
+        for table in spent:
+            table.discard()
+        spent = made
+    return rows
+
+
 def selective_join(
     rows: DataFrame,
     settled: DataFrame,

@@ -8,7 +8,14 @@ a whole window select the same line of it, so only the selected positions need t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import ROW_KEY, reads_columns, selective_join, settle, with_variant
+from tidemill.llm.frames import (
+    ROW_KEY,
+    reads_columns,
+    selective_join,
+    settle,
+    settles,
+    with_variant,
+)
 from tidemill.llm.words import WORD
 from tidemill.operators.columns import select_columns, select_once
 
@@ -30,18 +37,23 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError(f"a repeated run needs at least one line, not {min_lines}")
     rows = with_variant(docs)
+    cut = _delete(selective_join(rows, _deletions(rows, min_lines), ROW_KEY, "left"))
+    return cut.select(*docs.columns, "n_lines", "n_removed_lines", "removed_lines")
+
+
+@settles("deleted-lines")
+def _deletions(rows: DataFrame, min_lines: int) -> DataFrame:
+    """For each row that loses lines, their `places` among its lines that count."""
     selected = settle(_winnow(rows.dropna(subset=["doc_id", "text"]), min_lines), "line-prints")
     repeated = selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = selective_join(selected, settle(repeated, "repeated-prints"), ["fingerprint"])
     covered = F.explode(F.sequence("start", F.col("start") + min_lines - 1)).alias("place")
-    deletions = (
+    return (
         _later_runs(_extend(matches, min_lines))
         .select(*ROW_KEY, covered)
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
-    cut = _delete(selective_join(rows, settle(deletions, "deleted-lines"), ROW_KEY, "left"))
-    return cut.select(*docs.columns, "n_lines", "n_removed_lines", "removed_lines")
 
 
 def _positions(array: str) -> Column:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import reads_columns, settle
+from tidemill.llm.frames import reads_columns, settle, settles
 from tidemill.llm.tasks import map_groups
 from tidemill.llm.words import words
 from tidemill.operators.columns import select_columns
@@ -53,9 +53,17 @@ def mix_sources(
     if share < 0 or max_passes < 1:
         raise ValueError("the share must not be negative, and at least one pass must be allowed")
     rows = docs.withColumn("text_hash", F.xxhash64("text"))
-    size = F.array_size(words("text")).cast("bigint").alias("size")
-    sized = rows.select(*_ITEM, size).groupBy(*_ITEM, "size")
-    items = settle(sized.agg(F.sum("size").alias("length")), "sizes")
+    sized = select_columns(rows, *_ITEM, size=F.array_size(words("text")).cast("bigint"))
+    decisions = _decisions(sized, weights, share, max_passes, seed)
+    return null_safe_join(rows, decisions, _ITEM).drop("text_hash")
+
+
+@settles("mix")
+def _decisions(
+    sized: DataFrame, weights: DataFrame, share: float, max_passes: int, seed: int
+) -> DataFrame:
+    """The results of `mix_sources`, once for each item."""
+    items = settle(sized.groupBy(*_ITEM, "size").agg(F.sum("size").alias("length")), "sizes")
     classes = settle(items.groupBy(*_LENGTH_CLASS).agg(F.count("*").alias("n_items")), "lengths")
     targets = _targets(classes, weights, share, max_passes)
     quotas = settle(_quotas(null_safe_join(classes, targets, ["source"]), seed), "quotas")
@@ -63,8 +71,7 @@ def mix_sources(
     ranked = _with_seeded_rank(null_safe_join(items, quotas, _LENGTH_CLASS), seed)
     copies = F.col("passes") + (F.col("rank") <= F.col("quota")).cast("bigint")
     outcome = {"copies": copies, "taken": copies * F.col("size")}
-    decisions = select_columns(ranked, *_ITEM, "size", "source_size", "target", **outcome)
-    return null_safe_join(rows, settle(decisions, "mix"), _ITEM).drop("text_hash")
+    return select_columns(ranked, *_ITEM, "size", "source_size", "target", **outcome)
 
 
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:

@@ -24,6 +24,7 @@ from tidemill.llm.frames import (
     reads_columns,
     selective_join,
     settle,
+    settles,
     with_variant,
 )
 from tidemill.llm.minhash import MinHasher, Similarity
@@ -57,8 +58,21 @@ def find_near_duplicates(
     document, with the links of all its texts, and are kept or not together. An empty table stays
     empty. Other columns pass through unless a result has their name.
     """
-    hasher = MinHasher(similarity)
-    texts = identified_texts(docs)
+    findings = _findings(identified_texts(docs), MinHasher(similarity), tile_shingles)
+    doc_id = F.col("doc_id")
+    component_id = F.coalesce("smallest", doc_id)
+    return select_columns(
+        with_variant(docs).join(findings.hint("merge"), ROW_KEY, "left"),
+        *docs.columns,
+        n_shingles=F.when(doc_id.isNotNull(), F.zeroifnull("size")),
+        component_id=component_id,
+        kept=component_id.eqNullSafe(doc_id),
+    )
+
+
+@settles("duplicate-groups")
+def _findings(texts: DataFrame, hasher: MinHasher, tile_shingles: int) -> DataFrame:
+    """The `size` of each shingle set that is not empty and, if it is linked, the `smallest` id."""
     sketches = settle(_sketch(texts, hasher), "sketches")
     first_row = F.min(F.struct(*ROW_KEY, "n_shingles", "signature")).alias("first")
     distinct = settle(sketches.groupBy("digest").agg(first_row).select("digest", "first.*"), "sets")
@@ -76,16 +90,7 @@ def find_near_duplicates(
     )
 
     sizes = sketches.groupBy(*ROW_KEY).agg(F.max("n_shingles").alias("size"))
-    findings = sizes.join(_smallest_linked(links), "doc_id", "left")
-    doc_id = F.col("doc_id")
-    component_id = F.coalesce("smallest", doc_id)
-    return select_columns(
-        with_variant(docs).join(findings, ROW_KEY, "left"),
-        *docs.columns,
-        n_shingles=F.when(doc_id.isNotNull(), F.zeroifnull("size")),
-        component_id=component_id,
-        kept=component_id.eqNullSafe(doc_id),
-    )
+    return sizes.join(_smallest_linked(links), "doc_id", "left")
 
 
 def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -102,6 +107,7 @@ def _sketch(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return rows.where(F.col("sketch").isNotNull()).select(*ROW_KEY, "sketch.*")
 
 
+@settles("prefixes")
 def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
     """For each set with enough shared postings, the `lists` that it may not skip.
 
@@ -116,10 +122,10 @@ def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
         F.sum(F.floor(1024 * F.log2("length"))).alias("typicality"),
     )
     n_kept = F.array_size("lists") - (min_collisions - 1)
-    prefixes = per_set.where(n_kept > 0).withColumn("lists", F.slice("lists", 1, n_kept))
-    return settle(prefixes, "prefixes")
+    return per_set.where(n_kept > 0).withColumn("lists", F.slice("lists", 1, n_kept))
 
 
+@settles("groups")
 def _groups(prefixes: DataFrame, tile_shingles: int) -> DataFrame:
     """Each set's `prefix` coordinates and `weight`, and the `groups` that its lists belong to."""
     postings = prefixes.select(*ROW_KEY, "typicality", F.inline("lists"))
@@ -141,12 +147,11 @@ def _groups(prefixes: DataFrame, tile_shingles: int) -> DataFrame:
     )
     memberships = settle(memberships, "memberships")
     sizes = memberships.groupBy("group").agg(_n_blocks(tile_shingles, F.lit(True)).alias("n_tiles"))
-    groups = (
+    return (
         memberships.join(settle(sizes, "group-sizes"), "group")
         .groupBy(*ROW_KEY, "prefix", "weight")
         .agg(F.collect_list(F.struct("group", "n_tiles", "is_leader")).alias("groups"))
     )
-    return settle(groups, "groups")
 
 
 def _n_blocks(tile_shingles: int, counts: Column) -> Column:

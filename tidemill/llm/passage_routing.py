@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import ROW_KEY, selective_join, settle
+from tidemill.llm.frames import ROW_KEY, selective_join, settle, settles
 from tidemill.llm.tasks import map_rows, per_value
 from tidemill.llm.words import gram_hashes
 from tidemill.operators.columns import select_columns, select_once
@@ -48,6 +48,7 @@ def route_passages(texts: DataFrame, window: int, lane_passages: int) -> DataFra
     return coarse.where(is_routed).union(fine)
 
 
+@settles("passages")
 def _route(texts: DataFrame, window: int, gram: int, lane_passages: int) -> DataFrame:
     texts = texts.select(*_PASSAGE_KEY, "text")
     fingerprints = _fingerprints(texts, window, gram)
@@ -87,7 +88,7 @@ def _route(texts: DataFrame, window: int, gram: int, lane_passages: int) -> Data
                 yield *place, b" ".join(passage), len(passage), *shard_columns
 
     routed = selective_join(texts, settle(_join_runs(routes), "routes"), _PASSAGE_KEY)
-    return settle(map_rows(routed, cut, _PASSAGES), "passages")
+    return map_rows(routed, cut, _PASSAGES)
 
 
 def _fingerprints(texts: DataFrame, window: int, gram: int) -> DataFrame:

@@ -23,7 +23,7 @@ from tidemill.llm.frames import (
     identified_texts,
     reads_columns,
     selective_join,
-    settle,
+    settles,
     with_variant,
 )
 from tidemill.llm.passage_routing import route_passages
@@ -57,13 +57,8 @@ def remove_repeated_substrings(
     """
     if min_words < 1:
         raise ValueError(f"a repeated run needs at least one word, not {min_words}")
-    passages = route_passages(identified_texts(docs), min_words, lane_passages)
-    is_busy = F.col("shard").isin(_busiest_shards(passages, broadcast_words))
-    spans = _match_broadcast(passages.where(is_busy), min_words).union(
-        _match_in_lanes(passages.where(~is_busy), min_words)
-    )
-    per_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    matched = selective_join(with_variant(docs), settle(per_row, "spans"), ROW_KEY, "left")
+    spans = _repeated_spans(identified_texts(docs), min_words, broadcast_words, lane_passages)
+    matched = selective_join(with_variant(docs), spans, ROW_KEY, "left")
     return (
         select_once(matched, "*", cut=per_value(_cut_spans, _CUT)(utf8("text"), "spans"))
         .withColumn("text", F.coalesce(F.col("cut.rest").cast("string"), "text"))
@@ -71,6 +66,19 @@ def remove_repeated_substrings(
     )
 
 
+@settles("spans")
+def _repeated_spans(
+    texts: DataFrame, min_words: int, broadcast_words: int, lane_passages: int
+) -> DataFrame:
+    """For each text that loses words, the `spans` that matched. They may overlap."""
+    passages = route_passages(texts, min_words, lane_passages)
+    is_busy = F.col("shard").isin(_busiest_shards(passages, broadcast_words))
+    spans = _match_broadcast(passages.where(is_busy), min_words).union(
+        _match_in_lanes(passages.where(~is_busy), min_words)
+    )
+    return spans.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+
+
 def _busiest_shards(passages: DataFrame, budget: int, max_shards: int = 1024) -> list[int]:
     """The shards with the most text per reference word whose references fit into `budget` words."""
     reference_words = F.sum(F.when(F.col("is_reference"), F.col("n_words")))
