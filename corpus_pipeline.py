@@ -8,11 +8,12 @@ Nulls, repeated rows and extra columns are treated as each stage's operator desc
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import reads_columns, settle
+from tidemill.llm.frames import reads_columns, settle_in_turn
 from tidemill.llm.line_dedup import remove_repeated_lines
 from tidemill.llm.minhash import Similarity
 from tidemill.llm.mixing import cyclic_weights, mix_sources, repeat_rows
@@ -97,11 +98,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = load_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder.
+
+    A result is freed once the next is stored, so the folder never holds more than two of them.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return settle_in_turn(load_documents(spark, sf_dir), steps)
 
 
 def main() -> None:
