@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import AWKWARD_TEXTS, edited, prose, table
+from tests.support import new_scratch_labels
 from tidemill.llm.frames import settle
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -53,5 +54,7 @@ def test_an_empty_corpus_passes_every_stage(spark):
 
 def test_the_whole_run_tokenizes_most_of_the_sample(spark, sample_dir):
     n_docs = spark.read.parquet(f"{sample_dir}/documents.parquet").count()
-    corpus = corpus_pipeline.run(spark, sample_dir)
+    with new_scratch_labels(spark) as tables_left:
+        corpus = corpus_pipeline.run(spark, sample_dir)
+    assert tables_left == ["sentencepiece"]
     assert corpus.where("is_lossless AND n_tokens > 10").count() == corpus.count() > n_docs / 2
