@@ -5,11 +5,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.brute_force import mix_targets
 from tests.llm.corpora import AWKWARD_TEXTS, prose, table
 from tests.support import rows_of
 from tidemill.llm.mixing import cyclic_weights, fit_budget, mix_sources, repeat_rows
+from tidemill.llm.queries import BYTE_TOKENIZER
+from tidemill.llm.token_counts import token_count
+from tidemill.llm.vocabularies import tokenizer_file
 
 SCHEMA = "doc_id bigint, source string, text string"
 
@@ -55,6 +59,18 @@ def test_sources_meet_their_targets_and_reruns_agree(spark):
     assert repeat_rows(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+def test_budgets_can_be_fitted_in_tokens(spark):
+    rows = [(at, "ab"[at % 3 > 0], prose(at, 1 + at % 23)) for at in range(300)]
+    weights = table(spark, [("a", 3.0), ("b", 1.0)], "source string, weight double")
+    path = tokenizer_file(BYTE_TOKENIZER)
+    mixed = mix_sources(table(spark, rows, SCHEMA), weights, size_of=token_count(spark, path))
+    encode = Tokenizer.from_file(path).encode
+    all_tokens, taken = sum(len(encode(text)) for *_, text in rows), {"a": 0, "b": 0}
+    for source, text in repeat_rows(mixed).select("source", "text").collect():
+        taken[source] += len(encode(text))
+    assert taken == pytest.approx({"a": 0.75 * all_tokens, "b": 0.25 * all_tokens}, abs=0.5)
+
+
 def test_repeated_rows_null_ids_and_unweighted_sources(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "x"), (2, "b", "x " * 100_000)]
     weights = table(spark, [("a", 1.0), ("absent", 5.0)], "source string, weight double")

@@ -1,11 +1,11 @@
-"""Mixing sources to target weights, fitted to the word with whole documents.
+"""Mixing sources to target weights, fitted to the word or token with whole documents.
 
 A source's target is first met with whole passes over it. What is left is a subset-sum problem. It
 is solved on the source's count of documents per exact length, which is small whatever the number
 of documents, and a seeded order then says which documents of each length are taken.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.frames import reads_columns, settle, settles
 from tidemill.llm.tasks import map_groups
-from tidemill.llm.words import words
+from tidemill.llm.words import word_count
 from tidemill.operators.columns import select_columns
 from tidemill.operators.joins import null_safe_join
 from tidemill.operators.ordering import sort_order, with_row_index
@@ -35,7 +35,12 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 
 @reads_columns("doc_id", "source", "text")
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_passes: int = 3, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_passes: int = 3,
+    seed: int = 0,
+    size_of: Callable[[str], Column] = word_count,
 ) -> DataFrame:
     """Decide how many `copies` of each document give every `source` its weight in words.
 
@@ -43,7 +48,8 @@ def mix_sources(
     exceeds `max_passes` times its source, and the excess goes to the others by weight. Adds the
     document's `size` in words, `source_size`, the source's `target`, `copies`, and the words
     `taken`. Within a source, copies differ by at most one. The same `seed` gives the same mix,
-    however the input is partitioned.
+    however the input is partitioned. To count tokens instead of words, pass a
+    `token_counts.token_count` as `size_of`.
 
     A null source is a source, and one without a positive weight gets nothing. A null text has size
     0 and comes along with whole passes only. Null ids are allowed. Repeated rows each count, and
@@ -53,7 +59,7 @@ def mix_sources(
     if share < 0 or max_passes < 1:
         raise ValueError("the share must not be negative, and at least one pass must be allowed")
     rows = docs.withColumn("text_hash", F.xxhash64("text"))
-    sized = select_columns(rows, *_ITEM, size=F.array_size(words("text")).cast("bigint"))
+    sized = select_columns(rows, *_ITEM, size=size_of("text").cast("bigint"))
     decisions = _decisions(sized, weights, share, max_passes, seed)
     return null_safe_join(rows, decisions, _ITEM).drop("text_hash")
 

@@ -7,13 +7,14 @@ pre-tokens go through the merges.
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemill.functions.base import ColumnOrName
 from tidemill.llm.frames import reads_columns
 from tidemill.llm.tasks import slices
 from tidemill.llm.vocabularies import read_tokenizer_file
@@ -40,7 +41,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Rows are counted one by one without a shuffle, so repeated rows get the same count and an empty
     table stays empty. A null text counts 0. Other columns pass through unless named `n_tokens`.
     """
-    spark = docs.sparkSession
+    return select_once(docs, "*", n_tokens=token_count(docs.sparkSession, tokenizer_path)("text"))
+
+
+def token_count(spark: SparkSession, tokenizer_path: str) -> Callable[[ColumnOrName], Column]:
+    """A column function that gives a text's number of tokens, as `count_tokens` describes it."""
     definition = read_tokenizer_file(spark, tokenizer_path).decode()
     _require_plain_byte_level(json.loads(definition))
     proved = whole_tokens(Tokenizer.from_str(definition))
@@ -54,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             decoded = (raw.decode(errors="replace") for raw in texts.to_pylist())
             yield pa.array(map(counter.count, decoded), pa.int64())
 
-    return select_once(docs, "*", n_tokens=count(utf8("text")))
+    return lambda text: count(utf8(text))
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:

@@ -26,9 +26,9 @@ def utf8(text: ColumnOrName) -> Column:
     return text_or_empty(text).cast("binary")
 
 
-def words(text: ColumnOrName) -> Column:
-    """The text's words as an array; none for null."""
-    return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
+def word_count(text: ColumnOrName) -> Column:
+    """The number of the text's words; 0 for null."""
+    return F.regexp_count(text_or_empty(text), F.lit(WORD))
 
 
 def single_spaced(text: ColumnOrName) -> Column:
