@@ -49,6 +49,27 @@ def test_fewer_candidates_than_asked_for(spark, rows):
     assert_same_rows(found, best_by_brute_force(rows[:1], rows, 10))
 
 
+def test_a_row_repeated_very_often_fills_a_ranking_and_asks_once(spark):
+    rows = [(1, [1, 0]), *[(2, [5, 5])] * 3000, (3, [6, 0]), (4, [4, 9])]
+    vectors = table(spark, rows, SCHEMA)
+    found = top_inner_products(vectors, vectors, k=4, candidate_block=4)
+    assert_same_rows(found, best_by_brute_force([rows[0], *rows[-3:]], rows, 4))
+
+
+@pytest.mark.parametrize(("n_rows", "n_columns"), [(1, 1), (1, 1000), (490, 12_200), (50, 3)])
+def test_waves_take_every_block_once_and_bound_the_shuffle(n_rows, n_columns):
+    waves = list(search.plan_waves(n_rows, n_columns))
+    assert [block for wave in waves for block in wave] == list(range(n_columns))
+    assert all(len(wave) == 1 or len(wave) * n_rows <= 2 * n_columns for wave in waves)
+
+
+def test_a_tile_reports_what_ties_with_the_floor_and_nothing_below():
+    query = pa.table({"vec_id": [0], "vector": [[1, 1]]})
+    rows = pa.table({"vec_id": [1, 2, 3], "vector": [[1, 1], [1, 2], [2, 2]]})
+    _, ids, scores = search_tile(query, rows, 10, np.array([3.0]))
+    assert (ids.tolist(), scores.tolist()) == ([3, 2], [4, 3])
+
+
 def test_ceilings_tighten_from_coarse_to_fine_and_never_cut_below_the_score():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (50, 32))
     levels = [segment_statistics(vectors, length) for length in search.SEGMENT_LENGTHS]

@@ -5,21 +5,35 @@ least n times the squared differences of their means and of their standard devia
 and Ahn, "A Fast Nearest Neighbor Search Algorithm by Nonlinear Embedding", 2012). As the norms are
 known, that floor on the distance is a ceiling on the inner product. Shorter segments tighten it, so
 pairs are tested from coarse to fine, and only the survivors are scored exactly.
+
+Candidates are searched in growing waves. A query's k-th best score so far is its floor in the next
+wave, so the more has been searched, the more is pruned. Each wave's result is stored, which bounds
+both the shuffle on disk and the work that a lost executor costs.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.base import ColumnOrName
+from tidemill.llm.frames import settle, settle_in_turn, settles
+from tidemill.operators.columns import select_columns
 
 SEGMENT_LENGTHS = (16, 4, 2)
 
-# Candidates are taken in steps that double up to this size. Each raises the scores to beat.
+# A wave holds up to this many times the candidates of all waves before it.
+_WAVE_GROWTH = 15
+
+# Once fewer of the pairs are left, testing them one by one is cheaper than a matrix product.
+_SPARSE_SHARE = 1 / 32
+
+# A tile takes its candidates in steps that double up to this size. Each raises the scores to beat.
 _STEP_ROWS = 512
 _COMPONENTS_AT_A_TIME = 1 << 16
 _BIGINT = np.iinfo(np.int64)
@@ -31,6 +45,7 @@ def quantize(vector: ColumnOrName, scale: int = 1024) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+@settles("neighbours")
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
@@ -42,41 +57,79 @@ def top_inner_products(
 
     Both tables have a `vec_id` and an integer `vector`; other columns are ignored. The result has
     `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller `vec_id`. Each block of
-    queries meets each block of candidates in a task of its own, so neither table has to be small.
+    queries meets each block of candidates as a tile of its own, so neither table has to be small.
 
     Rows with a null id, vector or component take no part. A shorter vector ends in zeros. Scores
-    beyond 64 bits stop at that type's limits. A repeated candidate row is a candidate each time,
-    and query rows that share an id share one ranking. If either table is empty, so is the result.
+    beyond 64 bits stop at that type's limits. A repeated candidate row is a candidate each time. A
+    repeated query row counts once, and different vectors under one query id share one ranking. If
+    either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"at least one result per query is needed, not {k}")
-    query_blocks = max(1, math.ceil(queries.count() / query_block))
-    candidate_blocks = max(1, math.ceil(candidates.count() / candidate_block))
-
-    def tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        usable = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-        return (
-            usable.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            .groupBy("row", "column")
-        )
+    queries, n_rows = _in_blocks(queries, "row", query_block, max_copies=1)
+    candidates, n_columns = _in_blocks(candidates, "column", candidate_block, max_copies=k)
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return pa.table(search_tile(query_rows, candidate_rows, k), ["query_id", "vec_id", "score"])
+        floors = query_rows["floor"].fill_null(-math.inf).to_numpy()
+        found = search_tile(query_rows, candidate_rows, k, floors)
+        return pa.table(found, ["query_id", "vec_id", "score"])
+
+    def improve(best: DataFrame, columns: range) -> DataFrame:
+        last = best.where(F.col("rank") == k)
+        floors = select_columns(last, vec_id=F.col("query_id"), floor=F.col("score").cast("double"))
+        asking = queries.join(floors.hint("merge"), "vec_id", "left")
+        offered = candidates.where(F.col("column").between(columns[0], columns[-1]))
+        found = (
+            _tiles(asking, "column", columns)
+            .cogroup(_tiles(offered, "row", range(n_rows)))
+            .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        )
+        return _ranked(found.unionByName(best.drop("rank")), k)
+
+    nothing = _ranked(queries.limit(0).selectExpr("vec_id AS query_id", "vec_id", "0L AS score"), k)
+    waves = (("best", partial(improve, columns=wave)) for wave in plan_waves(n_rows, n_columns))
+    return settle_in_turn(nothing, waves)
+
+
+def plan_waves(query_blocks: int, candidate_blocks: int) -> Iterator[range]:
+    """The candidate blocks of each wave. Waves grow until one shuffles twice all candidates."""
+    widest, done = max(1, 2 * candidate_blocks // query_blocks), 0
+    while done < candidate_blocks:
+        width = min(max(1, _WAVE_GROWTH * done), widest, candidate_blocks - done)
+        yield range(done, done + width)
+        done += width
+
+
+def _in_blocks(rows: DataFrame, block: str, size: int, max_copies: int) -> tuple[DataFrame, int]:
+    """The usable rows, dealt into blocks of about `size`, and the number of blocks.
+
+    Copies of a row beyond `max_copies` could not enter any ranking, but would crowd their block.
+    """
+    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+    usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+    copies = F.array_repeat("vector", F.least("count", F.lit(max_copies)).cast("int"))
+    counted = usable.groupBy("vec_id", "vector").count()
+    stored = settle(counted.select("vec_id", F.explode(copies).alias("vector")), "vectors")
+    n_blocks = max(1, math.ceil(stored.count() / size))
+    dealt = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks)).cast("int")
+    return stored.withColumn(block, dealt), n_blocks
+
 
-    best_per_tile = (
-        tiles(queries, "row", query_blocks, "column", candidate_blocks)
-        .cogroup(tiles(candidates, "column", candidate_blocks, "row", query_blocks))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    )
+def _tiles(rows: DataFrame, other_block: str, partners: range) -> GroupedData:
+    """The rows, copied into the tile that they form with each block of the other table."""
+    each_partner = F.explode(F.sequence(F.lit(partners[0]), F.lit(partners[-1])))
+    return rows.withColumn(other_block, each_partner).groupBy("row", "column")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = best_per_tile.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list[np.ndarray]:
-    """The query ids, candidate ids and scores of each query's best `k` within one tile."""
+def search_tile(
+    queries: pa.Table, candidates: pa.Table, k: int, floors: np.ndarray | float = -math.inf
+) -> list[np.ndarray]:
+    """The query ids, candidate ids and scores of each query's best `k` that reach its floor."""
     best = np.zeros((3, 0), np.int64)
     if not len(queries) or not len(candidates):
         return list(best)
@@ -86,18 +139,12 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list[np.ndar
     query_ids, query_vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)
     query_statistics = {n: segment_statistics(query_vectors, n) for n in SEGMENT_LENGTHS}
 
-    to_beat = np.full(len(queries), -np.inf)
+    to_beat = np.full(len(queries), floors, np.float64)
     start = 0
     while len(step := candidates[start : start + min(start + k, _STEP_ROWS)]):
         start += len(step)
         ids, vectors = step["vec_id"].to_numpy(), _matrix(step["vector"], width)
-        is_alive = query_ids[:, None] != ids
-        for length, own in query_statistics.items():
-            survives = is_alive.any(axis=0)
-            ids, vectors, is_alive = ids[survives], vectors[survives], is_alive[:, survives]
-            ceilings = own @ segment_statistics(vectors, length).T
-            is_alive &= np.maximum(ceilings, _BIGINT.min, out=ceilings) >= to_beat[:, None]
-        rows, columns = np.nonzero(is_alive)
+        rows, columns = _survivors(query_ids[:, None] != ids, query_statistics, vectors, to_beat)
         scores = _exact_scores(query_vectors, vectors, rows, columns)
 
         contenders = np.stack([rows, ids[columns], scores])[:, scores >= to_beat[rows]]
@@ -109,6 +156,22 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list[np.ndar
     return [query_ids[best[0]], *np.ascontiguousarray(best[1:])]
 
 
+def _survivors(
+    is_alive: np.ndarray, query_statistics: dict, vectors: np.ndarray, to_beat: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The rows and columns of the pairs whose ceiling reaches `to_beat` at every resolution."""
+    # Scores stop at the least bigint, so they tie with it however low their ceiling is.
+    needed = np.where(to_beat > _BIGINT.min, to_beat, -math.inf)
+    for length, own in query_statistics.items():
+        others = segment_statistics(vectors, length)
+        if np.count_nonzero(is_alive) > _SPARSE_SHARE * is_alive.size:
+            is_alive &= own @ others.T >= needed[:, None]
+        else:
+            rows, columns = np.nonzero(is_alive)
+            is_alive[rows, columns] = _paired_products(own, others, rows, columns) >= needed[rows]
+    return np.nonzero(is_alive)
+
+
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     """Rows whose dot products are ceilings on those of the vectors, by segments of one `length`.
 
@@ -128,14 +191,19 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _exact_scores(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray):
-    """The inner products of the paired rows, in unbounded integers if 64 bits might overflow."""
-    norms = [np.linalg.norm(side.astype(np.float64), axis=1) for side in (left, right)]
-    scores = np.empty(len(rows), np.int64)
+def _paired_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray):
+    products = np.empty(len(rows), left.dtype)
     n_pairs = max(1, _COMPONENTS_AT_A_TIME // left.shape[1])
     for start in range(0, len(rows), n_pairs):
         pairs = slice(start, start + n_pairs)
-        scores[pairs] = np.einsum("ij,ij->i", left[rows[pairs]], right[columns[pairs]])
+        products[pairs] = np.einsum("ij,ij->i", left[rows[pairs]], right[columns[pairs]])
+    return products
+
+
+def _exact_scores(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray):
+    """The inner products of the paired rows, in unbounded integers if 64 bits might overflow."""
+    norms = [np.linalg.norm(side.astype(np.float64), axis=1) for side in (left, right)]
+    scores = _paired_products(left, right, rows, columns)
     for at in np.flatnonzero(norms[0][rows] * norms[1][columns] >= _BIGINT.max / 2):
         score = left[rows[at]].astype(object) @ right[columns[at]].astype(object)
         scores[at] = min(max(score, _BIGINT.min), _BIGINT.max)
