@@ -80,6 +80,31 @@ def test_spark_pushes_header_filters_and_applies_the_rest(spark, tmp_path):
     assert rows_of(chosen.select("payload")) == [(b"about",)] * len(LAYOUTS)
 
 
+def test_any_header_can_be_a_column_with_a_pushed_filter(spark, tmp_path):
+    records = [format_record({"WARC-IP-Address": ip}, b"x", 6) for ip in ("192.0.2.1", "::1", None)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
+    columns, where = ["record_no", "header_warc_ip_address"], "header_warc_ip_address LIKE '::%'"
+    chosen = read_warc(spark, str(tmp_path), columns, where)
+    assert " Filter " not in plan_of(chosen)
+    assert rows_of(chosen) == [(1, "::1")]
+
+
+@pytest.mark.parametrize("level", [None, 1])
+def test_a_large_archive_is_split_over_tasks_while_its_index_fits(spark, tmp_path, level):
+    pages = [(at, None, f"{prose(at, 100)}\r\n\r\n{PLAIN[0].decode()}") for at in range(100)]
+    in_one_task = table(spark, pages, PAGES).coalesce(1)
+    ((path,),) = rows_of(archive_pages(in_one_task, str(tmp_path), level=level, stretch_bytes=5000))
+    options = {"path": path, "maxPartitionBytes": "12000"}
+    assert len(WarcReader(StructType.fromDDL(SCHEMA), options).partitions()) > 5
+    whole = read_rows(tmp_path)
+    assert [row["record_no"] for row in whole] == list(range(100))
+    assert read_rows(tmp_path, maxPartitionBytes="12000") == whole
+
+    with open(path, "ab") as archive:
+        archive.write(format_record({"WARC-Type": "metadata"}, b"", level))
+    assert len(read_rows(tmp_path, maxPartitionBytes="12000")) == 101
+
+
 def test_the_filters_of_one_use_do_not_leak_into_another(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(LAYOUTS["plain"])
     records = read_warc(spark, str(tmp_path), ["record_type"])
@@ -105,6 +130,8 @@ def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path):
         expected.append((page_id, *kind, payload, len(payload), digest))
     restored = read_pages(spark, str(tmp_path))
     assert_same_rows(restored.drop("url"), expected)
+    marks = ["header_tidemill_page_id", "header_tidemill_revisited"]
+    assert rows_of(read_warc(spark, str(tmp_path), marks).dropna()) == [("-5", "true")] * 2
     urls = dict(restored.select("page_id", "url").collect())
     assert urls[3] == "http://a.example/3" and urls[-5] is None
     assert urls[100] == "http://a.example/%20%C3%A9%0D%0AWARC-Type:%20x"

@@ -1,23 +1,23 @@
 """Archiving fetched pages as WARC files that store each payload once, and reading them back."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import selective_join, settle
+from tidemill.llm.frames import selective_join, settle, settles
 from tidemill.llm.tasks import map_rows
-from tidemill.llm.warc.files import list_archives, resolve
+from tidemill.llm.warc.files import list_archives, resolve, write_index
 from tidemill.llm.warc.records import format_record
 from tidemill.llm.warc.source import read_warc
 from tidemill.llm.words import utf8
 from tidemill.operators.columns import require_columns, select_columns
 
-_PAGE_ID_HEADER = "Tidemill-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -27,6 +27,7 @@ _HTTP_HEAD = (
 _URI_PUNCTUATION = "!#$%&'()*+,-./:;=?@[]_~"
 
 
+@settles("archive-names")
 def archive_pages(
     pages: DataFrame,
     folder: str,
@@ -34,13 +35,15 @@ def archive_pages(
     file_bytes: int = 1 << 30,
     level: int | None = 1,
     as_of: datetime | None = None,
-) -> None:
+    stretch_bytes: int = 16 << 20,
+) -> DataFrame:
     """Write one record per page (`page_id`, `url`, `html`) into a folder without archives.
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the smallest `page_id` is the
     response and the others are revisits of it. Files are gzipped per record at `level`, or plain
-    for None, and closed on reaching `file_bytes`. Records are dated `as_of`, by default now. Tasks
-    write drafts, and only those of tasks that Spark counts as finished get their final names.
+    for None, and closed on reaching `file_bytes`. An index lets readers split them about every
+    `stretch_bytes`. Records are dated `as_of`, by default now. Tasks write drafts, and only those
+    of tasks that Spark counts as finished get their final names. Returns each file's `path`.
 
     A null page is an empty payload. A null URL gives no target URI, and other URLs are escaped
     where they must be. Pages without an id, and all rows that tie for the smallest, are responses.
@@ -58,18 +61,34 @@ def archive_pages(
         records = (format_record(*_record(run, date, *row), level) for row in rows)
         for first in records:
             path = f"{root}/pages-{uuid.uuid4().hex}{suffix}"
-            with system.open_output_stream(f"{path}.draft", buffer_size=1 << 20) as file:
-                n_bytes = 0
-                for record in chain([first], records):
-                    n_bytes += file.write(record)
-                    if n_bytes >= file_bytes:
-                        break
+            _write_draft(system, path, chain([first], records), file_bytes, stretch_bytes)
+            yield (path,)
+
+    def publish(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (path,) in rows:
+            # A task that is run again finds some of its files published already.
+            if not system.get_file_info(path).is_file:
+                system.move(f"{path}.draft", path)
             yield (path,)
 
-    # One name per file is all that is collected.
-    written = map_rows(_with_originals(pages, min_revisit_bytes), write, "path string").collect()
-    for (path,) in written:
-        system.move(f"{path}.draft", path)
+    drafts = map_rows(_with_originals(pages, min_revisit_bytes), write, "path string")
+    return map_rows(settle(drafts, "drafts"), publish, "path string")
+
+
+def _write_draft(
+    system: fs.FileSystem, path: str, records: Iterable[bytes], file_bytes: int, stretch_bytes: int
+) -> None:
+    """Take records until the file is full, and index it if it has more than one stretch."""
+    bounds, n_bytes, n_records = [(0, 0)], 0, 0
+    with system.open_output_stream(f"{path}.draft", buffer_size=1 << 20) as file:
+        for record in records:
+            if n_bytes - bounds[-1][0] >= stretch_bytes:
+                bounds.append((n_bytes, n_records))
+            n_bytes, n_records = n_bytes + file.write(record), n_records + 1
+            if n_bytes >= file_bytes:
+                break
+    if len(bounds) > 1:
+        write_index(system, path, [*bounds, (n_bytes, n_records)])
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +97,10 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     Has `page_id`, `url`, `record_type`, `refers_to` (the response's `page_id` for a revisit), and
     the full `payload` with its `payload_bytes` and hexadecimal SHA-256 `payload_digest`, both taken
     from the bytes read. The last four are null for a revisit whose response is missing.
+
+    A header marks the responses that are revisited, so no other is decoded twice or shuffled.
     """
-    page_id = F.col("headers")[_PAGE_ID_HEADER.lower()].try_cast("bigint").alias("page_id")
+    page_id = F.col("header_tidemill_page_id").try_cast("bigint").alias("page_id")
     page = [page_id, F.col("target_uri").alias("url"), "record_type"]
     content = [
         "payload",
@@ -87,13 +108,15 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"),
     ]
 
-    def records(record_type: str, *columns: str) -> DataFrame:
-        wanted = ["record_type", "target_uri", "headers", *columns]
-        return read_warc(spark, folder, wanted, where=F.col("record_type") == record_type)
+    def records(column: str, value: str, *others: str) -> DataFrame:
+        wanted = [column, "header_tidemill_page_id", *others]
+        return read_warc(spark, folder, wanted, where=F.col(column) == value)
 
-    responses = records("response", "record_id", "payload")
-    originals = responses.select("record_id", page_id.alias("refers_to"), *content)
-    revisits = records("revisit", "refers_to").select(*page, F.col("refers_to").alias("record_id"))
+    responses = records("record_type", "response", "target_uri", "payload")
+    revisited = records("header_tidemill_revisited", "true", "record_id", "payload")
+    originals = revisited.select("record_id", page_id.alias("refers_to"), *content)
+    referring = records("record_type", "revisit", "target_uri", "refers_to")
+    revisits = referring.select(*page, F.col("refers_to").alias("record_id"))
     # Rows that were archived twice share a record id, and must not double their revisits.
     once = originals.dropDuplicates(["record_id", "refers_to"])
     resolved = revisits.join(once, "record_id", "left").drop("record_id")
@@ -101,7 +124,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page with the id and URL of the `original` that it revisits, if any.
+    """Each page, and if other ids share its payload, the id and URL of their `original`.
 
     Only digests meet by payload. The pages are joined by their own id, so a payload that a third
     of them share does not draw them into one task.
@@ -120,9 +143,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last")
     )
     originals = settle(extremes.where("original.page_id < last").drop("last"), "originals")
-    later = digests.drop("url").join(originals, "digest").where("page_id > original.page_id")
-    revisits = settle(later.distinct(), "revisits")
-    marked = selective_join(rows, revisits, ["page_id", "digest"], "left")
+    sharing = settle(digests.drop("url").join(originals, "digest").distinct(), "shared-payloads")
+    marked = selective_join(rows, sharing, ["page_id", "digest"], "left")
     return marked.select(*rows.columns, "original")
 
 
@@ -140,16 +162,18 @@ def _record(
     def record_id(of_page: int | None, at_url: str | None) -> str:
         return f"<urn:uuid:{uuid.uuid5(run, ascii((of_page, at_url, digest)))}>"
 
+    is_revisit = original is not None and original["page_id"] < page_id
     headers = {
-        "WARC-Type": "revisit" if original else "response",
+        "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(page_id, url),
         "WARC-Date": date,
         "WARC-Target-URI": _escaped(url),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
-        _PAGE_ID_HEADER: page_id,
+        "Tidemill-Page-ID": page_id,
+        "Tidemill-Revisited": "true" if original and not is_revisit else None,
     }
-    if not original:
+    if not is_revisit:
         return headers, _HTTP_HEAD % len(payload) + payload
     headers |= {
         "WARC-Profile": _REVISIT_PROFILE,

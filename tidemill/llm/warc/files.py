@@ -1,17 +1,38 @@
-"""Opening archive folders from Python workers, on any file system that PyArrow supports."""
+"""Finding, opening and splitting archives from Python workers, on PyArrow's file systems.
 
+A payload can hold anything, other records too, so no search can tell where a record starts. A file
+is therefore split only at the starts that are listed in an index beside it.
+"""
+
+import json
 import os
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 from urllib.parse import urlsplit
 
 from pyarrow import fs
 
 _ENDINGS = (".warc", ".warc.gz")
+_INDEX_ENDING = ".index"
+
+
+@dataclass(frozen=True)
+class Stretch:
+    """The `n_records` of a file that start at byte `offset`; None means all that follow."""
+
+    path: str
+    n_bytes: int
+    offset: int = 0
+    first_record: int = 0
+    n_records: int | None = None
 
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI as Spark spells them, and the path within it."""
     if urlsplit(path).scheme not in ("", "file"):
-        return fs.FileSystem.from_uri(path)
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
     local = f"/{path.removeprefix('file:').lstrip('/')}" if path.startswith("file:") else path
     return fs.LocalFileSystem(), os.path.abspath(local)
 
@@ -25,3 +46,24 @@ def list_archives(path: str) -> list[fs.FileInfo]:
     found = system.get_file_info(fs.FileSelector(root, recursive=True))
     archives = (file for file in found if file.is_file and file.path.endswith(_ENDINGS))
     return sorted(archives, key=lambda file: file.path)
+
+
+def write_index(system: fs.FileSystem, path: str, bounds: Sequence[tuple[int, int]]) -> None:
+    """Store where an archive may be cut, as (bytes, records) before each place, ends included."""
+    with system.open_output_stream(path + _INDEX_ENDING) as index:
+        index.write(json.dumps(bounds).encode())
+
+
+def split_archive(system: fs.FileSystem, file: fs.FileInfo, max_bytes: float) -> list[Stretch]:
+    """A file's stretches. It stays whole if it fits `max_bytes` or has no index of its size."""
+    whole = [Stretch(file.path, file.size)]
+    if file.size <= max_bytes or not system.get_file_info(file.path + _INDEX_ENDING).is_file:
+        return whole
+    with system.open_input_stream(file.path + _INDEX_ENDING) as index:
+        bounds = json.loads(index.read())
+    if bounds[-1][0] != file.size:
+        return whole
+    return [
+        Stretch(file.path, end - offset, offset, first, stop - first)
+        for (offset, first), (end, stop) in pairwise(bounds)
+    ]

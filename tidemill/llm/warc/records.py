@@ -34,14 +34,17 @@ def format_record(headers: Mapping[str, object], block: bytes, level: int | None
     return b"".join([_MEMBER_START, sizes, deflated, trailer])
 
 
-def scan_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[], bytes]]]:
-    """Yield each record's headers, by lower-case name, and a function that reads its block.
+def scan_records(
+    file: BinaryIO, start: int = 0
+) -> Iterator[tuple[dict[str, str], Callable[[], bytes]]]:
+    """From byte `start`, yield each record's headers by lower-case name, and its block's reader.
 
     A block that is not asked for before the next record is skipped: by a seek in plain files and
     in members that state their length, and else by inflating it in small pieces. A file that is
     cut off or malformed raises a ValueError, EOFError, OSError or zlib.error at that place.
     """
-    file_size, start = file.seek(0, io.SEEK_END), file.seek(0)
+    file_size = file.seek(0, io.SEEK_END)
+    file.seek(start)
     while member_size := _stated_size(head := file.read(_MEMBER_HEADER_BYTES)):
         if start + member_size > file_size:
             raise EOFError("the file ends within a record")

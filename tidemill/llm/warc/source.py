@@ -4,8 +4,9 @@ import gzip
 import io
 import operator
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemill.llm.warc.files import list_archives, resolve
+from tidemill.llm.warc.files import Stretch, list_archives, resolve, split_archive
 from tidemill.llm.warc.records import scan_records, split_http
 from tidemill.operators.columns import select_once
 
@@ -34,7 +35,7 @@ _HEADER_COLUMNS = {
     "payload_digest": "warc-payload-digest",
     "refers_to": "warc-refers-to",
 }
-_KNOWN_BEFORE_BLOCK = {*_HEADER_COLUMNS, "file", "record_no", "content_length"}
+_ANY_HEADER = "header_"
 _BLOCK_COLUMNS = {"http_status", "http_headers", "payload"}
 
 _COMPARISONS = {
@@ -71,6 +72,8 @@ def read_warc(
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     schema = StructType.fromDDL(SCHEMA)
+    for name in _named_headers(columns or ()):
+        schema.add(name, "string")
     chosen = StructType([schema[name] for name in columns or schema.names])
     options = {"onError": on_error, "minPartitions": spark.sparkContext.defaultParallelism}
     records = spark.read.format("warc").schema(chosen).load(path, **options).where(where)
@@ -80,12 +83,14 @@ def read_warc(
 class WarcDataSource(ds.DataSource):
     """Reads WARC 1.0 and 1.1 files, plain or gzipped, into any columns of `SCHEMA`.
 
-    Header names are in lower case. `payload` is the body of an HTTP message, and else the whole
-    block. Filters on the columns before `headers` are applied to each record's headers, and the
-    blocks of the records that they reject are skipped. Load it anew for each set of filters, or
-    use `read_warc`.
+    Header names are in lower case, and any header can be read as a text column of its own:
+    `header_warc_ip_address` is WARC-IP-Address. `payload` is the body of an HTTP message, and else
+    the whole block. Filters on those header columns and on the columns before `headers` are applied
+    to each record's headers, and the blocks of the records that they reject are skipped. Load it
+    anew for each set of filters, or use `read_warc`.
 
-    Options: `maxPartitionBytes` and `minPartitions` steer how whole files are packed into tasks.
+    Options: `maxPartitionBytes` and `minPartitions` steer the size of tasks. Small files are packed
+    together, and large ones are split if they have an index, as those of `archive_pages` do.
     A damaged file stops the read, unless `onError` is 'report': then the records before the damage
     are followed by one row with only `file`, `record_no` and the `problem`.
     """
@@ -102,10 +107,10 @@ class WarcDataSource(ds.DataSource):
 
 
 @dataclass
-class FileGroup(ds.InputPartition):
-    """The files that one task reads."""
+class WarcPartition(ds.InputPartition):
+    """What one task reads."""
 
-    paths: list[str]
+    stretches: list[Stretch]
 
 
 class WarcReader(ds.DataSourceReader):
@@ -117,31 +122,34 @@ class WarcReader(ds.DataSourceReader):
         self.max_bytes = int(options.get("maxPartitionBytes", _MAX_PARTITION_BYTES))
         self.min_partitions = int(options.get("minPartitions", 1))
         self.on_error = options.get("onError", "raise")
+        self.header_columns = _HEADER_COLUMNS | _named_headers(schema.names)
         self.filters: list[ds.Filter] = []
         if self.on_error not in ("raise", "report"):
             raise ValueError(f"onError must be 'raise' or 'report', not {self.on_error!r}")
 
     def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
-        self.filters = [test for test in filters if _needs_only_headers(test)]
-        return [test for test in filters if not _needs_only_headers(test)]
+        before_block = {*self.header_columns, "file", "record_no", "content_length"}
+        self.filters = [test for test in filters if _needs_only(before_block, test)]
+        return [test for test in filters if not _needs_only(before_block, test)]
 
-    def partitions(self) -> list[FileGroup]:
-        files = list_archives(self.path)
+    def partitions(self) -> list[WarcPartition]:
+        system, files = resolve(self.path)[0], list_archives(self.path)
         limit = min(self.max_bytes, sum(file.size for file in files) / self.min_partitions)
-        groups, filled = [FileGroup([])], 0
+        planned, filled = [WarcPartition([])], 0
         for file in files:
-            if filled and filled + file.size > limit:
-                groups.append(FileGroup([]))
-                filled = 0
-            groups[-1].paths.append(file.path)
-            filled += file.size
-        return groups
-
-    def read(self, partition: FileGroup) -> Iterator[pa.RecordBatch]:
+            for stretch in split_archive(system, file, limit):
+                if filled and filled + stretch.n_bytes > limit:
+                    planned.append(WarcPartition([]))
+                    filled = 0
+                planned[-1].stretches.append(stretch)
+                filled += stretch.n_bytes
+        return planned
+
+    def read(self, partition: WarcPartition) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(self.schema)
         pending, n_bytes = [], 0
-        for path in partition.paths:
-            for row in self._rows(path):
+        for stretch in partition.stretches:
+            for row in self._rows(stretch):
                 pending.append(row)
                 n_bytes += _BYTES_PER_ROW + len(row.get("payload", b""))
                 if n_bytes >= _BATCH_BYTES:
@@ -150,13 +158,15 @@ class WarcReader(ds.DataSourceReader):
         if pending:
             yield pa.RecordBatch.from_pylist(pending, schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, stretch: Stretch) -> Iterator[dict]:
         needs_block = not _BLOCK_COLUMNS.isdisjoint(self.schema.names)
-        place = {"file": path, "record_no": 0}
+        path, header_columns = stretch.path, self.header_columns.items()
+        place = {"file": path, "record_no": stretch.first_record}
         with io.BufferedReader(resolve(self.path)[0].open_input_file(path), 1 << 16) as file:
             try:
-                for headers, read_block in scan_records(file):
-                    row = {column: headers.get(name) for column, name in _HEADER_COLUMNS.items()}
+                records = scan_records(file, stretch.offset)
+                for headers, read_block in islice(records, stretch.n_records):
+                    row = {column: headers.get(name) for column, name in header_columns}
                     size = int(headers["content-length"])
                     row.update(place, headers=headers, content_length=size)
                     if self._wants(row):
@@ -178,11 +188,17 @@ def _block_columns(row: dict, block: bytes) -> dict:
     return dict(zip(("http_status", "http_headers", "payload"), split_http(block)))
 
 
-def _needs_only_headers(test: ds.Filter) -> bool:
+def _named_headers(columns: Sequence[str]) -> dict[str, str]:
+    """The header that each `header_...` column stands for."""
+    named = (column for column in columns if column.startswith(_ANY_HEADER))
+    return {column: column.removeprefix(_ANY_HEADER).replace("_", "-").lower() for column in named}
+
+
+def _needs_only(columns: Collection[str], test: ds.Filter) -> bool:
     if isinstance(test, ds.Not):
-        return _needs_only_headers(test.child)
+        return _needs_only(columns, test.child)
     is_known = isinstance(test, (*_COMPARISONS, ds.In, ds.EqualNullSafe, ds.IsNull, ds.IsNotNull))
-    return is_known and len(test.attribute) == 1 and test.attribute[0] in _KNOWN_BEFORE_BLOCK
+    return is_known and len(test.attribute) == 1 and test.attribute[0] in columns
 
 
 def _evaluate(test: ds.Filter, row: dict) -> bool | None:
