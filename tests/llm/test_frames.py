@@ -7,7 +7,7 @@ from tidemill.llm import frames
 from tidemill.llm.frames import selective_join, settle
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
 @pytest.mark.parametrize("filter_words", [1 << 21, 10, 1], ids=["roomy", "crowded", "left out"])
 def test_a_selective_join_equals_a_plain_one(spark, monkeypatch, how, filter_words):
     monkeypatch.setattr(frames, "_MAX_FILTER_WORDS", filter_words)

@@ -7,7 +7,7 @@ from tests.llm.brute_force import duplicate_groups, shingle_set
 from tests.llm.corpora import AWKWARD_TEXTS, edited, prose, shuffled_ids, table
 from tests.support import assert_same_rows, rows_of
 from tidemill.llm.minhash import MinHasher, Similarity
-from tidemill.llm.near_dedup import find_near_duplicates
+from tidemill.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tidemill.llm.near_misses import split_by_first_shared_shingle
 
 
@@ -52,6 +52,14 @@ def test_the_threshold_itself_links_and_odd_ids_have_defined_groups(spark):
     ]
 
 
+def test_dropping_leaves_one_row_of_each_group_and_of_each_repeated_row(spark):
+    staying = [(1, prose(1, 100)), (3, prose(3, 30)), (3, prose(4, 30)), (4, None), (5, "")]
+    staying += [(None, prose(3, 30))] * 2
+    surplus = [staying[0]] * 500 + [staying[1]] + [(2, prose(1, 99))] * 2
+    docs = table(spark, staying + surplus, "doc_id bigint, text string, is_first int, variant int")
+    assert_same_rows(drop_near_duplicates(docs), [(*row, None, None) for row in staying])
+
+
 def test_collisions_are_binomial_as_the_miss_rate_assumes():
     hasher, deviations = MinHasher(Similarity()), []
     for seed in range(600):

@@ -103,14 +103,14 @@ def selective_join(
     rows: DataFrame,
     settled: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
+    how: Literal["inner", "left", "anti"] = "inner",
 ) -> DataFrame:
     """Join to a settled table that grows with the corpus, shuffling only the rows that may match.
 
-    A Bloom filter of the table's keys finds most of the others; a left join reads `rows` a second
-    time to pass those on. The filter's size is bounded, so for a table that would saturate it, of
-    over 32 million rows, it is left out. The table itself is never broadcast, since its size as
-    Parquet says little about its size in memory.
+    A Bloom filter of the table's keys finds most of the others; a left or anti join reads `rows` a
+    second time to pass those on. The filter's size is bounded, so for a table that would saturate
+    it, of over 32 million rows, it is left out. The table itself is never broadcast, since its size
+    as Parquet says little about its size in memory.
     """
     keys, n_keys, table = list(keys), settled.count(), settled.hint("merge")
     if n_keys > 16 * _MAX_FILTER_WORDS:

@@ -70,9 +70,34 @@ def find_near_duplicates(
     )
 
 
+@reads_columns("doc_id", "text")
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 500_000
+) -> DataFrame:
+    """The rows that `find_near_duplicates` keeps, with no columns added.
+
+    Rows that repeat both an id and a text are copies too, and any one of them stays. Rows without
+    an id or without words all stay. An empty table stays empty.
+    """
+    rows = with_variant(docs)
+    surplus = _surplus(identified_texts(docs), MinHasher(similarity), tile_shingles)
+    kept = selective_join(rows, surplus, ROW_KEY, "anti")
+    if not (repeated := surplus.where("is_first").select(*ROW_KEY)).isEmpty():
+        kept = kept.unionByName(selective_join(rows, repeated, ROW_KEY).dropDuplicates(ROW_KEY))
+    return kept.select(*docs.columns)
+
+
+@settles("surplus")
+def _surplus(texts: DataFrame, hasher: MinHasher, tile_shingles: int) -> DataFrame:
+    """The texts that lose rows: all of them, or all but one if it `is_first` in its group."""
+    is_first = F.coalesce("smallest", "doc_id") == F.col("doc_id")
+    findings = _findings(texts, hasher, tile_shingles).withColumn("is_first", is_first)
+    return findings.where("NOT is_first OR n_rows > 1").select(*ROW_KEY, "is_first")
+
+
 @settles("duplicate-groups")
 def _findings(texts: DataFrame, hasher: MinHasher, tile_shingles: int) -> DataFrame:
-    """The `size` of each shingle set that is not empty and, if it is linked, the `smallest` id."""
+    """For each text with words: its set's `size`, its `n_rows`, and any `smallest` linked id."""
     sketches = settle(_sketch(texts, hasher), "sketches")
     first_row = F.min(F.struct(*ROW_KEY, "n_shingles", "signature")).alias("first")
     distinct = settle(sketches.groupBy("digest").agg(first_row).select("digest", "first.*"), "sets")
@@ -89,7 +114,9 @@ def _findings(texts: DataFrame, hasher: MinHasher, tile_shingles: int) -> DataFr
         .toDF("src", "dst")
     )
 
-    sizes = sketches.groupBy(*ROW_KEY).agg(F.max("n_shingles").alias("size"))
+    sizes = sketches.groupBy(*ROW_KEY).agg(
+        F.max("n_shingles").alias("size"), F.count("*").alias("n_rows")
+    )
     return sizes.join(_smallest_linked(links), "doc_id", "left")
 
 
