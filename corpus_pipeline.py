@@ -17,7 +17,7 @@ from tidemill.llm.frames import reads_columns, settle_in_turn
 from tidemill.llm.line_dedup import remove_repeated_lines
 from tidemill.llm.minhash import Similarity
 from tidemill.llm.mixing import cyclic_weights, mix_sources, repeat_rows
-from tidemill.llm.near_dedup import find_near_duplicates
+from tidemill.llm.near_dedup import drop_near_duplicates
 from tidemill.llm.pieces import encode_pieces
 from tidemill.llm.quality import judge_quality
 from tidemill.llm.queries import PIECE_MODEL, load_documents
@@ -54,14 +54,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest `doc_id` of each group of near duplicates, at a similarity of 0.8."""
-
-    @reads_columns("doc_id", "text")
-    def keep_first(rows: DataFrame) -> DataFrame:
-        groups = find_near_duplicates(rows, Similarity(threshold=0.8, shingle_words=5))
-        return groups.where("kept").select(*rows.columns)
-
-    return keep_first(docs)
+    """Keep the smallest `doc_id` of each group of near duplicates, at a similarity of 0.8, once."""
+    return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
