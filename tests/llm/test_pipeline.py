@@ -41,7 +41,7 @@ def test_each_decision_takes_effect_and_clean_documents_pass(spark):
         at: prose(2, 50) if at == 2 else texts[at] for at in (1, 2, 4, 5, 7, None)
     }
     assert all(row.n_chars == len(row.text) for row in cut)
-    assert {row.doc_id for row in distinct} == {1, 2, 4, 7, None}
+    assert {row.doc_id for row in distinct} == {1, 2, 4, 7, None} and len(distinct) == 5
     assert [row.doc_id for row in mixed].count(2) == 3
     assert len(encoded) == len(mixed) and all(row.is_lossless for row in encoded)
     assert all(list(result[0].asDict()) == docs.columns for result in results[:-1])
