@@ -57,6 +57,34 @@ def lines_left(rows: list[tuple], n: int) -> list[tuple]:
     return results
 
 
+def passages_left(rows: list[tuple], n_lines: int, n_words: int, n_docs: int) -> list[tuple]:
+    """Like `lines_left`, but a shorter run also goes if it has enough words or holders."""
+
+    def runs(text: str) -> list[tuple]:
+        counted = [(at, line) for at, line in enumerate(text.split("\n")) if words_of(line)]
+        each = (enumerate(windows(counted, n + 1)) for n in range(n_lines))
+        return [(start, *zip(*window)) for placed in each for start, window in placed]
+
+    seen = defaultdict(list)
+    for doc_id, text in (row for row in rows if None not in row):
+        for start, _, run in runs(text):
+            seen[run].append((doc_id, start))
+    first = {
+        run: min(places)
+        for run, places in seen.items()
+        if len(run) == n_lines
+        or len(words_of(" ".join(run))) >= n_words
+        or len({doc_id for doc_id, _ in places}) >= n_docs
+    }
+    results = [(*row, []) for row in rows if None in row]
+    for doc_id, text in (row for row in rows if None not in row):
+        later = (ats for at, ats, run in runs(text) if run in first and first[run] < (doc_id, at))
+        gone = set().union(*later)
+        rest = "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+        results.append((doc_id, rest, sorted(gone)))
+    return results
+
+
 def shingle_set(text: str | None) -> set[tuple]:
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     return set(windows(words, min(5, len(words)))) if words else set()

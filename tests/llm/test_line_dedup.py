@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from tests.llm.brute_force import lines_left
-from tests.llm.corpora import AWKWARD_TEXTS, shuffled_ids, table
+from tests.llm.brute_force import lines_left, passages_left
+from tests.llm.corpora import AWKWARD_TEXTS, prose, shuffled_ids, table
 from tests.support import assert_same_rows, plan_of, rows_of
-from tidemill.llm import line_dedup
+from tidemill.llm import line_dedup, queries
 from tidemill.llm.line_dedup import remove_repeated_lines
 
 
@@ -22,6 +22,36 @@ def test_deletion_equals_brute_force(spark, min_lines):
     assert_same_rows(cut.select("doc_id", "text", "removed_lines"), lines_left(rows, min_lines))
 
 
+@pytest.mark.parametrize("limits", [(3, 7, 4), (5, 10, 6)])
+def test_deletion_of_short_runs_equals_brute_force(spark, limits):
+    draw = random.Random(limits[0])
+    lines = [prose(seed, draw.randrange(9)) for seed in range(90)]
+    starts = draw.choices(range(len(lines)), k=70)
+    texts = ["\n".join([*lines[at : at + draw.randrange(6)], draw.choice(lines)]) for at in starts]
+    odd_ids = [(None, texts[0]), (5, texts[1]), (5, texts[1]), (5, texts[2])]
+    rows = [*shuffled_ids([*texts, *AWKWARD_TEXTS]), *odd_ids]
+    cut = remove_repeated_lines(table(spark, rows), *limits)
+    assert_same_rows(cut.select("doc_id", "text", "removed_lines"), passages_left(rows, *limits))
+
+
+def test_long_or_common_passages_of_one_or_two_lines_stay_only_once(spark, output):
+    long, pair = prose(1, 51), f"{prose(2, 25)}\n{prose(3, 26)}"
+    line_of_50, pair_of_50 = prose(4, 50), f"{prose(5, 25)}\n{prose(6, 25)}"
+    staying = [f"{long}\ncaption", pair, "notice", *[line_of_50, pair_of_50] * 4]
+    cases = [
+        *((text, text) for text in staying),
+        (long, ""),
+        (pair, ""),
+        (f"a\n{long}\ncaption\nb", "a\nb"),
+        (f"c\n{pair}\nd", "c\nd"),
+        (f"{prose(7, 60)}\ne\n{prose(7, 60)}", f"{prose(7, 60)}\ne"),
+        *((f"own {at}\nnotice", f"own {at}") for at in range(4)),
+    ]
+    table(spark, enumerate(text for text, _ in cases)).write.parquet(f"{output}/documents.parquet")
+    cut = queries.line_dedup(spark, output)
+    assert_same_rows(cut.select("doc_id", "text"), list(enumerate(rest for _, rest in cases)))
+
+
 def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
     rows = [(1, "a\nx\ny\nb\nx\nz\nc"), (2, "a\nb\nc"), (3, "top\na\n\nb\nc\nend"), (4, "a\nb\nq")]
     cut = rows_of(remove_repeated_lines(table(spark, rows)))

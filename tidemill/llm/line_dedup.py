@@ -2,7 +2,8 @@
 
 Each window of consecutive lines selects its least hash as a fingerprint. Two documents that share
 a whole window select the same line of it, so only the selected positions need to be compared
-(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Everything here is built-in Spark SQL.
+(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). A run shorter than the window may hold no
+selected line, so its first line is its fingerprint. Everything here is built-in Spark SQL.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,27 @@ from tidemill.llm.frames import (
     settles,
     with_variant,
 )
-from tidemill.llm.words import WORD
+from tidemill.llm.words import WORD, word_count
 from tidemill.operators.columns import select_columns, select_once
 
 
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Delete later runs that have three lines, have over 50 words or are in five documents or more.
+
+    This is `remove_repeated_lines` for prose, where one line may be a whole paragraph or a notice.
+    """
+    return remove_repeated_lines(docs, min_lines=3, min_words=51, min_docs=5)
+
+
 @reads_columns("doc_id", "text")
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int | None = None, min_docs: int | None = None
+) -> DataFrame:
     """Delete from each `text` every run of `min_lines` or more lines that also starts earlier.
 
+    A run of fewer lines that starts earlier goes too if it has at least `min_words` words, or if at
+    least `min_docs` different ids hold it, the first included. None switches that rule off.
+
     Earlier means at a smaller `doc_id`, or further up in the same text. Runs are judged on the
     input. Lines end at '\\n' and must be equal exactly. Blank lines neither count nor interrupt a
     run, and are never deleted. Adds `n_lines` (those that count), `n_removed_lines`, and the
@@ -37,19 +51,24 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError(f"a repeated run needs at least one line, not {min_lines}")
     rows = with_variant(docs)
-    cut = _delete(selective_join(rows, _deletions(rows, min_lines), ROW_KEY, "left"))
+    deletions = _deletions(rows, min_lines, min_words, min_docs)
+    cut = _delete(selective_join(rows, deletions, ROW_KEY, "left"))
     return cut.select(*docs.columns, "n_lines", "n_removed_lines", "removed_lines")
 
 
 @settles("deleted-lines")
-def _deletions(rows: DataFrame, min_lines: int) -> DataFrame:
+def _deletions(
+    rows: DataFrame, min_lines: int, min_words: int | None, min_docs: int | None
+) -> DataFrame:
     """For each row that loses lines, their `places` among its lines that count."""
-    selected = settle(_winnow(rows.dropna(subset=["doc_id", "text"]), min_lines), "line-prints")
-    repeated = selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matches = selective_join(selected, settle(repeated, "repeated-prints"), ["fingerprint"])
-    covered = F.explode(F.sequence("start", F.col("start") + min_lines - 1)).alias("place")
+    hashed = settle(_hash_lines(rows.dropna(subset=["doc_id", "text"])), "line-hashes")
+    repeated = settle(_repeated_lines(hashed), "repeated-prints")
+    runs = _extend(selective_join(_winnow(hashed, min_lines), repeated, ["fingerprint"]), min_lines)
+    if min_lines > 1:
+        runs = runs.unionByName(_short_runs(hashed, repeated, min_lines, min_words, min_docs))
+    covered = F.explode(F.transform("run", lambda _, step: F.col("start") + step)).alias("place")
     return (
-        _later_runs(_extend(matches, min_lines))
+        _later_runs(runs)
         .select(*ROW_KEY, covered)
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
@@ -60,13 +79,33 @@ def _positions(array: str) -> Column:
     return F.transform(array, lambda _, at: at)
 
 
-def _winnow(rows: DataFrame, width: int) -> DataFrame:
+def _hash_lines(rows: DataFrame) -> DataFrame:
+    """The `hashes` and `word_counts` of each text's lines that count."""
+    counted = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    return select_columns(
+        select_once(rows, *ROW_KEY, lines=counted),
+        *ROW_KEY,
+        hashes=F.transform("lines", lambda line: F.xxhash64(line)),
+        word_counts=F.transform("lines", word_count),
+    )
+
+
+def _repeated_lines(hashed: DataFrame) -> DataFrame:
+    """The `fingerprint` of each line that occurs more than once, and the `n_docs` that hold it."""
+    return (
+        hashed.select("doc_id", F.explode("hashes").alias("fingerprint"))
+        .groupBy("fingerprint")
+        .agg(F.count("*").alias("n_copies"), F.count_distinct("doc_id").alias("n_docs"))
+        .where("n_copies > 1")
+        .drop("n_copies")
+    )
+
+
+def _winnow(hashed: DataFrame, width: int) -> DataFrame:
     """Each selected `fingerprint`, with the `context` hashes that its windows cover.
 
     The context begins at place `first` among the text's lines that count.
     """
-    counted = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    hashed = select_once(rows, *ROW_KEY, hashes=F.transform(counted, lambda line: F.xxhash64(line)))
     n_lines = F.array_size("hashes")
 
     def place_of_minimum(start: Column) -> Column:
@@ -98,6 +137,36 @@ def _extend(matches: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _short_runs(
+    hashed: DataFrame, repeated: DataFrame, width: int, min_words: int | None, min_docs: int | None
+) -> DataFrame:
+    """Each long or common `run` of under `width` lines that starts with a repeated line.
+
+    Every line of a common run is common itself, so only single lines need their holders counted.
+    """
+
+    def runs_of(n_lines: int) -> Column:
+        def describe(fingerprint: Column, start: Column) -> Column:
+            # Null for a run that would pass the end of the text, which is thus never long.
+            n_words = sum(F.get("word_counts", start + step) for step in range(n_lines))
+            return F.struct(
+                fingerprint.alias("fingerprint"),
+                start.alias("start"),
+                F.slice("hashes", start + 1, n_lines).alias("run"),
+                (n_words >= F.lit(min_words)).alias("is_long"),
+            )
+
+        return F.transform("hashes", describe)
+
+    runs = hashed.select(*ROW_KEY, F.inline(F.concat(*map(runs_of, range(1, width)))))
+    candidates = runs.where(F.col("is_long") | (F.array_size("run") == 1))
+    return (
+        selective_join(candidates, repeated, ["fingerprint"])
+        .where(F.col("is_long") | (F.col("n_docs") >= F.lit(min_docs)))
+        .select(*ROW_KEY, "start", "run")
+    )
+
+
 def _later_runs(runs: DataFrame) -> DataFrame:
     """The occurrences of each run after its first."""
     here = F.struct("doc_id", "start")

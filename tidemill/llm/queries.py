@@ -7,7 +7,7 @@ in place of texts and id lists, so that two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm.line_dedup import remove_repeated_lines
+from tidemill.llm.line_dedup import remove_repeated_passages
 from tidemill.llm.minhash import Similarity
 from tidemill.llm.mixing import cyclic_weights, mix_sources
 from tidemill.llm.near_dedup import find_near_duplicates
@@ -116,8 +116,8 @@ def piece_round_trip(
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred earlier."""
-    cut = remove_repeated_lines(_texts(spark, data_dir), min_lines=3)
+    """Each document's text without the long or common runs of lines that occurred earlier."""
+    cut = remove_repeated_passages(_texts(spark, data_dir))
     return cut.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

@@ -23,14 +23,22 @@ WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM document
 lines AS (
     SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
 counted AS (
-    SELECT *, row_number() OVER down AS place,
-           line || chr(10) || lead(line) OVER down || chr(10) || lead(line, 2) OVER down AS run
-    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW down AS (PARTITION BY doc_id ORDER BY line_no)),
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY line_no) AS place,
+           len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')),
+runs AS (
+    SELECT doc_id, place, width, string_agg(line, chr(10)) OVER ahead AS run,
+           sum(n_words) OVER ahead AS run_words
+    FROM counted, range(1, 4) AS widths(width)
+    WINDOW ahead AS (
+        PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
+    QUALIFY count(*) OVER ahead = width),
 later AS (
-    SELECT doc_id, place FROM counted WHERE run IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
-covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 3)) AS place, 1 AS gone FROM later),
+    SELECT doc_id, place, width FROM runs
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
+        AND (width = 3 OR run_words > 50 OR count(DISTINCT doc_id) OVER (PARTITION BY run) >= 5)),
+covered AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + width)) AS place, 1 AS gone FROM later),
 rebuilt AS (
     SELECT doc_id, count(place) AS n_lines, count(gone) AS n_removed_lines,
            coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (gone IS NULL), '') AS rest
