@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.frames import reads_columns, settle_in_turn
-from tidemill.llm.line_dedup import remove_repeated_lines
+from tidemill.llm.line_dedup import remove_repeated_passages
 from tidemill.llm.minhash import Similarity
 from tidemill.llm.mixing import cyclic_weights, mix_sources, repeat_rows
 from tidemill.llm.near_dedup import drop_near_duplicates
@@ -37,14 +37,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines seen earlier, and drop documents that lose every line."""
+    """Delete long or common runs of lines seen earlier, and drop documents that lose every line."""
 
     @reads_columns("doc_id", "text", "n_chars")
     def cut(rows: DataFrame) -> DataFrame:
         is_untouched = F.col("n_removed_lines") == 0
         n_chars = F.when(is_untouched, F.col("n_chars")).otherwise(F.length("text"))
         return (
-            remove_repeated_lines(rows, min_lines=3)
+            remove_repeated_passages(rows)
             .where(is_untouched | (F.col("n_removed_lines") < F.col("n_lines")))
             .withColumn("n_chars", n_chars)
             .select(*rows.columns)

@@ -48,6 +48,17 @@ def test_each_decision_takes_effect_and_clean_documents_pass(spark):
     assert all(row[name] == "mine" for row in encoded for name in extras)
 
 
+def test_a_long_line_and_a_common_line_stay_only_in_their_first_document(spark):
+    passage, notice = prose(90, 51), prose(91, 4)
+    own = [prose(seed, 80) for seed in range(7)]
+    texts = [f"{text}\n{passage if at < 2 else notice}" for at, text in enumerate(own)]
+    rows = [(at, text, None, None, len(text)) for at, text in enumerate([*texts, passage])]
+    cut = corpus_pipeline.dedup_lines(spark, table(spark, rows, SCHEMA), "unused").collect()
+    expected = dict(enumerate([texts[0], own[1], texts[2], *own[3:]]))
+    assert {row.doc_id: row.text for row in cut} == expected
+    assert all(row.n_chars == len(row.text) for row in cut)
+
+
 def test_an_empty_corpus_passes_every_stage(spark):
     assert apply_stages(spark, table(spark, [], SCHEMA)) == [[]] * 5
 
