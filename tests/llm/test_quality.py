@@ -49,6 +49,15 @@ def test_each_rule_rejects_its_kind_of_text(spark):
     assert found == [(at, n, rules, not rules) for at, (_, n, rules) in enumerate(cases)]
 
 
+def test_a_text_of_over_a_tenth_symbols_is_rejected(spark):
+    # Made up for the test: 90 characters in words, strewn with 10, 11 and 29 bars.
+    words = " ".join(f"w{at:02d}" for at in range(30))
+    texts = [words.replace(" ", " | ", n_bars) for n_bars in (10, 11, 29)]
+    judged = judge_quality(table(spark, enumerate(texts)))
+    found = rows_of(judged.select("n_symbols", "failed_rules"))
+    assert found == [(10, []), (11, ["symbols"]), (29, ["symbols"])]
+
+
 def test_filtering_measures_once_and_shuffles_nothing(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     plan = plan_of(judge_quality(docs).where("kept"))
