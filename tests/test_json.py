@@ -3,14 +3,14 @@
 import json
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql.types import VariantVal
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tidemill.sources import infer_records, json_envelope, open_envelope
-from tidemill.sources.json_unlimited import to_variant
+from tidemill.sources.json_documents import parse_json
 
 
 def bodies(spark, texts):
@@ -138,11 +138,25 @@ def test_valid_bodies_beyond_the_limits_of_the_fast_parser_give_their_users(spar
     ]
 
 
+def test_both_readings_give_values_the_same_types(spark):
+    user = '{"price": 1.50, "n": 7, "none": null, "tags": ["%s", {}]}' % ("t" * 2000)
+    texts = ['{"user": %s, "x": %s}' % (user, number) for number in ("7", "7" * 5000)]
+    parsed = parse_json(bodies(spark, texts), "body", "whole")
+    users = parsed.selectExpr("variant_get(whole, '$.user') AS found")
+    first, second = rows_of(users.selectExpr("schema_of_variant(found)", "to_json(found)"))
+    assert first == second
+
+
+@settings(deadline=None)
 @given(
     st.recursive(
         st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.floats(-9, 9) | st.text(),
         lambda values: st.lists(values) | st.dictionaries(st.text(), values),
     )
 )
-def test_the_second_reading_keeps_any_value(value):
-    assert VariantVal(**to_variant(json.dumps(value))).toPython() == value
+def test_the_second_reading_keeps_any_value(spark, value):
+    long = "é" * 1000
+    document = {"n" * 50_001: value, "in": [[long, value], value, {"a": value, long: [long]}, None]}
+    body = spark.range(1, numPartitions=1).withColumn("body", F.lit(json.dumps(document)))
+    (row,) = parse_json(body, "body", "whole").select(F.to_json("whole")).collect()
+    assert json.loads(row[0]) == document

@@ -26,39 +26,58 @@ from tidemill.functions.base import named
 from tidemill.functions.rules import first_true
 from tidemill.operators.columns import select_columns, select_once
 from tidemill.sources import json_unlimited
-from tidemill.sources.json_unlimited import to_variant
+from tidemill.sources.json_unlimited import CONTAINERS, SMALLEST_PARSER_LIMIT, to_containers
 from tidemill.sources.problems import OnError, handle_problems
 
 # The helper travels with the task, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(json_unlimited)
 
-# No shorter text can exceed a limit of Spark's parser.
-_SMALLEST_PARSER_LIMIT = 1000
-
 
 def parse_json(df: DataFrame, text_col: str, into: str) -> DataFrame:
     """Add each text as a variant, which is null unless all of it is one valid JSON value.
 
     Spark's parser also rejects valid JSON with very long values or deep nesting, so the long texts
-    that it rejects, and only those, are read again in Python.
+    that it rejects, and only those, are cut up in Python into pieces that it accepts.
 
     Of members with equal names the last counts. Spark only has a session setting for that, so
     this switches on `spark.sql.variant.allowDuplicateKeys`.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    layout = to_arrow_type(DataType.fromDDL(CONTAINERS))
 
-    @F.arrow_udf("variant")
+    @F.arrow_udf(CONTAINERS)
     def read_again(texts: pa.Array) -> pa.Array:
-        variants = [raw and to_variant(raw.decode(errors="replace")) for raw in texts.to_pylist()]
-        return pa.array(variants, to_arrow_type(VariantType()))
+        pieces = [raw and to_containers(raw.decode(errors="replace")) for raw in texts.to_pylist()]
+        return pa.array(pieces, layout)
 
     text, first = named(text_col), F.col("_first_reading")
-    rejected = F.when(first.isNull() & (F.octet_length(text) >= _SMALLEST_PARSER_LIMIT), text)
+    rejected = F.when(first.isNull() & (F.octet_length(text) >= SMALLEST_PARSER_LIMIT), text)
     parsed = select_once(df, "*", _first_reading=_parse_whole(text))
-    document = F.coalesce(first, read_again(rejected.cast("binary")))
+    document = F.coalesce(first, _assemble(read_again(rejected.cast("binary"))))
     return select_once(parsed, *map(named, df.columns), **{into: document})
 
 
+def _assemble(containers: Column) -> Column:
+    """The variant of what `to_containers` gives, built on a stack with the latest in front."""
+
+    def push(stack: Column, container: Column) -> Column:
+        names, n_nested = container["names"], container["n_nested"]
+
+        def value_of(member: Column) -> Column:
+            nested = F.get(stack, n_nested - member["nested"])
+            text = member["text"].cast("variant")
+            return F.coalesce(F.try_parse_json(member["json"]), text, nested)
+
+        values = F.transform(container["members"], value_of)
+        as_object = F.to_variant_object(F.map_from_arrays(names, values))
+        built = F.when(names.isNull(), F.to_variant_object(values)).otherwise(as_object)
+        rest = F.slice(stack, n_nested + 1, F.array_size(stack) - n_nested)
+        return F.concat(F.array(built), rest)
+
+    around = F.get(F.aggregate(containers, F.array().cast("array<variant>"), push), 0)
+    return F.get(around.cast("array<variant>"), 0)
+
+
 def _parse_whole(text: Column) -> Column:
     # Spark ignores whatever follows the first value. So the text is put in an array and followed
     # by its own hash, which comes out as the second element only if the text is exactly one value.

@@ -1,35 +1,39 @@
 """A second reading for JSON beyond the limits of Spark's parser. This helper runs inside tasks.
 
 That parser rejects very long strings, numbers and member names, and deep nesting. Python's has no
-limit on lengths, and deep nesting is checked in slices, so what it accepts is encoded here as a
-variant, following the Parquet variant format.
+limit on lengths, and deep nesting is checked in slices, so what it accepts is cut here into plain
+JSON texts within those limits and the long strings between them. Spark makes the variant of these.
 """
 
 import json
 import re
-import struct
-from itertools import accumulate
 
 # Spark walks variants recursively, so a container this deep becomes an array of its JSON text.
 MAX_DEPTH = 100
 
+# No shorter text can exceed a limit of Spark's parser.
+SMALLEST_PARSER_LIMIT = 1000
+
+CONTAINERS = """array<struct<
+    names: array<string>, members: array<struct<json: string, text: string, nested: int>>,
+    n_nested: int>>"""
+
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[{])|([\]}])', re.DOTALL)
 
-# The header bytes of the variant format, with four bytes for every size, offset and id.
-_CONSTANTS = {None: b"\x00", True: b"\x04", False: b"\x08"}
-_INTEGER, _DOUBLE, _STRING = b"\x18", b"\x1c", b"\x40"
-_ARRAY, _OBJECT, _NAMES = b"\x1f", b"\x7e", b"\xc1"
 
+def to_containers(text: str) -> list[dict] | None:
+    """The long arrays and objects of a text, or None unless the text is one valid JSON value.
 
-def to_variant(text: str) -> dict[str, bytes] | None:
-    """The `value` and `metadata` of a variant, or None unless the text is one valid JSON value."""
-    names: dict[str, int] = {}
+    Each comes after those within it, and the last is an array around the whole value. Only objects
+    have `names`. A member is short `json`, a long `text`, or the placeholder `nested`: its number,
+    from 1, among the container's `n_nested` long containers.
+    """
+    containers: list[dict] = []
     try:
-        value = _encode(_load(_without_deep_nesting(text)), names)
+        whole = _member(_load(_without_deep_nesting(text)), containers)
     except ValueError:
         return None
-    encoded_names = [name.encode(errors="replace") for name in names]
-    return {"value": value, "metadata": _NAMES + _sequence([], encoded_names)}
+    return [*containers, _container(None, [whole])]
 
 
 def _load(text: str):
@@ -65,25 +69,35 @@ def _without_deep_nesting(text: str) -> str:
     return "".join([*slices[0], text[done:]])
 
 
-def _encode(value, names: dict[str, int]) -> bytes:
+def _member(value, containers: list[dict]) -> dict:
+    """The value as a member. A long container is added to `containers`, and its member is empty."""
     match value:
-        case None | bool():
-            return _CONSTANTS[value]
-        case int():
-            return _INTEGER + struct.pack("<q", value)
-        case float():
-            return _DOUBLE + struct.pack("<d", value)
-        case str():
-            encoded = value.encode(errors="replace")
-            return _STRING + struct.pack("<I", len(encoded)) + encoded
         case list():
-            return _ARRAY + _sequence([], [_encode(element, names) for element in value])
-    # Spark looks members up in the order of Java's strings.
-    members = sorted(value, key=lambda name: name.encode("utf-16-be", "replace"))
-    ids = [names.setdefault(name, len(names)) for name in members]
-    return _OBJECT + _sequence(ids, [_encode(value[name], names) for name in members])
-
-
-def _sequence(ids: list[int], items: list[bytes]) -> bytes:
-    numbers = [len(items), *ids, *accumulate(map(len, items), initial=0)]
-    return b"".join([struct.pack(f"<{len(numbers)}I", *numbers), *items])
+            names, members = None, [_member(element, containers) for element in value]
+        case dict():
+            by_name = {_encodable(name): inner for name, inner in value.items()}
+            names, members = list(by_name), [_member(each, containers) for each in by_name.values()]
+        case float():
+            return {"json": repr(value).replace("inf", "1e999")}
+        case _:
+            text = json.dumps(value)
+            is_short = len(text) < SMALLEST_PARSER_LIMIT
+            return {"json": text} if is_short else {"text": _encodable(value)}
+    if all(parts := [member.get("json") for member in members]):
+        pairs = (f"{json.dumps(name)}:{part}" for name, part in zip(names or (), parts))
+        text = "[" + ",".join(parts) + "]" if names is None else "{" + ",".join(pairs) + "}"
+        if len(text) < SMALLEST_PARSER_LIMIT:
+            return {"json": text}
+    containers.append(_container(names, members))
+    return {}
+
+
+def _container(names: list[str] | None, members: list[dict]) -> dict:
+    nested = [member for member in members if not member]
+    for number, member in enumerate(nested, 1):
+        member["nested"] = number
+    return {"names": names, "members": members, "n_nested": len(nested)}
+
+
+def _encodable(text: str) -> str:
+    return text.encode(errors="replace").decode()
