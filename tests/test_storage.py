@@ -105,6 +105,23 @@ def test_a_merge_rewrites_only_the_folders_it_touches(table):
     assert table.changes() == ["first", "second"]
 
 
+def test_a_record_does_not_grow_with_the_folders(spark, table, output):
+    rows = spark.range(40).selectExpr("string(id) user", "1 time", "concat('a +%/é', id) state")
+    table.append("load", rows)
+    (record,) = Path(output, "versions").glob("*.json")
+    assert record.stat().st_size < 100
+    assert len(table.folders()) == 40 and rows_of(table.read()) == rows_of(rows)
+    assert table.n_bytes() == sum(file.stat().st_size for file in data_files(f"{output}/data"))
+
+
+def test_a_record_that_holds_its_folders_can_be_built_on(spark, table, output):
+    merge(table, "first", ("ann", 1, "x"), ("bob", 1, "y"))
+    record = {"number": 2, "changes": ["first"], "folder_bytes": dict.fromkeys(table.folders(), 1)}
+    Folder(spark, f"{output}/versions").write_record(f"{2:012d}.json", record)
+    merge(table, "second", ("ann", 2, "z"))
+    assert rows_of(table.read()) == [("ann", 2, "z"), ("bob", 1, "y")]
+
+
 def test_a_stopped_change_leaves_the_table_as_it_was(spark, table, stop_before_record, output):
     for number in range(2):
         table.append(f"load {number}", spark.createDataFrame([(f"u{number}", 1, "x")], SCHEMA))

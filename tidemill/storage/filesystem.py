@@ -36,15 +36,6 @@ class Folder:
         matches = self._fs.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
-    def count_data_files(self) -> int:
-        """The number of files that Spark's writers left directly in the folder."""
-        listing = self._fs.listStatus(self._resolve(""))
-        return sum(entry.getPath().getName().startswith("part-") for entry in listing)
-
-    def size_of(self, name: str) -> int:
-        """The bytes in a file, or anywhere below a subfolder."""
-        return self._fs.getContentSummary(self._resolve(name)).getLength()
-
     def last_numbered_record(self) -> int:
         """The last of the records 0.json, 1.json, ..., or -1, found without listing them all."""
         last, step = -1, 1

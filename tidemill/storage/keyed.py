@@ -56,7 +56,7 @@ class KeyedTable:
             self.settled.merge(batches, pending.read(), self.key, self.resolve)
 
     def compact_if_due(self) -> None:
-        """Compact if enough is pending, going by the sizes in the tables' records."""
+        """Compact if enough is pending, going by the sizes in the tables' listings."""
         pending = self._pending()
         is_large = pending.n_bytes() >= _PENDING_SHARE * self.settled.n_bytes()
         if is_large or len(pending.changes()) >= _PENDING_BATCHES:
@@ -65,10 +65,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """One row per key. Only the keys with pending rows are resolved again."""
         settled, pending = self.settled.read(), self._pending()
-        if not pending.folders():
+        if not pending.changes():
             return settled
-        keys = pending.read().select(self.key).distinct()
-        updated = self.resolve(settled.join(keys, self.key, "semi").unionByName(pending.read()))
+        batches = pending.read()
+        keys = batches.select(self.key).distinct()
+        updated = self.resolve(settled.join(keys, self.key, "semi").unionByName(batches))
         return settled.join(keys, self.key, "anti").unionByName(updated).select(*settled.columns)
 
     def look_up(self, keys: DataFrame) -> DataFrame:

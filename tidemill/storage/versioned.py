@@ -1,11 +1,9 @@
 """A partitioned Parquet table whose changes take effect all at once or not at all."""
 
 import uuid
-from collections import Counter
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,15 +12,18 @@ from tidemill.sinks.folders import from_folder_values, stored_schema
 from tidemill.storage.filesystem import Folder
 from tidemill.storage.scratch import stage
 
+_LISTING_SCHEMA = "folder string, n_bytes bigint, n_files bigint"
 
-class VersionedTable:
-    """Plain Parquet folders, plus a numbered record that lists the ones in force.
 
-    A change writes the folders it affects anew, as `data/write=<id>/<column>=<value>/...`, and
-    then adds the next record under `versions/`. A job that stops before that leaves the table as
-    it was and can be run again. Changes are named, and a name that is already recorded is skipped,
-    so a replayed batch does nothing. Nothing is overwritten or removed; `unused_folders` tells a
-    retention job what may go. One job at a time may change a table.
+class VersionedTable:
+    """Plain Parquet folders, plus a numbered record that names the listing of the ones in force.
+
+    A change writes the folders it affects anew, as `data/write=<id>/<column>=<value>/...`, then the
+    Parquet listing `listings/<id>`, and then adds the next record under `versions/`. A job that
+    stops before that leaves the table as it was and can be run again. Changes are named, and a name
+    that is already recorded is skipped, so a replayed batch does nothing. Nothing is overwritten or
+    removed; `unused_folders` tells a retention job what may go. One job at a time may change a
+    table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, by: Sequence[str]):
@@ -30,6 +31,7 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self.by = list(by)
         self._data = Folder(spark, f"{path}/data")
+        self._listings = f"{path}/listings"
         self._versions = Folder(spark, f"{path}/versions")
 
     def changes(self) -> list[str]:
@@ -38,33 +40,34 @@ class VersionedTable:
 
     def folders(self) -> list[str]:
         """The data folders in force, relative to `data/`."""
-        return list(self._current()["folder_bytes"])
+        return _folder_names(self._listing())
 
     def n_bytes(self) -> int:
         """The size of the data in force."""
-        return sum(self._current()["folder_bytes"].values())
+        return self._listing().agg(F.sum("n_bytes")).first()[0] or 0
 
     def unused_folders(self) -> list[str]:
         """The data folders that were replaced, or were written by a job that then stopped."""
-        return sorted(set(self._written("*")) - set(self.folders()))
+        written = self._data.find("/".join(f"{name}=*" for name in ["write", *self.by]))
+        return sorted(set(written) - set(self.folders()))
 
     def read(self, with_file: bool = False) -> DataFrame:
         """The table as it is now, optionally with each row's data `file`."""
-        return self._scan(self.folders(), with_file)
+        return self._scan(self._listing(), with_file)
 
     def read_partition(self, name: str) -> DataFrame:
         """The rows of one partition, such as 'year=2020', without listing the others' files."""
-        return self._scan([folder for folder in self.folders() if folder.endswith(f"/{name}")])
+        return self._scan(self._listing().where(F.col("folder").endswith(f"/{name}")))
 
     def append(self, change: str, rows: DataFrame) -> None:
         """Add rows."""
         if change not in self.changes():
-            self._commit([change], rows, replaced=[])
+            self._commit([change], rows, staying=self._listing())
 
     def replace(self, change: str, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, all that it holds."""
         if change not in self.changes():
-            self._commit([change], rows, replaced=self.folders())
+            self._commit([change], rows, staying=self._list_files([]))
 
     def merge(
         self,
@@ -89,37 +92,63 @@ class VersionedTable:
         compared = winners.join(before, key, "left")
         changed = stage(compared.where(is_changed).drop("_before"), "changes")
 
-        # At most as many rows as the record lists folders.
-        folder = F.substring_index("file", "/", len(self.by) + 1)
-        holding = changed.select(folder).dropna().distinct().collect()
-        outdated = [unquote(name) for (name,) in holding]
+        listing, holding = self._listing(), changed.select(self._folder_of("file")).distinct()
+        outdated = listing.join(holding, "folder", "semi")
         unchanged = self._scan(outdated).join(changed.select(key), key, "anti")
-        self._commit(changes, unchanged.unionByName(changed.drop("file")), replaced=outdated)
+        staying = listing.join(holding, "folder", "anti")
+        self._commit(changes, unchanged.unionByName(changed.drop("file")), staying)
 
     def compact(self, one_file: bool = False) -> None:
         """Rewrite each partition that is spread over several writes, or with `one_file` files."""
-        folders, n_pieces = self.folders(), Counter()
-        for folder in folders:
-            n_files = self._data.subfolder(folder).count_data_files() if one_file else 1
-            n_pieces[folder.partition("/")[2]] += n_files
-        if scattered := [name for name in folders if n_pieces[name.partition("/")[2]] > 1]:
+        listing = self._listing().withColumn("partition", F.regexp_replace("folder", "^[^/]+", ""))
+        n_pieces = F.sum("n_files") if one_file else F.count("*")
+        spread = listing.groupBy("partition").agg(n_pieces.alias("n_pieces")).where("n_pieces > 1")
+        if not spread.isEmpty():
             change = f"compaction of version {self._current()['number']}"
-            self._commit([change], self._scan(scattered), scattered, one_file)
+            scattered = self._scan(listing.join(spread, "partition", "semi"))
+            staying = listing.join(spread, "partition", "anti").drop("partition")
+            self._commit([change], scattered, staying, one_file)
 
     def _current(self) -> dict:
         records = self._versions.find("*.json")
         if not records:
-            return {"number": 0, "changes": [], "folder_bytes": {}}
+            return {"number": 0, "changes": []}
         return self._versions.read_record(records[-1])
 
-    def _written(self, write: str) -> list[str]:
-        return self._data.find("/".join([f"write={write}", *(f"{name}=*" for name in self.by)]))
+    def _listing(self) -> DataFrame:
+        """Each `folder` in force, with its `n_bytes` and `n_files`."""
+        record = self._current()
+        if name := record.get("listing"):
+            return self.spark.read.schema(_LISTING_SCHEMA).parquet(f"{self._listings}/{name}")
+        # A record in the earlier format holds the folders itself.
+        return _per_folder(self._list_files(list(record.get("folder_bytes", ()))))
 
-    def _scan(self, folders: Sequence[str], with_file: bool = False) -> DataFrame:
-        names = self.schema.fieldNames() + ["file"] * with_file
+    def _list_files(self, folders: Sequence[str]) -> DataFrame:
+        """A listing with one row for each file below these folders. No file is opened."""
         if not folders:
-            nulls = {field.name: F.lit(None).cast(field.dataType) for field in self.schema}
-            return self.spark.range(0).withColumns(nulls | {"file": F.lit("")}).select(*names)
+            return self._no_rows(StructType.fromDDL(_LISTING_SCHEMA))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([f"{self._data.path}/{folder}" for folder in folders]).select(
+            self._folder_of("_metadata.file_path"),
+            F.col("_metadata.file_size").alias("n_bytes"),
+            F.lit(1).alias("n_files"),
+        )
+
+    def _folder_of(self, file: str) -> Column:
+        below_data = F.substring_index(file, "/", -len(self.by) - 2)
+        escaped = F.substring_index(below_data, "/", len(self.by) + 1)
+        # In a path, a plus sign does not stand for a space.
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("folder")
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self.spark.range(0).select(*nulls).limit(0)
+
+    def _scan(self, listing: DataFrame, with_file: bool = False) -> DataFrame:
+        names = self.schema.fieldNames() + ["file"] * with_file
+        # Spark's reader takes its paths as a list, and then lists no other folder.
+        if not (folders := _folder_names(listing)):
+            return self._no_rows(self.schema).withColumn("file", F.lit("")).select(*names)
         reader = self.spark.read.schema(stored_schema(self.schema, self.by))
         paths = (f"{self._data.path}/{folder}" for folder in folders)
         stored = reader.option("basePath", self._data.path).parquet(*paths)
@@ -130,7 +159,7 @@ class VersionedTable:
         self,
         changes: Sequence[str],
         rows: DataFrame,
-        replaced: Sequence[str],
+        staying: DataFrame,
         one_file: bool = False,
     ) -> None:
         base = self._current()
@@ -141,8 +170,18 @@ class VersionedTable:
             write_partitioned_parquet(rows.to(self.schema), target, self.by, "error", one_file)
         else:
             rows.to(self.schema).write.parquet(target)
-        staying = sorted(base["folder_bytes"].keys() - set(replaced))
-        sizes = {folder: base["folder_bytes"][folder] for folder in staying}
-        sizes |= {folder: self._data.size_of(folder) for folder in self._written(write)}
-        record = {"number": number, "changes": [*base["changes"], *changes], "folder_bytes": sizes}
+        listing = _per_folder(staying.unionByName(self._list_files([f"write={write}"])))
+        # Only the files that hold the table's rows are named `part-*`.
+        writer = listing.write.option("mapreduce.output.basename", "listing")
+        writer.parquet(f"{self._listings}/{write}")
+        record = {"number": number, "changes": [*base["changes"], *changes], "listing": write}
         self._versions.write_record(f"{number:012d}.json", record)
+
+
+def _per_folder(listing: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("n_bytes", "n_files"))
+    return listing.groupBy("folder").agg(*totals)
+
+
+def _folder_names(listing: DataFrame) -> list[str]:
+    return sorted(name for (name,) in listing.select("folder").collect())
