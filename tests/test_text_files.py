@@ -6,6 +6,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, rows_of
 from tidemill.plans.orders.files import publish_order_files, read_multiline_records
@@ -18,6 +19,7 @@ from tidemill.sources import (
     read_numbered_lines,
     split_lines,
 )
+from tidemill.storage.scratch import stage
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0}
 
@@ -71,6 +73,37 @@ def test_an_unclosed_quote_is_reported_and_swallows_no_later_line(spark, inbox,
         read_multiline_records(spark, str(inbox), output, strict=True)
 
 
+def test_a_long_file_is_not_left_to_one_task(spark, monkeypatch):
+    n_lines, largest_tasks = 120_000, []
+
+    def measured_stage(df, label):
+        sizes = df.groupBy(F.spark_partition_id()).count()
+        largest_tasks.append(sizes.agg(F.max("count")).first()[0] or 0)
+        return stage(df, label)
+
+    monkeypatch.setattr("tidemill.sources.text_files.stage", measured_stage)
+    lines = spark.range(n_lines).selectExpr(
+        "'a' AS file_name", "id + 1 AS line_no", """array('"x', 'y', 'z"')[int(id % 3)] AS line"""
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = join_quoted_lines(lines, LineFormat(width=1))
+    offsets = records.groupBy(3 * F.col("record_no") - F.col("line_no"), "line").count()
+    assert rows_of(offsets) == [(2, '"x\ny\nz"', n_lines // 3)]
+    assert max(largest_tasks) <= n_lines // 2
+
+
+def test_an_unclosed_quote_is_found_many_lines_before_the_end(spark, tiny_tasks):
+    files = {"first": ['"open', *"abcdefghijk"], "later": ["x", *[""] * 6, '"open', *"abcdefghijk"]}
+    rows = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    expected = [
+        (name, number, *line)
+        for name, texts in files.items()
+        for number, line in enumerate((line for line in enumerate(texts, 1) if line[1]), 1)
+    ]
+    assert_same_rows(join_quoted_lines(lines, LineFormat(width=1)), expected)
+
+
 def test_every_line_of_a_folder_is_accounted_for_and_a_rerun_replaces_all(spark, inbox, output):
     order = "\t" * 8 + "A-B"
     for text in (f"{order}\n" * 9, f"{order}\n\n{order}\nremark\n{order}"):

@@ -7,12 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemill.operators.columns import select_columns
-from tidemill.operators.joins import lookup_join
-from tidemill.operators.ordering import with_running_maximum, with_running_total
+from tidemill.operators.joins import lookup_join, null_safe_join
+from tidemill.operators.ordering import with_previous, with_running_maximum, with_running_total
 from tidemill.operators.skew import KeySkew, measure_skew
+from tidemill.session import rows_per_task
 from tidemill.sources.delimited import LineFormat, closes_its_quotes
 from tidemill.storage.scratch import stage
 
+# Files are scanned in blocks of at most this many lines, which spread evenly over tasks.
+_LINES_PER_BLOCK = 10_000
+_LINES_OF_BLOCK = KeySkew(("file_name", "block"))
+_BLOCKS_OF_FILE = KeySkew(("file_name",))
+
 
 def read_numbered_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
     """Every line of UTF-8 files, as `line_id`, `file_name`, `line_no`, `received_at` and `line`.
@@ -60,25 +66,22 @@ def join_quoted_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     `split_lines` finds the first of them to have an 'open_quote'.
     """
     skew = measure_skew(lines, ["file_name"])
-    placed = _with_quote_state(lines.select("file_name", "line_no", "line"), skew, line_format)
-    is_blank = F.ltrim(_without_return(F.col("line"))) == ""
-    ends_record = (~F.col("ends_inside")).cast("bigint")
-    counted = with_running_total(
-        placed.where(F.col("ends_inside") | ~is_blank), skew, ["line_no"], ends_record, "n_ended"
+    numbered = _with_record_numbers(_scan_blocks(lines, line_format))
+    ends_inside = F.col("ends_inside")
+    after_last_end = F.max(F.when(~ends_inside, F.col("line_no") + 1))
+    tails = numbered.groupBy("file_name").agg(
+        F.coalesce(after_last_end, F.min("line_no")).alias("first_line_no"),
+        F.max_by(ends_inside, "line_no").alias("is_unclosed"),
     )
-    parts = stage(counted.withColumn("record_no", F.col("n_ended") - ends_record + 1), "records")
+    unclosed = tails.where("is_unclosed").select("file_name", "first_line_no")
 
-    record = ["file_name", "record_no"]
-    extents = parts.groupBy(*record).agg(
-        F.min("line_no").alias("first_line_no"), F.bool_and("ends_inside").alias("is_unclosed")
-    )
-    unclosed = extents.where("is_unclosed").select("file_name", "first_line_no")
+    parts = numbered.where(ends_inside | ~F.col("is_blank"))
     loose_place = F.greatest(F.col("line_no") - F.col("first_line_no"), F.lit(0))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return (
         lookup_join(parts, stage(unclosed, "unclosed"), skew, "line_no")
         .withColumn("record_no", F.col("record_no") + loose_place)
-        .groupBy(*record)
+        .groupBy("file_name", "record_no")
         .agg(
             F.min("line_no").alias("line_no"),
             _without_return(F.array_join(in_order, "\n")).alias("line"),
@@ -86,25 +89,74 @@ def join_quoted_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     )
 
 
-def _with_quote_state(lines: DataFrame, skew: KeySkew, line_format: LineFormat) -> DataFrame:
-    """Add whether each line `ends_inside` a quoted field.
+def _scan_blocks(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """Read each `block` of lines both as if it began outside quotes and as if inside.
+
+    `from_outside` and `from_inside` tell whether a line then ends inside a quoted field, and
+    `ended_from_outside` and `ended_from_inside` count the records that the block has ended so far.
+    """
+    size = min(_LINES_PER_BLOCK, rows_per_task(lines.sparkSession))
+    line = F.coalesce("line", F.lit(""))
+    continued = F.concat(F.lit('"'), line)
+    read = select_columns(
+        lines,
+        *("file_name", "line_no", "line"),
+        block=F.call_function("div", "line_no", F.lit(size)),
+        is_blank=F.ltrim(_without_return(line)) == "",
+        from_outside=line.contains('"') & ~closes_its_quotes(line, line_format),
+        from_inside=~line.contains('"') | ~closes_its_quotes(continued, line_format),
+    )
+    scanned = _chain_readings(read, _LINES_OF_BLOCK, "line_no")
+    for name in ("from_outside", "from_inside"):
+        ends = (~F.col(name) & ~F.col("is_blank")).cast("bigint")
+        scanned = with_running_total(scanned, _LINES_OF_BLOCK, ["line_no"], ends, f"ended_{name}")
+    return stage(scanned, "line-blocks")
+
+
+def _with_record_numbers(scanned: DataFrame) -> DataFrame:
+    """Add each scanned line's `record_no`, and whether it `ends_inside` a quoted field.
 
-    Each line is read both as if it began outside quotes and as if inside. If both readings end
-    alike, the line settles the state whatever came before; else it keeps or flips it. So the state
-    is that of the last settling line, flipped once for each flipping line since.
+    The last line of a block sums it up, so only one row per block is followed down a file to learn
+    which reading of each block is the true one.
+    """
+    block, readings = _LINES_OF_BLOCK.keys, ["from_outside", "from_inside"]
+    summary = [*readings, *(f"ended_{name}" for name in readings)]
+    blocks = scanned.groupBy(*block).agg(*(F.max_by(s, "line_no").alias(s) for s in summary))
+    chained = _chain_readings(blocks, _BLOCKS_OF_FILE, "block")
+    begun = with_previous(chained, _BLOCKS_OF_FILE, ["block"], "from_outside", "begins_inside")
+
+    def true_one(if_inside: str, if_outside: str) -> Column:
+        return F.when(F.col("begins_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
+
+    n_ended = true_one("ended_from_inside", "ended_from_outside")
+    counted = with_running_total(begun, _BLOCKS_OF_FILE, ["block"], n_ended, "n_so_far")
+    starts = select_columns(counted, *block, "begins_inside", n_before=F.col("n_so_far") - n_ended)
+    ends_inside = true_one("from_inside", "from_outside")
+    record_no = F.col("n_before") + n_ended + ends_inside.cast("bigint")
+    placed = null_safe_join(scanned, stage(starts, "block-starts"), block)
+    return placed.withColumns({"ends_inside": ends_inside, "record_no": record_no})
+
+
+def _chain_readings(rows: DataFrame, skew: KeySkew, place: str) -> DataFrame:
+    """Make `from_outside` and `from_inside` start at the key's first row, not at the row itself.
+
+    If both readings of a row end alike, the row settles the state whatever came before; else it
+    keeps or flips it. So the state is that of the last settling row, or else that of the start,
+    flipped once for each flipping row since.
     """
-    line, one = F.col("line"), F.lit(1)
-    from_outside = line.contains('"') & ~closes_its_quotes(line, line_format)
-    from_inside = ~line.contains('"') | ~closes_its_quotes(F.concat(F.lit('"'), line), line_format)
-    read = lines.withColumns({"from_outside": from_outside, "from_inside": from_inside})
-    flips = (F.col("from_outside") & ~F.col("from_inside")).cast("bigint")
-    flipped = with_running_total(read, skew, ["line_no"], flips, "n_flips")
+    from_outside, from_inside, one = F.col("from_outside"), F.col("from_inside"), F.lit(1)
+    flips = (from_outside & ~from_inside).cast("bigint")
+    flipped = with_running_total(rows, skew, [place], flips, "n_flips")
     # The lowest bit of the maximum tells the state before all flips that the last settler implies.
-    implied = (F.col("from_outside").cast("bigint") + F.col("n_flips")).bitwiseAND(one)
-    settler = F.when(F.col("from_outside") == F.col("from_inside"), 2 * F.col("line_no") + implied)
-    settled = with_running_maximum(flipped, skew, ["line_no"], settler, "settler")
-    ends_inside = (F.zeroifnull("settler") + F.col("n_flips")).bitwiseAND(one) == 1
-    return select_columns(settled, *lines.columns, ends_inside=ends_inside)
+    implied = (from_outside.cast("bigint") + F.col("n_flips")).bitwiseAND(one)
+    settler = F.when(from_outside == from_inside, 2 * F.col(place) + implied)
+    settled = with_running_maximum(flipped, skew, [place], settler, "settler")
+
+    def ends_inside(start: int) -> Column:
+        return (F.coalesce("settler", F.lit(start)) + F.col("n_flips")).bitwiseAND(one) == 1
+
+    chained = settled.withColumns({"from_outside": ends_inside(0), "from_inside": ends_inside(1)})
+    return chained.select(*rows.columns)
 
 
 def _without_return(line: Column) -> Column:
