@@ -6,10 +6,12 @@ import io
 import urllib.request
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tidemill.plans.landing import land_responses, user_api_calls
+from tidemill.plans.landing import land_fetched, land_responses, user_api_calls
 from tidemill.plans.users.responses import decode_users
 from tidemill.sources import FetchPolicy, fetch_urls, load_table, store_responses
 from tidemill.sources.charset_rules import decode
@@ -99,6 +101,30 @@ def test_polls_append_to_a_table_that_the_jobs_can_read(spark, tmp_path, output)
     assert decode_users(load_table(spark, output, "user_payloads")).count() == 4
 
 
+def test_a_large_poll_is_decoded_whole_in_small_batches(spark, monkeypatch, tmp_path, output):
+    arrow_udf, batch_sizes = F.arrow_udf, tmp_path / "batch_sizes"
+
+    def measured_udf(function, return_type):
+        def measured(contents: pa.Array, content_types: pa.Array) -> pa.Array:
+            with open(batch_sizes, "a") as log:
+                log.write(f"{contents[:-1].nbytes} ")
+            return function(contents, content_types)
+
+        return arrow_udf(measured, return_type)
+
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: measured_udf(function, kind))
+    responses = spark.range(200, numPartitions=1).selectExpr(
+        *("id AS page_id", "'u' AS url", "now() AS fetched_at", "'text/html' AS content_type"),
+        "binary(repeat('é', if(id = 7, 3000000, 50000))) AS content",
+    )
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual_limit = spark.conf.get(setting)
+    landed = land_fetched(responses, output, "bank_pages", "first")
+    assert rows_of(landed.groupBy(F.length("html")).count()) == [(50_000, 199), (3_000_000, 1)]
+    assert max(map(int, batch_sizes.read_text().split())) < 3_000_000
+    assert spark.conf.get(setting) == usual_limit
+
+
 def test_calls_ask_for_a_thousand_users(spark):
     calls = user_api_calls(spark, "https://users.test/api?v=1", 2)
     assert rows_of(calls) == [("https://users.test/api?v=1&results=1000",)] * 2

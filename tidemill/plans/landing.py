@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.operators import require_non_null, with_row_index
+from tidemill.session import small_python_batches
 from tidemill.sources import SCHEMAS, FetchPolicy, decode_responses, fetch_urls, report_problems
 from tidemill.storage.filesystem import Folder
 from tidemill.storage.scratch import stage
@@ -56,13 +57,14 @@ def land_fetched(responses: DataFrame, data_dir: str, table: str, poll: str) ->
     id_column, text_column = LANDED_COLUMNS[table]
     responses.write.parquet(f"{data_dir}/responses/{place}", mode="overwrite")
     kept = spark.read.schema(responses.schema).parquet(f"{data_dir}/responses/{place}")
-    decoded = stage(
-        decode_responses(kept, is_html=text_column == "html")
-        .withColumnRenamed("text", text_column)
-        .withColumn("n_bytes", F.length("content").cast("bigint"))
-        .drop("content"),
-        "decoded-responses",
-    )
+    with small_python_batches(spark):
+        decoded = stage(
+            decode_responses(kept, is_html=text_column == "html")
+            .withColumnRenamed("text", text_column)
+            .withColumn("n_bytes", F.length("content").cast("bigint"))
+            .drop("content"),
+            "decoded-responses",
+        )
     problems = require_non_null(decoded, ["problem"]).select(id_column, "problem")
     report_problems(problems, f"{data_dir}/decoding_problems/{place}", problems.columns, False)
     rows = decoded.select(*StructType.fromDDL(SCHEMAS[table]).names)

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tidemill.rowsPerTask"
 
 _ROWS_WORTH_A_TASK = 25_000
+_SMALL_BATCH_BYTES = 1 << 21
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -71,3 +72,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def small_python_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs run within a block hand Python 2 MB of rows, plus one row, at a time.
+
+    Spark's usual batch of 10,000 rows is tens of megabytes if each row is a whole document, and
+    every Python worker then holds several times that.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": _SMALL_BATCH_BYTES}
+    return session_settings(spark, limit)
