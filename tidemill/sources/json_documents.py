@@ -66,7 +66,7 @@ def _assemble(containers: Column) -> Column:
         def value_of(member: Column) -> Column:
             nested = F.get(stack, n_nested - member["nested"])
             text = member["text"].cast("variant")
-            return F.coalesce(F.try_parse_json(member["json"]), text, nested)
+            return F.coalesce(F.from_json(member["json"], "variant"), text, nested)
 
         values = F.transform(container["members"], value_of)
         as_object = F.to_variant_object(F.map_from_arrays(names, values))
