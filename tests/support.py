@@ -10,12 +10,13 @@ from urllib.parse import urlsplit
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemill.plans.banks.pages import BANK_HEADERS
-from tidemill.session import ROWS_PER_TASK
+from tidemill.session import ROWS_PER_TASK, session_settings
 from tidemill.sources import SCHEMAS
 from tidemill.storage.scratch import shared_folder
 
@@ -124,6 +125,27 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def file_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list of the file scans in the plans that a block collects or writes as Parquet."""
+    frame, scans = type(spark.range(0)), []
+    collect, parquet = frame.collect, DataFrameWriter.parquet
+
+    def noted(df: DataFrame) -> DataFrame:
+        scans.extend(step for step in plan_of(df).splitlines() if "FileScan" in step)
+        return df
+
+    def write(writer: DataFrameWriter, *arguments, **named) -> None:
+        noted(writer._df)
+        parquet(writer, *arguments, **named)
+
+    whole_paths = session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000})
+    with whole_paths, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "collect", lambda df: collect(noted(df)))
+        patch.setattr(DataFrameWriter, "parquet", write)
+        yield scans
+
+
 @contextmanager
 def new_scratch_labels(spark: SparkSession) -> Iterator[list[str]]:
     """A list that, after the block, has the sorted labels of the scratch tables that it left."""

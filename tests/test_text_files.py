@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, rows_of
+from tests.support import assert_same_rows, data_files, file_scans, rows_of
 from tidemill.plans.orders.files import publish_order_files, read_multiline_records
 from tidemill.session import session_settings
 from tidemill.sources import (
@@ -104,6 +104,42 @@ def test_an_unclosed_quote_is_found_many_lines_before_the_end(spark, tiny_tasks)
     assert_same_rows(join_quoted_lines(lines, LineFormat(width=1)), expected)
 
 
+def test_lines_are_not_read_again_to_find_long_files_and_open_quotes(spark, inbox, output):
+    (inbox / "a.tsv").write_text('"one\nrecord"\n"never closed\nlast\n')
+    with file_scans(spark) as scans:
+        read_multiline_records(spark, str(inbox), output)
+    # Each table of lines is read once for its sums and once for its text.
+    assert sum("/lines-" in scan for scan in scans) == 2
+    assert sum("/line-blocks-" in scan for scan in scans) == 2
+    (search_for_defects,) = [scan for scan in scans if "/order-records-" in scan]
+    assert "EqualTo(is_suspect,true)" in search_for_defects
+
+
+def test_exactly_the_records_that_cannot_be_split_are_reported(spark, inbox, output):
+    full = "é\t" * 30
+    texts = [full, full + "\t", full + '"\t\n\t"', full + '"a"\t', 'a"b', '"open', 'x""', "", " "]
+    (inbox / "a.tsv").write_bytes("\r\n".join(texts).encode())
+    read_multiline_records(spark, str(inbox), output)
+    reported = spark.read.parquet(f"{output}/unusable_records")
+    assert reported.columns == ["file_name", "record_no", "line_no", "line", "defect"]
+    assert rows_of(reported.select("line_no", "defect")) == [
+        *((2, "too_many_fields"), (5, "too_many_fields")),
+        *((7, "open_quote"), (9, "blank"), (10, "blank")),
+    ]
+
+
+def test_null_and_repeated_lines_and_no_lines_are_joined_too(spark, tiny_tasks):
+    rows = [(None, 1, '"a'), (None, 2, None), (None, 3, 'b"'), (None, 4, '"c'), (None, 5, "d")]
+    rows += [("f", 1, "x"), ("f", 1, "x"), ("f", 2, None), ("f", 3, '"open'), ("f", 7, None)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    assert rows_of(join_quoted_lines(lines, LineFormat(width=1))) == [
+        *(("f", 1, 1, "x"), ("f", 2, 1, "x"), ("f", 3, 3, '"open'), ("f", 7, 7, "")),
+        *((None, 1, 1, '"a\nb"'), (None, 2, 4, '"c\nd')),
+    ]
+    assert rows_of(join_quoted_lines(lines.limit(0), LineFormat(width=1))) == []
+    assert rows_of(join_quoted_lines(lines.where("line_no > 7"), LineFormat(width=1))) == []
+
+
 def test_every_line_of_a_folder_is_accounted_for_and_a_rerun_replaces_all(spark, inbox, output):
     order = "\t" * 8 + "A-B"
     for text in (f"{order}\n" * 9, f"{order}\n\n{order}\nremark\n{order}"):

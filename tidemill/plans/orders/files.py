@@ -14,6 +14,7 @@ from tidemill.sources import (
     report_problems,
     split_lines,
 )
+from tidemill.sources.delimited import may_have_defect
 from tidemill.storage.scratch import stage
 
 
@@ -55,8 +56,12 @@ def read_multiline_records(
     run.
     """
     lines = read_numbered_lines(spark, folder, keep_returns=True)
-    records = stage(join_quoted_lines(lines, ORDER_FORMAT), "order-records")
-    broken = require_non_null(split_lines(records, "line", ORDER_FORMAT).drop("fields"), ["defect"])
+    is_suspect = may_have_defect(F.col("line"), ORDER_FORMAT)
+    # With the flag stored, the search for defects skips the row groups that hold no suspect.
+    flagged = join_quoted_lines(lines, ORDER_FORMAT).withColumn("is_suspect", is_suspect)
+    records = stage(flagged, "order-records")
+    suspects = split_lines(records.where("is_suspect"), "line", ORDER_FORMAT)
+    broken = require_non_null(suspects.drop("is_suspect", "fields"), ["defect"])
     naming = ["file_name", "line_no", "defect"]
     report_problems(broken, f"{output}/unusable_records", naming, strict)
-    return records
+    return records.drop("is_suspect")

@@ -84,6 +84,16 @@ def split_lines(df: DataFrame, line_col: str, line_format: LineFormat) -> DataFr
     return select_once(df, "*", fields=fields).withColumn("defect", first_true(defects))
 
 
+def may_have_defect(line: Column, line_format: LineFormat) -> Column:
+    """A test that is far cheaper than `split_lines`, and true wherever that finds a `defect`.
+
+    It is also true for a sound line whose quoted separators make it look too wide.
+    """
+    n_separators = F.length(line) - F.length(F.replace(line, F.lit(line_format.sep)))
+    is_open = line.contains('"') & ~closes_its_quotes(line, line_format)
+    return line.isNull() | (F.ltrim(line) == "") | (n_separators >= line_format.width) | is_open
+
+
 def _unquote(field: Column) -> Column:
     # A quoted part is a run of adjacent "..." pieces, and each seam stands for one quote.
     return F.regexp_replace(field, r'\G"([^"]*+)"(?=("?))', "$1$2")

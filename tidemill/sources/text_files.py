@@ -3,7 +3,7 @@
 Files are read in splits like any other, so a large one is never left to a single task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemill.operators.columns import select_columns
@@ -18,6 +18,7 @@ from tidemill.storage.scratch import stage
 _LINES_PER_BLOCK = 10_000
 _LINES_OF_BLOCK = KeySkew(("file_name", "block"))
 _BLOCKS_OF_FILE = KeySkew(("file_name",))
+_READINGS = ("from_outside", "from_inside")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
@@ -65,22 +66,15 @@ def join_quoted_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     of its file, so from the record that holds it each line stays a record of its own, and
     `split_lines` finds the first of them to have an 'open_quote'.
     """
-    skew = measure_skew(lines, ["file_name"])
-    numbered = _with_record_numbers(_scan_blocks(lines, line_format))
-    ends_inside = F.col("ends_inside")
-    after_last_end = F.max(F.when(~ends_inside, F.col("line_no") + 1))
-    tails = numbered.groupBy("file_name").agg(
-        F.coalesce(after_last_end, F.min("line_no")).alias("first_line_no"),
-        F.max_by(ends_inside, "line_no").alias("is_unclosed"),
-    )
-    unclosed = tails.where("is_unclosed").select("file_name", "first_line_no")
-
-    parts = numbered.where(ends_inside | ~F.col("is_blank"))
-    loose_place = F.greatest(F.col("line_no") - F.col("first_line_no"), F.lit(0))
+    scanned = _scan_blocks(lines, line_format)
+    placed = null_safe_join(scanned, _block_starts(scanned), _LINES_OF_BLOCK.keys)
+    ends_inside = _true_one("from_inside", "from_outside")
+    n_ended = F.col("n_before") + _true_one("ended_from_inside", "ended_from_outside")
+    loose_place = F.greatest(F.col("line_no") - F.col("unclosed_from"), F.lit(0))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return (
-        lookup_join(parts, stage(unclosed, "unclosed"), skew, "line_no")
-        .withColumn("record_no", F.col("record_no") + loose_place)
+        placed.where(ends_inside | ~F.col("is_blank"))
+        .withColumn("record_no", n_ended + ends_inside.cast("bigint") + loose_place)
         .groupBy("file_name", "record_no")
         .agg(
             F.min("line_no").alias("line_no"),
@@ -107,34 +101,55 @@ def _scan_blocks(lines: DataFrame, line_format: LineFormat) -> DataFrame:
         from_inside=~line.contains('"') | ~closes_its_quotes(continued, line_format),
     )
     scanned = _chain_readings(read, _LINES_OF_BLOCK, "line_no")
-    for name in ("from_outside", "from_inside"):
+    for name in _READINGS:
         ends = (~F.col(name) & ~F.col("is_blank")).cast("bigint")
         scanned = with_running_total(scanned, _LINES_OF_BLOCK, ["line_no"], ends, f"ended_{name}")
     return stage(scanned, "line-blocks")
 
 
-def _with_record_numbers(scanned: DataFrame) -> DataFrame:
-    """Add each scanned line's `record_no`, and whether it `ends_inside` a quoted field.
+def _block_starts(scanned: DataFrame) -> DataFrame:
+    """What the lines of each block need to know about the rest of their file.
+
+    That is whether the block `begins_inside` a quoted field, the records ended before it as
+    `n_before`, and `unclosed_from`, the first line of a record whose quote the file never closes.
+    """
+    size = Observation()
+    blocks = stage(_follow_blocks(scanned).observe(size, F.count("*").alias("n_rows")), "blocks")
+    tails = blocks.groupBy("file_name").agg(
+        F.coalesce(F.max("last_end") + 1, F.min("first_line_no")).alias("unclosed_from"),
+        F.max_by("ends_inside", "block").alias("is_unclosed"),
+    )
+    unclosed = tails.where("is_unclosed").drop("is_unclosed")
+    starts = blocks.select(*_LINES_OF_BLOCK.keys, "begins_inside", "n_before")
+    skew = measure_skew(starts, ["file_name"], size.get["n_rows"])
+    return stage(lookup_join(starts, unclosed, skew, "block"), "block-starts")
+
+
+def _follow_blocks(scanned: DataFrame) -> DataFrame:
+    """Sum up each block in one row, and follow those down a file to learn which reading is true.
 
-    The last line of a block sums it up, so only one row per block is followed down a file to learn
-    which reading of each block is the true one.
+    `last_end` is the block's last line that ends outside quotes, if any does.
     """
-    block, readings = _LINES_OF_BLOCK.keys, ["from_outside", "from_inside"]
-    summary = [*readings, *(f"ended_{name}" for name in readings)]
-    blocks = scanned.groupBy(*block).agg(*(F.max_by(s, "line_no").alias(s) for s in summary))
+    block, at_last_line = _LINES_OF_BLOCK.keys, [*_READINGS, *(f"ended_{r}" for r in _READINGS)]
+    blocks = scanned.groupBy(*block).agg(
+        F.min("line_no").alias("first_line_no"),
+        *(F.max_by(name, "line_no").alias(name) for name in at_last_line),
+        *(F.max(F.when(~F.col(r), F.col("line_no"))).alias(f"last_end_{r}") for r in _READINGS),
+    )
     chained = _chain_readings(blocks, _BLOCKS_OF_FILE, "block")
     begun = with_previous(chained, _BLOCKS_OF_FILE, ["block"], "from_outside", "begins_inside")
+    n_ended = _true_one("ended_from_inside", "ended_from_outside")
+    return select_columns(
+        with_running_total(begun, _BLOCKS_OF_FILE, ["block"], n_ended, "n_so_far"),
+        *(*block, "first_line_no", "begins_inside"),
+        n_before=F.col("n_so_far") - n_ended,
+        last_end=_true_one("last_end_from_inside", "last_end_from_outside"),
+        ends_inside=F.col("from_outside"),
+    )
 
-    def true_one(if_inside: str, if_outside: str) -> Column:
-        return F.when(F.col("begins_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
 
-    n_ended = true_one("ended_from_inside", "ended_from_outside")
-    counted = with_running_total(begun, _BLOCKS_OF_FILE, ["block"], n_ended, "n_so_far")
-    starts = select_columns(counted, *block, "begins_inside", n_before=F.col("n_so_far") - n_ended)
-    ends_inside = true_one("from_inside", "from_outside")
-    record_no = F.col("n_before") + n_ended + ends_inside.cast("bigint")
-    placed = null_safe_join(scanned, stage(starts, "block-starts"), block)
-    return placed.withColumns({"ends_inside": ends_inside, "record_no": record_no})
+def _true_one(if_inside: str, if_outside: str) -> Column:
+    return F.when(F.col("begins_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
 
 
 def _chain_readings(rows: DataFrame, skew: KeySkew, place: str) -> DataFrame:
