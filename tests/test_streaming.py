@@ -6,8 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, at, list_page, raw_rows, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    file_scans,
+    list_page,
+    raw_rows,
+    rows_of,
+    write_tables,
+)
 from tidemill.plans.orders.cleaning import ORDER_COLUMNS
+from tidemill.session import ROWS_PER_TASK, session_settings
 from tidemill.streaming import banks, matching, orders, queries, users
 from tidemill.streaming.runtime import BatchLog, StreamJob, run_to_end
 
@@ -154,6 +163,49 @@ def test_rows_that_come_far_out_of_order_are_still_matched(job, stop_before_reco
     assert matches_after_catching_up(job) == expected
 
 
+def test_a_batch_reads_the_stored_messages_and_orders_once(spark, job):
+    deliver(job, "packed_bookings", message(1, "AAAAAA"), message(2, "LONELY"))
+    deliver(job, "flight_orders", {"order_id": 9, "flight_code": "AAAAAA", "received_at": NOON})
+    matching.send_heartbeat(job, NOON + timedelta(days=1))
+    with file_scans(spark) as scans:
+        matches = matches_after_catching_up(job)
+    assert matches == [(1, 9, "AAAAAA", 0), (2, None, "LONELY", None)]
+    # The search for rows without an id is answered by the files' statistics.
+    assert sum("/booking_events" in scan and "IsNull(id)" not in scan for scan in scans) == 2
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 1000])
+def test_busy_codes_copies_and_null_ids_are_written_once(spark, job, rows_per_task):
+    def order(order_id: int | None, code: str | None) -> dict:
+        return {"order_id": order_id, "flight_code": code, "received_at": NOON}
+
+    too_late = message(20, "BUSY00") | {"received_at": NOON + timedelta(hours=2)}
+    messages = [*(message(n, "BUSY00") for n in range(12)), too_late, too_late]
+    messages += [message(21, "LONELY"), message(None, "NO0ID0"), message(22, "NO0ID1")]
+    messages += [message(23, "BUSY00") | {name: None} for name in ("packed", "received_at")]
+    placed = [order(1, "BUSY00"), order(1, "BUSY00"), order(2, "NO0ID0")]
+    placed += [order(None, "NO0ID1"), order(3, None)]
+    matching.send_heartbeat(job, NOON + timedelta(days=1))
+    # The second delivery repeats the first, and the third has no rows.
+    for n_copies in (1, 1, 0):
+        deliver(job, "packed_bookings", *messages * n_copies)
+        deliver(job, "flight_orders", *placed * n_copies)
+        with session_settings(spark, {ROWS_PER_TASK: rows_per_task}):
+            run_to_end(matching.start_booking_matches(job))
+    assert rows_of(matching.MATCHES.read(spark, job.output).drop("batch_id")) == [
+        *((n, 1, "BUSY00", 0) for n in range(12)),
+        *((20, None, "BUSY00", None), (21, None, "LONELY", None), (22, None, "NO0ID1", 0)),
+        *((None, 2, "NO0ID0", 0), (None, None, "NO0ID0", None)),
+    ]
+
+
+def test_a_repeated_message_id_is_matched_if_any_of_its_rows_is(job):
+    deliver(job, "packed_bookings", message(1, "AAAAAA"), message(1, "LONELY"))
+    deliver(job, "flight_orders", {"order_id": 9, "flight_code": "AAAAAA", "received_at": NOON})
+    matching.send_heartbeat(job, NOON + timedelta(days=1))
+    assert matches_after_catching_up(job) == [(1, 9, "AAAAAA", 0)]
+
+
 def test_current_rows_are_read_from_a_snapshot_and_the_batches_since(spark, output):
     log = BatchLog("changes", "key bigint, value int", keys=("key",), snapshot_every=3)
     for batch_id in range(7):

stream_booking_matches: read and join each batch's events once

Symptom: Matching 1.4 million messages and orders in three batches read 18.3 million rows in 70 stages.
Evidence: Every batch scanned its stored events eight times: once for their time span, twice for hot keys and five times for the output. It removed copies both on writing and on each reading, and ran the join twice.
Fix: One outer join gives the matches and the unmatched messages; only hot keys are joined again. Size and time span are taken while a batch is stored, as it arrives, and copies are removed on reading. The hot key probe takes one scan, and none if the batches are too small to hold such a key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 846 -> 626 s, shuffle 2.02 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.63 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2730 -> 1626 s, shuffle 12.18 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 16.21 -> 9.69 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 764 -> 505 s, shuffle 2.02 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.63 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -40,12 +40,15 @@ def tiled_join(
     keys: Sequence[str],
     n_parts: Column,
     spread_by: Sequence[str],
+    conditions: Sequence[Column] = (),
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join for keys that may be hot on both sides.
+    """An inner or left join on keys that may be hot on both sides, and on further `conditions`.
 
     Each side of a key is dealt into `n_parts`, which must be the same for all its rows, by the hash
     of that side's column in `spread_by`. Every left part meets every right part under a join key of
-    its own, so no task gets more than two parts at a time.
+    its own, so no task gets more than two parts at a time. A left join keeps a left row once for
+    each right part in which it has no partner.
     """
 
     def tiles(side: DataFrame, column: str, own: str, other: str) -> DataFrame:
@@ -54,4 +57,7 @@ def tiled_join(
 
     by_row = tiles(left, spread_by[0], "_row", "_column")
     by_column = tiles(right, spread_by[1], "_column", "_row")
-    return by_row.join(by_column, [*keys, "_row", "_column"]).drop("_row", "_column")
+    aliases = {key: f"_right_{key}" for key in (*keys, "_row", "_column")}
+    matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    joined = by_row.join(by_column.withColumnsRenamed(aliases), [*matches, *conditions], how)
+    return joined.drop("_row", "_column", *aliases.values())

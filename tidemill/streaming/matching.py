@@ -5,16 +5,17 @@ state partition. So each micro-batch is stored, and joined as a batch to the sto
 hours. That needs no watermark, and a busy code is tiled over tasks like any other hot key.
 """
 
+import math
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.functions import booking_code
 from tidemill.functions.clock import MICROS_PER_SECOND
-from tidemill.operators import measure_skew, require_non_null, select_columns, tiled_join
+from tidemill.operators import KeySkew, measure_skew, require_non_null, select_columns, tiled_join
 from tidemill.plans.orders.cleaning import cleaned
 from tidemill.plans.orders.packed import message_fields
 from tidemill.streaming.runtime import BatchLog, StreamJob
@@ -30,6 +31,7 @@ _NEVER = -(2**62)
 
 # The join is keyed by slots of this length as well, so that only rows near in time are compared.
 _SLOT = 12 * _REACH
+_JOIN_KEYS = ("code", "slot")
 
 
 def start_booking_matches(
@@ -73,9 +75,7 @@ def read_matches(job: StreamJob) -> DataFrame:
 def _match_batch(arrivals: DataFrame, batch_id: int, output: str, patience: int) -> None:
     """Store a batch, then write the pairs that it completes and the messages now overdue."""
     spark = arrivals.sparkSession
-    _EVENTS.write(arrivals.distinct(), batch_id, output)
-    extremes = _EVENTS.read_batches(spark, output, [batch_id]).groupBy("kind")
-    spans = extremes.agg(F.min("time"), F.max("time")).collect()
+    n_events, spans = _store_events(arrivals, batch_id, output)
     before = MATCHES.record(spark, output, batch_id - 1).get("latest", {})
     latest = before | {kind: max(last, before.get(kind, last)) for kind, _, last in spans}
     times = [time for kind, *span in spans if kind != "beat" for time in span]
@@ -84,19 +84,47 @@ def _match_batch(arrivals: DataFrame, batch_id: int, output: str, patience: int)
         times += [was_due, now_due]
 
     first, last = min(times, default=-_NEVER) - _REACH, max(times, default=_NEVER) + _REACH
-    nearby = (
-        _EVENTS.read_batches(spark, output, _batches_since(spark, output, batch_id, first))
-        .where(F.col("time").between(first, last))
-        .groupBy("kind", "id", "code", "time")
-        .agg((F.min("batch_id") == batch_id).alias("is_new"))
-    )
-    messages = nearby.where("kind = 'message'")
-    pairs = _pairs(messages, nearby.where("kind = 'order'"))
+    batches = _batches_since(spark, output, batch_id, first)
+    stored = _EVENTS.read_batches(spark, output, batches).where(F.col("time").between(first, last))
+    sizes = (MATCHES.record(spark, output, at).get("n_events", math.inf) for at in batches[:-1])
+    skew = measure_skew(_in_slots(stored), _JOIN_KEYS, n_events + sum(sizes))
+    is_new = (F.min("batch_id") == batch_id).alias("is_new")
+    nearby = stored.groupBy("kind", "id", "code", "time").agg(is_new)
     falls_due = (F.col("time") <= now_due) & (F.col("is_new") | (F.col("time") > was_due))
-    overdue = messages.where(falls_due).select("id", "code").toDF("message_id", "flight_code")
-    unmatched = overdue.join(pairs, "message_id", "anti")
-    rows = pairs.where("is_new").drop("is_new").unionByName(unmatched, allowMissingColumns=True)
-    MATCHES.write(rows, batch_id, output, latest=latest)
+    rows = _rows_to_write(_in_slots(nearby.withColumn("falls_due", falls_due)), skew)
+    MATCHES.write(rows, batch_id, output, latest=latest, n_events=n_events)
+
+
+def _store_events(arrivals: DataFrame, batch_id: int, output: str) -> tuple[int, list[tuple]]:
+    """Store a batch, and return its size and each kind in it with its first and last time.
+
+    Rows are stored as they arrive, copies too. That leaves each feed in files of its own and in its
+    order of time, so readers skip the kinds and hours that they do not need.
+    """
+    times = {k: F.when(F.col("kind") == k, F.col("time")) for k in ("message", "order", "beat")}
+    spans = [F.array(F.min(time), F.max(time)).alias(kind) for kind, time in times.items()]
+    summary = Observation()
+    _EVENTS.write(arrivals.observe(summary, F.count("*").alias("n_rows"), *spans), batch_id, output)
+    seen = summary.get
+    return seen["n_rows"], [(kind, *seen[kind]) for kind in times if None not in seen[kind]]
+
+
+def _rows_to_write(events: DataFrame, skew: KeySkew) -> DataFrame:
+    """The new pairs, and the messages that fall due without any.
+
+    One outer join gives both. Only the messages of a hot key, which meet their orders in several
+    tiles, are looked up by id among its pairs. So are those without an id, which are never found.
+    """
+    falls_due, is_looked_up = F.col("falls_due"), skew.is_hot | F.col("id").isNull()
+    joined = _pairs(events.withColumn("falls_due", falls_due & ~is_looked_up), skew, "left")
+    is_news = F.when(F.col("gap_seconds").isNull(), falls_due).otherwise(F.col("is_new"))
+    settled = joined.where(is_news).drop("is_new", "falls_due")
+
+    overdue = events.where((F.col("kind") == "message") & falls_due & is_looked_up)
+    unsettled = overdue.select("id", "code").toDF("message_id", "flight_code")
+    hot_pairs = _pairs(events.where(skew.is_hot), skew, "inner")
+    unmatched = unsettled.join(hot_pairs, "message_id", "anti")
+    return settled.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _due_until(latest: dict[str, int], patience: int) -> int:
@@ -116,24 +144,29 @@ def _batches_since(spark: SparkSession, output: str, batch_id: int, time: int) -
     return range(start, batch_id + 1)
 
 
-def _pairs(messages: DataFrame, orders: DataFrame) -> DataFrame:
-    """The matching messages and orders, and whether either of the two `is_new`."""
+def _in_slots(events: DataFrame) -> DataFrame:
+    """Put each message in its own `slot`, and each order in every slot that it reaches."""
+    reach = F.when(F.col("kind") == "order", _REACH).otherwise(0)
 
-    def slot(shift: int) -> Column:
+    def slot(shift: Column) -> Column:
         return F.call_function("div", F.col("time") + shift, F.lit(_SLOT))
 
-    event = F.struct("id", "time", "is_new")
-    told = select_columns(messages, "code", slot=slot(0), m=event)
-    reachable_slots = F.explode(F.sequence(slot(-_REACH), slot(_REACH)))
-    placed = select_columns(orders, "code", slot=reachable_slots, o=event)
-    keys = ["code", "slot"]
-    skew = measure_skew(told.select(*keys).union(placed.select(*keys)), keys)
+    return events.withColumn("slot", F.explode(F.sequence(slot(-reach), slot(reach))))
+
+
+def _pairs(events: DataFrame, skew: KeySkew, how: str) -> DataFrame:
+    """Messages with their orders, whether either `is_new`, and whether the message `falls_due`."""
+    messages, orders = events.where("kind = 'message'"), events.where("kind = 'order'")
+    told = select_columns(messages, *_JOIN_KEYS, m=F.struct("id", "time", "is_new", "falls_due"))
+    placed = select_columns(orders, *_JOIN_KEYS, o=F.struct("id", "time", "is_new"))
     gap = F.col("m.time") - F.col("o.time")
+    is_near = F.abs(gap) <= _REACH
     return select_columns(
-        tiled_join(told, placed, keys, skew.n_parts, ("m.id", "o.id")).where(F.abs(gap) <= _REACH),
+        tiled_join(told, placed, _JOIN_KEYS, skew.n_parts, ("m.id", "o.id"), [is_near], how),
         message_id=F.col("m.id"),
         order_id=F.col("o.id"),
         flight_code=F.col("code"),
         gap_seconds=F.call_function("div", gap, F.lit(MICROS_PER_SECOND)),
         is_new=F.col("m.is_new") | F.col("o.is_new"),
+        falls_due=F.col("m.falls_due"),
     )
