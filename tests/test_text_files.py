@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, file_scans, rows_of
 from tidemill.plans.orders.files import publish_order_files, read_multiline_records
-from tidemill.session import session_settings
+from tidemill.session import ROWS_PER_TASK, session_settings
 from tidemill.sources import (
     LineFormat,
     UnusableInputError,
@@ -156,3 +156,20 @@ def test_every_line_of_a_folder_is_accounted_for_and_a_rerun_replaces_all(spark,
     assert [len(json.loads(line)) for line in arrays.read_text().splitlines()] == [2, 1]
     assert load_table(spark, output, "order_lines").count() == 5
     assert spark.read.parquet(f"{output}/line_quarantine").count() == 2
+
+
+@pytest.mark.parametrize(("names", "n_probes"), [("ab", 0), ("aa", 1)])
+def test_lines_are_probed_only_if_a_file_name_has_too_many(spark, inbox, output, names, n_probes):
+    for number, name in enumerate(names):
+        (inbox / str(number)).mkdir()
+        (inbox / str(number) / name).write_text(("\t" * 8 + "A-B\n") * 4)
+    with session_settings(spark, {ROWS_PER_TASK: 5}), file_scans(spark) as scans:
+        account = publish_order_files(spark, f"{inbox}/*", output)
+    assert sum("ReadSchema: struct<file_name:string>" in scan for scan in scans) == n_probes
+    expected = [(name, place) for name in set(names) for place in range(4 * names.count(name))]
+    assert_same_rows(account.select("file_name", "record_pos"), expected)
+
+
+def test_a_folder_without_lines_gives_an_empty_account(spark, inbox, output):
+    (inbox / "empty").touch()
+    assert rows_of(publish_order_files(spark, str(inbox), output)) == []

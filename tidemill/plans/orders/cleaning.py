@@ -185,9 +185,12 @@ def publish_order_arrays(
     return write_order_arrays(orders, output, size, file_each)
 
 
-def number_orders(lines: DataFrame) -> DataFrame:
-    """Clean numbered lines, and add each order's `row_idx` from 0 within its file."""
-    skew, in_file = measure_skew(lines, ["file_name"]), ["line_no", "line_id"]
+def number_orders(lines: DataFrame, most_lines: int | None = None) -> DataFrame:
+    """Clean numbered lines, and add each order's `row_idx` from 0 within its file.
+
+    Knowing the `most_lines` of any file name saves the probe for long files when there is none.
+    """
+    skew, in_file = measure_skew(lines, ["file_name"], most_lines), ["line_no", "line_id"]
     counted = with_running_total(clean_lines(lines), skew, in_file, F.lit(1), "row_idx")
     return counted.withColumn("row_idx", F.col("row_idx") - 1)
 

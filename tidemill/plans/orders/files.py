@@ -1,6 +1,6 @@
 """Order jobs that start from the raw export files themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import require_non_null, select_columns
@@ -28,10 +28,11 @@ def publish_order_files(
     `<output>/line_quarantine`. Returns where each line went: its `reason` for being dropped, or
     the `shard_no` of its array and its `record_pos` there.
     """
-    table = f"{output}/order_lines.parquet"
-    read_numbered_lines(spark, folder).write.parquet(table, mode="overwrite")
+    table, sizes = f"{output}/order_lines.parquet", Observation()
+    read_numbered_lines(spark, folder, sizes=sizes).write.parquet(table, mode="overwrite")
     lines = read_parquet(spark, table, SCHEMAS["order_lines"]).drop("received_at")
-    orders = stage(number_orders(lines.withColumn("raw_line", F.col("line"))), "numbered-orders")
+    numbered = number_orders(lines.withColumn("raw_line", F.col("line")), sizes.get["most_lines"])
+    orders = stage(numbered, "numbered-orders")
     write_order_arrays(orders, output, size, file_each)
 
     published = select_columns(

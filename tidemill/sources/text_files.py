@@ -21,13 +21,18 @@ _BLOCKS_OF_FILE = KeySkew(("file_name",))
 _READINGS = ("from_outside", "from_inside")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, keep_returns: bool = False, sizes: Observation | None = None
+) -> DataFrame:
     """Every line of UTF-8 files, as `line_id`, `file_name`, `line_no`, `received_at` and `line`.
 
     A line ends at LF, and loses a CR before that unless `keep_returns`. A file's opening byte order
     mark is dropped. `line_no` counts from 1 within the file, and `line_id` through all files in the
     order of their paths, so the same files always get the same numbers. `received_at` is when the
     file was last written.
+
+    Once the result is computed, `sizes` has the `most_lines` of any `file_name`, which files in
+    different folders may share.
     """
     file = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_modification_time")]
     scanned = select_columns(
@@ -39,17 +44,25 @@ def read_numbered_lines(spark: SparkSession, path: str, keep_returns: bool = Fal
     )
     lines, split = stage(scanned, "lines"), ["file_path", "file_block_start"]
 
+    def lines_so_far(window: WindowSpec) -> Column:
+        return F.sum(F.count("*")).over(window)
+
     def shift(window: WindowSpec) -> Column:
-        lines_before = F.sum(F.count("*")).over(window.orderBy(*split)) - F.count("*")
-        return lines_before + 1 - F.min("place")
+        return lines_so_far(window) - F.count("*") + 1 - F.min("place")
 
     # One row per file split: no more than Spark itself lists to plan the scan.
+    name = F.substring_index("file_path", "/", -1)
+    down_the_file = Window.partitionBy(name, "file_path").orderBy("file_block_start")
     shifts = lines.groupBy(*split).agg(
-        shift(Window.partitionBy("file_path")).alias("to_line_no"),
-        shift(Window.partitionBy()).alias("to_line_id"),
+        lines_so_far(Window.partitionBy(name).orderBy(*split)).alias("lines_of_name"),
+        shift(down_the_file).alias("to_line_no"),
+        shift(Window.orderBy(*split)).alias("to_line_id"),
     )
+    shifted = lines.join(F.broadcast(shifts), split)
+    if sizes:
+        shifted = shifted.observe(sizes, F.max("lines_of_name").alias("most_lines"))
     return select_columns(
-        lines.join(F.broadcast(shifts), split),
+        shifted,
         line_id=F.col("place") + F.col("to_line_id"),
         file_name=F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))),
         line_no=F.col("place") + F.col("to_line_no"),
